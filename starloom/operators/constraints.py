@@ -36,11 +36,11 @@ def unpadded_length(text: str) -> str:
 
 
 def _with_defaults(rows: DataFrame, table: Table) -> DataFrame:
+    """Just the declared columns, as they come or else from their defaults."""
     present = set(rows.columns)
-    omitted = [field for field in table.fields if field.name not in present]
-    if lacking := [field.name for field in omitted if field.default is None]:
+    if lacking := [field.name for field in table.fields if field.name not in present and field.default is None]:
         raise ValueError(f"{table.name}: the rows lack {', '.join(lacking)}")
-    return rows.selectExpr("*", *(f"{field.default} AS {field.name}" for field in omitted)) if omitted else rows
+    return rows.selectExpr(*(f.name if f.name in present else f"{f.default} AS {f.name}" for f in table.fields))
 
 
 def _typed(field: Field) -> str:

@@ -98,3 +98,18 @@ def with_preceding(
         .join(F.broadcast(carried), slice_keys, "left")
         .selectExpr(*rows.columns, f"{fold.joined} AS {name}")
     )
+
+
+def with_rank(rows: DataFrame, name: str, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the column ``name``: 1 plus the rows of the group with a smaller ``value``, so ties share a rank.
+
+    In hot groups the distinct values are ranked instead of the rows, which also defuses a mass of ties.
+    """
+    stored = materialize(rows.selectExpr("*", f"{value} AS _value"))
+    if not HotKeys.find(stored, keys):
+        return stored.selectExpr(*rows.columns, f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY _value) AS {name}")
+
+    values = aggregate(stored, [*keys, "_value"], "count(*) AS _ties")
+    ranks = with_preceding(values, "_smaller", SUM, "_ties", keys, ["_value"], keys_from=stored)
+    ranked = lookup_join(stored, ranks, [*keys, "_value"])
+    return ranked.selectExpr(*rows.columns, f"CAST(coalesce(_smaller, 0) + 1 AS INT) AS {name}")

@@ -15,6 +15,7 @@ from starloom.session import concurrently
 from starloom.settings import CALENDAR
 from starloom.sources.snapshots import SourceHistory
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import scratch_scope
 from starloom.storage.warehouse import Draft, Warehouse
 
 
@@ -63,7 +64,7 @@ def full_load(
     from the tables that were finished. Returns false, having done nothing, if a load at or after
     ``run_ts`` is published already.
     """
-    with begin_load(warehouse, run_ts) as draft:
+    with scratch_scope(warehouse.spark), begin_load(warehouse, run_ts) as draft:
         if not draft.advance("full_load", run_ts.isoformat()):
             return False
         concurrently(draft.spark, partial(set_up, draft, calendar), partial(stage, draft, sources, run_ts))

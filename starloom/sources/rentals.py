@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from starloom.functions.times import day_of
 from starloom.operators.frames import aggregate
 from starloom.operators.skew import lookup_join
 
+DAYS_KEPT = f"datediff({day_of('return_date')}, {day_of('rental_date')})"
+"""The return day minus the rental day, which is what a film's ``rental_duration`` limits."""
+
 
 def distinct_rentals(rental: DataFrame) -> DataFrame:
     """One row per rental.

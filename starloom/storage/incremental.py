@@ -25,8 +25,11 @@ def upsert(draft: Draft, table: Table, changes: DataFrame, combine: Callable[[Da
         draft.replace_partitions(table, combine(stored.unionByName(changes)), touched)
 
 
-def unseen_rows(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that the table does not hold yet; only partitions that could hold them are read."""
-    stored = draft.read(table, partitions_of(rows, table)) if draft.paths(table.name) else draft.read(table)
-    same = " AND ".join(f"new.{f.name} {'<=>' if f.nullable else '='} old.{f.name}" for f in table.fields)
-    return rows.select(table.columns).distinct().alias("new").join(stored.alias("old"), F.expr(same), "left_anti")
+def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
+    """Append the distinct ``rows`` that the table does not hold yet, and return them as stored."""
+    unseen = rows.select(table.columns).distinct()
+    if draft.paths(table.name):
+        stored = draft.read(table, partitions_of(rows, table))
+        same = " AND ".join(f"new.{f.name} {'<=>' if f.nullable else '='} old.{f.name}" for f in table.fields)
+        unseen = unseen.alias("new").join(stored.alias("old"), F.expr(same), "left_anti")
+    return draft.append(table, unseen)

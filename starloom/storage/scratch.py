@@ -1,7 +1,10 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +12,9 @@ from pyspark.sql import functions as F
 
 from starloom.storage.files import Folder
 
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,16 +28,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-_application_folders: dict[str, str] = {}
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in this application's scratch folder, which is removed when the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         shared = Folder(spark, shared_folder(spark))
         _application_folders[application] = f"{shared.path}/{shared.reserve('starloom-', until_exit=True)}"
-    return f"{_application_folders[application]}/{label}-{uuid4().hex[:16]}"
+    return _application_folders[application]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made within the block at its end, so that a long-lived application piles none up."""
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.reserve("starloom-")
+    token = _scope_folder.set(f"{shared.path}/{name}")
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        shared.remove(name)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path whose content lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex[:16]}"
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +64,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, object]:
+def materialize_measuring(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """``materialize`` the rows, and get the value of a SQL aggregate over them from the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, F.expr(f"{aggregate} AS value")))

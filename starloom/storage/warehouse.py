@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.constraints import ConstraintViolation, checked_rows, enforce_keys
@@ -149,9 +150,11 @@ class Draft(Release):
         """Make ``rows`` the table's whole content."""
         self._accept(table, self._write(table, rows))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table without rewriting what it holds."""
-        self._accept(table, self._folders(table.name) + self._write(table, rows))
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table without rewriting what it holds, and return them as stored."""
+        written = self._write(table, rows)
+        self._accept(table, self._folders(table.name) + written)
+        return self._scan(table.name, table.ddl, written)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Make ``rows`` the content of the given partitions; the files of all others stay as they are."""
@@ -165,13 +168,12 @@ class Draft(Release):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = self._root.reserve(f"{table.name}/write_id={self.number}-")
         self._own_folders.append(folder)
-        levels = [level.name for level in table.partitions]
+        levels = {level.name: F.expr(level.expression) for level in table.partitions}
+        if levels:
+            # Rebalancing gathers each partition into few files and splits those too large for a task.
+            rows = rows.withColumns(levels).hint("rebalance", *levels)
         with checked_rows(rows, table) as typed:
-            if levels:
-                # Rebalancing gathers each partition into few files and splits those too large for a task.
-                values = (f"{level.expression} AS {level.name}" for level in table.partitions)
-                typed = typed.selectExpr("*", *values).hint("rebalance", *levels)
-            typed.write.partitionBy(*levels).parquet(f"{self._root.path}/{folder}")
+            typed.withColumns(levels).write.partitionBy(*levels).parquet(f"{self._root.path}/{folder}")
         return self._root.find(folder + "/*=*" * len(levels))
 
     def _accept(self, table: Table, folders: list[str]) -> None:

@@ -1,0 +1,46 @@
+"""Backfilling a streamed table by replaying stored source tables through its stream."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from starloom.session import concurrently
+from starloom.storage.files import Folder
+from starloom.storage.scratch import scratch_path, scratch_scope
+from starloom.storage.warehouse import Warehouse
+from starloom.streaming.runner import BatchStep, maintain, read_stream
+
+DELIVERIES = 3
+
+
+def in_arrival_order(rows: DataFrame, key: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """Add ``delivery``, cutting the rows into about equal runs of ``key``, an id that grows as rows arrive."""
+    cuts = rows.approxQuantile(key, [part / deliveries for part in range(1, deliveries)], 0.01)
+    return rows.selectExpr("*", f"{' + '.join(['1', *(f'int({key} > {cut}D)' for cut in cuts)])} AS delivery")
+
+
+def replay(
+    warehouse: Warehouse,
+    step: BatchStep,
+    tables: Mapping[str, DataFrame],
+    combine: Callable[..., DataFrame] = lambda stream: stream,
+) -> None:
+    """Feed every row of the source tables to ``step``, one ``delivery`` after the other, once per warehouse.
+
+    The query stops after each delivery and resumes from its checkpoint for the next. ``combine``
+    makes one stream out of several tables' streams.
+    """
+    spark = warehouse.spark
+    with scratch_scope(spark):
+        spool = Folder(spark, scratch_path(spark, "replay"))
+        writers = {source: rows.write.partitionBy("delivery") for source, rows in tables.items()}
+        concurrently(spark, *(partial(w.parquet, f"{spool.path}/waiting/{source}") for source, w in writers.items()))
+
+        stream = combine(*(read_stream(spark, source, f"{spool.path}/landed/{source}/*") for source in tables))
+        waiting = spool.find("waiting/*/delivery=*")
+        for delivery in sorted({int(folder.rpartition("=")[2]) for folder in waiting}):
+            for source in tables:
+                if (folder := f"waiting/{source}/delivery={delivery}") in waiting:
+                    spool.move(folder, f"landed/{source}/{delivery}")
+            maintain(stream, warehouse, "backfill", step).awaitTermination()
