@@ -1,17 +1,24 @@
-r"""Strict reading of delivered text fields.
+"""Strict reading of delivered text fields.
 
 Spark's casts trim, and accept plus signs, exponents and partial dates. A delivery may do none of
 that, so a field has to match its type's pattern before it is cast.
 """
 
+import re
+
 NULL_FIELD = r"r'\N'"
 
 # How the delivery format writes each kind of value.
 _INTEGER = r"-?[0-9]+"
 _DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
-_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+_CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+_TIME = rf"(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}"
 _PATTERNS = {"smallint": _INTEGER, "int": _INTEGER, "bigint": _INTEGER, "decimal": _DECIMAL, "timestamp_ntz": _TIME}
 
+# Digits that always fit each integer type, and the days that every year has.
+_SAFE_DIGITS = {"smallint": 4, "int": 9, "bigint": 18}
+_SAFE_DAY = r"((0[1-9]|1[0-2])-(0[1-9]|1[0-9]|2[0-8])|(0[13-9]|1[0-2])-(29|30)|(0[13578]|1[02])-31)"
+
 
 def _pattern(sql_type: str) -> str | None:
     return _PATTERNS.get(sql_type.partition("(")[0])
@@ -32,6 +39,18 @@ def written_as(text: str, sql_type: str) -> str:
     return rf"({text} RLIKE r'\A{_pattern(sql_type)}\z')"
 
 
+def surely_fitting(sql_type: str, width: int | None) -> str:
+    """A pattern for non-null fields whose look alone shows that they fit; others may fit too."""
+    if is_text(sql_type):
+        return rf"(?!\\N(\t|\z))[^\t]{{0,{width or ''}}}+"
+    if sql_type in _SAFE_DIGITS:
+        return rf"-?[0-9]{{1,{_SAFE_DIGITS[sql_type]}}}"
+    if is_number(sql_type):
+        precision, scale = map(int, re.findall(r"\d+", sql_type))
+        return rf"-?[0-9]{{1,{precision - scale}}}(\.(?=[0-9])[0-9]{{0,{scale}}})?"
+    return rf"[1-9][0-9]{{3}}-{_SAFE_DAY} {_CLOCK}"
+
+
 def value_of(text: str, sql_type: str) -> str:
     """The value of a well-written field, null if it does not fit; extra decimals go half away from zero."""
     return f"nullif({text}, {NULL_FIELD})" if is_text(sql_type) else f"try_cast({text} AS {sql_type})"

@@ -28,6 +28,11 @@ OPEN_START = time_literal(BEGINNING_OF_TIME)
 OPEN_END = time_literal(END_OF_TIME)
 
 
+def within(time: str, start: datetime, end: datetime | None) -> str:
+    """Condition that ``time`` is at or after ``start`` and, if there is an ``end``, before it."""
+    return f"({time} >= {time_literal(start)}" + (f" AND {time} < {time_literal(end)})" if end else ")")
+
+
 def day_of(time: str) -> str:
     """The date on which ``time`` falls."""
     return f"CAST({time} AS DATE)"

@@ -51,12 +51,12 @@ def ingest_files(draft: Draft, path: str, table: Table) -> None:
     A quarantined line's ``status`` is the first that applies of ``malformed``, ``missing`` and ``invalid``.
     """
     lines = read_delivery(draft.spark, path).selectExpr("*", f"'{table.bare_name}' AS table_name")
-    judged = with_faults(lines, [table]).selectExpr("*", f"{_STATUS} AS status")
-    usable = judged.where("status = 'ok'").selectExpr("line_id", *typed_columns(table))
+    checked = with_faults(lines, [table]).selectExpr("*", f"{_STATUS} AS status")
+    usable = checked.where("status = 'ok'").selectExpr("line_id", *typed_columns(table))
     concurrently(
         draft.spark,
         partial(draft.replace, ingested(table), usable),
-        partial(draft.replace, set_aside(table), judged.where("status != 'ok'")),
+        partial(draft.replace, set_aside(table), checked.where("status != 'ok'")),
     )
 
 

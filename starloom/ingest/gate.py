@@ -43,9 +43,9 @@ def accepted_rows(table: Table) -> Table:
 def admit_batches(draft: Draft, lines: DataFrame) -> None:
     """Append faultless batches to the typed tables, and the others to the quarantine with their faults.
 
-    A batch that has been judged before is passed over, so a corrected one needs a new ``batch_id``.
+    A batch that has a verdict already is passed over, so a corrected one needs a new ``batch_id``.
     """
-    judged = aggregate(
+    checked = aggregate(
         with_faults(lines).selectExpr("batch_id", "if(size(faults) > 0, line_id, NULL) AS bad_line"),
         ["batch_id"],
         "count(*) AS line_count",
@@ -53,7 +53,7 @@ def admit_batches(draft: Draft, lines: DataFrame) -> None:
         "min(bad_line) AS first_bad_line",
         "count(bad_line) = 0 AS accepted",
     )
-    verdicts = materialize(judged.join(draft.read(BATCHES), "batch_id", "left_anti"))
+    verdicts = materialize(checked.join(draft.read(BATCHES), "batch_id", "left_anti"))
     # Stored by destination, so that the seven writes below read each line once between them.
     routed = materialize(
         lookup_join(lines, verdicts.select("batch_id", "accepted"), "batch_id").selectExpr(
@@ -75,7 +75,7 @@ def admit_batches(draft: Draft, lines: DataFrame) -> None:
 
 
 def batch_outcomes(release: Release) -> DataFrame:
-    """Each judged batch's verdict, with its ``loaded_rows`` as counted in the typed tables."""
+    """Each batch's verdict, with its ``loaded_rows`` as counted in the typed tables."""
     stored = union_all(release.read(accepted_rows(table)).select("batch_id") for table in DELIVERED_TABLES)
     loaded = aggregate(stored, ["batch_id"], "count(*) AS loaded_rows")
     return release.read(BATCHES).join(loaded, "batch_id", "left").fillna({"loaded_rows": 0})

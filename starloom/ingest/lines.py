@@ -1,4 +1,4 @@
-r"""Judging and typing delivered lines by their tables' declarations, without a shuffle.
+r"""Checking and typing delivered lines by their tables' declarations, without a shuffle.
 
 A ``raw_line`` holds a table's columns in order, separated by tabs, with no quoting or trimming; ``\N``
 is null. A fault is a struct of ``column_name``, ``problem``, ``raw_value`` and the column's ``max_length``.
@@ -15,7 +15,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.parsing import NULL_FIELD, is_number, is_text, value_of, written_as
+from starloom.functions.parsing import NULL_FIELD, is_number, is_text, surely_fitting, value_of, written_as
 from starloom.operators.constraints import unpadded_length
 from starloom.schema.spec import Field, Table
 from starloom.schema.staging import ADDRESS, FILM, INVENTORY, PAYMENT, RENTAL, STAFF
@@ -62,6 +62,15 @@ def _verdicts(table: Table, problems: Collection[str]) -> list[str]:
     return verdicts
 
 
+def _plainly_sound(table: Table) -> str:
+    """One pattern match that clears nearly all good lines, sparing them the tests field by field."""
+    fields = (
+        f"({surely_fitting(field.type, field.width)}" + (r"|\\N)" if field.nullable else ")") for field in table.fields
+    )
+    pattern = r"\t".join(fields)
+    return rf"(table_name = '{table.bare_name}' AND raw_line RLIKE r'\A{pattern}\z')"
+
+
 def with_faults(
     lines: DataFrame, tables: Sequence[Table] = DELIVERED_TABLES, problems: Collection[str] = PROBLEMS
 ) -> DataFrame:
@@ -76,12 +85,15 @@ def with_faults(
     )
     malformed = _fault("NULL", "'malformed'" if "malformed" in problems else "CAST(NULL AS STRING)", "NULL", None)
     faults = f"filter(CASE {by_table} ELSE array({malformed}) END, fault -> fault.problem IS NOT NULL)"
-    return with_fields(lines).selectExpr("*", f"{faults} AS faults")
+    cleared = " OR ".join(map(_plainly_sound, tables))
+    return with_fields(lines).selectExpr("*", f"if({cleared}, array(), {faults}) AS faults")
 
 
 def faults_in(lines: DataFrame, *problems: str) -> DataFrame:
     """One row per fault with one of the problems: the line's columns, then the fault's."""
-    return with_faults(lines, problems=problems).selectExpr(*lines.columns, "inline_outer(faults)").where("problem IS NOT NULL")
+    # With a plain ``inline`` Spark would infer a filter on ``faults`` and check every line twice.
+    faults = with_faults(lines, problems=problems).selectExpr(*lines.columns, "inline_outer(faults)")
+    return faults.where("problem IS NOT NULL")
 
 
 def typed_columns(table: Table) -> list[str]:
@@ -91,5 +103,5 @@ def typed_columns(table: Table) -> list[str]:
 
 def sound_rows(lines: DataFrame, table: Table) -> DataFrame:
     """The ``line_id`` and typed columns of the table's faultless lines."""
-    judged = with_faults(lines.where(f"table_name = '{table.bare_name}'"), [table])
-    return judged.where("size(faults) = 0").selectExpr("line_id", *typed_columns(table))
+    checked = with_faults(lines.where(f"table_name = '{table.bare_name}'"), [table])
+    return checked.where("size(faults) = 0").selectExpr("line_id", *typed_columns(table))

@@ -1,7 +1,7 @@
 """Employee days whose refunds, corrections or takings are out of the ordinary.
 
 What is ordinary for an employee is learned from all their other days, blended with the whole chain so
-that a newcomer is judged by their colleagues. Each departure is expressed in standard deviations.
+that a newcomer is measured against their colleagues. Each departure is expressed in standard deviations.
 """
 
 from pyspark.sql import DataFrame
@@ -55,8 +55,8 @@ def score_employee_days(payment: DataFrame, staff: DataFrame, threshold: float)
 
     def expected(measure: str) -> str:
         # One row per day keeps this window short, even for the self-service account.
-        others, their_payments = (f"sum({name}) OVER (PARTITION BY staff_id) - {name}" for name in (measure, "payments"))
-        usual = f"({others} + {CHAIN_WEIGHT * chain[measure]}D) / ({their_payments} + {CHAIN_WEIGHT})"
+        others, weight = (f"sum({name}) OVER (PARTITION BY staff_id) - {name}" for name in (measure, "payments"))
+        usual = f"({others} + {CHAIN_WEIGHT * chain[measure]}D) / ({weight} + {CHAIN_WEIGHT})"
         return f"payments * {usual} AS expected_{measure}"
 
     scored = days.selectExpr("*", *map(expected, measures[:3])).selectExpr(
@@ -66,7 +66,9 @@ def score_employee_days(payment: DataFrame, staff: DataFrame, threshold: float)
         f"abs(size - expected_size) / sqrt(payments * {variance}D) AS takings_score",
     )
     worst = "greatest(refund_score, correction_score, takings_score)"
-    reason = f"CASE {worst} WHEN refund_score THEN 'refunds' WHEN correction_score THEN 'corrections' ELSE 'takings' END"
+    reason = f"""CASE {worst}
+        WHEN refund_score THEN 'refunds' WHEN correction_score THEN 'corrections' ELSE 'takings'
+    END"""
     return scored.join(staff, "staff_id", "left").selectExpr(
         *scored.columns,
         f"{worst} >= {threshold} AS is_anomaly",

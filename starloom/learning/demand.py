@@ -48,7 +48,7 @@ def chain_forecast(history: dict[int, int], horizon: int) -> list[float]:
 
 
 def forecast_demand(rental: DataFrame, inventory: DataFrame, store: DataFrame, start: date, horizon: int) -> DataFrame:
-    """Each store's ``forecast`` for ``horizon`` days from ``start``, from earlier rentals only, beside the ``actual``."""
+    """Each store's ``forecast`` for ``horizon`` days from ``start``, by earlier rentals, beside the ``actual``."""
     dated = rental.selectExpr(
         "rental_id", "inventory_id", f"datediff({day_of('rental_date')}, {day_literal(start)}) AS day"
     ).where(f"day >= {-HISTORY_DAYS} AND day < {horizon}")

@@ -13,6 +13,9 @@ from starloom.learning.segments import customer_measures, with_segment
 from starloom.settings import CALENDAR, TRAINING_CUTOFF
 from starloom.sources.tables import Sources
 
+ANOMALY_THRESHOLD = 3.5
+"""Standard deviations from the expected at which a day is flagged."""
+
 
 def late_return_model(spark: SparkSession, source_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Learn from the returns before ``cutoff`` how likely each later rental is to come back late."""
@@ -42,7 +45,7 @@ def customer_segments(spark: SparkSession, source_dir: str, segments: int = 5) -
     return with_segment(customer_measures(sources["rental"], sources["payment"], CALENDAR), segments)
 
 
-def staff_payment_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.5) -> DataFrame:
+def staff_payment_anomalies(spark: SparkSession, source_dir: str, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Score every employee day against learned patterns of refunds, corrections and takings, and flag outliers."""
     sources = Sources.in_folder(spark, source_dir)
     return score_employee_days(sources["payment"], sources["staff"], threshold)

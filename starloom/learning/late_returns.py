@@ -1,4 +1,4 @@
-"""How likely a rental is to come back late, judged by what is known at checkout.
+"""How likely a rental is to come back late, given what is known at checkout.
 
 The model is logistic: an intercept plus an effect for the allowed days, the weekday, the customer and
 the film. There is an effect per customer and per film, far too many for one machine, so they are tables:

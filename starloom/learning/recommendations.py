@@ -40,7 +40,8 @@ def recommend(rental: DataFrame, inventory: DataFrame, count: int) -> DataFrame:
         lambda: materialize_measuring(homes, "count(*)"),
         lambda: with_serial_key(popularity, "position", ["shortfall", "film_id"]),
     )
-    chain_chart = chain_chart.selectExpr("position", "film_id", f"{CHAIN_WEIGHT / max(customers, 1)}D * renters AS score")
+    renter_weight = CHAIN_WEIGHT / max(customers, 1)
+    chain_chart = chain_chart.selectExpr("position", "film_id", f"{renter_weight}D * renters AS score")
 
     shelves = aggregate(seen, ["store_id", "film_id"], "count(*) AS renters")
     shelves = lookup_join(shelves, chain_chart.drop("position"), "film_id", keys_from=seen)
@@ -62,4 +63,5 @@ def recommend(rental: DataFrame, inventory: DataFrame, count: int) -> DataFrame:
         entries = entries.union(offered.select(entries.columns))
     merged = aggregate(entries, ["customer_id", "film_id"], "max(score) AS score", "bool_or(score IS NULL) AS is_seen")
     rank = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, film_id) AS film_rank"
-    return merged.where("NOT is_seen").selectExpr("customer_id", rank, "film_id", "score").where(f"film_rank <= {count}")
+    ranked = merged.where("NOT is_seen").selectExpr("customer_id", rank, "film_id", "score")
+    return ranked.where(f"film_rank <= {count}")

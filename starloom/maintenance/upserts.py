@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.money import TOTAL_TYPE
 from starloom.operators.constraints import require_unique
-from starloom.operators.frames import aggregate
+from starloom.operators.frames import aggregate, union_all
 from starloom.schema.spec import Field, Table, by_id_range
 from starloom.schema.staging import STAFF
-from starloom.storage.incremental import upsert
+from starloom.storage.incremental import partitions_of, upsert
 from starloom.storage.warehouse import Draft, Release
 
 CURRENT_STAFF = Table(
@@ -51,17 +51,6 @@ def apply_staff_changes(draft: Draft, changes: DataFrame, run_no: int) -> None:
     draft.replace(CURRENT_STAFF, untouched.unionByName(applied.select(CURRENT_STAFF.columns)))
 
 
-def rental_events(rental: DataFrame, payment: DataFrame) -> DataFrame:
-    """The start and return of each rental and each distinct payment, at its ``event_time``.
-
-    A repeated start or return does no harm, so rentals need no shuffle here.
-    """
-    ends = "stack(2, rental_date, rental_date, NULL, return_date, NULL, return_date)"
-    loans = rental.selectExpr("rental_id", f"{ends} AS (event_time, started, returned)").where("event_time IS NOT NULL")
-    payments = payment.distinct().selectExpr("rental_id", "payment_date AS event_time", "amount AS paid")
-    return loans.unionByName(payments, allowMissingColumns=True)
-
-
 def _settle(entries: DataFrame) -> DataFrame:
     return aggregate(
         entries,
@@ -72,19 +61,23 @@ def _settle(entries: DataFrame) -> DataFrame:
     )
 
 
-def apply_rental_events(draft: Draft, events: DataFrame, batch_no: int) -> None:
-    """Merge one batch of ``rental_events`` into the ledger; a batch applies once."""
-    if draft.advance(RENTAL_LEDGER.name, batch_no):
-        entries = events.selectExpr(
-            "rental_id",
-            "started AS rental_date",
-            "returned AS return_date",
-            "if(paid IS NULL, 0L, 1L) AS payments",
-            "paid AS amount",
-            f"if(started IS NULL, NULL, {batch_no}) AS inserted_batch",
-            f"{batch_no} AS updated_batch",
-        )
-        upsert(draft, RENTAL_LEDGER, entries, _settle)
+def apply_rental_events(
+    draft: Draft, batch_no: int, starts: DataFrame, returns: DataFrame, payments: DataFrame
+) -> None:
+    """Merge one batch into the ledger; a batch applies once, and exact copies within it count once.
+
+    ``starts`` and ``returns`` are rental rows, of which only that one event has arrived.
+    """
+    if not draft.advance(RENTAL_LEDGER.name, batch_no):
+        return
+    events = [
+        starts.selectExpr("rental_id", "rental_date", "0L AS payments", f"{batch_no} AS inserted_batch"),
+        returns.selectExpr("rental_id", "return_date", "0L AS payments"),
+        payments.distinct().selectExpr("rental_id", "1L AS payments", "amount"),
+    ]
+    entries = union_all(events, fill_missing=True).selectExpr("*", f"{batch_no} AS updated_batch")
+    ids = union_all(rows.select("rental_id") for rows in (starts, returns, payments))
+    upsert(draft, RENTAL_LEDGER, entries, _settle, partitions_of(ids, RENTAL_LEDGER))
 
 
 def rental_balances(release: Release) -> DataFrame:

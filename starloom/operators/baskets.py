@@ -3,8 +3,8 @@
 Three things keep a large basket from costing one task all its pairs:
 
 - Items in too few baskets cannot be part of a frequent pair, and are pruned first.
-- A frequent pair shares ``min_support`` baskets. So if each item is withheld from its ``min_support - 1``
-  largest baskets, the pair still meets in another (prefix filtering). The withheld baskets are then
+- A frequent pair shares ``min_support`` baskets. So an item can be withheld from its ``min_support - 1``
+  largest baskets, and the pair still meets in another (prefix filtering). The withheld baskets are then
   only probed for the pairs that did meet.
 - What remains of a large basket is cut into blocks, and pairs of blocks are spread over the cluster.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.frames import aggregate
 from starloom.operators.skew import lookup_join
+from starloom.session import shuffle_partitions
 from starloom.storage.scratch import materialize, materialize_measuring
 
 BLOCK_ITEMS = 64
@@ -29,10 +30,9 @@ def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
 def _pairs_across_blocks(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
     later = blocks.where("block > 0").selectExpr(*basket, "explode(sequence(0, block - 1)) AS block", "items AS others")
     # Few bytes turn into many pairs here, so the partitions must not be coalesced by their size.
-    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         blocks.join(later, [*basket, "block"])
-        .repartition(partitions, *basket, "items", "others")
+        .repartition(shuffle_partitions(blocks.sparkSession), *basket, "items", "others")
         .selectExpr("explode(items) AS item", "others")
         .selectExpr("item", "explode(others) AS other")
         .selectExpr("least(item, other) AS item_a", "greatest(item, other) AS item_b")
@@ -43,13 +43,23 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
     return aggregate(pairs, ["item_a", "item_b"], "count(*) AS baskets")
 
 
+def _worth_withholding(sized: DataFrame, basket: Sequence[str], min_support: int) -> DataFrame:
+    """Those of each item's largest baskets that outweigh all its others, so that probing is the cheaper way."""
+    rank = f"row_number() OVER (PARTITION BY item ORDER BY size DESC, {', '.join(basket)}) AS rank"
+    largest = sized.where("size IS NOT NULL").selectExpr("*", rank).where(f"rank < {min_support}")
+    return (
+        largest.join(aggregate(sized, ["item"], "sum(coalesce(size, 1)) AS all_sizes"), "item")
+        .selectExpr("*", "all_sizes - sum(size) OVER (PARTITION BY item) AS other_sizes")
+        .where("size > other_sizes")
+        .select(*basket, "item", "rank")
+    )
+
+
 def _support_with_large_baskets(
     members: DataFrame, large: DataFrame, basket: Sequence[str], min_support: int, block_items: int
 ) -> DataFrame:
     sized = materialize(lookup_join(members, large, basket, "left"))
-    largest_first = f"OVER (PARTITION BY item ORDER BY size DESC, {', '.join(basket)})"
-    ranked = sized.where("size IS NOT NULL").selectExpr(*basket, "item", f"row_number() {largest_first} AS rank")
-    withheld = materialize(ranked.where(f"rank < {min_support}"))
+    withheld = materialize(_worth_withholding(sized, basket, min_support))
     flagged = sized.join(withheld, [*basket, "item"], "left")
 
     block = f"CAST(pmod(xxhash64(item), coalesce(ceil(size / {block_items}), 1)) AS INT) AS block"
@@ -80,7 +90,8 @@ def frequent_pairs(
     members = lookup_join(members, frequent.select("item"), "item", "left_semi")
 
     if largest > block_items:
-        pairs = _support_with_large_baskets(members, sizes.where(f"size > {block_items}"), basket, min_support, block_items)
+        large = sizes.where(f"size > {block_items}")
+        pairs = _support_with_large_baskets(members, large, basket, min_support, block_items)
     else:
         pairs = _count_pairs(_pairs_in_blocks(aggregate(members, basket, "sort_array(collect_list(item)) AS items")))
 

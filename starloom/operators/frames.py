@@ -17,6 +17,6 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return aggregate(rows, rows.columns, "count(*) AS copies")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(lambda rows, more: rows.unionByName(more), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name; ``fill_missing`` gives null for those a frame lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)

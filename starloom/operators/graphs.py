@@ -5,9 +5,12 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 
 from starloom.operators.frames import aggregate
-from starloom.operators.skew import SALT, HotKeys, lookup_join
+from starloom.operators.skew import HotKeys, lookup_join
+from starloom.session import shuffle_partitions
 from starloom.storage.scratch import materialize, materialize_measuring
 
+FEWEST_LINKS_PER_TASK = 200_000
+
 
 def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return aggregate(edges, [f"high AS {node}"], "min(low) AS smallest")
@@ -47,10 +50,12 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     ``links`` has one row per ``source`` and ``target`` with a positive ``weight``; a null source merely
     names its target as a node. A node without outgoing links passes its score to all nodes equally.
     """
-    links = materialize(links)
+    links, link_count = materialize_measuring(links, "count(*)")
     linked = links.where("source IS NOT NULL")
-    ends = links.selectExpr("stack(2, source, weight, 0L, target, 0L, if(source IS NULL, 0L, weight)) AS (node, out, in)")
-    nodes = aggregate(ends.where("node IS NOT NULL"), ["node"], "sum(out) AS out_weight", "sum(in) AS in_weight")
+    ends = links.selectExpr(
+        "stack(2, source, weight, 0L, target, 0L, if(source IS NULL, 0L, weight)) AS (node, given, taken)"
+    )
+    nodes = aggregate(ends.where("node IS NOT NULL"), ["node"], "sum(given) AS out_weight", "sum(taken) AS in_weight")
     nodes, (count, dead_ends) = materialize_measuring(nodes, "struct(count(*), count_if(out_weight = 0))")
     if not count:
         return nodes.selectExpr("node", "in_weight", "0D AS score")
@@ -62,13 +67,15 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     )
     # The links are salted, partitioned and sorted once; each iteration then moves only the scores.
     hubs = HotKeys.find(linked, ["source"])
-    routes = hubs.salt(shares.union(loops)).repartition("source", SALT).sortWithinPartitions("source", SALT).persist()
+    tasks = min(link_count // FEWEST_LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
+    routes = hubs.salt(shares.union(loops)).repartition(tasks, *hubs.join_keys)
+    routes = routes.sortWithinPartitions(*hubs.join_keys).persist()
     try:
         scores, stranded = nodes.selectExpr("node AS source", f"1 / {count} AS score"), dead_ends / count
         for _ in range(iterations):
             base = (1 - damping + damping * stranded) / count
             received = aggregate(
-                routes.join(hubs.replicate(scores.select("source", "score")), ["source", SALT]),
+                routes.join(hubs.replicate(scores.select("source", "score")), hubs.join_keys),
                 ["target AS source"],
                 f"{base!r}D + {damping!r}D * sum(score * share) AS score",
                 "bool_or(is_dead_end) AS is_dead_end",

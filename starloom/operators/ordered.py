@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import aggregate
-from starloom.operators.skew import HotKeys
+from starloom.operators.skew import HotKeys, lookup_join
 from starloom.storage.scratch import materialize
 
 CANDIDATES_PER_CUT = 8
@@ -107,7 +107,8 @@ def with_rank(rows: DataFrame, name: str, keys: Sequence[str], value: str) -> Da
     """
     stored = materialize(rows.selectExpr("*", f"{value} AS _value"))
     if not HotKeys.find(stored, keys):
-        return stored.selectExpr(*rows.columns, f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY _value) AS {name}")
+        rank = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY _value)"
+        return stored.selectExpr(*rows.columns, f"{rank} AS {name}")
 
     values = aggregate(stored, [*keys, "_value"], "count(*) AS _ties")
     ranks = with_preceding(values, "_smaller", SUM, "_ties", keys, ["_value"], keys_from=stored)

@@ -34,5 +34,5 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
     """Each repeated ``key_value`` with its ``row_count`` and its ``distinct_rows``, 1 for copies only."""
-    counted = aggregate(count_copies(rows), [f"{key} AS key_value"], "sum(copies) AS row_count", "count(*) AS distinct_rows")
-    return counted.where("row_count > 1")
+    counts = ("sum(copies) AS row_count", "count(*) AS distinct_rows")
+    return aggregate(count_copies(rows), [f"{key} AS key_value"], *counts).where("row_count > 1")

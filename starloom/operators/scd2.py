@@ -25,7 +25,7 @@ The changes of many runs can be merged at once, with the result of merging run b
 included. A key changes at most once per run, so the number of runs bounds every window here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,9 @@ from starloom.operators.frames import aggregate
 from starloom.operators.keys import greatest_key, with_serial_key
 from starloom.session import concurrently
 
+Resolver = Callable[[DataFrame], DataFrame]
+"""Adds the looked-up attributes and ``lookup_found`` to changes, keeping every row."""
+
 VALIDITY_COLUMNS = ("effective_date_from", "effective_date_to", "is_active")
 
 _CHANGE_TIME = "coalesce(deleted, last_update)"
@@ -61,6 +64,11 @@ class History:
     attributes: Sequence[str]
 
 
+def _as_given(changes: DataFrame) -> DataFrame:
+    """For changes that bring all their attributes along."""
+    return changes if "lookup_found" in changes.columns else changes.selectExpr("*", "true AS lookup_found")
+
+
 def _follow_runs(changes: DataFrame, key: str, stored_versions: str, stored_active: str) -> DataFrame:
     """Add the state that each change meets, given the key's stored state, and when the next one comes."""
     in_run_order = f"PARTITION BY {key} ORDER BY run_no"
@@ -77,13 +85,14 @@ def _follow_runs(changes: DataFrame, key: str, stored_versions: str, stored_acti
     )
 
 
-def classify_changes(dimension: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def classify_changes(dimension: DataFrame, changes: DataFrame, key: str, resolve: Resolver = _as_given) -> DataFrame:
     """Add to each change its ``action`` and the state it meets: ``versions_before`` and ``was_active``."""
     # Narrowing to the changed keys first spares a large dimension the shuffle when changes are few.
     touched = dimension.join(changes.select(key), key, "left_semi")
     stored = aggregate(touched, [key], "max(version_no) AS _versions", "bool_or(is_active) AS _active")
-    followed = _follow_runs(changes.join(stored, key, "left"), key, "coalesce(_versions, 0)", "_active <=> true")
-    return followed.drop("_versions", "_active").selectExpr("*", f"{_ACTION} AS action")
+    met = resolve(changes).join(stored, key, "left")
+    followed = _follow_runs(met, key, "coalesce(_versions, 0)", "_active <=> true")
+    return followed.selectExpr("* EXCEPT (_versions, _active)", f"{_ACTION} AS action")
 
 
 def _added_versions(followed: DataFrame, history: History, *leading: str) -> DataFrame:
@@ -103,7 +112,9 @@ def versions_of(changes: DataFrame, history: History) -> DataFrame:
     return _added_versions(_follow_runs(changes, history.natural_key, "0", "false"), history)
 
 
-def merge_changes(dimension: DataFrame, changes: DataFrame, history: History) -> DataFrame:
+def merge_changes(
+    dimension: DataFrame, changes: DataFrame, history: History, resolve: Resolver = _as_given
+) -> DataFrame:
     """The dimension after the changes. Raises ``ConstraintViolation`` if a run holds a key twice.
 
     Stored versions keep their surrogate keys. Added ones continue them without gaps: run by run, new
@@ -116,8 +127,8 @@ def merge_changes(dimension: DataFrame, changes: DataFrame, history: History) ->
         lambda: greatest_key(dimension, history.surrogate_key),
     )
     # Changes that add no version sort last, where the numbers they get go unused.
-    ranked = classify_changes(dimension, changes, key).selectExpr(
-        "*", f"NOT {_ADDS_VERSION} AS _adds_none", "versions_before > 0 AS _known"
+    ranked = classify_changes(dimension, changes, key, resolve).selectExpr(
+        "* EXCEPT (action)", f"NOT {_ADDS_VERSION} AS _adds_none", "versions_before > 0 AS _known"
     )
     numbered = with_serial_key(ranked, history.surrogate_key, ["_adds_none", "run_no", "_known", key], last_key)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import aggregate
+from starloom.session import shuffle_partitions
 
 SALT = "_salt"
 
@@ -51,31 +52,32 @@ def frequent_values(rows: DataFrame, values: Mapping[str, str], min_share: float
     return summed.where(f"estimated_rows >= {min_share}D * total_rows")
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The key values that would overload a task, and how finely to split each.
 
     Attributes:
+        key_hash: SQL hash of a row's key, taken in the types that the key was profiled in.
         pieces: number of pieces by hash of the key value; at most ``2 / SMALLEST_SHARE`` entries.
         piece_rows: rows aimed at per piece, a quarter of an even shuffle partition.
     """
 
     keys: Sequence[str]
+    key_hash: str
     pieces: Mapping[int, int]
     piece_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Scan the key columns once for values that fill half an even shuffle partition or more."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        frequent = frequent_values(rows, {"key": _key_hash(keys)}, max(0.5 / partitions, SMALLEST_SHARE))
+        partitions = shuffle_partitions(rows.sparkSession)
+        types = dict(rows.dtypes)
+        key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+        frequent = frequent_values(rows, {"key": key_hash}, max(0.5 / partitions, SMALLEST_SHARE))
         hot = frequent.where(f"estimated_rows >= {FEWEST_HOT_ROWS}").collect()
         piece_rows = math.ceil(hot[0].total_rows / (4 * partitions)) if hot else 0
-        return cls(keys, {row.value: math.ceil(row.estimated_rows / piece_rows) for row in hot}, piece_rows)
+        pieces = {row.value: math.ceil(row.estimated_rows / piece_rows) for row in hot}
+        return cls(keys, key_hash, pieces, piece_rows)
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -84,20 +86,31 @@ class HotKeys:
     def condition(self) -> str:
         """Whether a row has a hot key."""
         hashes = ", ".join(f"{key}L" for key in self.pieces)
-        return f"{_key_hash(self.keys)} IN ({hashes})" if self else "false"
+        return f"{self.key_hash} IN ({hashes})" if self else "false"
+
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns on which salted rows meet replicated ones."""
+        return [*self.keys, SALT] if self else list(self.keys)
 
     @property
     def _piece_count(self) -> str:
         entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
-        return f"if({self.condition}, map({entries})[{_key_hash(self.keys)}], 1)" if self else "1"
+        return f"if({self.condition}, map({entries})[{self.key_hash}], 1)"
 
     def salt(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key to its pieces by their content, so a retried task deals alike."""
-        return rows.selectExpr("*", f"pmod(hash(*), {self._piece_count}) AS {SALT}")
+        """Deal the rows of each hot key to its pieces.
+
+        The deal goes by a row's content and by its partition, which also spreads exact copies. Neither
+        chance nor the order of rows has a part in it, so a retried task deals alike.
+        """
+        piece = f"pmod(shiftright(hash(*), 1) + spark_partition_id(), {self._piece_count})"
+        return rows.selectExpr("*", f"{piece} AS {SALT}") if self else rows
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the lookup rows of each hot key once per piece."""
-        return lookup.selectExpr("*", f"explode(sequence(0, {self._piece_count} - 1)) AS {SALT}")
+        pieces = f"explode(sequence(0, {self._piece_count} - 1))"
+        return lookup.selectExpr("*", f"{pieces} AS {SALT}") if self else lookup
 
 
 def is_broadcast_sized(rows: DataFrame) -> bool:
@@ -118,8 +131,7 @@ def lookup_join(
     """Join rows whose keys may be heavily skewed to a lookup that has few rows per key.
 
     If a side is small enough for Spark to broadcast, skew does no harm and this is a plain join.
-    Beyond that size the hot keys are found and salted. Identical rows share a salt, so count or drop
-    exact copies first where there can be very many.
+    Beyond that size the hot keys, if any, are found and salted.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -133,9 +145,7 @@ def lookup_join(
     profiled = rows if keys_from is None else keys_from
     if not (is_broadcast_sized(profiled) or is_broadcast_sized(lookup)):
         if hot := HotKeys.find(profiled, keys):
-            if rows.select(keys).dtypes != lookup.select(keys).dtypes:
-                raise TypeError(f"{keys} must have the same types on both sides, or they hash differently")
-            rows, lookup, keys = hot.salt(rows), hot.replicate(lookup), [*keys, SALT]
+            rows, lookup, keys = hot.salt(rows), hot.replicate(lookup), hot.join_keys
     if condition is None:
         return rows.join(lookup, keys, how).drop(SALT)
 

@@ -19,7 +19,10 @@ def state_differences(states: DataFrame, key: str, compared: Sequence[str], last
     """
     in_order = f"OVER (PARTITION BY {key} ORDER BY run_no)"
     differing = ", ".join(f"if({column} <=> lag({column}) {in_order}, NULL, '{column}')" for column in compared)
-    arrival = "CASE WHEN run_no > 1 AND NOT _was_there THEN 'added' WHEN _was_there AND _differing != '' THEN 'changed' END"
+    arrival = """CASE
+        WHEN run_no > 1 AND NOT _was_there THEN 'added'
+        WHEN _was_there AND _differing != '' THEN 'changed'
+    END"""
     departure = f"if(run_no < {last_run} AND NOT _stays, 'removed', NULL)"
     return (
         states.selectExpr(

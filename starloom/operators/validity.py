@@ -9,31 +9,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frames import aggregate
 from starloom.operators.skew import lookup_join
 
 
+def _ranges(versions: DataFrame, key: str, *more: str) -> DataFrame:
+    return versions.selectExpr(key, "version_no", "effective_date_from AS starts", "effective_date_to AS ends", *more)
+
+
 def timeline(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Cut each key's history into ranges that do not overlap, each with its winning version's columns.
 
     Returns ``key``, ``valid_from``, ``valid_to`` and ``columns``, which are written as in
     ``selectExpr``. Times without a valid version have no range.
     """
-    bounds = "effective_date_from AS starts, effective_date_to AS ends"
-    version = f"struct(version_no, {bounds}, struct({', '.join(columns)}) AS carried)"
-    newest_first = aggregate(
-        versions.where("effective_date_from < effective_date_to"),
-        [key],
-        f"sort_array(collect_list({version}), false) AS versions",
-    )
-    winner = "get(filter(versions, v -> v.starts <= cut AND cut < v.ends), 0).carried"
-    ranges = f"transform(cuts, (cut, i) -> struct(cut, get(cuts, i + 1), {winner}))"
-    return (
-        newest_first.selectExpr("*", "sort_array(array_union(versions.starts, versions.ends)) AS cuts")
-        .selectExpr(key, f"inline({ranges}) AS (valid_from, valid_to, winner)")
-        .where("winner IS NOT NULL")
-        .select(key, "valid_from", "valid_to", "winner.*")
+    higher = f"OVER (PARTITION BY {key} ORDER BY version_no DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    ranges = _ranges(versions, key, f"struct({', '.join(columns)}) AS carried").where("starts < ends")
+    ranked = ranges.selectExpr(
+        "*", f"min(starts) {higher} < ends AS is_contested", f"collect_list(struct(starts, ends)) {higher} AS rivals"
     )
+    # A contested version holds from its own start, and from each rival's end, until a rival starts.
+    is_free = "starts <= t AND t < ends AND NOT exists(rivals, r -> r.starts <= t AND t < r.ends)"
+    until = "least(ends, array_min(filter(rivals.starts, next -> next > t)))"
+    openings = f"filter(array_union(array(starts), rivals.ends), t -> {is_free})"
+    pieces = f"transform({openings}, t -> struct(t AS starts, {until} AS ends))"
+    held = f"inline(if(is_contested, {pieces}, array(struct(starts, ends)))) AS (valid_from, valid_to)"
+    return ranked.selectExpr(key, held, "carried.*")
 
 
 def with_version_at(
@@ -71,7 +71,7 @@ def range_findings(versions: DataFrame, key: str) -> DataFrame:
         'overlap', exists(lower, v -> greatest(v.starts, starts) < least(v.ends, ends))
     )"""
     return (
-        versions.selectExpr(key, "version_no", "effective_date_from AS starts", "effective_date_to AS ends")
+        _ranges(versions, key)
         .selectExpr("*", f"collect_list(struct(starts, ends)) {lower} AS lower")
         .selectExpr(key, "version_no", f"explode({tests}) AS (finding, applies)")
         .where("applies")

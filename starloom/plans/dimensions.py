@@ -69,7 +69,7 @@ class Dimension:
 
     def merge(self, draft: Draft, changes: DataFrame, lookups: Sources) -> None:
         """Merge changed source rows, each with its ``run_no``, into the stored dimension."""
-        merged = merge_changes(draft.read(self.table), self.resolve(changes, lookups), self.history)
+        merged = merge_changes(draft.read(self.table), changes, self.history, lambda rows: self.resolve(rows, lookups))
         draft.replace(self.table, merged)
 
     def versions(self, sources: Sources) -> DataFrame:

@@ -46,9 +46,12 @@ def stage(draft: Draft, sources: Sources, run_ts: datetime, tables: Sequence[Tab
         draft.replace(table, rows)
 
     loads = [partial(load, table) for table in tables if not draft.has_written(table)]
-    extracts = [table.name for table in tables if table in CHANGE_EXTRACTS]
-    if extracts and not draft.has_written(WATERMARK_LOG):
-        loads.append(partial(log_load, draft, extracts, run_ts))
+    unlogged = [table.name for table in tables if table in CHANGE_EXTRACTS]
+    if unlogged and draft.has_written(WATERMARK_LOG):
+        logged = read_watermarks(draft.read(WATERMARK_LOG), unlogged)
+        unlogged = [name for name in unlogged if logged[name] < run_ts]
+    if unlogged:
+        loads.append(partial(log_load, draft, unlogged, run_ts))
     concurrently(draft.spark, *loads)
 
 

@@ -15,9 +15,10 @@ from starloom.sources.tables import Sources
 def last_run_actions(dimension: Dimension, sources: Sources) -> DataFrame:
     """The changes that the run over the current table takes, each with the action a merge gives it."""
     history = SourceHistory(sources, dimension.name)
-    changes = dimension.resolve(history.changes(), sources)
-    earlier = versions_of(changes.where(f"run_no < {history.last_run}"), dimension.history)
-    return classify_changes(earlier, changes.where(f"run_no = {history.last_run}"), dimension.history.natural_key)
+    changes, is_last = history.changes(), f"run_no = {history.last_run}"
+    earlier = versions_of(dimension.resolve(changes.where(f"NOT {is_last}"), sources), dimension.history)
+    key = dimension.history.natural_key
+    return classify_changes(earlier, changes.where(is_last), key, lambda rows: dimension.resolve(rows, sources))
 
 
 def disc_differences(history: SourceHistory) -> DataFrame:

@@ -21,10 +21,14 @@ from starloom.storage.warehouse import Warehouse
 PROFILED_TABLES = ("payment", "rental", "inventory", "staff")
 
 
+def _by_table(findings: dict[str, DataFrame]) -> DataFrame:
+    return union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in findings.items())
+
+
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count nulls, distinct values and the commonest value's rows in every column of the changing sources."""
     sources = Sources.in_folder(spark, source_dir)
-    return union_all(column_profile(sources[name]).selectExpr(f"'{name}' AS table_name", "*") for name in PROFILED_TABLES)
+    return _by_table({name: column_profile(sources[name]) for name in PROFILED_TABLES})
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
@@ -46,7 +50,7 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
         "payment": key_conflicts(sources["payment"], "payment_id"),
         "dim_staff": versions.selectExpr("*", "row_count AS distinct_rows"),
     }
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", "*") for name, rows in repeats.items())
+    return _by_table(repeats)
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:

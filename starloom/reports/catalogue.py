@@ -31,24 +31,26 @@ def stock_at_month_starts(discs: DataFrame, first_month: date, last_month: date)
         ],
         "count(*) AS discs",
     )
-    months = holdings.where("first_held <= last_held").selectExpr("*", "explode(sequence(first_held, last_held)) AS held")
-    return aggregate(months, [f"add_months({day_literal(first_month)}, held) AS month_start", "film_id"], "sum(discs) AS discs")
+    months = holdings.where("first_held <= last_held").selectExpr("*", "explode(sequence(first_held, last_held)) AS n")
+    month = f"add_months({day_literal(first_month)}, n) AS month_start"
+    return aggregate(months, [month, "film_id"], "sum(discs) AS discs")
 
 
 def films_rented_together(rental: DataFrame, inventory: DataFrame, min_baskets: int) -> DataFrame:
     """Pairs of films with their support and lift; a basket is what a customer rents from one employee in a day."""
-    basket = ["customer_id", "staff_id", "day"]
     taken = rental.selectExpr("customer_id", "staff_id", f"{day_of('rental_date')} AS day", "inventory_id")
     films = lookup_join(taken, inventory.select("inventory_id", "film_id"), "inventory_id")
-    return frequent_pairs(films, basket, "film_id", min_baskets).withColumnsRenamed({"item_a": "film_a", "item_b": "film_b"})
+    pairs = frequent_pairs(films, ["customer_id", "staff_id", "day"], "film_id", min_baskets)
+    return pairs.withColumnsRenamed({"item_a": "film_a", "item_b": "film_b"})
 
 
 def next_rental_rank(rental: DataFrame, inventory: DataFrame, iterations: int) -> DataFrame:
     """Each film's PageRank, where a customer's consecutive rentals of different films link the two."""
     loans = rental.select("rental_id", "rental_date", "customer_id", "inventory_id")
     films = rentals_with_disc(loans, inventory.select("inventory_id", "film_id")).drop("inventory_id")
-    steps = with_preceding(films, "before", LAST, "film_id", ["customer_id"], ["rental_date", "rental_id"], keys_from=rental)
-    links = aggregate(steps, ["if(before = film_id, NULL, before) AS source", "film_id AS target"], "count(*) AS weight")
+    in_order = ["rental_date", "rental_id"]
+    steps = with_preceding(films, "before", LAST, "film_id", ["customer_id"], in_order, keys_from=rental)
+    links = aggregate(steps, ["nullif(before, film_id) AS source", "film_id AS target"], "count(*) AS weight")
     return page_rank(links, iterations).withColumnRenamed("node", "film_id")
 
 
@@ -59,10 +61,10 @@ def transfer_networks(placements: DataFrame, store: DataFrame) -> DataFrame:
     """
     # Tying a disc's stores to the smallest of them connects them as well as all their pairs would.
     links = placements.selectExpr("store_id", "min(store_id) OVER (PARTITION BY inventory_id) AS first_store")
-    members = connected_components(links, "store_id", "first_store").selectExpr("node AS store_id", "root AS network_id")
-    sizes = aggregate(members, ["network_id"], "count(*) + 1 AS network_size")
-    stores = union_all(rows.select("store_id") for rows in (placements, store)).distinct()
-    assigned = stores.join(members, "store_id", "left").selectExpr("store_id", "coalesce(network_id, store_id) AS network_id")
-    return lookup_join(assigned, sizes, "network_id", "left", keys_from=members).selectExpr(
-        "store_id", "network_id", "coalesce(network_size, 1) AS network_size"
+    members = connected_components(links, "store_id", "first_store")
+    sizes = aggregate(members, ["root"], "count(*) + 1 AS size")
+    stores = union_all(rows.selectExpr("store_id AS node") for rows in (placements, store)).distinct()
+    assigned = stores.join(members, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
+    return lookup_join(assigned, sizes, "root", "left", keys_from=members).selectExpr(
+        "node AS store_id", "root AS network_id", "coalesce(size, 1) AS network_size"
     )

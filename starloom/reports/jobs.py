@@ -89,7 +89,8 @@ def stock_as_of_month_start(
     spark: SparkSession, source_dir: str, first_month: date = date(2024, 1, 1), last_month: date = date(2026, 1, 1)
 ) -> DataFrame:
     """Count the discs held of each film at the start of every month."""
-    return catalogue.stock_at_month_starts(DISCS.versions(Sources.in_folder(spark, source_dir)), first_month, last_month)
+    discs = DISCS.versions(Sources.in_folder(spark, source_dir))
+    return catalogue.stock_at_month_starts(discs, first_month, last_month)
 
 
 def film_pairs_rented_together(spark: SparkSession, source_dir: str, min_baskets: int = 3) -> DataFrame:

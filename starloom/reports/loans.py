@@ -96,12 +96,11 @@ def on_loan_daily(rental: DataFrame, span: DaySpan) -> DataFrame:
 
 def late_returns(rental: DataFrame, discs: DataFrame, span: DaySpan) -> DataFrame:
     """Per film, how many days its returned rentals took and how often that exceeded the days then allowed."""
-    returned = rental.where(f"{span.covers('rental_date')} AND {span.covers('return_date')} AND return_date >= rental_date")
-    kept = returned.selectExpr("rental_id", "inventory_id", "rental_date", f"{DAYS_KEPT} AS days")
+    returned = f"{span.covers('rental_date')} AND {span.covers('return_date')} AND return_date >= rental_date"
+    kept = rental.where(returned).selectExpr("rental_id", "inventory_id", "rental_date", f"{DAYS_KEPT} AS days")
     terms = ["film_id", "rental_duration"]
-    loans = with_version_at(distinct_rentals(kept), "rental_date", discs, "inventory_id", terms, "inner", keys_from=kept)
     return aggregate(
-        loans,
+        with_version_at(distinct_rentals(kept), "rental_date", discs, "inventory_id", terms, "inner", keys_from=kept),
         ["film_id"],
         "count(*) AS returned",
         "count_if(days > rental_duration) AS late_returns",
@@ -111,7 +110,9 @@ def late_returns(rental: DataFrame, discs: DataFrame, span: DaySpan) -> DataFram
     )
 
 
-def open_rentals(rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame, closing: datetime) -> DataFrame:
+def open_rentals(
+    rental: DataFrame, payment: DataFrame, inventory: DataFrame, film: DataFrame, closing: datetime
+) -> DataFrame:
     """The rentals still out at ``closing``, with due date, days overdue, replacement cost and money paid by then."""
     closed = time_literal(closing)
     out = rental.where(f"rental_date < {closed} AND (return_date IS NULL OR return_date >= {closed})")
@@ -133,8 +134,10 @@ def open_rentals(rental: DataFrame, payment: DataFrame, inventory: DataFrame, fi
     )
 
 
-def loan_time_quantiles(rental: DataFrame, inventory: DataFrame, film: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per allowed ``rental_duration``, its returned rows, copies included, and sketched quantiles of their seconds out."""
+def loan_time_quantiles(
+    rental: DataFrame, inventory: DataFrame, film: DataFrame, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Per ``rental_duration``, its returned rows, copies included, and sketched quantiles of their seconds out."""
     returned = rental.where("return_date >= rental_date").selectExpr(
         "inventory_id", f"{seconds_between('rental_date', 'return_date')} AS seconds"
     )

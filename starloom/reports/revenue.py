@@ -74,7 +74,9 @@ def daily_trend(payment: DataFrame, span: DaySpan) -> DataFrame:
     )
 
 
-def city_rating_cube(payment: DataFrame, rental: DataFrame, discs: DataFrame, staff: DataFrame, span: DaySpan) -> DataFrame:
+def city_rating_cube(
+    payment: DataFrame, rental: DataFrame, discs: DataFrame, staff: DataFrame, span: DaySpan
+) -> DataFrame:
     """Payments and revenue by the employee's city and the film's rating at the time, with all subtotals.
 
     What is not known reads ``unknown``, and a column that is totalled over reads ``*``.
@@ -110,7 +112,8 @@ def top_films(payment: DataFrame, rental: DataFrame, discs: DataFrame, span: Day
     best = earned.selectExpr("*", rank).where(f"film_rank <= {count}")
     # Titles are added last to keep them out of the large shuffles; a renamed film shows its newest.
     titles = aggregate(discs, ["film_id"], "max_by(title, struct(effective_date_from, title)) AS title")
-    return best.join(titles, "film_id", "left").select("month_start", "film_rank", "film_id", "title", "revenue", "rentals")
+    titled = best.join(titles, "film_id", "left")
+    return titled.select("month_start", "film_rank", "film_id", "title", "revenue", "rentals")
 
 
 def staff_scorecard(payment: DataFrame, rental: DataFrame, staff: DataFrame, span: DaySpan) -> DataFrame:

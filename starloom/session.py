@@ -25,6 +25,11 @@ def build_session(app_name: str = "starloom", settings: dict[str, str] | None =
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's tail does not leave the cluster idle.
 

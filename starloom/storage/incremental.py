@@ -8,28 +8,45 @@ from pyspark.sql import functions as F
 from starloom.schema.spec import Table
 from starloom.storage.warehouse import Draft
 
+MOST_WRITES_PER_PARTITION = 100
+
 
 def partitions_of(rows: DataFrame, table: Table) -> list:
     """The values of the table's outermost partition level that the rows fall into."""
     return [row[0] for row in rows.selectExpr(table.partitions[0].expression).distinct().collect()]
 
 
-def upsert(draft: Draft, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+def upsert(
+    draft: Draft,
+    table: Table,
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    touched: list | None = None,
+) -> None:
     """Merge ``changes``, which have the table's columns, into the partitions that they touch.
 
     ``combine`` gets those partitions' stored rows together with the changes, and reduces them to one
-    row per key. A key must always fall into the same partition.
+    row per key. A key must always fall into the same partition. Pass ``touched`` if it can be had more
+    cheaply than from the changes.
     """
-    if touched := partitions_of(changes, table):
+    if touched is None:
+        touched = partitions_of(changes, table)
+    if touched:
         stored = draft.read(table, touched).select(table.columns)
         draft.replace_partitions(table, combine(stored.unionByName(changes)), touched)
 
 
+def compact(draft: Draft, table: Table, most_writes: int = MOST_WRITES_PER_PARTITION) -> None:
+    """Rewrite the partitions that many small appends have left in pieces; the rows stay the same."""
+    writes = draft.writes_per_partition(table)
+    if crowded := [partition for partition in writes if writes[partition] > most_writes]:
+        draft.replace_partitions(table, draft.read(table, crowded), crowded)
+
+
 def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Append the distinct ``rows`` that the table does not hold yet, and return them as stored."""
-    unseen = rows.select(table.columns).distinct()
-    if draft.paths(table.name):
-        stored = draft.read(table, partitions_of(rows, table))
-        same = " AND ".join(f"new.{f.name} {'<=>' if f.nullable else '='} old.{f.name}" for f in table.fields)
-        unseen = unseen.alias("new").join(stored.alias("old"), F.expr(same), "left_anti")
-    return draft.append(table, unseen)
+    compact(draft, table)
+    touched = partitions_of(rows, table)
+    same = " AND ".join(f"new.{f.name} {'<=>' if f.nullable else '='} old.{f.name}" for f in table.fields)
+    new, old = rows.select(table.columns).distinct().alias("new"), draft.read(table, touched).alias("old")
+    return draft.append(table, new.join(old, F.expr(same), "left_anti"), touched)

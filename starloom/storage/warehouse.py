@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Collection, Iterable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ from starloom.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+FEW_PARTITIONS = 3
+"""Rows bound for this many partitions or fewer are written as they lie, without a shuffle."""
+
 
 class _Journal:
     """JSON documents numbered from 1 without gaps, each written once."""
@@ -56,6 +60,11 @@ class _Journal:
         self._root.create_text(self._file(number), json.dumps(document, indent=1, sort_keys=True))
 
 
+def _write_of(folder: str) -> str:
+    """The folder ``<table>/write_id=…`` that holds ``folder``, or is it."""
+    return "/".join(folder.split("/")[:2])
+
+
 def _partition_of(folder: str) -> str:
     """The value of the outermost partition level in ``<table>/write_id=…/<name>=<value>[/…]``."""
     return folder.split("/")[2].partition("=")[2]
@@ -85,6 +94,11 @@ class Release:
         """The Parquet folders that make up a table, for readers other than this library."""
         return [f"{self._root.path}/{folder}" for folder in self._folders(name)]
 
+    def writes_per_partition(self, table: Table) -> Counter[str]:
+        """How many separate writes make up each partition of a table."""
+        writes = {(_write_of(folder), _partition_of(folder)) for folder in self._folders(table.name)}
+        return Counter(partition for _, partition in writes)
+
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of a table, none if it was never written; optionally only the given partitions."""
         folders = self._folders(table.name)
@@ -150,26 +164,26 @@ class Draft(Release):
         """Make ``rows`` the table's whole content."""
         self._accept(table, self._write(table, rows))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table without rewriting what it holds, and return them as stored."""
-        written = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None) -> DataFrame:
+        """Add ``rows``, which fall into ``partitions`` if those are known, and return them as stored."""
+        written = self._write(table, rows, partitions)
         self._accept(table, self._folders(table.name) + written)
         return self._scan(table.name, table.ddl, written)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Make ``rows`` the content of the given partitions; the files of all others stay as they are."""
         replaced = set(map(str, partitions))
-        written = self._write(table, rows)
+        written = self._write(table, rows, replaced)
         if strays := set(map(_partition_of, written)) - replaced:
             raise ValueError(f"{table.name}: rows fall outside the replaced partitions: {sorted(strays)}")
         kept = [folder for folder in self._folders(table.name) if _partition_of(folder) not in replaced]
         self._accept(table, kept + written)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None) -> list[str]:
         folder = self._root.reserve(f"{table.name}/write_id={self.number}-")
         self._own_folders.append(folder)
         levels = {level.name: F.expr(level.expression) for level in table.partitions}
-        if levels:
+        if levels and (partitions is None or len(partitions) > FEW_PARTITIONS):
             # Rebalancing gathers each partition into few files and splits those too large for a task.
             rows = rows.withColumns(levels).hint("rebalance", *levels)
         with checked_rows(rows, table) as typed:
@@ -262,12 +276,7 @@ class Warehouse:
             raise ValueError("the newest release has to be kept")
         newest = self._releases.last_number()
         kept = [self.release(number) for number in range(max(newest - keep_releases, 0) + 1, newest + 1)]
-        used = {
-            "/".join(folder.split("/")[:2])
-            for release in kept
-            for name in release.table_names
-            for folder in release._folders(name)
-        }
+        used = {_write_of(folder) for one in kept for name in one.table_names for folder in one._folders(name)}
         return [
             f"{self.location}/{folder}"
             for folder in self._root.find("*/write_id=*")

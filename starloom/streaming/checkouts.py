@@ -1,10 +1,11 @@
 """Matching the rental stream with the payment stream, whichever side arrives first."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.money import TOTAL_TYPE, or_zero
+from starloom.functions.money import TOTAL_TYPE, or_zero, total
 from starloom.operators.frames import aggregate, union_all
 from starloom.operators.skew import lookup_join
 from starloom.schema.spec import Field, Table, by_month
@@ -36,36 +37,28 @@ def checkout_events(rentals: DataFrame, payments: DataFrame) -> DataFrame:
     return payments.unionByName(rentals.select("rental_id", "rental_date"), allowMissingColumns=True)
 
 
-def _matches(payments: DataFrame, rentals: DataFrame) -> DataFrame:
-    in_time = f"payment_date BETWEEN rental_date AND rental_date + {_GRACE}"
-    paid = payments.select("rental_id", "payment_id", "payment_date", "amount")
-    matched = lookup_join(paid, rentals.select("rental_id", "rental_date"), "rental_id", condition=in_time)
-    return matched.selectExpr("rental_id", "rental_date", "1L AS payments", "amount")
-
-
 def match_checkouts(draft: Draft, batch: DataFrame) -> None:
-    """Add a batch of ``checkout_events`` to each rental's payments within an hour of its start.
+    """Store a batch of ``checkout_events``, and match the rentals of the months that it bears on again.
 
-    A pair is counted when its later side arrives: a new payment meets all rentals, and a new rental
-    the payments of earlier batches.
+    A payment matches its rental if it lies from the rental's start to an hour later, both included.
     """
     time = "coalesce(rental_date, payment_date)"
-    nearby = batch.selectExpr(f"stack(2, {time} - {_GRACE}, {time} + {_GRACE}) AS rental_date")
-    months, new_payments = concurrently(
+    nearby = batch.selectExpr(f"stack(2, {time} - {_GRACE}, {time}) AS rental_date")
+    months, _ = concurrently(
         draft.spark,
         lambda: partitions_of(nearby, CHECKOUTS),
         lambda: append_unseen(draft, SEEN_PAYMENTS, batch.where("rental_date IS NULL")),
     )
-    stored = draft.read(CHECKOUTS, months).select("rental_id", "rental_date", "payments", "amount")
-    arrived = distinct_rentals(batch.where("rental_date IS NOT NULL").select("rental_id", "rental_date"))
-    new_rentals = arrived.join(stored, "rental_id", "left_anti").selectExpr("*", "0L AS payments", "NULL AS amount")
-    rentals = stored.union(new_rentals)
-    entries = [rentals, _matches(new_payments, rentals), _matches(draft.base.read(SEEN_PAYMENTS, months), new_rentals)]
-    totals = aggregate(
-        union_all(entries),
-        ["rental_id", "rental_date"],
-        "sum(payments) AS payments",
-        f"{or_zero('sum(amount)')} AS amount",
-        "sum(payments) = 0 AS unpaid",
+    known = (draft.read(CHECKOUTS, months), batch.where("rental_date IS NOT NULL"))
+    rentals = distinct_rentals(union_all(rows.select("rental_id", "rental_date") for rows in known))
+
+    # A rental in a month's last hour can be paid in the next month.
+    following = [(month + timedelta(days=31)).replace(day=1) for month in months]
+    payments = draft.read(SEEN_PAYMENTS, months + following).select("rental_id", "payment_date", "amount")
+    in_time = f"payment_date BETWEEN rental_date AND rental_date + {_GRACE}"
+    matches = lookup_join(payments, rentals, "rental_id", condition=in_time)
+    paid = aggregate(matches, ["rental_id"], "count(*) AS matches", f"{total('amount')} AS paid")
+    checkouts = rentals.join(paid, "rental_id", "left").selectExpr(
+        "*", "coalesce(matches, 0) AS payments", f"{or_zero('paid')} AS amount", "matches IS NULL AS unpaid"
     )
-    draft.replace_partitions(CHECKOUTS, totals, months)
+    draft.replace_partitions(CHECKOUTS, checkouts, months)

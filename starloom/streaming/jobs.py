@@ -46,15 +46,15 @@ def stream_daily_staff_revenue(spark: SparkSession, source_dir: str, location: s
 def stream_fact_payment(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Turn payments into fact rows as they arrive, setting unmatched ones aside, and return both kinds."""
     step = partial(payments.append_payment_facts, sources=Sources.in_folder(spark, source_dir), calendar=CALENDAR)
-    release = _replayed(spark, source_dir, location, "payment", step).release()
-    facts = release.read(payments.PAYMENT_FACTS).selectExpr("*", "'ok' AS status")
-    return facts.union(release.read(payments.UNMATCHED_PAYMENTS).select(facts.columns))
+    warehouse = _replayed(spark, source_dir, location, "payment", step)
+    facts = _rows(warehouse, payments.PAYMENT_FACTS).selectExpr("*", "'ok' AS status")
+    return facts.union(warehouse.read(payments.UNMATCHED_PAYMENTS).select(facts.columns))
 
 
 def stream_disc_status(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Keep each disc's latest rental and whether it is out, despite late and repeated rows."""
     warehouse = _replayed(spark, source_dir, location, "rental", rentals.update_disc_status)
-    return _rows(warehouse, rentals.DISC_STATUS).selectExpr("*", "return_date IS NULL AS on_loan")
+    return _rows(warehouse, rentals.DISC_STATUS)
 
 
 def stream_customer_visits(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:

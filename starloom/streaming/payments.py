@@ -9,12 +9,12 @@ from starloom.functions.money import TOTAL_TYPE
 from starloom.functions.times import DaySpan, day_key, day_of
 from starloom.operators.frames import aggregate
 from starloom.operators.skew import lookup_join
-from starloom.schema.spec import Field, Table, by_month
+from starloom.schema.spec import Field, Partition, Table, by_month
 from starloom.schema.staging import PAYMENT
 from starloom.session import concurrently
 from starloom.sources.rentals import distinct_rentals
 from starloom.sources.tables import Sources
-from starloom.storage.incremental import append_unseen, upsert
+from starloom.storage.incremental import append_unseen, compact, upsert
 from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Draft
 
@@ -40,10 +40,15 @@ _LOOKED_UP = (
     Field("film_id", "bigint"),
     Field("store_id", "bigint"),
 )
-PAYMENT_FACTS = Table("stream.fact_payment", [*_PAID, *_LOOKED_UP])
+PAYMENT_FACTS = Table(
+    "stream.fact_payment",
+    [*_PAID, *_LOOKED_UP],
+    partitions=[Partition("month", "int", "CAST(payment_date_fk DIV 100 AS INT)")],
+)
 UNMATCHED_PAYMENTS = Table(
     "quarantine.stream_payment",
     [*PAYMENT.fields, *(replace(field, nullable=True) for field in _LOOKED_UP), Field("status", "string")],
+    partitions=[Partition("year", "int", "year(payment_date)")],
 )
 
 
@@ -70,19 +75,19 @@ def add_daily_takings(draft: Draft, batch: DataFrame, table: Table = DAILY_TAKIN
     upsert(draft, table, takings, _add_up_takings)
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
-    """Left-join a table, narrowed first to the keys sought, so that a small batch does not shuffle it."""
-    narrowed = table.join(keys_from.select(key).distinct(), key, "left_semi")
-    return lookup_join(rows, narrowed, key, "left", keys_from=keys_from)
+def _narrowed(table: DataFrame, key: str, sought: DataFrame) -> DataFrame:
+    """The table's rows for the keys sought. Joining just those spares a large table the shuffle."""
+    return table.join(sought.select(key).distinct(), key, "left_semi")
 
 
 def resolve_payments(payments: DataFrame, sources: Sources, calendar: DaySpan) -> DataFrame:
     """Add each payment's day key, disc, film and store, null where not found, and the ``status`` of the search."""
-    rentals = sources["rental"].select("rental_id", "inventory_id")
-    rentals = materialize(distinct_rentals(rentals.join(payments.select("rental_id").distinct(), "rental_id", "left_semi")))
-    rentals = _look_up(rentals, sources["inventory"].select("inventory_id", "film_id"), "inventory_id", rentals)
-    matched = lookup_join(payments, rentals, "rental_id", "left")
-    matched = _look_up(matched, sources["staff"].select("staff_id", "store_id"), "staff_id", payments)
+    rentals = _narrowed(sources["rental"].select("rental_id", "inventory_id"), "rental_id", payments)
+    rentals = materialize(distinct_rentals(rentals))
+    discs = _narrowed(sources["inventory"].select("inventory_id", "film_id"), "inventory_id", rentals)
+    staff = _narrowed(sources["staff"].select("staff_id", "store_id"), "staff_id", payments)
+    matched = lookup_join(payments, lookup_join(rentals, discs, "inventory_id", "left"), "rental_id", "left")
+    matched = lookup_join(matched, staff, "staff_id", "left", keys_from=payments)
     status = """CASE
         WHEN inventory_id IS NULL THEN 'no_rental'
         WHEN film_id IS NULL THEN 'no_disc'
@@ -97,8 +102,13 @@ def resolve_payments(payments: DataFrame, sources: Sources, calendar: DaySpan) -
 def append_payment_facts(draft: Draft, batch: DataFrame, sources: Sources, calendar: DaySpan) -> None:
     """Append a fact row for each payment whose lookups all succeed, and quarantine the others whole."""
     resolved = materialize(resolve_payments(batch, sources, calendar))
+
+    def append(table: Table, condition: str) -> None:
+        compact(draft, table)
+        draft.append(table, resolved.where(condition))
+
     concurrently(
         draft.spark,
-        partial(draft.append, PAYMENT_FACTS, resolved.where("status = 'ok'")),
-        partial(draft.append, UNMATCHED_PAYMENTS, resolved.where("status != 'ok'")),
+        partial(append, PAYMENT_FACTS, "status = 'ok'"),
+        partial(append, UNMATCHED_PAYMENTS, "status != 'ok'"),
     )

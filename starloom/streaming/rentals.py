@@ -21,6 +21,7 @@ DISC_STATUS = Table(
         Field("customer_id", "bigint"),
         Field("rental_date", "timestamp_ntz"),
         Field("return_date", "timestamp_ntz", nullable=True),
+        Field("on_loan", "boolean"),
     ],
     partitions=[by_id_range("inventory_id")],
 )
@@ -50,13 +51,14 @@ VISITS = Table(
 
 
 def _latest_rentals(rentals: DataFrame) -> DataFrame:
-    latest = "max(struct(rental_date, rental_id, return_date, customer_id)) AS latest"
+    latest = "max(struct(rental_date, rental_id, return_date, customer_id, on_loan)) AS latest"
     return aggregate(rentals, ["inventory_id"], latest).select("inventory_id", "latest.*")
 
 
 def update_disc_status(draft: Draft, batch: DataFrame) -> None:
     """Keep each disc's latest rental by start, then id; one sent again with its return replaces the open one."""
-    upsert(draft, DISC_STATUS, batch.select(DISC_STATUS.columns), _latest_rentals)
+    states = batch.selectExpr("* EXCEPT (staff_id)", "return_date IS NULL AS on_loan")
+    upsert(draft, DISC_STATUS, states, _latest_rentals)
 
 
 def _join_up(stretches: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -42,6 +43,11 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def local_path(location: str) -> Path:
+    """The path behind a location on the local file system."""
+    return Path(unquote(urlparse(location).path))
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     """Change session settings for a while."""
@@ -92,6 +98,11 @@ def query(source_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def query_rows(source_dir: str, sql: str, **tables: pa.Table) -> list[tuple]:
+    """The rows of ``query`` as tuples."""
+    return list(zip(*(column.to_pylist() for column in query(source_dir, sql, **tables).columns)))
+
+
 def _comparable(table: pa.Table) -> tuple[Counter, list[float]]:
     """The exact values of each row, and all floating-point values in the order of the former."""
     floating = [field.name for field in table.schema if pa.types.is_floating(field.type)]
