@@ -77,7 +77,7 @@ def add_daily_takings(draft: Draft, batch: DataFrame, table: Table = DAILY_TAKIN
 
 def _narrowed(table: DataFrame, key: str, sought: DataFrame) -> DataFrame:
     """The table's rows for the keys sought. Joining just those spares a large table the shuffle."""
-    return table.join(sought.select(key).distinct(), key, "left_semi")
+    return lookup_join(table, sought.select(key).distinct(), key, "left_semi")
 
 
 def resolve_payments(payments: DataFrame, sources: Sources, calendar: DaySpan) -> DataFrame:

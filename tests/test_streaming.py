@@ -15,7 +15,7 @@ from starloom.streaming.replay import replay
 from starloom.streaming.runner import apply_batch, maintain, read_stream
 from starloom.streaming.snapshots import merge_disc_snapshots
 from tests.awkward_sources import SNAPSHOT_TIMES
-from tests.support import assert_matches_sql, at, rows_of, sources_of
+from tests.support import assert_matches_sql, at, plan_of, rows_of, sources_of
 
 
 def _scattered(rows):
@@ -115,3 +115,9 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(spark, warehouse, tmp_path, m
     resumed.processAllAvailable()
     resumed.stop()
     assert rows_of(warehouse.read(payments.DAILY_TAKINGS), "payments", "revenue") == [(1, 4)]
+
+
+def test_batch_steps_run_with_adaptive_execution(spark, warehouse):
+    plans, rows = [], sources_of(spark, payment=[(1, 1, 1, 1, Decimal(4), at("2025-01-01"))])["payment"]
+    replay(warehouse, lambda _, batch: plans.append(plan_of(batch.distinct())), {"payment": _scattered(rows)})
+    assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]
