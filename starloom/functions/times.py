@@ -5,6 +5,7 @@ Every time in the warehouse is a ``timestamp_ntz``. ``date_format``, ``date_trun
 daylight-saving gap, so the expressions here do without them.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -28,6 +29,16 @@ OPEN_START = time_literal(BEGINNING_OF_TIME)
 OPEN_END = time_literal(END_OF_TIME)
 
 
+def time_array(values: Iterable[datetime]) -> str:
+    """An array of ``timestamp_ntz`` literals."""
+    return f"CAST(array({', '.join(map(time_literal, values))}) AS ARRAY<TIMESTAMP_NTZ>)"
+
+
+def nth_time(values: Iterable[datetime], position: str) -> str:
+    """The one of ``values`` at ``position``, counted from 1."""
+    return f"element_at({time_array(values)}, {position})"
+
+
 def within(time: str, start: datetime, end: datetime | None) -> str:
     """Condition that ``time`` is at or after ``start`` and, if there is an ``end``, before it."""
     return f"({time} >= {time_literal(start)}" + (f" AND {time} < {time_literal(end)})" if end else ")")

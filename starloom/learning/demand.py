@@ -31,9 +31,9 @@ def chain_forecast(history: dict[int, int], horizon: int) -> list[float]:
     The level blends the latest weeks with the same weeks a year ago, grown as the last half year has
     grown; with less history than that needs, the latest weeks stand alone.
     """
-    if not history:
+    first = min((day for day in history if day >= -HISTORY_DAYS), default=None)
+    if first is None:
         return [0.0] * horizon
-    first = min(history)
 
     def mean(start: int, end: int, step: int = 1) -> float:
         return fmean([history.get(day, 0) for day in range(start, end, step) if day >= first] or [0])
@@ -51,11 +51,12 @@ def forecast_demand(rental: DataFrame, inventory: DataFrame, store: DataFrame, s
     """Each store's ``forecast`` for ``horizon`` days from ``start``, by earlier rentals, beside the ``actual``."""
     dated = rental.selectExpr(
         "rental_id", "inventory_id", f"datediff({day_of('rental_date')}, {day_literal(start)}) AS day"
-    ).where(f"day >= {-HISTORY_DAYS} AND day < {horizon}")
+    ).where(f"day < {horizon}")
     rentals = rentals_with_disc(dated, inventory.select("inventory_id", "store_id"))
     demand = materialize(aggregate(rentals, ["store_id", "day"], "count(*) AS actual"))
 
     past = demand.where("day < 0")
+    # One number per day, whatever the number of rentals and stores.
     chain = dict(aggregate(past, ["day"], "sum(actual)").collect())
     decay = 0.5 ** (1 / SHARE_HALF_LIFE_DAYS)
     chain_weight = sum(count * decay**-day for day, count in chain.items()) or 1.0

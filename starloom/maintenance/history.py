@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.times import END_OF_TIME, OPEN_START, time_literal
+from starloom.functions.times import END_OF_TIME, OPEN_START, nth_time
 from starloom.operators.frames import aggregate
 from starloom.operators.keys import greatest_key, with_serial_key
 from starloom.operators.skew import lookup_join
@@ -43,12 +43,12 @@ def history_from_states(history: SourceHistory, run_ts: datetime) -> DataFrame:
     Only a new film or store makes a version, and a disc that vanishes is closed like a deleted one.
     Versions change at the times of the states; the current state has the time ``run_ts``.
     """
-    state_times = f"array({', '.join(map(time_literal, [*history.times, run_ts, END_OF_TIME]))})"
+    times = [*history.times, run_ts, END_OF_TIME]
     live = history.states().where("deleted IS NULL")
     return unchanged_stretches(live, "inventory_id", ["film_id", "store_id"]).selectExpr(
         "* EXCEPT (first_run, last_run)",
-        f"if(version_no = 1, {OPEN_START}, element_at({state_times}, first_run)) AS effective_date_from",
-        f"element_at({state_times}, last_run + 1) AS effective_date_to",
+        f"if(version_no = 1, {OPEN_START}, {nth_time(times, 'first_run')}) AS effective_date_from",
+        f"{nth_time(times, 'last_run + 1')} AS effective_date_to",
         f"last_run = {history.last_run} AS is_active",
     )
 
@@ -78,8 +78,8 @@ def compact_discs(draft: Draft) -> None:
 def infer_discs(draft: Draft, rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Append a placeholder version for each rented disc that has none, so that its facts are kept.
 
-    A placeholder is open at both ends and has only the source's ``film_id``, if any; a later change
-    to the disc closes it like any version. Returns the placeholders with ``rentals`` and ``first_rental``.
+    A placeholder is open at both ends and has only the source's ``film_id``, if any. Returns the
+    placeholders with ``rentals`` and ``first_rental``.
     """
     dimension = draft.read(DIM_INVENTORY)
     loans = rental.select("inventory_id", "rental_id", "rental_date")
@@ -92,3 +92,12 @@ def infer_discs(draft: Draft, rental: DataFrame, inventory: DataFrame) -> DataFr
     blanks = (f"NULL AS {attribute}" for attribute in FILM_ATTRIBUTES if attribute != "film_id")
     draft.append(DIM_INVENTORY, placeholders.selectExpr("*", "1 AS version_no", "true AS is_inferred", *blanks))
     return placeholders.select("inventory_pk", "inventory_id", "film_id", "rentals", "first_rental")
+
+
+def complete_placeholders(draft: Draft) -> None:
+    """Give each placeholder whose disc has since been merged the attributes of that first real version."""
+    dimension, filled = draft.read(DIM_INVENTORY), [*FILM_ATTRIBUTES, "is_inferred"]
+    successors = dimension.where("version_no = 2").select("inventory_id", *filled)
+    completed = dimension.where("is_inferred").drop(*filled).join(successors, "inventory_id")
+    if not completed.isEmpty():
+        draft.replace(DIM_INVENTORY, dimension.join(completed, "inventory_pk", "left_anti").unionByName(completed))

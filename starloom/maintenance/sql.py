@@ -2,6 +2,7 @@
 
 from starloom.plans.sql import (
     BOUNDS_AS_TEXT,
+    IN_CALENDAR,
     LOAD_TIME,
     WITH_TIMELY_FACTS,
     WITH_VERSIONS,
@@ -46,6 +47,21 @@ INFERRED_DISCS_SQL = f"""{WITH_VERSIONS}
     WHERE inventory_id NOT IN (SELECT inventory_id FROM disc_versions)
     GROUP BY inventory_id, film_id"""
 
+REPAIRED_FACTS_SQL = f"""{WITH_VERSIONS},
+    events AS (
+        SELECT 'core.fact_payment' AS table_name, payment_id AS id, payment_date::DATE AS day, inventory_id,
+               p.staff_id, amount
+        FROM payment p JOIN rental USING (rental_id)
+        UNION ALL
+        SELECT 'core.fact_rental', rental_id, rental_date::DATE, inventory_id, r.staff_id, amount
+        FROM rental r LEFT JOIN payment USING (rental_id))
+    SELECT table_name,
+           if(inventory_pk IS NULL, 'inferred_disc', if(day {IN_CALENDAR}, 'none', 'added_day')) AS repair,
+           count(DISTINCT (id, day, inventory_id, inventory_pk, staff_pk)) AS row_count,
+           coalesce(sum(amount), 0)::DECIMAL(18,2) AS amount
+    FROM events JOIN staff_versions USING (staff_id) LEFT JOIN disc_versions USING (inventory_id)
+    GROUP BY 1, 2"""
+
 CURRENT_STAFF_SQL = f"""
     WITH since_last_removal AS (
         SELECT * FROM ({taken_rows("staff")})

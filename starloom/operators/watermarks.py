@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.times import BEGINNING_OF_TIME, time_literal
+from starloom.functions.times import BEGINNING_OF_TIME, nth_time, time_array, time_literal
 from starloom.operators.frames import aggregate
 
 
@@ -22,8 +22,8 @@ def read_watermarks(log: DataFrame, names: Sequence[str]) -> dict[str, datetime]
 
 def log_entries(spark: SparkSession, names: Sequence[str], *times: datetime) -> DataFrame:
     """The log rows that record loads of the named tables at the given times."""
-    loads = f"explode(array({', '.join(map(time_literal, times))})) AS update_dt"
-    return spark.sql(f"SELECT {loads}").select(F.explode(F.lit(list(names))).alias("table_name"), "update_dt")
+    loads = spark.sql(f"SELECT explode({time_array(times)}) AS update_dt")
+    return loads.select(F.explode(F.lit(list(names))).alias("table_name"), "update_dt")
 
 
 def changed_after(watermark: str) -> str:
@@ -38,4 +38,4 @@ def changes_since(rows: DataFrame, watermark: datetime) -> DataFrame:
 
 def changes_by_run(states: DataFrame, watermarks: Sequence[datetime]) -> DataFrame:
     """``changes_since`` for many loads in one scan: the rows of ``run_no`` n use the n-th watermark."""
-    return states.where(changed_after(f"element_at(array({', '.join(map(time_literal, watermarks))}), run_no)"))
+    return states.where(changed_after(nth_time(watermarks, "run_no")))

@@ -4,6 +4,8 @@ Both match their dimensions by natural key alone: a disc with two versions gives
 with the full amount. To add money up across versions use ``starloom.plans.point_in_time``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from starloom.functions.money import total
@@ -78,11 +80,14 @@ def reset_facts(draft: Draft) -> None:
 
 
 def with_dimension_columns(
-    release: Release, fact: Table, disc_columns: list[str], staff_columns: list[str]
+    release: Release, fact: Table, inventory: Sequence[str] = (), staff: Sequence[str] = ()
 ) -> DataFrame:
     """A stored fact with columns of the versions it points at, written as in ``selectExpr``."""
-    stored = release.read(fact)
-    discs = release.read(DIM_INVENTORY).selectExpr("inventory_pk AS inventory_fk", *disc_columns)
-    staff = release.read(DIM_STAFF).selectExpr("staff_pk AS staff_fk", *staff_columns)
-    rows = lookup_join(lookup_join(stored, discs, "inventory_fk"), staff, "staff_fk", keys_from=stored)
-    return rows.select(*fact.columns, *discs.columns[1:], *staff.columns[1:])
+    rows = stored = release.read(fact)
+    for key, columns in (("inventory_fk", inventory), ("staff_fk", staff)):
+        if columns:
+            dimension = fact.foreign_keys[key]
+            versions = release.read(dimension).selectExpr(f"{dimension.primary_key} AS {key}", *columns)
+            joined = lookup_join(rows, versions, key, "left", keys_from=stored)
+            rows = joined.select(*rows.columns, *versions.columns[1:])
+    return rows

@@ -1,6 +1,6 @@
 """The whole refresh, from the sources to the star schema, published as one release."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -18,6 +18,9 @@ from starloom.sources.tables import Sources
 from starloom.storage.scratch import scratch_scope
 from starloom.storage.warehouse import Draft, Warehouse
 
+Repair = Callable[[Draft], None]
+"""A step between the merges and the facts that adds what the facts would lack. Repeating it must do no harm."""
+
 
 def set_up(draft: Draft, calendar: DaySpan = CALENDAR) -> None:
     """Create the staging and core tables that do not exist yet, and fill the calendar if it is empty."""
@@ -33,14 +36,16 @@ def merge_staged(draft: Draft, dimension: Dimension) -> None:
     dimension.merge(draft, staged[dimension.name].selectExpr("*", "1 AS run_no"), staged)
 
 
-def refresh_core(draft: Draft, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
-    """Merge both dimensions, then replace both facts, reading stored tables only.
+def refresh_core(draft: Draft, dimensions: Sequence[Dimension] = DIMENSIONS, repairs: Sequence[Repair] = ()) -> None:
+    """Merge both dimensions, make any repairs, then replace both facts, reading stored tables only.
 
     Each call on a new draft merges the staged changes again, so call it once per staging run.
     Tables that a resumed draft holds already are skipped.
     """
     unmerged = [dimension for dimension in dimensions if not draft.has_written(dimension.table)]
     concurrently(draft.spark, *(partial(merge_staged, draft, dimension) for dimension in unmerged))
+    for repair in repairs:
+        repair(draft)
     unbuilt = [fact for fact in FACTS if not draft.has_written(fact)]
     concurrently(draft.spark, *(partial(rebuild_fact, draft, fact, staged_sources(draft)) for fact in unbuilt))
 
@@ -56,6 +61,7 @@ def full_load(
     run_ts: datetime,
     calendar: DaySpan = CALENDAR,
     dimensions: Sequence[Dimension] = DIMENSIONS,
+    repairs: Sequence[Repair] = (),
 ) -> bool:
     """Stage the sources and refresh the star schema; the first load also sets the warehouse up.
 
@@ -68,7 +74,7 @@ def full_load(
         if not draft.advance("full_load", run_ts.isoformat()):
             return False
         concurrently(draft.spark, partial(set_up, draft, calendar), partial(stage, draft, sources, run_ts))
-        refresh_core(draft, dimensions)
+        refresh_core(draft, dimensions, repairs)
     return True
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.times import time_literal
+from starloom.functions.times import nth_time, seconds_between
+from starloom.operators.frames import aggregate
 from starloom.operators.scd2 import classify_changes, versions_of
 from starloom.operators.skew import lookup_join
 from starloom.operators.states import state_differences
@@ -21,19 +22,22 @@ def last_run_actions(dimension: Dimension, sources: Sources) -> DataFrame:
     return classify_changes(earlier, changes.where(is_last), key, lambda rows: dimension.resolve(rows, sources))
 
 
-def disc_differences(history: SourceHistory) -> DataFrame:
-    """Each disc's changes from state to state; ``missed`` if extraction by watermark cannot see one."""
-    compared = ["film_id", "store_id", "last_update", "deleted"]
-    watermark = f"element_at(array({', '.join(map(time_literal, history.watermarks))}), state_no)"
-    return state_differences(history.states(), "inventory_id", compared, history.last_run).selectExpr(
-        "state_no",
-        "inventory_id",
-        "change_type",
-        "changed_columns",
-        f"change_type = 'removed' OR NOT {changed_after(watermark)} AS missed",
+def source_differences(history: SourceHistory) -> DataFrame:
+    """A source's ``state_differences``, each with its run's ``watermark`` and whether that ``missed`` it."""
+    key, *compared = history.current.columns
+    watermark = nth_time(history.watermarks, "state_no")
+    return state_differences(history.states(), key, compared, history.last_run).selectExpr(
+        "*", f"{watermark} AS watermark", f"change_type = 'removed' OR NOT {changed_after(watermark)} AS missed"
     )
 
 
+def lookback_needs(history: SourceHistory) -> DataFrame:
+    """How many missed ``changes`` it takes each number of ``lookback_days`` to catch; none finds a vanished row."""
+    missed = source_differences(history).where("missed AND change_type != 'removed'")
+    days = f"int({seconds_between('greatest(last_update, deleted)', 'watermark')} DIV 86400) + 1 AS lookback_days"
+    return aggregate(missed, [days], "count(*) AS changes")
+
+
 def disc_drift(versions: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
     """The discs on which the active versions and the current source disagree.
 

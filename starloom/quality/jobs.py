@@ -60,7 +60,16 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def inventory_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Capture disc changes by comparing successive source states, and flag those that watermarks miss."""
-    return dimension_audits.disc_differences(SourceHistory(Sources.in_folder(spark, source_dir), "inventory"))
+    changes = dimension_audits.source_differences(SourceHistory(Sources.in_folder(spark, source_dir), "inventory"))
+    return changes.select("state_no", "inventory_id", "change_type", "changed_columns", "missed")
+
+
+def lookback_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show what share of the changes that watermarks missed each length of lookback would have caught."""
+    sources = Sources.in_folder(spark, source_dir)
+    needs = _by_table({d.name: dimension_audits.lookback_needs(SourceHistory(sources, d.name)) for d in DIMENSIONS})
+    caught = "sum(changes) OVER (PARTITION BY table_name ORDER BY lookback_days)"
+    return needs.selectExpr("*", f"{caught} / sum(changes) OVER (PARTITION BY table_name) AS share_caught")
 
 
 def scd2_delta_actions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import or_zero, total
-from starloom.functions.times import DaySpan, day_literal, day_of, is_weekend, month_start
+from starloom.functions.times import DaySpan, day_literal, day_of, is_weekend, month_number, month_start
 from starloom.operators.frames import aggregate
 from starloom.operators.ordered import with_rank
 from starloom.operators.validity import with_version_at
@@ -20,32 +20,36 @@ SAME_WEEKDAY_NEXT_YEAR = 364
 
 def calendar_rollup(payment: DataFrame, span: DaySpan) -> DataFrame:
     """Payments, revenue, refunds, weekend revenue and exact paying customers per month, quarter, year and overall."""
-    # Reducing to customer and month first means that the rollup multiplies far fewer rows.
     by_customer = aggregate(
         payment.where(span.covers("payment_date")).distinct(),
-        [*(f"{part}(payment_date) AS {part}" for part in ("year", "quarter", "month")), "customer_id"],
+        ["customer_id", f"{month_number('payment_date')} AS month"],
         "count(*) AS payments",
         f"{total('amount')} AS revenue",
-        f"{total('least(amount, 0)')} AS refunds",
+        f"{total('amount')} FILTER (WHERE amount < 0) AS refunds",
         f"{total('amount')} FILTER (WHERE {is_weekend('payment_date')}) AS weekend_revenue",
     )
-    measures = [
-        "sum(payments) AS payments",
-        *(f"{or_zero(f'sum({name})')} AS {name}" for name in ("revenue", "refunds", "weekend_revenue")),
-        "count(DISTINCT customer_id) AS customers",
-    ]
-    period_and_grain = """CASE
-        WHEN month IS NOT NULL THEN array(format_string('%04d-%02d', year, month), 'month')
-        WHEN quarter IS NOT NULL THEN array(format_string('%04d-Q%d', year, quarter), 'quarter')
-        WHEN year IS NOT NULL THEN array(format_string('%04d', year), 'year')
-        ELSE array('all', 'all')
+    # A customer counts in the first month of a period in which they paid. That makes distinct
+    # customers add up like money, and the window holds one row per month.
+    periods = """stack(4,
+        'month', month, previous,
+        'quarter', int(month DIV 3), int(previous DIV 3),
+        'year', int(month DIV 12), int(previous DIV 12),
+        'all', 0, previous * 0
+    ) AS (grain, number, previous_number)"""
+    name = """CASE grain
+        WHEN 'month' THEN format_string('%04d-%02d', number DIV 12, number % 12 + 1)
+        WHEN 'quarter' THEN format_string('%04d-Q%d', number DIV 4, number % 4 + 1)
+        WHEN 'year' THEN format_string('%04d', number)
+        ELSE 'all'
     END"""
-    return (
-        by_customer.rollup("year", "quarter", "month")
-        .agg(*map(F.expr, measures))
-        .selectExpr(f"{period_and_grain} AS name", "* EXCEPT (year, quarter, month)")
-        .selectExpr("name[0] AS period", "name[1] AS grain", "* EXCEPT (name)")
-    )
+    in_order = by_customer.selectExpr("*", "lag(month) OVER (PARTITION BY customer_id ORDER BY month) AS previous")
+    return aggregate(
+        in_order.selectExpr("*", periods),
+        ["grain", "number"],
+        "sum(payments) AS payments",
+        *(f"{or_zero(f'sum({money})')} AS {money}" for money in ("revenue", "refunds", "weekend_revenue")),
+        "count_if(NOT number <=> previous_number) AS customers",
+    ).selectExpr(f"{name} AS period", "* EXCEPT (number)")
 
 
 def daily_trend(payment: DataFrame, span: DaySpan) -> DataFrame:

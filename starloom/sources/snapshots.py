@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.times import BEGINNING_OF_TIME, time_literal
+from starloom.functions.times import BEGINNING_OF_TIME, time_array, time_literal
 from starloom.operators.frames import union_all
 from starloom.operators.watermarks import changes_by_run, changes_since
 from starloom.sources.tables import Sources
@@ -27,8 +27,7 @@ def snapshot_at(snapshots: DataFrame, time: datetime) -> DataFrame:
 
 def with_run_no(snapshots: DataFrame, times: Sequence[datetime]) -> DataFrame:
     """Add ``run_no``: the position of the row's ``snapshot_ts`` among ``times``, from 1."""
-    listed = f"CAST(array({', '.join(map(time_literal, times))}) AS ARRAY<TIMESTAMP_NTZ>)"
-    return snapshots.selectExpr("*", f"CAST(array_position({listed}, snapshot_ts) AS INT) AS run_no")
+    return snapshots.selectExpr("*", f"CAST(array_position({time_array(times)}, snapshot_ts) AS INT) AS run_no")
 
 
 class SourceHistory:

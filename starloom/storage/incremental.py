@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import is_broadcast_sized
 from starloom.schema.spec import Table
+from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Draft
 
 MOST_WRITES_PER_PARTITION = 100
@@ -49,4 +51,7 @@ def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     touched = partitions_of(rows, table)
     same = " AND ".join(f"new.{f.name} {'<=>' if f.nullable else '='} old.{f.name}" for f in table.fields)
     new, old = rows.select(table.columns).distinct().alias("new"), draft.read(table, touched).alias("old")
+    if is_broadcast_sized(new) and not is_broadcast_sized(old):
+        # An anti join cannot broadcast its left side; this way the stored rows are scanned, not shuffled.
+        old = materialize(old.join(new, F.expr(same), "left_semi")).alias("old")
     return draft.append(table, new.join(old, F.expr(same), "left_anti"), touched)

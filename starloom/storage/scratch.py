@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.storage.files import Folder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,11 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        shared = Folder(spark, shared_folder(spark))
-        _application_folders[application] = f"{shared.path}/{shared.reserve('starloom-', until_exit=True)}"
-    return _application_folders[application]
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    if key not in _application_folders:
+        shared = Folder(spark, key[1])
+        _application_folders[key] = f"{shared.path}/{shared.reserve('starloom-', until_exit=True)}"
+    return _application_folders[key]
 
 
 @contextmanager

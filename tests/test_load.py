@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from starloom.functions.times import BEGINNING_OF_TIME, DaySpan
+from starloom.maintenance.repairs import add_missing_days, add_missing_discs
 from starloom.operators.constraints import ConstraintViolation
 from starloom.plans import jobs, load
 from starloom.plans.dimensions import DISCS, UNIQUE_EMPLOYEES
@@ -134,6 +135,18 @@ def test_an_interrupted_load_resumes_from_stored_state_alone(spark, loaded, monk
     _assert_second_load(reopened)
 
 
+def test_repairs_keep_every_event_and_a_placeholder_is_completed_when_its_disc_arrives(spark, warehouse):
+    repairs = (add_missing_days, add_missing_discs)
+    full_load(warehouse, sources_of(spark, **FIRST), FIRST_RUN, JANUARY, repairs=repairs)
+    assert [warehouse.read(fact).count() for fact in FACTS] == [5, 5]
+    assert rows_of(warehouse.read(DIM_INVENTORY).where("is_inferred"), "inventory_pk", "inventory_id") == [(3, 9)]
+
+    arrived = FIRST | {"inventory": [(9, 1, 1, CHANGED, None)]}
+    full_load(warehouse, sources_of(spark, **arrived), SECOND_RUN, repairs=repairs)
+    versions = warehouse.read(DIM_INVENTORY).where("inventory_id = 9")
+    assert rows_of(versions, "inventory_pk", "title", "is_inferred") == [(3, "A", False), (4, "A", False)]
+
+
 def test_resetting_empties_the_facts_and_nothing_else(loaded):
     before = loaded.release()
     for _ in range(2):

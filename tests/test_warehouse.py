@@ -150,6 +150,14 @@ def test_unseen_rows_are_appended_once_and_compaction_keeps_them(spark, warehous
     assert rows_of(warehouse.read(EVENTS), "n") == [(None,), (0,), (1,), (2,), (3,)]
 
 
+def test_a_small_batch_is_checked_against_a_table_too_large_to_broadcast(spark, warehouse):
+    warehouse.replace(EVENTS, spark.range(50_000).selectExpr(f"DATE '{MONDAY}' AS happened", "int(id) AS n"))
+    batch = _events(spark, (MONDAY, 7), (MONDAY, -7), (MONDAY, None))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}), warehouse.draft() as draft:
+        assert rows_of(append_unseen(draft, EVENTS, batch), "n") == [(None,), (-7,)]
+        assert append_unseen(draft, EVENTS, batch).isEmpty()
+
+
 def test_retired_paths_spare_kept_releases_and_running_drafts(spark, warehouse):
     for key in (1, 2, 3):
         warehouse.replace(OWNERS, _owners(spark, key))
