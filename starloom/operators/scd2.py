@@ -90,7 +90,8 @@ def classify_changes(dimension: DataFrame, changes: DataFrame, key: str, resolve
     # Narrowing to the changed keys first spares a large dimension the shuffle when changes are few.
     touched = dimension.join(changes.select(key), key, "left_semi")
     stored = aggregate(touched, [key], "max(version_no) AS _versions", "bool_or(is_active) AS _active")
-    met = resolve(changes).join(stored, key, "left")
+    # Both sides are shuffled by key in any case, and a merge join leaves them so for the windows.
+    met = resolve(changes).join(stored.hint("merge"), key, "left")
     followed = _follow_runs(met, key, "coalesce(_versions, 0)", "_active <=> true")
     return followed.selectExpr("* EXCEPT (_versions, _active)", f"{_ACTION} AS action")
 

@@ -25,6 +25,7 @@ from starloom.plans.load import (
     full_load,
     merge_staged,
     refresh_core,
+    refresh_dimensions,
     set_up,
     take_over,
 )
@@ -170,8 +171,7 @@ def dimension_change_feed(
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
     take_over(warehouse, sources)
     with warehouse.draft() as draft:
-        stage(draft, sources, run_ts, [t for t in staging.SOURCE_TABLES if t not in (staging.PAYMENT, staging.RENTAL)])
-        concurrently(spark, lambda: merge_staged(draft, DISCS), lambda: merge_staged(draft, EMPLOYEES))
+        refresh_dimensions(draft, sources, run_ts)
     changes = (
         summaries.version_changes(draft.base, draft, d).selectExpr(*summaries.version_identity(d), "change")
         for d in DIMENSIONS

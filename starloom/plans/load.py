@@ -5,12 +5,14 @@ from datetime import datetime
 from functools import partial
 
 from starloom.functions.times import DaySpan
+from starloom.operators.frames import union_all
+from starloom.operators.watermarks import log_entries
 from starloom.plans.calendar import load_calendar
 from starloom.plans.dimensions import DIMENSIONS, Dimension
 from starloom.plans.facts import rebuild_fact
-from starloom.plans.staging import log_load, stage, staged_sources
+from starloom.plans.staging import stage, staged_sources
 from starloom.schema.core import CORE_TABLES, DIM_DATE, FACTS
-from starloom.schema.staging import STAGING_TABLES
+from starloom.schema.staging import DIMENSION_SOURCES, FACT_SOURCES, STAGING_TABLES, WATERMARK_LOG
 from starloom.session import concurrently
 from starloom.settings import CALENDAR
 from starloom.sources.snapshots import SourceHistory
@@ -36,14 +38,27 @@ def merge_staged(draft: Draft, dimension: Dimension) -> None:
     dimension.merge(draft, staged[dimension.name].selectExpr("*", "1 AS run_no"), staged)
 
 
+def merge_dimensions(draft: Draft, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
+    """Merge the staged changes into each dimension that this draft has not written yet."""
+    unmerged = [dimension for dimension in dimensions if not draft.has_written(dimension.table)]
+    concurrently(draft.spark, *(partial(merge_staged, draft, dimension) for dimension in unmerged))
+
+
+def refresh_dimensions(
+    draft: Draft, sources: Sources, run_ts: datetime, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> None:
+    """Stage what the dimensions are made from, and merge it into them."""
+    stage(draft, sources, run_ts, DIMENSION_SOURCES)
+    merge_dimensions(draft, dimensions)
+
+
 def refresh_core(draft: Draft, dimensions: Sequence[Dimension] = DIMENSIONS, repairs: Sequence[Repair] = ()) -> None:
     """Merge both dimensions, make any repairs, then replace both facts, reading stored tables only.
 
     Each call on a new draft merges the staged changes again, so call it once per staging run.
     Tables that a resumed draft holds already are skipped.
     """
-    unmerged = [dimension for dimension in dimensions if not draft.has_written(dimension.table)]
-    concurrently(draft.spark, *(partial(merge_staged, draft, dimension) for dimension in unmerged))
+    merge_dimensions(draft, dimensions)
     for repair in repairs:
         repair(draft)
     unbuilt = [fact for fact in FACTS if not draft.has_written(fact)]
@@ -73,7 +88,13 @@ def full_load(
     with scratch_scope(warehouse.spark), begin_load(warehouse, run_ts) as draft:
         if not draft.advance("full_load", run_ts.isoformat()):
             return False
-        concurrently(draft.spark, partial(set_up, draft, calendar), partial(stage, draft, sources, run_ts))
+        # The merges are chains of small stages, so they run alongside the two large copies.
+        concurrently(
+            draft.spark,
+            partial(set_up, draft, calendar),
+            partial(stage, draft, sources, run_ts, FACT_SOURCES),
+            partial(refresh_dimensions, draft, sources, run_ts, dimensions),
+        )
         refresh_core(draft, dimensions, repairs)
     return True
 
@@ -99,5 +120,6 @@ def backfill_dimensions(draft: Draft, sources: Sources, include_current: bool =
 def take_over(warehouse: Warehouse, sources: Sources) -> None:
     """Publish the history that the snapshots record, with watermarks from which ``full_load`` goes on."""
     with warehouse.draft() as draft:
-        for name, last_snapshot in backfill_dimensions(draft, sources, include_current=False).items():
-            log_load(draft, [name], last_snapshot)
+        last_snapshots = backfill_dimensions(draft, sources, include_current=False)
+        entries = (log_entries(draft.spark, [name], time) for name, time in last_snapshots.items())
+        draft.append(WATERMARK_LOG, union_all(entries))

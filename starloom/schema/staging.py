@@ -87,11 +87,10 @@ WATERMARK_LOG = Table(
     [Field("table_name", "string", width=100), Field("update_dt", "timestamp_ntz")],
 )
 
-FULL_COPIES = (PAYMENT, RENTAL, FILM, STORE, ADDRESS, CITY)
-"""Staged whole by every load."""
-
 CHANGE_EXTRACTS = (INVENTORY, STAFF)
-"""Staged only as far as they changed since their watermark."""
+"""Staged only as far as they changed since their watermark; all other sources are copied whole."""
 
-SOURCE_TABLES = FULL_COPIES + CHANGE_EXTRACTS
+DIMENSION_SOURCES = (*CHANGE_EXTRACTS, FILM, STORE, ADDRESS, CITY)
+FACT_SOURCES = (PAYMENT, RENTAL)
+SOURCE_TABLES = DIMENSION_SOURCES + FACT_SOURCES
 STAGING_TABLES = (*SOURCE_TABLES, WATERMARK_LOG)
