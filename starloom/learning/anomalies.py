@@ -4,6 +4,8 @@ What is ordinary for an employee is learned from all their other days, blended w
 that a newcomer is measured against their colleagues. Each departure is expressed in standard deviations.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 
 from starloom.functions.money import or_zero, total
@@ -14,25 +16,37 @@ from starloom.storage.scratch import materialize_measuring
 CHAIN_WEIGHT = 200
 """The chain's pattern counts as much as this many of an employee's own payments."""
 
-_SIZE = "log1p(abs(amount))"
+SCORE_STEP = 0.25
+SCORE_STEPS = 16
+
+
+def _size_score(payment: DataFrame) -> str:
+    """An amount's size as the normal score of its rank among all payments.
+
+    Amounts have a long tail, in which a replacement fee is routine. By rank, one is only as unusual as it
+    is rare. The exact percentiles need a counter per amount, of which the type allows 100,000.
+    """
+    ranks = ", ".join(f"{NormalDist().cdf(n * SCORE_STEP)}D" for n in range(-SCORE_STEPS, SCORE_STEPS + 1))
+    cuts = payment.selectExpr(f"percentile(double(abs(amount)), array({ranks}))").first()[0] or [0]
+    return f"({' + '.join(f'signum(double(abs(amount)) - {cut}D)' for cut in cuts)}) * {SCORE_STEP / 2}D"
 
 
 def employee_days(payment: DataFrame) -> DataFrame:
-    """Per employee and day: distinct payments, refunds, corrections, takings, and moments of the log amounts.
+    """Per employee and day: distinct payments, refunds, corrections, takings, and moments of the amounts' sizes.
 
     A correction is any row of a payment id but its earliest.
     """
-    rows = payment.distinct()
-    originals = aggregate(rows, ["payment_id"], "min(struct(payment_date, staff_id)) AS earliest").select("earliest.*")
+    sized = payment.distinct().selectExpr("payment_date", "staff_id", "amount", f"{_size_score(payment)} AS size")
+    originals = aggregate(payment, ["payment_id"], "min(struct(payment_date, staff_id)) AS first").select("first.*")
     return aggregate(
-        rows.select("payment_date", "staff_id", "amount").unionByName(originals, allowMissingColumns=True),
+        sized.unionByName(originals, allowMissingColumns=True),
         ["staff_id", f"{day_of('payment_date')} AS payment_day"],
         "count(amount) AS payments",
         "count_if(amount < 0) AS refunds",
         "count(amount) - count_if(amount IS NULL) AS corrections",
         f"{or_zero(total('amount'))} AS takings",
-        f"sum({_SIZE}) AS size",
-        f"sum(pow({_SIZE}, 2)) AS size_squared",
+        "sum(size) AS size",
+        "sum(size * size) AS size_squared",
     )
 
 

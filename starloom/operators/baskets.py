@@ -29,9 +29,9 @@ def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
 
 def _pairs_across_blocks(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
     later = blocks.where("block > 0").selectExpr(*basket, "explode(sequence(0, block - 1)) AS block", "items AS others")
-    # Few bytes turn into many pairs here, so the partitions must not be coalesced by their size.
+    # Few bytes turn into many pairs here, so Spark must neither broadcast nor coalesce by their size.
     return (
-        blocks.join(later, [*basket, "block"])
+        blocks.join(later.hint("merge"), [*basket, "block"])
         .repartition(shuffle_partitions(blocks.sparkSession), *basket, "items", "others")
         .selectExpr("explode(items) AS item", "others")
         .selectExpr("item", "explode(others) AS other")

@@ -20,6 +20,7 @@ from starloom.plans.calendar import event_days, extend_calendar
 from starloom.plans.dimensions import DIMENSIONS, DISCS, EMPLOYEES, UNIQUE_EMPLOYEES, Dimension, store_locations
 from starloom.plans.facts import rebuild_fact, reset_facts, with_dimension_columns
 from starloom.plans.load import (
+    LoadOptions,
     backfill_dimensions,
     begin_load,
     full_load,
@@ -278,7 +279,7 @@ def full_load_rollback(
     for run_no, (time, found) in enumerate(sources_by_run(sources, run_ts), 1):
         conflicts = 0
         try:
-            full_load(warehouse, found, time, dimensions=(DISCS, UNIQUE_EMPLOYEES))
+            full_load(warehouse, found, time, LoadOptions(dimensions=(DISCS, UNIQUE_EMPLOYEES)))
         except ConstraintViolation as violation:
             if not (conflicts := violation.counts.get("unique(staff_id)")):
                 raise

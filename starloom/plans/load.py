@@ -1,6 +1,7 @@
 """The whole refresh, from the sources to the star schema, published as one release."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -12,6 +13,7 @@ from starloom.plans.dimensions import DIMENSIONS, Dimension
 from starloom.plans.facts import rebuild_fact
 from starloom.plans.staging import stage, staged_sources
 from starloom.schema.core import CORE_TABLES, DIM_DATE, FACTS
+from starloom.schema.spec import Table
 from starloom.schema.staging import DIMENSION_SOURCES, FACT_SOURCES, STAGING_TABLES, WATERMARK_LOG
 from starloom.session import concurrently
 from starloom.settings import CALENDAR
@@ -24,6 +26,26 @@ Repair = Callable[[Draft], None]
 """A step between the merges and the facts that adds what the facts would lack. Repeating it must do no harm."""
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How a warehouse is to be loaded.
+
+    Attributes:
+        calendar: the days to start with if the calendar is empty.
+        dimensions: the dimensions with history, such as ``UNIQUE_EMPLOYEES`` in place of ``EMPLOYEES``.
+        repairs: see ``starloom.maintenance.repairs``.
+        facts: ``FACTS`` or ``MONTHLY_FACTS``.
+    """
+
+    calendar: DaySpan = CALENDAR
+    dimensions: Sequence[Dimension] = DIMENSIONS
+    repairs: Sequence[Repair] = ()
+    facts: Sequence[Table] = FACTS
+
+
+STANDARD = LoadOptions()
+
+
 def set_up(draft: Draft, calendar: DaySpan = CALENDAR) -> None:
     """Create the staging and core tables that do not exist yet, and fill the calendar if it is empty."""
     for table in (*STAGING_TABLES, *CORE_TABLES):
@@ -52,16 +74,16 @@ def refresh_dimensions(
     merge_dimensions(draft, dimensions)
 
 
-def refresh_core(draft: Draft, dimensions: Sequence[Dimension] = DIMENSIONS, repairs: Sequence[Repair] = ()) -> None:
+def refresh_core(draft: Draft, options: LoadOptions = STANDARD) -> None:
     """Merge both dimensions, make any repairs, then replace both facts, reading stored tables only.
 
     Each call on a new draft merges the staged changes again, so call it once per staging run.
     Tables that a resumed draft holds already are skipped.
     """
-    merge_dimensions(draft, dimensions)
-    for repair in repairs:
+    merge_dimensions(draft, options.dimensions)
+    for repair in options.repairs:
         repair(draft)
-    unbuilt = [fact for fact in FACTS if not draft.has_written(fact)]
+    unbuilt = [fact for fact in options.facts if not draft.has_written(fact)]
     concurrently(draft.spark, *(partial(rebuild_fact, draft, fact, staged_sources(draft)) for fact in unbuilt))
 
 
@@ -70,14 +92,7 @@ def begin_load(warehouse: Warehouse, run_ts: datetime) -> Draft:
     return warehouse.draft(resume_as=f"load-{run_ts:%Y%m%dT%H%M%S%f}")
 
 
-def full_load(
-    warehouse: Warehouse,
-    sources: Sources,
-    run_ts: datetime,
-    calendar: DaySpan = CALENDAR,
-    dimensions: Sequence[Dimension] = DIMENSIONS,
-    repairs: Sequence[Repair] = (),
-) -> bool:
+def full_load(warehouse: Warehouse, sources: Sources, run_ts: datetime, options: LoadOptions = STANDARD) -> bool:
     """Stage the sources and refresh the star schema; the first load also sets the warehouse up.
 
     Readers see all of the load, watermarks included, or none of it. After a ``ConstraintViolation``
@@ -91,11 +106,11 @@ def full_load(
         # The merges are chains of small stages, so they run alongside the two large copies.
         concurrently(
             draft.spark,
-            partial(set_up, draft, calendar),
+            partial(set_up, draft, options.calendar),
             partial(stage, draft, sources, run_ts, FACT_SOURCES),
-            partial(refresh_dimensions, draft, sources, run_ts, dimensions),
+            partial(refresh_dimensions, draft, sources, run_ts, options.dimensions),
         )
-        refresh_core(draft, dimensions, repairs)
+        refresh_core(draft, options)
     return True
 
 

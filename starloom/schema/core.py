@@ -1,8 +1,10 @@
 """The star schema: a calendar, two dimensions with history, and the facts."""
 
+from dataclasses import replace
+
 from starloom.functions.money import TOTAL_TYPE
 from starloom.functions.times import OPEN_END, OPEN_START
-from starloom.schema.spec import Field, Table
+from starloom.schema.spec import Field, Table, by_key_month
 from starloom.schema.staging import PAYMENT
 
 VALIDITY = (
@@ -120,6 +122,12 @@ FACT_RENTAL = Table(
 FACTS = (FACT_PAYMENT, FACT_RENTAL)
 CORE_TABLES = (DIM_DATE, DIM_INVENTORY, DIM_STAFF, *FACTS)
 
+MONTHLY_FACTS = (
+    replace(FACT_PAYMENT, partitions=[by_key_month("payment_date_fk")]),
+    replace(FACT_RENTAL, partitions=[by_key_month("rental_date_fk")]),
+)
+"""The same facts in a folder per ``month``: one more shuffle for the load, and readers can skip months."""
+
 _KEYS_AT_THE_TIME = (Field("inventory_fk", "bigint", nullable=True), Field("staff_fk", "bigint", nullable=True))
 
 FACT_PAYMENT_POINT_IN_TIME = Table(

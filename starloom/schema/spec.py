@@ -40,6 +40,11 @@ def by_month(time: str) -> Partition:
     return Partition("month_start", "date", month_start(time))
 
 
+def by_key_month(day_key: str) -> Partition:
+    """One folder per month, as the number yyyymm, of a column that holds days as yyyymmdd."""
+    return Partition("month", "int", f"CAST({day_key} DIV 100 AS INT)")
+
+
 def by_day(time: str) -> Partition:
     """One folder per day of the column ``time``, for tables whose months are too large to rewrite."""
     return Partition("day", "date", day_of(time))

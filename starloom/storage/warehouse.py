@@ -117,11 +117,12 @@ class Release:
             self.read_named(name).createOrReplaceTempView(name.replace(".", "_"))
 
     def _scan(self, name: str, ddl: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromDDL(ddl)
         if not folders:
-            nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in StructType.fromDDL(ddl)]
+            nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = self.spark.read.schema(ddl).option("basePath", f"{self._root.path}/{name}")
-        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders)).drop("write_id")
+        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
 
 class Draft(Release):

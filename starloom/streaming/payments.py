@@ -9,7 +9,7 @@ from starloom.functions.money import TOTAL_TYPE
 from starloom.functions.times import DaySpan, day_key, day_of
 from starloom.operators.frames import aggregate
 from starloom.operators.skew import lookup_join
-from starloom.schema.spec import Field, Partition, Table, by_month
+from starloom.schema.spec import Field, Partition, Table, by_key_month, by_month
 from starloom.schema.staging import PAYMENT
 from starloom.session import concurrently
 from starloom.sources.rentals import distinct_rentals
@@ -40,11 +40,7 @@ _LOOKED_UP = (
     Field("film_id", "bigint"),
     Field("store_id", "bigint"),
 )
-PAYMENT_FACTS = Table(
-    "stream.fact_payment",
-    [*_PAID, *_LOOKED_UP],
-    partitions=[Partition("month", "int", "CAST(payment_date_fk DIV 100 AS INT)")],
-)
+PAYMENT_FACTS = Table("stream.fact_payment", [*_PAID, *_LOOKED_UP], partitions=[by_key_month("payment_date_fk")])
 UNMATCHED_PAYMENTS = Table(
     "quarantine.stream_payment",
     [*PAYMENT.fields, *(replace(field, nullable=True) for field in _LOOKED_UP), Field("status", "string")],

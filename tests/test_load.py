@@ -2,6 +2,7 @@
 
 from collections import Counter
 from copy import deepcopy
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ from starloom.operators.constraints import ConstraintViolation
 from starloom.plans import jobs, load
 from starloom.plans.dimensions import DISCS, UNIQUE_EMPLOYEES
 from starloom.plans.facts import reset_facts
-from starloom.plans.load import full_load
+from starloom.plans.load import LoadOptions, full_load
 from starloom.plans.staging import stage, watermark_of
 from starloom.schema.core import CORE_TABLES, DIM_INVENTORY, DIM_STAFF, FACT_PAYMENT, FACT_RENTAL, FACTS
 from starloom.schema.staging import INVENTORY, STAFF, STAGING_TABLES, WATERMARK_LOG
@@ -24,7 +25,7 @@ from tests.awkward_sources import SNAPSHOT_TIMES, awkward_tables
 from tests.row_model import merge_run
 from tests.support import at, rows_of, sources_of
 
-JANUARY = DaySpan(date(2020, 1, 1), date(2020, 1, 31))
+JANUARY = LoadOptions(calendar=DaySpan(date(2020, 1, 1), date(2020, 1, 31)))
 OLD, FIRST_RUN, CHANGED, SECOND_RUN = map(at, ["2019-01-01", "2020-03-01", "2020-03-15", "2020-04-01"])
 
 
@@ -106,9 +107,10 @@ def test_bad_data_publishes_nothing_and_is_read_afresh_once_it_is_fixed(spark, l
         ({"payment": [_payment(n, 10, "999.99", "2020-01-05") for n in range(101)]}, r"fact_rental: range\(amount\)"),
         ({"rental": FIRST["rental"][:1] * 16384}, r"core.fact_rental: range\(cnt\)"),
     ]
+    strict = LoadOptions(dimensions=(DISCS, UNIQUE_EMPLOYEES))
     for tables, message in faults:
         with pytest.raises(ConstraintViolation, match=message):
-            full_load(loaded, sources_of(spark, **SECOND | tables), SECOND_RUN, dimensions=(DISCS, UNIQUE_EMPLOYEES))
+            full_load(loaded, sources_of(spark, **SECOND | tables), SECOND_RUN, strict)
         assert loaded.release().number == 1
 
     full_load(loaded, sources_of(spark, **SECOND), SECOND_RUN)
@@ -136,13 +138,13 @@ def test_an_interrupted_load_resumes_from_stored_state_alone(spark, loaded, monk
 
 
 def test_repairs_keep_every_event_and_a_placeholder_is_completed_when_its_disc_arrives(spark, warehouse):
-    repairs = (add_missing_days, add_missing_discs)
-    full_load(warehouse, sources_of(spark, **FIRST), FIRST_RUN, JANUARY, repairs=repairs)
+    repairing = replace(JANUARY, repairs=(add_missing_days, add_missing_discs))
+    full_load(warehouse, sources_of(spark, **FIRST), FIRST_RUN, repairing)
     assert [warehouse.read(fact).count() for fact in FACTS] == [5, 5]
     assert rows_of(warehouse.read(DIM_INVENTORY).where("is_inferred"), "inventory_pk", "inventory_id") == [(3, 9)]
 
     arrived = FIRST | {"inventory": [(9, 1, 1, CHANGED, None)]}
-    full_load(warehouse, sources_of(spark, **arrived), SECOND_RUN, repairs=repairs)
+    full_load(warehouse, sources_of(spark, **arrived), SECOND_RUN, repairing)
     versions = warehouse.read(DIM_INVENTORY).where("inventory_id = 9")
     assert rows_of(versions, "inventory_pk", "title", "is_inferred") == [(3, "A", False), (4, "A", False)]
 
