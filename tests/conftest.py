@@ -4,9 +4,7 @@ import pytest
 
 from starloom.storage.warehouse import Warehouse
 from tests.awkward_sources import awkward_tables, write_tables
-from tests.support import local_session, sample_dir, settings
-
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import NO_BROADCASTS, local_session, sample_dir, settings
 
 
 @pytest.fixture(scope="session")
