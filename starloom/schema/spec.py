@@ -50,7 +50,7 @@ def by_day(time: str) -> Partition:
     return Partition("day", "date", day_of(time))
 
 
-def by_id_range(key: str, range_bits: int = 30, folders: int = 256) -> Partition:
+def by_id_range(key: str, range_bits: int = 32, folders: int = 64) -> Partition:
     """Ranges of ``2 ** range_bits`` ids, dealt in turn to a fixed number of folders.
 
     Ids that grow with time keep a batch of recent changes within a few folders.

@@ -2,4 +2,5 @@
 
 No row may be dropped for being late, so no watermark could ever clear a state store. The state is
 therefore the stored table itself: each micro-batch is merged into the partitions that it touches.
+Steps that take a ``table`` accept a copy of theirs with other partitions, such as ``by_day``.
 """

@@ -55,10 +55,10 @@ def _latest_rentals(rentals: DataFrame) -> DataFrame:
     return aggregate(rentals, ["inventory_id"], latest).select("inventory_id", "latest.*")
 
 
-def update_disc_status(draft: Draft, batch: DataFrame) -> None:
+def update_disc_status(draft: Draft, batch: DataFrame, table: Table = DISC_STATUS) -> None:
     """Keep each disc's latest rental by start, then id; one sent again with its return replaces the open one."""
     states = batch.selectExpr("* EXCEPT (staff_id)", "return_date IS NULL AS on_loan")
-    upsert(draft, DISC_STATUS, states, _latest_rentals)
+    upsert(draft, table, states, _latest_rentals)
 
 
 def _join_up(stretches: DataFrame) -> DataFrame:
