@@ -18,17 +18,20 @@ CHAIN_WEIGHT = 200
 
 SCORE_STEP = 0.25
 SCORE_STEPS = 16
+"""Sizes are scored in steps of a quarter of a standard deviation, this many to either side."""
+
+_MAGNITUDE = "abs(double(amount))"
 
 
 def _size_score(payment: DataFrame) -> str:
-    """An amount's size as the normal score of its rank among all payments.
+    """The size of a ``magnitude``: the normal score of its rank among all payments.
 
     Amounts have a long tail, in which a replacement fee is routine. By rank, one is only as unusual as it
     is rare. The exact percentiles need a counter per amount, of which the type allows 100,000.
     """
     ranks = ", ".join(f"{NormalDist().cdf(n * SCORE_STEP)}D" for n in range(-SCORE_STEPS, SCORE_STEPS + 1))
-    cuts = payment.selectExpr(f"percentile(double(abs(amount)), array({ranks}))").first()[0] or [0]
-    return f"({' + '.join(f'signum(double(abs(amount)) - {cut}D)' for cut in cuts)}) * {SCORE_STEP / 2}D"
+    cuts = payment.selectExpr(f"percentile({_MAGNITUDE}, array({ranks}))").first()[0] or [0]
+    return f"({' + '.join(f'signum(magnitude - {cut}D)' for cut in cuts)}) * {SCORE_STEP / 2}D"
 
 
 def employee_days(payment: DataFrame) -> DataFrame:
@@ -36,7 +39,8 @@ def employee_days(payment: DataFrame) -> DataFrame:
 
     A correction is any row of a payment id but its earliest.
     """
-    sized = payment.distinct().selectExpr("payment_date", "staff_id", "amount", f"{_size_score(payment)} AS size")
+    rows = payment.distinct().selectExpr("payment_date", "staff_id", "amount", f"{_MAGNITUDE} AS magnitude")
+    sized = rows.selectExpr("* EXCEPT (magnitude)", f"{_size_score(payment)} AS size")
     originals = aggregate(payment, ["payment_id"], "min(struct(payment_date, staff_id)) AS first").select("first.*")
     return aggregate(
         sized.unionByName(originals, allowMissingColumns=True),

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frames import aggregate
+from starloom.operators.frames import aggregate, union_all
 from starloom.operators.skew import lookup_join
 from starloom.session import shuffle_partitions
 from starloom.storage.scratch import materialize, materialize_measuring
@@ -22,8 +22,12 @@ BLOCK_ITEMS = 64
 """A basket with more items than this is large, and is cut into blocks of about this many."""
 
 
-def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
-    firsts = blocks.selectExpr("posexplode(items) AS (position, item_a)", "items")
+def _item_lists(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    return aggregate(members, group, "sort_array(collect_list(item)) AS items")
+
+
+def _pairs_within(lists: DataFrame) -> DataFrame:
+    firsts = lists.selectExpr("posexplode(items) AS (position, item_a)", "items")
     return firsts.selectExpr("item_a", "explode(slice(items, position + 2, size(items))) AS item_b")
 
 
@@ -39,8 +43,8 @@ def _pairs_across_blocks(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return aggregate(pairs, ["item_a", "item_b"], "count(*) AS baskets")
+def _count_pairs(*pairs: DataFrame) -> DataFrame:
+    return aggregate(union_all(pairs), ["item_a", "item_b"], "count(*) AS baskets")
 
 
 def _worth_withholding(sized: DataFrame, basket: Sequence[str], min_support: int) -> DataFrame:
@@ -59,17 +63,21 @@ def _support_with_large_baskets(
     members: DataFrame, large: DataFrame, basket: Sequence[str], min_support: int, block_items: int
 ) -> DataFrame:
     sized = materialize(lookup_join(members, large, basket, "left"))
-    withheld = materialize(_worth_withholding(sized, basket, min_support))
-    flagged = sized.join(withheld, [*basket, "item"], "left")
+    withheld, withheld_count = materialize_measuring(_worth_withholding(sized, basket, min_support), "count(*)")
+    in_large = sized.where("size IS NOT NULL").join(withheld, [*basket, "item"], "left")
 
-    block = f"CAST(pmod(xxhash64(item), coalesce(ceil(size / {block_items}), 1)) AS INT) AS block"
-    blocks = aggregate(flagged.where("rank IS NULL"), [*basket, block], "sort_array(collect_list(item)) AS items")
-    met = materialize(_count_pairs(_pairs_in_blocks(blocks).union(_pairs_across_blocks(blocks, basket))))
+    block = f"CAST(pmod(xxhash64(item), ceil(size / {block_items})) AS INT) AS block"
+    blocks = _item_lists(in_large.where("rank IS NULL"), [*basket, block])
+    whole = _item_lists(sized.where("size IS NULL"), basket)
+    met = _count_pairs(_pairs_within(whole), _pairs_within(blocks), _pairs_across_blocks(blocks, basket))
+    if not withheld_count:
+        return met
 
+    met = materialize(met)
     # A basket withheld from both items is found from both ends, and counts from the first only.
     ends = met.selectExpr("item_a", "item_b", "stack(2, item_a, item_b, item_b, item_a) AS (item, other)")
     probes = lookup_join(ends, withheld.drop("rank"), "item").selectExpr("item_a", "item_b", *basket, "other AS item")
-    shared = probes.join(flagged.where("size IS NOT NULL"), [*basket, "item"]).where("item = item_b OR rank IS NULL")
+    shared = probes.join(in_large, [*basket, "item"]).where("item = item_b OR rank IS NULL")
     found = met.union(shared.selectExpr("item_a", "item_b", "1L"))
     return aggregate(found, ["item_a", "item_b"], "sum(baskets) AS baskets")
 
@@ -93,7 +101,7 @@ def frequent_pairs(
         large = sizes.where(f"size > {block_items}")
         pairs = _support_with_large_baskets(members, large, basket, min_support, block_items)
     else:
-        pairs = _count_pairs(_pairs_in_blocks(aggregate(members, basket, "sort_array(collect_list(item)) AS items")))
+        pairs = _count_pairs(_pairs_within(_item_lists(members, basket)))
 
     pairs = pairs.where(f"baskets >= {min_support}")
     for side in "ab":

@@ -49,8 +49,8 @@ def match_checkouts(draft: Draft, batch: DataFrame) -> None:
         lambda: partitions_of(nearby, CHECKOUTS),
         lambda: append_unseen(draft, SEEN_PAYMENTS, batch.where("rental_date IS NULL")),
     )
-    known = (draft.read(CHECKOUTS, months), batch.where("rental_date IS NOT NULL"))
-    rentals = distinct_rentals(union_all(rows.select("rental_id", "rental_date") for rows in known))
+    known = union_all(rows.select("rental_id", "rental_date") for rows in (draft.read(CHECKOUTS, months), batch))
+    rentals = distinct_rentals(known.where("rental_id IS NOT NULL AND rental_date IS NOT NULL"))
 
     # A rental in a month's last hour can be paid in the next month.
     following = [(month + timedelta(days=31)).replace(day=1) for month in months]
