@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.money import or_zero, total
 from starloom.functions.times import day_of
-from starloom.operators.frames import aggregate
+from starloom.operators.frames import aggregate, count_copies
 from starloom.storage.scratch import materialize_measuring
 
 CHAIN_WEIGHT = 200
@@ -30,7 +30,8 @@ def _size_score(payment: DataFrame) -> str:
     is rare. The exact percentiles need a counter per amount, of which the type allows 100,000.
     """
     ranks = ", ".join(f"{NormalDist().cdf(n * SCORE_STEP)}D" for n in range(-SCORE_STEPS, SCORE_STEPS + 1))
-    cuts = payment.selectExpr(f"percentile({_MAGNITUDE}, array({ranks}))").first()[0] or [0]
+    amounts = count_copies(payment.selectExpr(f"{_MAGNITUDE} AS magnitude"))
+    cuts = amounts.selectExpr(f"percentile(magnitude, array({ranks}), copies)").first()[0] or [0]
     return f"({' + '.join(f'signum(magnitude - {cut}D)' for cut in cuts)}) * {SCORE_STEP / 2}D"
 
 

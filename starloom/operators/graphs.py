@@ -9,7 +9,9 @@ from starloom.operators.skew import HotKeys, lookup_join
 from starloom.session import shuffle_partitions
 from starloom.storage.scratch import materialize, materialize_measuring
 
-FEWEST_LINKS_PER_TASK = 200_000
+LINKS_PER_TASK = 200_000
+FEWEST_TASKS = 4
+"""Cached links are not coalesced by adaptive execution, so their partitions are sized by these two."""
 
 
 def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -67,7 +69,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     )
     # The links are salted, partitioned and sorted once; each iteration then moves only the scores.
     hubs = HotKeys.find(linked, ["source"])
-    tasks = min(link_count // FEWEST_LINKS_PER_TASK + 1, shuffle_partitions(links.sparkSession))
+    tasks = min(max(link_count // LINKS_PER_TASK, FEWEST_TASKS), shuffle_partitions(links.sparkSession))
     routes = hubs.salt(shares.union(loops)).repartition(tasks, *hubs.join_keys)
     routes = routes.sortWithinPartitions(*hubs.join_keys).persist()
     try:

@@ -1,8 +1,9 @@
 """Jobs that load the warehouse, or a part of it, and return what they published.
 
 Each reads the source tables in ``source_dir`` and writes to the warehouse at ``location``, or to a
-scratch warehouse if there is none. The staging jobs refresh an existing warehouse; the others set up
-a new one. The daily refresh of a standing warehouse is ``starloom.plans.load.full_load``.
+scratch warehouse if there is none. The staging and calendar jobs and ``fact_reset`` also work on an
+existing warehouse; the others set up a new one. The daily refresh of a standing warehouse is
+``starloom.plans.load.full_load``.
 """
 
 import logging
