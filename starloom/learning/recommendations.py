@@ -10,7 +10,7 @@ chart and of the chain's, so the work grows with the rentals, not with customers
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frames import aggregate
+from starloom.operators.frames import aggregate, union_all
 from starloom.operators.keys import with_serial_key
 from starloom.operators.ordered import SUM, with_preceding
 from starloom.operators.skew import lookup_join
@@ -20,48 +20,67 @@ from starloom.storage.scratch import materialize, materialize_measuring
 CHAIN_WEIGHT = 30
 """The chain's taste counts as much as this many of a store's own customers."""
 
+_BEST_FIRST = "-score AS negated"
+_CHART_ORDER = ["negated", "film_id"]
+_CHART_COLUMNS = ["position", "film_id", "score"]
+
 
 def _with_position(rows: DataFrame, key: str, order: list[str], first: int, keys_from: DataFrame) -> DataFrame:
     counted = with_preceding(rows, "earlier", SUM, "1", [key], order, keys_from)
     return counted.selectExpr(*rows.columns, f"coalesce(earlier, 0) + {first} AS position")
 
 
-def recommend(rental: DataFrame, inventory: DataFrame, count: int) -> DataFrame:
-    """Each renting customer's ``count`` best films among those rented by anyone but not yet by them."""
+def _seen_films(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each customer's films, with the store from which they last rented each."""
     discs = inventory.select("inventory_id", "film_id", "store_id")
     taken = lookup_join(rental.select("rental_id", "customer_id", "inventory_id"), discs, "inventory_id")
-    seen = materialize(aggregate(taken, ["customer_id", "film_id"], "max_by(store_id, rental_id) AS store_id"))
+    return aggregate(taken, ["customer_id", "film_id"], "max_by(store_id, rental_id) AS store_id")
 
+
+def _home_stores(seen: DataFrame) -> DataFrame:
+    """The store from which each customer has had the most films."""
     by_store = aggregate(seen, ["customer_id", "store_id"], "count(*) AS films")
-    homes = aggregate(by_store, ["customer_id"], "max(struct(films, store_id)).store_id AS store_id")
-    popularity = aggregate(seen, ["film_id"], "count(*) AS renters", "-count(*) AS shortfall")
-    (homes, customers), chain_chart = concurrently(
-        rental.sparkSession,
-        lambda: materialize_measuring(homes, "count(*)"),
-        lambda: with_serial_key(popularity, "position", ["shortfall", "film_id"]),
-    )
-    renter_weight = CHAIN_WEIGHT / max(customers, 1)
-    chain_chart = chain_chart.selectExpr("position", "film_id", f"{renter_weight}D * renters AS score")
+    return aggregate(by_store, ["customer_id"], "max(struct(films, store_id)).store_id AS store_id")
+
+
+def _chain_chart(seen: DataFrame, customers: int) -> DataFrame:
+    """Every film with its ``score`` from the chain's taste alone, and its ``position`` by that."""
+    scored = aggregate(seen, ["film_id"], f"{CHAIN_WEIGHT / max(customers, 1)}D * count(*) AS score")
+    return with_serial_key(scored.selectExpr("*", _BEST_FIRST), "position", _CHART_ORDER).select(_CHART_COLUMNS)
+
 
+def _store_charts(seen: DataFrame, chain_chart: DataFrame) -> DataFrame:
+    """The films rented from each store with their ``score`` there, and their ``position`` by that."""
     shelves = aggregate(seen, ["store_id", "film_id"], "count(*) AS renters")
-    shelves = lookup_join(shelves, chain_chart.drop("position"), "film_id", keys_from=seen)
-    shelves = shelves.selectExpr("store_id", "film_id", "-(renters + score) AS shortfall")
-    store_charts = _with_position(shelves, "store_id", ["shortfall", "film_id"], 1, seen).selectExpr(
-        "store_id", "position", "film_id", "-shortfall AS score"
-    )
+    smoothed = lookup_join(shelves, chain_chart.drop("position"), "film_id", keys_from=seen)
+    scored = smoothed.selectExpr("store_id", "film_id", "renters + score AS score").selectExpr("*", _BEST_FIRST)
+    return _with_position(scored, "store_id", _CHART_ORDER, 1, seen).select("store_id", *_CHART_COLUMNS)
+
 
-    # Each customer reads the first positions of both charts, and one more for every film they have seen.
+def _positions_to_read(seen: DataFrame, homes: DataFrame, count: int) -> DataFrame:
+    """For each customer and their home store the first ``count`` positions, and one more per film seen."""
+    first = homes.selectExpr("*", f"explode(sequence(1L, {count}L)) AS position")
     further = _with_position(seen.drop("store_id"), "customer_id", ["film_id"], count + 1, seen).drop("film_id")
-    wanted = materialize(
-        homes.selectExpr("*", f"explode(sequence(1L, {count}L)) AS position").unionByName(
-            lookup_join(further, homes, "customer_id", keys_from=seen)
-        )
+    return first.unionByName(lookup_join(further, homes, "customer_id", keys_from=seen))
+
+
+def recommend(rental: DataFrame, inventory: DataFrame, count: int) -> DataFrame:
+    """Each renting customer's ``count`` best films among those rented by anyone but not yet by them."""
+    seen = materialize(_seen_films(rental, inventory))
+    homes, customers = materialize_measuring(_home_stores(seen), "count(*)")
+    chain_chart, positions = concurrently(
+        rental.sparkSession,
+        lambda: _chain_chart(seen, customers),
+        lambda: materialize(_positions_to_read(seen, homes, count)),
+    )
+    entries = [
+        lookup_join(positions, _store_charts(seen, chain_chart), ["store_id", "position"]),
+        lookup_join(positions, chain_chart, "position"),
+        seen.selectExpr("*", "true AS is_seen"),
+    ]
+    merged = aggregate(
+        union_all(entries, fill_missing=True), ["customer_id", "film_id"], "max(score) AS score", "max(is_seen) AS seen"
     )
-    offers = [lookup_join(wanted, store_charts, ["store_id", "position"]), lookup_join(wanted, chain_chart, "position")]
-    entries = seen.selectExpr("customer_id", "film_id", "NULL AS score")
-    for offered in offers:
-        entries = entries.union(offered.select(entries.columns))
-    merged = aggregate(entries, ["customer_id", "film_id"], "max(score) AS score", "bool_or(score IS NULL) AS is_seen")
     rank = "row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, film_id) AS film_rank"
-    ranked = merged.where("NOT is_seen").selectExpr("customer_id", rank, "film_id", "score")
+    ranked = merged.where("seen IS NULL").selectExpr("customer_id", rank, "film_id", "score")
     return ranked.where(f"film_rank <= {count}")

@@ -77,7 +77,7 @@ def _support_with_large_baskets(
     # A basket withheld from both items is found from both ends, and counts from the first only.
     ends = met.selectExpr("item_a", "item_b", "stack(2, item_a, item_b, item_b, item_a) AS (item, other)")
     probes = lookup_join(ends, withheld.drop("rank"), "item").selectExpr("item_a", "item_b", *basket, "other AS item")
-    shared = probes.join(in_large, [*basket, "item"]).where("item = item_b OR rank IS NULL")
+    shared = lookup_join(probes, in_large, [*basket, "item"]).where("item = item_b OR rank IS NULL")
     found = met.union(shared.selectExpr("item_a", "item_b", "1L"))
     return aggregate(found, ["item_a", "item_b"], "sum(baskets) AS baskets")
 
@@ -95,16 +95,17 @@ def frequent_pairs(
         aggregate(members, basket, "count(*) AS size"), "struct(count(*), coalesce(max(size), 0))"
     )
     frequent = aggregate(members, ["item"], "count(*) AS own").where(f"own >= {min_support}")
-    members = lookup_join(members, frequent.select("item"), "item", "left_semi")
+    promising = lookup_join(members, frequent.select("item"), "item", "left_semi")
 
     if largest > block_items:
         large = sizes.where(f"size > {block_items}")
-        pairs = _support_with_large_baskets(members, large, basket, min_support, block_items)
+        pairs = _support_with_large_baskets(promising, large, basket, min_support, block_items)
     else:
-        pairs = _count_pairs(_pairs_within(_item_lists(members, basket)))
+        pairs = _count_pairs(_pairs_within(_item_lists(promising, basket)))
 
     pairs = pairs.where(f"baskets >= {min_support}")
     for side in "ab":
-        pairs = pairs.join(frequent.selectExpr(f"item AS item_{side}", f"own AS baskets_{side}"), f"item_{side}")
+        own = frequent.selectExpr(f"item AS item_{side}", f"own AS baskets_{side}")
+        pairs = lookup_join(pairs, own, f"item_{side}", keys_from=members.selectExpr(f"item AS item_{side}"))
     lift = f"baskets * {basket_count}D / (CAST(baskets_a AS DOUBLE) * baskets_b)"
     return pairs.selectExpr("item_a", "item_b", "baskets", "baskets_a", "baskets_b", f"{lift} AS lift")

@@ -94,7 +94,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """The values of ``column`` that the parent lacks, with their ``row_count``; a null passes.
 
-    Counting comes before the join, so a frequent value reaches it as one row.
+    Counting comes before the join, so a frequent value reaches it as one row; the parent should hold
+    each key about once.
     """
     values = aggregate(child.where(f"{column} IS NOT NULL"), [column], "count(*) AS row_count")
     return values.join(parent.selectExpr(f"{parent_key} AS {column}"), column, "left_anti")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.times import DaySpan, day_key
 from starloom.operators.constraints import missing_parents
 from starloom.operators.frames import aggregate, union_all
+from starloom.sources.rentals import distinct_rentals
 from starloom.sources.tables import Sources
 
 PARENTS = {
@@ -35,7 +36,8 @@ def dangling_values(sources: Sources, calendar: DaySpan) -> DataFrame:
     for child, parents in PARENTS.items():
         for parent in parents:
             key = f"{parent}_id"
-            findings.append(finding(missing_parents(sources[child], key, sources[parent], key), child, key))
+            ids = distinct_rentals(sources[parent]) if parent == "rental" else sources[parent]
+            findings.append(finding(missing_parents(sources[child], key, ids, key), child, key))
     for child, times in CALENDAR_COLUMNS.items():
         for time in times:
             outside = sources[child].where(f"NOT {calendar.covers(time)}")

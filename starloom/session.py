@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load compiles several hundred small classes, and each later load or micro-batch the same again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Writes report their constraint counts through this queue, which must not drop them on a busy cluster.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
