@@ -23,30 +23,47 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every required column that a delivered line leaves null."""
+    """Tell a sender which required fields their lines leave null.
+
+    One row per line and column.
+    """
     return faults_in(_lines(spark, source_dir), "missing").select("line_id", "column_name", "batch_id", "table_name")
 
 
 def check_length(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every delivered text that exceeds its column's width by more than trailing spaces."""
+    """Tell a sender which texts are too long to store; trailing spaces do not count.
+
+    One row per line and column, with the allowed and the actual length in code points.
+    """
     return faults_in(_lines(spark, source_dir), "too_long").selectExpr(
         "line_id", "column_name", "table_name", "max_length", f"{unpadded_length('raw_value')} AS actual_length"
     )
 
 
 def check_numeric_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every delivered number that is unreadable or does not fit its column's type."""
+    """Tell a sender which numbers are miswritten or too large for their column.
+
+    One row per line and column, with the text as it was sent.
+    """
     faults = faults_in(_lines(spark, source_dir), "unreadable", "out_of_range")
     return faults.select("line_id", "column_name", "table_name", "raw_value", "problem")
 
 
 def conform_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type the sound employee lines, cut padded names, and give the omitted history columns their defaults."""
+    """Turn delivered employee lines into rows fit for a table with history.
+
+    Padded names are cut and the validity columns, which no sender provides, get their defaults. One row
+    per faultless line.
+    """
     return bounds_as_text(conform(sound_rows(_lines(spark, source_dir), STAFF), STAFF_WITH_VALIDITY))
 
 
 def export_batch_gate(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Load each new batch whole or quarantine it whole, at ``location`` if given, and report on all batches."""
+    """Keep half-good deliveries out: a batch with any bad line goes to quarantine, all others are loaded.
+
+    Batches that the warehouse at ``location`` has seen are passed over. One row per batch with its
+    verdict.
+    """
     warehouse = Warehouse(spark, location)
     with warehouse.draft() as draft:
         admit_batches(draft, _lines(spark, source_dir))

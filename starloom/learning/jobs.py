@@ -18,7 +18,10 @@ ANOMALY_THRESHOLD = 3.5
 
 
 def late_return_model(spark: SparkSession, source_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """Learn from the returns before ``cutoff`` how likely each later rental is to come back late."""
+    """Pick out at checkout the rentals that deserve a reminder, learning from the returns before ``cutoff``.
+
+    One row per later rental, with its probability of lateness and, where known, how it turned out.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return score_later_rentals(sources["rental"], sources["inventory"], sources["film"], cutoff)
 
@@ -26,7 +29,10 @@ def late_return_model(spark: SparkSession, source_dir: str, cutoff: datetime = T
 def film_recommendations(
     spark: SparkSession, source_dir: str, cutoff: datetime = TRAINING_CUTOFF, count: int = 10
 ) -> DataFrame:
-    """Recommend unseen films to each customer, from the rentals that started before ``cutoff``."""
+    """Give each customer a list of films they have not had, from the rentals begun before ``cutoff``.
+
+    Up to ``count`` rows per customer, best first.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return recommend(sources["rental"].where(f"rental_date < {time_literal(cutoff)}"), sources["inventory"], count)
 
@@ -34,18 +40,27 @@ def film_recommendations(
 def store_demand_forecast(
     spark: SparkSession, source_dir: str, start: date = date(2025, 12, 1), horizon: int = 28
 ) -> DataFrame:
-    """Forecast each store's daily rentals for ``horizon`` days from ``start``, beside what then happened."""
+    """Plan staff and stock by the rentals expected over ``horizon`` days from ``start``.
+
+    One row per store and day, with what then happened beside the forecast.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return forecast_demand(sources["rental"], sources["inventory"], sources["store"], start, horizon)
 
 
 def customer_segments(spark: SparkSession, source_dir: str, segments: int = 5) -> DataFrame:
-    """Cluster customers by recency, frequency and spending."""
+    """Sort customers into groups to address differently, from lapsed one-timers to regular big spenders.
+
+    One row per customer with their measures and segment; a higher number spends more.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return with_segment(customer_measures(sources["rental"], sources["payment"], CALENDAR), segments)
 
 
 def staff_payment_anomalies(spark: SparkSession, source_dir: str, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Score every employee day against learned patterns of refunds, corrections and takings, and flag outliers."""
+    """Point auditors at the employee days with unusual refunds, corrections or amounts.
+
+    One row per employee and day with three scores; ``is_anomaly`` and ``reason`` mark the few to look at.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return score_employee_days(sources["payment"], sources["staff"], threshold)

@@ -1,6 +1,5 @@
 """Casting rows to a declared table and holding them to its constraints."""
 
-import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -24,7 +23,7 @@ class ConstraintViolation(Exception):
     def __init__(self, table: str, counts: dict[str, int], examples: dict[str, list] | None = None):
         self.table, self.counts, self.examples = table, counts, examples or {}
         details = (
-            f"{name} broken {count} times" + (f", as by {self.examples[name]}" if name in self.examples else "")
+            f"{name} has {count} violation(s)" + (f", such as {self.examples[name]}" if name in self.examples else "")
             for name, count in counts.items()
         )
         super().__init__(f"{table}: {'; '.join(details)}")
@@ -80,8 +79,8 @@ def checked_rows(rows: DataFrame, table: Table) -> Iterator[DataFrame]:
     broken = row_constraints(table, dict(complete.dtypes))
     observation = Observation()
     counters = ", ".join(f"count_if({condition})" for condition in broken.values())
-    yield conform(complete.observe(observation, F.expr(f"to_json(array({counters})) AS counts")), table)
-    counts = {name: count for name, count in zip(broken, json.loads(observation.get["counts"])) if count}
+    yield conform(complete.observe(observation, F.expr(f"struct({counters}) AS counts")), table)
+    counts = {name: count for name, count in zip(broken, observation.get["counts"]) if count}
     if counts:
         raise ConstraintViolation(table.name, counts)
 

@@ -60,22 +60,34 @@ def _stage(
 
 
 def stage_film(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Replace the staged film catalogue with a full copy."""
+    """Copy the catalogue into staging, where the disc merge looks up its film attributes.
+
+    Returns the staged films. Feature lists and search vectors are carried along unread.
+    """
     return _stage(spark, source_dir, location, [staging.FILM]).read(staging.FILM)
 
 
 def stage_rental(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Replace the staged rentals with a full copy, repeats kept."""
+    """Copy all rentals into staging, so that both facts are built from one frozen state.
+
+    Returns the staged rows; nothing is cleaned, so repeats and unknown ids are still there.
+    """
     return _stage(spark, source_dir, location, [staging.RENTAL]).read(staging.RENTAL)
 
 
 def stage_payment(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Replace the staged payments with a full copy, repeats kept."""
+    """Copy all payments into staging, so that both facts are built from one frozen state.
+
+    Returns the staged rows; nothing is cleaned, so repeats and corrections are still there.
+    """
     return _stage(spark, source_dir, location, [staging.PAYMENT]).read(staging.PAYMENT)
 
 
 def stage_store_locations(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Replace the staged stores, addresses and cities, and show where each store is."""
+    """Stage the three tables that give an employee a location, and follow each store to its city.
+
+    One row per store. Employees of a store that is not ``located`` get no version.
+    """
     staged = _stage(spark, source_dir, location, [staging.STORE, staging.ADDRESS, staging.CITY])
     return store_locations(staged_sources(staged))
 
@@ -83,21 +95,31 @@ def stage_store_locations(spark: SparkSession, source_dir: str, location: str |
 def stage_inventory_delta(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Stage the discs that changed since their watermark, and move the watermark to this run."""
+    """Stage just the discs that changed since the last load, to keep the merge small.
+
+    Returns the staged discs. Their watermark moves to ``run_ts`` in the same release.
+    """
     return _stage(spark, source_dir, location, [staging.INVENTORY], run_ts).read(staging.INVENTORY)
 
 
 def stage_staff_delta(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Stage the employees who changed since their watermark, and move the watermark to this run."""
+    """Stage just the employees who changed since the last load, to keep the merge small.
+
+    Returns the staged employees. Their watermark moves to ``run_ts`` in the same release.
+    """
     return _stage(spark, source_dir, location, [staging.STAFF], run_ts).read(staging.STAFF)
 
 
 def stage_inventory_lookback(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Stage disc changes from a week before the watermark on, but none that the last snapshot holds."""
+    """Stage disc changes from a week before the watermark on, for rows that the source committed late.
+
+    Rows that the last snapshot holds unchanged are left out, so the overlap makes no extra versions.
+    Returns the staged discs, with ``is_late`` on those that only the overlap found.
+    """
     warehouse, sources = Warehouse(spark, location), Sources.in_folder(spark, source_dir)
     _, history = concurrently(
         spark, lambda: adopt_log(warehouse, sources["load_log"]), lambda: SourceHistory(sources, "inventory")
@@ -110,7 +132,11 @@ def stage_inventory_lookback(
 def update_staging(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Refresh the whole staging layer, and report each table's rows, keys and watermarks."""
+    """Run the first half of a load: all eight sources and both watermarks, in one release.
+
+    One row per staging table with its rows and distinct ids, and for the two change extracts the
+    watermark used and the next.
+    """
     staged = _stage(spark, source_dir, location, staging.SOURCE_TABLES, run_ts)
     return summaries.staging_summary(staged.base, staged)
 
@@ -118,7 +144,10 @@ def update_staging(
 def watermark_advance(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Log a run for discs, employees and films, and show every logged name's watermark before and after."""
+    """Record a run for discs, employees and films in the watermark log, without staging anything.
+
+    One row per logged name with its watermark before and after, which also exposes misspelt names.
+    """
     warehouse = Warehouse(spark, location)
     adopt_log(warehouse, Sources.in_folder(spark, source_dir)["load_log"])
     with warehouse.draft() as draft:
@@ -127,7 +156,10 @@ def watermark_advance(
 
 
 def dim_date(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Make the calendar run from the first rental, return or payment to the last, and return all of it."""
+    """Give the warehouse a calendar that runs from its first rental, return or payment to its last.
+
+    Returns the whole calendar, one row per day.
+    """
     warehouse, sources = Warehouse(spark, location), Sources.in_folder(spark, source_dir)
     with warehouse.draft() as draft:
         extend_calendar(draft, event_days(sources["rental"], sources["payment"]))
@@ -135,7 +167,10 @@ def dim_date(spark: SparkSession, source_dir: str, location: str | None = None)
 
 
 def dim_date_extend(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Extend the warehouse's calendar over every event, and list the added days with their events."""
+    """Add the days that the calendar lacks, since the facts drop events that it does not cover.
+
+    One row per added day, with the number of events that fall on it.
+    """
     warehouse, sources = Warehouse(spark, location), Sources.in_folder(spark, source_dir)
     with warehouse.draft() as draft:
         set_up(draft)
@@ -157,19 +192,28 @@ def _merge_run_by_run(spark: SparkSession, source_dir: str, location: str | None
 
 
 def dim_inventory(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Keep the history of discs by merging the changes of each snapshot in turn, then the current ones."""
+    """Build the history of discs load by load: each snapshot's changes in turn, then the current ones.
+
+    One row per version, with its film's attributes. ``starloom.operators.scd2`` has the rules.
+    """
     return _merge_run_by_run(spark, source_dir, location, DISCS).drop("is_inferred")
 
 
 def dim_staff(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Keep the history of employees by merging the changes of each snapshot in turn, then the current ones."""
+    """Build the history of employees load by load: each snapshot's changes in turn, then the current ones.
+
+    One row per version, with the location of their store. ``starloom.operators.scd2`` has the rules.
+    """
     return _merge_run_by_run(spark, source_dir, location, EMPLOYEES)
 
 
 def dimension_change_feed(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """List the versions that the current load inserts, opens and closes, for marts that copy the dimensions."""
+    """List the versions that the current load inserts, opens and closes.
+
+    A mart that keeps its own copy of the dimensions can apply these rows instead of copying them again.
+    """
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
     take_over(warehouse, sources)
     with warehouse.draft() as draft:
@@ -197,23 +241,37 @@ def _fact_with_versions(spark: SparkSession, source_dir: str, location: str | No
 
 
 def fact_payment(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Build the payment fact against every version of each payment's disc and employee."""
+    """Build the payment fact on the full history of discs and employees.
+
+    One row per payment id, day and pair of versions, each with the whole amount, so choose versions
+    before adding it up. The natural ids and version numbers are shown beside the stored keys.
+    """
     return _fact_with_versions(spark, source_dir, location, core.FACT_PAYMENT)
 
 
 def fact_rental(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Build the rental fact, with payment totals, against every version of each rental's disc and employee."""
+    """Build the rental fact, with what was paid for each rental, on the full history of discs and employees.
+
+    One row per rental and pair of versions. The natural ids and version numbers are shown beside the
+    stored keys.
+    """
     return _fact_with_versions(spark, source_dir, location, core.FACT_RENTAL)
 
 
 def fact_payment_point_in_time(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Build the payment fact against the versions valid at the time, so that its amounts add up."""
+    """Build a payment fact that can be summed as it is, because each payment has one version of each kind.
+
+    One row per distinct payment within the calendar; a version is null if none was valid at the time.
+    """
     release = _with_history(spark, source_dir, location, point_in_time.rebuild_payments)
     return release.read(core.FACT_PAYMENT_POINT_IN_TIME).drop("inventory_fk", "staff_fk")
 
 
 def fact_rental_point_in_time(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Build the rental fact with one row per rental, against the versions valid when it began."""
+    """Build a rental fact that can be counted as it is, with disc and employee as they were at checkout.
+
+    One row per rental begun within the calendar; a version is null if none was valid at the time.
+    """
     release = _with_history(spark, source_dir, location, point_in_time.rebuild_rentals)
     return release.read(core.FACT_RENTAL_POINT_IN_TIME).drop("inventory_fk", "staff_fk")
 
@@ -221,9 +279,10 @@ def fact_rental_point_in_time(spark: SparkSession, source_dir: str, location: st
 def update_core(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Refresh the star schema from stored staging tables, and report what changed in each table.
+    """Run the second half of a load, which reads stored tables only and so leaves the sources in peace.
 
-    The dimensions start as the snapshots leave them, and staging as ``update_staging`` writes it.
+    The dimensions start as the snapshots leave them, and staging as ``update_staging`` writes it. One row
+    per refreshed table says how many rows were added and closed.
     """
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
     adopt_log(warehouse, sources["load_log"])
@@ -241,7 +300,10 @@ def update_core(
 def full_load_first(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Set up a warehouse with its first load, and return the payment fact with film and city."""
+    """Go from nothing to a published star schema, using the current sources alone.
+
+    Every disc and employee gets a single version. Returns the payment fact with film title and city.
+    """
     warehouse = Warehouse.new(spark, location)
     full_load(warehouse, Sources.in_folder(spark, source_dir), run_ts)
     payments = with_dimension_columns(
@@ -257,7 +319,11 @@ def full_load_first(
 def full_load_incremental(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Run a load for each snapshot and one for the current tables, and total every table after each."""
+    """Live through the warehouse's past: a whole load for each snapshot, and one for the current tables.
+
+    Every run starts from what the one before published. One row per run and table gives its rows, active
+    versions and money, the figures to compare when moving from another warehouse.
+    """
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
     totals = []
     for run_no, (time, found) in enumerate(sources_by_run(sources, run_ts), 1):
@@ -270,10 +336,10 @@ def full_load_incremental(
 def full_load_rollback(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Run the same loads with one row per employee enforced, and show what readers see after each.
+    """Run the loads of ``full_load_incremental`` at a site that allows each employee one row only.
 
-    A load that would give an employee a second version publishes nothing, so the next one takes all
-    changes since the last published load.
+    A load that would add a second publishes nothing, and the next takes all changes since the last
+    published one. One row per run says whether it got through and what readers saw afterwards.
     """
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
     outcomes = []
@@ -300,9 +366,10 @@ def full_load_rollback(
 def full_load_restart(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Run a load in two sittings, stopping after the disc merge, and list each version with its fact rows.
+    """Run the current load in two sittings, the first ending after the disc merge.
 
-    The second sitting knows only what the first one stored, as it would after a crash.
+    The second knows only what the first stored, as it would after a crash. One row per version of either
+    dimension, with the number of fact rows that point at it.
     """
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
     take_over(warehouse, sources)
@@ -318,7 +385,10 @@ def full_load_restart(
 def fact_reset(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Empty both facts, and count the core tables before and after; an empty warehouse is loaded first."""
+    """Withdraw both facts, say after a bad delivery, while the history in the dimensions stays.
+
+    An empty warehouse is loaded first. One row per core table, counted before and after.
+    """
     warehouse = Warehouse(spark, location)
     if not warehouse.release().number:
         full_load(warehouse, Sources.in_folder(spark, source_dir), run_ts)

@@ -26,15 +26,19 @@ def _by_table(findings: dict[str, DataFrame]) -> DataFrame:
 
 
 def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count nulls, distinct values and the commonest value's rows in every column of the changing sources."""
+    """Take exact column statistics of payments, rentals, discs and employees, to spot a broken extract.
+
+    One row per column: its rows, nulls, distinct values, and the rows of its commonest value.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return _by_table({name: column_profile(sources[name]) for name in PROFILED_TABLES})
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the employees, customers and rentals that hold ``share`` of the payments or more, in one pass.
+    """Warn of skew: the ids that ``share`` of all payments or more point at, found in a single pass.
 
-    The cut is at three quarters of the share, so that no such key is lost to the estimate's error.
+    One row per column and id. The cut is at three quarters of the share, so that the estimate's error
+    cannot hide one.
     """
     keys = {key: key for key in ("staff_id", "customer_id", "rental_id")}
     frequent = frequent_values(Sources.in_folder(spark, source_dir)["payment"], keys, 0.75 * share)
@@ -42,7 +46,10 @@ def approx_hot_keys(spark: SparkSession, source_dir: str, share: float = 0.01) -
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find rental and payment ids that repeat, and employees with more than one row in their dimension."""
+    """Report ids that should name one row but do not, since each multiplies rows or money in the facts.
+
+    One row per repeated rental id, payment id, or employee with several versions.
+    """
     sources = Sources.in_folder(spark, source_dir)
     versions = repeated_keys(EMPLOYEES.versions(sources), ["staff_id AS key_value"])
     repeats = {
@@ -54,18 +61,29 @@ def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find ids and days, across all sources, that point at no row or at no calendar day."""
+    """Report the ids and days in the sources that lead nowhere, since the load drops such rows unannounced.
+
+    One row per table, column and missing value, with the number of rows that hold it.
+    """
     return dangling_values(Sources.in_folder(spark, source_dir), CALENDAR)
 
 
 def inventory_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Capture disc changes by comparing successive source states, and flag those that watermarks miss."""
+    """List what really happened to discs between loads, whatever their stamps say.
+
+    One row per state and disc that was added, changed or removed; ``missed`` marks what the load did not
+    see.
+    """
     changes = dimension_audits.source_differences(SourceHistory(Sources.in_folder(spark, source_dir), "inventory"))
     return changes.select("state_no", "inventory_id", "change_type", "changed_columns", "missed")
 
 
 def lookback_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show what share of the changes that watermarks missed each length of lookback would have caught."""
+    """Help to choose a lookback: how late the changes were that watermarks missed.
+
+    One row per source and number of days, with the share of missed changes that so long a lookback
+    catches.
+    """
     sources = Sources.in_folder(spark, source_dir)
     needs = _by_table({d.name: dimension_audits.lookback_needs(SourceHistory(sources, d.name)) for d in DIMENSIONS})
     caught = "sum(changes) OVER (PARTITION BY table_name ORDER BY lookback_days)"
@@ -73,7 +91,10 @@ def lookback_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scd2_delta_actions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show what the current merges do with each change they take, the ones they pass over included."""
+    """Preview the current merges without writing anything, to explain why a change will or will not show.
+
+    One row per changed disc or employee with its action; ``starloom.operators.scd2`` lists the actions.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return union_all(
         dimension_audits.last_run_actions(dimension, sources).selectExpr(
@@ -84,7 +105,10 @@ def scd2_delta_actions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scd2_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find inverted and empty ranges, gaps and overlaps in the history of both dimensions."""
+    """Report versions whose validity makes an as-of lookup miss or hesitate; backward stamps cause them.
+
+    One row per version and finding: ``inverted``, ``empty``, ``gap`` or ``overlap``.
+    """
     return union_all(
         range_findings(versions, dimension.history.natural_key).selectExpr(*dimension.identity, "version_no", "finding")
         for dimension, versions in zip(DIMENSIONS, both_versions(Sources.in_folder(spark, source_dir)))
@@ -92,19 +116,28 @@ def scd2_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_inventory_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reconcile the active disc versions with the source: missed changes, hard deletes, failed lookups."""
+    """Report how far the disc dimension has strayed from its source through changes that no load saw.
+
+    One row per disc on which the two disagree, with the kind of ``drift`` and both film ids.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return dimension_audits.disc_drift(DISCS.versions(sources), sources["inventory"], sources["film"])
 
 
 def dim_staff_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reconcile the active employee versions with the sources, naming the attributes that went stale."""
+    """Report how far the staff dimension has strayed from its sources through changes that no load saw.
+
+    One row per employee on whom they disagree, with the kind of ``drift`` and any stale attributes.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return dimension_audits.staff_drift(EMPLOYEES.versions(sources), sources)
 
 
 def fact_rejects(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Quarantine the payments and rentals that the facts drop, at ``location`` if given, and list why."""
+    """Account for the source rows that never become facts, and keep them in quarantine at ``location``.
+
+    One row per payment or rental id and reason, with its rows and money.
+    """
     warehouse, sources = Warehouse(spark, location), Sources.in_folder(spark, source_dir)
     with warehouse.draft() as draft:
         fact_audits.quarantine_rejects(draft, sources, *both_versions(sources), CALENDAR)
@@ -112,13 +145,19 @@ def fact_rejects(spark: SparkSession, source_dir: str, location: str | None = No
 
 
 def fact_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure per month how far the payment fact overstates revenue by matching every version."""
+    """Put a figure on the error of summing the payment fact across versions.
+
+    One row per month compares the fact's rows and money with those of the payments behind it.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return fact_audits.payment_fanout(sources, *both_versions(sources), CALENDAR)
 
 
 def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the disc versions for which the two facts hold different money."""
+    """Trace a difference between the two facts' totals to the discs that cause it.
+
+    One row per disc version whose money differs; the differences add up to the whole.
+    """
     sources = Sources.in_folder(spark, source_dir)
     with Warehouse(spark).draft() as draft:
         backfill_dimensions(draft, sources)

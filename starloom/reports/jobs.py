@@ -12,75 +12,115 @@ from starloom.storage.warehouse import Warehouse
 
 
 def revenue_calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll revenue, refunds and paying customers up from month to quarter, year and total."""
+    """The finance summary: payments, revenue, refunds, weekend revenue and paying customers.
+
+    One row per month, quarter and year, and one for all time.
+    """
     return revenue.calendar_rollup(Sources.in_folder(spark, source_dir)["payment"], CALENDAR)
 
 
 def daily_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give every calendar day its revenue, seven-day total, year to date and prior-year figure."""
+    """A series to chart: each day's revenue beside its running week, its year so far, and a year before.
+
+    One row per calendar day, with zeros where nothing was paid.
+    """
     return revenue.daily_trend(Sources.in_folder(spark, source_dir)["payment"], CALENDAR)
 
 
 def revenue_city_rating_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total revenue by store city and film rating as they were at the time, with all subtotals."""
+    """Show which audiences earn money where: revenue by the employee's city and the film's rating.
+
+    One row per pair, per city, per rating and overall.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return revenue.city_rating_cube(sources["payment"], sources["rental"], *both_versions(sources), CALENDAR)
 
 
 def top_films_by_month(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
-    """Rank the highest-earning films of each month."""
+    """The monthly charts by revenue, to guide which titles to stock.
+
+    ``count`` rows per month, each film with its revenue and paid rentals.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return revenue.top_films(sources["payment"], sources["rental"], DISCS.versions(sources), CALENDAR, count)
 
 
 def staff_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count each employee's rentals and takings per month, and rank them within their city."""
+    """Compare employees with their peers in the same city, month by month.
+
+    One row per month, employee and city they then worked in, with rentals, payments, revenue and rank.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return revenue.staff_scorecard(sources["payment"], sources["rental"], EMPLOYEES.versions(sources), CALENDAR)
 
 
 def rental_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find rentals that start while the same disc is still out on an earlier one."""
+    """Expose unrecorded returns and wrong disc ids: a disc cannot go out while it is out.
+
+    One row per rental that claims so, with the number of earlier rentals then still open.
+    """
     return loans.overlapping_rentals(Sources.in_folder(spark, source_dir)["rental"])
 
 
 def disc_utilization(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
-    """Measure the share of a year that each disc in stock spent on loan, idle discs included."""
+    """Show which discs earn their shelf space, by their time on loan within one year.
+
+    One row per disc that is not deleted, with zeros if it never went out.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return loans.utilization(sources["inventory"], sources["rental"], datetime(year, 1, 1), datetime(year + 1, 1, 1))
 
 
 def discs_on_loan_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the rentals started, returned and still out on every calendar day."""
+    """Follow how much stock is with customers, from one day's end to the next.
+
+    One row per calendar day with the rentals started, returned and outstanding.
+    """
     return loans.on_loan_daily(Sources.in_folder(spark, source_dir)["rental"], CALENDAR)
 
 
 def late_returns_by_film(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure how long each film is kept and how often it comes back late."""
+    """Show for which titles the allowed days are too few.
+
+    One row per film with returned rentals: how many were late, by how many days, and the mean days kept.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return loans.late_returns(sources["rental"], DISCS.versions(sources), CALENDAR)
 
 
 def open_rentals_aging(spark: SparkSession, source_dir: str, closing: datetime = datetime(2026, 1, 1)) -> DataFrame:
-    """List the rentals still out at a closing time, with days overdue, money received and replacement cost."""
+    """The list for chasing discs and for provisions when the books close at ``closing``.
+
+    One row per rental then outstanding: when it was due, what was paid, and what the disc is worth.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return loans.open_rentals(sources["rental"], sources["payment"], sources["inventory"], sources["film"], closing)
 
 
 def approx_loan_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the median and the tail of loan times for each allowed rental duration."""
+    """Show how long discs really stay out under each number of allowed days.
+
+    One row per ``rental_duration`` with sketched 50th, 90th and 99th percentiles in seconds.
+    """
     sources = Sources.in_folder(spark, source_dir)
     quantiles = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
     return loans.loan_time_quantiles(sources["rental"], sources["inventory"], sources["film"], quantiles)
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Track what share of each month's new customers rents again in later months."""
+    """Show whether customers come back, grouped by the month in which they first rented.
+
+    One row per cohort and later month in which any of it rented.
+    """
     return customers.cohort_retention(Sources.in_folder(spark, source_dir)["rental"], CALENDAR)
 
 
 def approx_active_customers(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Store daily sketches, at ``location`` if given, and estimate each period's customers and discs from them."""
+    """Count active customers and discs for any period without reading the rentals again.
+
+    A sketch per day is stored at ``location``. One row per month, per year and overall, each merged from
+    those sketches and good to about 1%.
+    """
     daily = customers.daily_activity(Sources.in_folder(spark, source_dir)["rental"], CALENDAR)
     return customers.activity_by_period(Warehouse(spark, location).replace(customers.DAILY_ACTIVITY, daily))
 
@@ -88,25 +128,38 @@ def approx_active_customers(spark: SparkSession, source_dir: str, location: str
 def stock_as_of_month_start(
     spark: SparkSession, source_dir: str, first_month: date = date(2024, 1, 1), last_month: date = date(2026, 1, 1)
 ) -> DataFrame:
-    """Count the discs held of each film at the start of every month."""
+    """Look back at the stock on the first of each month, which the source has long overwritten.
+
+    One row per month and film of which any disc was held.
+    """
     discs = DISCS.versions(Sources.in_folder(spark, source_dir))
     return catalogue.stock_at_month_starts(discs, first_month, last_month)
 
 
 def film_pairs_rented_together(spark: SparkSession, source_dir: str, min_baskets: int = 3) -> DataFrame:
-    """Find the pairs of films that customers take home together, with support and lift."""
+    """Suggest bundles and shelf neighbours: films that leave the store in the same basket.
+
+    One row per pair seen in ``min_baskets`` baskets or more; ``lift`` above 1 means more often than
+    chance.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return catalogue.films_rented_together(sources["rental"], sources["inventory"], min_baskets)
 
 
 def film_next_rental_rank(spark: SparkSession, source_dir: str, iterations: int = 20) -> DataFrame:
-    """Rank films by how central they are in what customers rent next."""
+    """Show which films customers gravitate to, by PageRank over their moves from one rental to the next.
+
+    One row per rented film, with the number of moves into it and a score; the scores sum to 1.
+    """
     sources = Sources.in_folder(spark, source_dir)
     return catalogue.next_rental_rank(sources["rental"], sources["inventory"], iterations)
 
 
 def store_transfer_networks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group stores into networks that pass discs to one another, directly or through other stores."""
+    """Discover which stores share a pool of stock, going by the discs that moved between them.
+
+    One row per store, with its network and that network's size.
+    """
     sources = Sources.in_folder(spark, source_dir)
     placements = sources["inventory_snapshots"].drop("snapshot_ts").unionByName(sources["inventory"])
     return catalogue.transfer_networks(placements, sources["store"])

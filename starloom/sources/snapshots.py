@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.times import BEGINNING_OF_TIME, time_array, time_literal
 from starloom.operators.frames import union_all
-from starloom.operators.watermarks import changes_by_run, changes_since
+from starloom.operators.watermarks import changes_by_run
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import materialize
 
 
 def snapshot_times(*snapshots: DataFrame) -> list[datetime]:
@@ -49,12 +50,9 @@ class SourceHistory:
         return changes_by_run(self.states(), self.watermarks)
 
     def changes_run_by_run(self) -> list[DataFrame]:
-        """The rows of ``changes``, as one frame per run."""
-        states = [*(snapshot_at(self.snapshots, time) for time in self.times), self.current]
-        return [
-            changes_since(state, watermark).selectExpr("*", f"{run_no} AS run_no")
-            for run_no, (state, watermark) in enumerate(zip(states, self.watermarks), 1)
-        ]
+        """The rows of ``changes`` as one frame per run; they are stored first, so no run rescans all snapshots."""
+        stored = materialize(self.changes(), partition_by=["run_no"])
+        return [stored.where(f"run_no = {run_no}") for run_no in range(1, self.last_run + 1)]
 
 
 def sources_by_run(sources: Sources, run_ts: datetime) -> list[tuple[datetime, Sources]]:

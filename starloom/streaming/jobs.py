@@ -32,19 +32,28 @@ def _rows(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def stream_stage_payment(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Stage payments continuously, writing each distinct row once however often it is sent."""
+    """Stage payments as they arrive instead of copying them all each night.
+
+    Returns the staged table, which holds each distinct row once however often it was sent.
+    """
     warehouse = _replayed(spark, source_dir, location, "payment", payments.stage_new_payments)
     return _rows(warehouse, payments.DISTINCT_PAYMENTS)
 
 
 def stream_daily_staff_revenue(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Keep each employee's daily takings current, correcting past days when late payments arrive."""
+    """Maintain the till totals between loads; a late payment corrects the day it belongs to.
+
+    One row per day and employee.
+    """
     warehouse = _replayed(spark, source_dir, location, "payment", payments.add_daily_takings)
     return _rows(warehouse, payments.DAILY_TAKINGS)
 
 
 def stream_fact_payment(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Turn payments into fact rows as they arrive, setting unmatched ones aside, and return both kinds."""
+    """Make payments available with their film and store as soon as they arrive.
+
+    One row per payment: ``ok`` if it became a fact, else the lookup whose failure sent it to quarantine.
+    """
     step = partial(payments.append_payment_facts, sources=Sources.in_folder(spark, source_dir), calendar=CALENDAR)
     warehouse = _replayed(spark, source_dir, location, "payment", step)
     facts = _rows(warehouse, payments.PAYMENT_FACTS).selectExpr("*", "'ok' AS status")
@@ -52,18 +61,27 @@ def stream_fact_payment(spark: SparkSession, source_dir: str, location: str | No
 
 
 def stream_disc_status(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Keep each disc's latest rental and whether it is out, despite late and repeated rows."""
+    """Maintain the answer to who had a disc last and whether it is back.
+
+    One row per disc ever rented, from its latest rental whenever that arrived.
+    """
     warehouse = _replayed(spark, source_dir, location, "rental", rentals.update_disc_status)
     return _rows(warehouse, rentals.DISC_STATUS)
 
 
 def stream_customer_visits(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Group rentals into customer visits that lie more than thirty minutes apart."""
+    """Maintain footfall: a customer's rentals are one visit until half an hour passes without another.
+
+    One row per visit, with its first and last time and its rentals.
+    """
     return _rows(_replayed(spark, source_dir, location, "rental", rentals.update_visits), rentals.VISITS)
 
 
 def stream_rental_payment_match(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Match rentals with payments as both arrive, flagging rentals not paid within an hour of checkout."""
+    """Watch for discs that left unpaid, by matching the rental stream with the payment stream.
+
+    One row per rental with what was paid in its first hour, and ``unpaid`` if no payment came.
+    """
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
     tables = {source: in_arrival_order(sources[source], f"{source}_id") for source in ("rental", "payment")}
     replay(warehouse, checkouts.match_checkouts, tables, checkouts.checkout_events)
@@ -71,7 +89,10 @@ def stream_rental_payment_match(spark: SparkSession, source_dir: str, location:
 
 
 def stream_dim_inventory(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Keep the history of discs current as their snapshots arrive."""
+    """Let the history of discs follow their snapshots as they land, without a scheduled load.
+
+    Returns the dimension, one row per version; the rules and keys are those of the batch merge.
+    """
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
     snapshots = sources["inventory_snapshots"]
     delivered = with_run_no(snapshots, snapshot_times(snapshots)).withColumnRenamed("run_no", "delivery")

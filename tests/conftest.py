@@ -24,6 +24,11 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def sample():
+    return sample_dir("sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -21,11 +21,6 @@ from tests.support import at, query_rows, rows_of, sample_dir, sources_of
 FILM_RENTALS = "(SELECT DISTINCT * FROM rental) JOIN inventory USING (inventory_id)"
 
 
-@pytest.fixture
-def sample():
-    return sample_dir("sf0.01")
-
-
 def test_every_later_rental_is_labelled_and_scored(spark, source_dir):
     labels = f"""
         SELECT rental_id, if(return_date >= rental_date, return_date::DATE - rental_date::DATE > rental_duration, NULL)

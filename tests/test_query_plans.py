@@ -10,12 +10,7 @@ from starloom.plans.dimensions import DISCS
 from starloom.quality.jobs import inventory_snapshot_diff
 from starloom.reports import jobs as reports
 from starloom.sources.tables import Sources
-from tests.support import plan_of, sample_dir
-
-
-@pytest.fixture
-def sample():
-    return sample_dir("sf0.001")
+from tests.support import plan_of
 
 
 def _shuffles(rows):
