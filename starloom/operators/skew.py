@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ SKETCH_MERGERS = 256
 """Tasks that merge the sketches of the scan; only their short lists of values meet in one task."""
 
 SMALLEST_SHARE = 0.001
-"""Smallest share that the sketch finds for certain. Adaptive execution deals with lesser skew."""
+"""Smallest share that the sketch finds for certain. Lesser skew is left to adaptive execution."""
 
 FEWEST_HOT_ROWS = 1_000
 
+_profiles: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys]] = WeakKeyDictionary()
+
 
 def frequent_values(rows: DataFrame, values: Mapping[str, str], min_share: float) -> DataFrame:
     """The values of each named expression that about ``min_share`` of the rows hold, or more.
@@ -69,7 +72,14 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Scan the key columns once for values that fill half an even shuffle partition or more."""
+        """The key values that fill half an even shuffle partition or more; a DataFrame is scanned once per key."""
+        known = _profiles.setdefault(rows, {})
+        if tuple(keys) not in known:
+            known[tuple(keys)] = cls._scan(rows, keys)
+        return known[tuple(keys)]
+
+    @classmethod
+    def _scan(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         partitions = shuffle_partitions(rows.sparkSession)
         types = dict(rows.dtypes)
         key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
@@ -119,6 +129,15 @@ def is_broadcast_sized(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def clustered(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """Let a ``distinct`` or a finer grouping share one shuffle with the join or grouping on ``key`` after it.
+
+    That gives up combining rows before the shuffle, so it is done only if no value of the key is hot.
+    """
+    profiled = rows if keys_from is None else keys_from
+    return rows if is_broadcast_sized(profiled) or HotKeys.find(profiled, [key]) else rows.repartition(key)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

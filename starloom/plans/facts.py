@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.money import total
 from starloom.operators.frames import aggregate, count_copies
 from starloom.operators.keys import with_row_key
-from starloom.operators.skew import lookup_join
+from starloom.operators.skew import clustered, lookup_join
 from starloom.plans.calendar import with_day_key
 from starloom.schema.core import DIM_DATE, DIM_INVENTORY, DIM_STAFF, FACT_PAYMENT, FACT_RENTAL, FACTS
 from starloom.schema.spec import Table
@@ -32,9 +32,9 @@ def payment_facts(sources: Sources, calendar: DataFrame, discs: DataFrame, staff
     of a payment or of its rental.
     """
     payment, rental = sources["payment"], sources["rental"]
+    rentals = _with_every_version(rental.select("rental_id", "inventory_id"), discs, "inventory", rental)
     # Copies of a rental become a factor, so that they multiply the amount but not the joined rows.
-    rentals = count_copies(rental.select("rental_id", "inventory_id"))
-    rentals = _with_every_version(rentals, discs, "inventory", rental)
+    rentals = count_copies(clustered(rentals, "rental_id", rental))
     payments = with_day_key(payment, "payment_date", calendar, "payment_date_fk").select(
         "payment_id", "rental_id", "staff_id", "amount", "payment_date_fk"
     )
@@ -56,7 +56,7 @@ def rental_facts(sources: Sources, calendar: DataFrame, discs: DataFrame, staff:
     payment, rental = sources["payment"], sources["rental"]
     dated = with_day_key(rental, "rental_date", calendar, "rental_date_fk")
     dated = with_day_key(dated, "return_date", calendar, "return_date_fk", "left")
-    rentals = count_copies(dated.select("rental_id", "inventory_id", "staff_id", "rental_date_fk", "return_date_fk"))
+    rentals = count_copies(clustered(dated.drop("rental_date", "return_date", "customer_id"), "rental_id", rental))
     paid = aggregate(payment, ["rental_id"], "count(*) AS payments", f"{total('amount')} AS paid")
     measured = rentals.join(paid, "rental_id", "left").selectExpr(
         "* EXCEPT (copies, payments, paid)", "copies * coalesce(payments, 1) AS cnt", "copies * paid AS amount"

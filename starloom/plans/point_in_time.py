@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.money import total
 from starloom.operators.frames import aggregate
-from starloom.operators.skew import lookup_join
+from starloom.operators.skew import clustered, lookup_join
 from starloom.operators.validity import with_version_at
 from starloom.plans.calendar import with_day_key
 from starloom.schema.core import (
@@ -34,7 +34,8 @@ def payments_with_disc(
     """The distinct payments with their rental's ``inventory_id`` and ``columns`` of that disc's version."""
     rentals = distinct_rentals(rental.select("rental_id", "rental_date", "inventory_id"))
     rentals = with_version_at(rentals, "rental_date", discs, "inventory_id", columns, how, keys_from=rental)
-    return lookup_join(payment.distinct(), rentals.drop("rental_date"), "rental_id", how, keys_from=payment)
+    payments = clustered(payment, "rental_id").distinct()
+    return lookup_join(payments, rentals.drop("rental_date"), "rental_id", how, keys_from=payment)
 
 
 def payments_with_versions(
@@ -62,7 +63,8 @@ def rebuild_payments(draft: Draft, sources: Sources) -> None:
 def rebuild_rentals(draft: Draft, sources: Sources) -> None:
     """Replace the fact that has one row per rental begun within the calendar, with its payments' total."""
     payment, rental = sources["payment"], sources["rental"]
-    paid = aggregate(payment.distinct(), ["rental_id"], "count(*) AS payments", f"{total('amount')} AS amount")
+    payments = clustered(payment, "rental_id").distinct()
+    paid = aggregate(payments, ["rental_id"], "count(*) AS payments", f"{total('amount')} AS amount")
     rows = distinct_rentals(rental).join(paid, "rental_id", "left").fillna({"payments": 0})
     calendar = draft.read(DIM_DATE)
     rows = with_day_key(rows, "rental_date", calendar, "rental_date_fk")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.money import TOTAL_TYPE, or_zero, total
 from starloom.functions.times import DaySpan, day_of, month_start
 from starloom.operators.frames import aggregate
-from starloom.operators.skew import lookup_join
+from starloom.operators.skew import clustered, lookup_join
 from starloom.schema.spec import Field
 from starloom.schema.staging import PAYMENT, RENTAL
 from starloom.session import concurrently
@@ -78,7 +78,7 @@ def payment_fanout(sources: Sources, discs: DataFrame, staff: DataFrame, calenda
     rentals = aggregate(rental, ["rental_id", "inventory_id"], "count(*) AS rental_rows")
     rentals = lookup_join(rentals, _version_counts(discs, "inventory"), "inventory_id", keys_from=rental)
     payments = aggregate(
-        payment.where(calendar.covers("payment_date")),
+        clustered(payment.where(calendar.covers("payment_date")), "rental_id", payment),
         ["payment_id", f"{day_of('payment_date')} AS day", "rental_id", "staff_id"],
         "count(*) AS payment_rows",
         f"{total('amount')} AS amount",

@@ -1,11 +1,14 @@
 """Operators give the plain result when one key holds a third of the rows, and spread that key over tasks."""
 
+import re
+
 import pytest
 
 from starloom.operators.frames import aggregate
 from starloom.operators.keys import new_serial_keys, with_serial_key
 from starloom.operators.ordered import LAST, MAX, SUM, with_preceding, with_rank
-from starloom.operators.skew import SALT, HotKeys, frequent_values, lookup_join
+from starloom.operators.skew import SALT, HotKeys, clustered, frequent_values, lookup_join
+from starloom.storage.scratch import materialize
 from tests.support import plan_of, rows_of, settings
 
 ROWS = 12_000
@@ -73,6 +76,17 @@ def test_keys_of_different_types_still_meet_when_salted(spark, spread, skewed):
     assert lookup_join(skewed, lookup, "key").count() == skewed.join(lookup, "key").count()
 
 
+def test_rows_are_clustered_early_only_by_a_key_that_is_not_hot(spread, skewed):
+    stored = materialize(skewed)
+
+    def shuffled_by(key):
+        (columns,) = re.findall(r"hashpartitioning\((.*?)\)", plan_of(clustered(stored, key).distinct()))
+        return set(re.findall(r"(\w+)#", columns))
+
+    assert shuffled_by("id") == {"id"}
+    assert shuffled_by("key") == set(skewed.columns)
+
+
 @pytest.mark.parametrize(("fold", "function"), [(SUM, "sum"), (MAX, "max"), (LAST, "last")])
 def test_a_sliced_window_equals_the_plain_one_and_spreads_the_hot_group(spread, skewed, fold, function):
     earlier = "OVER (PARTITION BY key ORDER BY time, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
