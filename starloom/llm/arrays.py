@@ -57,9 +57,12 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return packed
 
 
-def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The maximal runs that half-open spans cover, in order; spans that touch become one."""
+def merge_spans(starts: np.ndarray, ends: np.ndarray, parts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs that half-open spans cover, in order.
+
+    Spans that touch become one, unless they lie in different ``parts``, which are numbered along the axis.
+    """
     starts, ends = np.sort(starts), np.sort(ends)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = starts[1:] > ends[:-1]
+    opens = np.arange(len(starts)) == 0 if parts is None else changes(np.sort(parts))
+    opens[1:] |= starts[1:] > ends[:-1]
     return starts[opens], ends[np.roll(opens, -1)]

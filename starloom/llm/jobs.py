@@ -7,10 +7,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.batches import Batches, Columns, map_partitions
+from starloom.llm.bloom_lm import model_scores, train_bloom_model, unigram_scores
+from starloom.llm.decontamination import benchmark_overlap
 from starloom.llm.exact_dedup import exact_duplicates
+from starloom.llm.kneser_ney import classify_quality
+from starloom.llm.language_id import identify_languages, page_evidence
 from starloom.llm.licenses import scan_licenses
 from starloom.llm.packing import pack_by_retrieval
 from starloom.llm.simhash import simhash_components
+from starloom.llm.suffix_dedup import remove_repeated_passages
+from starloom.llm.text_likelihood import train_text_model
 from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.storage.scratch import scratch_path
 
@@ -18,6 +24,9 @@ SEQUENCE_TOKENS = 2048
 PACKED_END_ID, STORED_END_ID = 1, 2
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 1"
+"""The fifth of the documents that the language model scores without having learnt from them."""
+
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 """The notices whose literal occurrences the licence report counts apart."""
 
@@ -34,6 +43,30 @@ def piece_manifest(docs: DataFrame) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"), min_bytes=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def kneser_ney_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the documents labelled as good, and whether it is low enough."""
+    trusted = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return classify_quality(read_table(spark, folder, "documents"), trusted)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each web page, from its text, markup and address; the documents teach the text model."""
+    model = train_text_model(read_table(spark, folder, "documents"))
+    verdicts = identify_languages(page_evidence(read_table(spark, folder, "pages")), model)
+    return verdicts.withColumnRenamed("doc_id", "page_id")
+
+
 def retrieval_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies once related documents are packed into training sequences."""
     return piece_manifest(read_table(spark, folder, "documents"))
@@ -44,6 +77,19 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return simhash_components(read_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, from which items, and whether that is too many."""
+    overlap = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return overlap.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "CAST(size(item_ids) AS BIGINT) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licence notices: where the base phrases stand literally, all labels, and the best score."""
     phrases = ", ".join(f"'{phrase}'" for phrase in BASE_PHRASES)
@@ -63,6 +109,15 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bloom_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a Bloom-filter n-gram model, beside that under exact word counts."""
+    docs = read_table(spark, folder, "documents")
+    model = train_bloom_model(docs.where(f"NOT {HELD_OUT}"))
+    scores = unigram_scores(docs, model).join(model_scores(docs, model), "doc_id")
+    train_tokens = f"{model.totals.tokens}L AS train_tokens"
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def _checksum_ids(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         ids = batch["ids"].values.to_numpy().astype("<i4", copy=False)
