@@ -77,16 +77,16 @@ class PieceEncoder:
         """
         raw = data.tobytes()
         classes = np.frombuffer(raw.translate(_CLASSES), np.uint8)
-        ahead_of_text = classes[1:] >= _NO_SPACE
-        last_line_feed = (data[:-1] == ord("\n")) & ahead_of_text
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == ord(" ")) & ahead_of_text | last_line_feed
+        cut[bounds] = True
+        ahead_of_text = (classes[1:] >= _NO_SPACE) & ~cut[1:-1]
+        last_line_feed = (data[:-1] == ord("\n")) & ahead_of_text
+        cut[:-2] |= (data[:-1] == ord(" ")) & ahead_of_text | last_line_feed
         cut[1:-1] |= (classes[:-1] & _LETTER > 0) & (classes[1:] & _PUNCTUATION > 0) | last_line_feed
         for token in (token for token in self._added if token in raw):
             for start, end in pairwise(bounds):
                 if raw.find(token, start, end) >= 0:
-                    cut[start:end] = False
-        cut[bounds] = True
+                    cut[start + 1 : end] = False
         return np.flatnonzero(cut)
 
     def _recall(self, pieces: list[bytes]) -> list[bytes]:
