@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, starmap
+from struct import Struct
 from tempfile import TemporaryFile
 from typing import BinaryIO
 
 import numpy as np
 
+_BLOCK_HEADER, _NO_BLOCK = Struct("<qq"), -1
+_PIECE_OVERHEAD_BYTES = 128
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -71,13 +76,14 @@ class SpillQueue:
     """A priority queue of 64-bit entries whose priorities, called lanes, are served in one sweep.
 
     Entries of a lane keep their order. When the queue holds more than the workspace allows, all lanes are
-    appended to one file in blocks, and only the blocks' places stay in memory.
+    appended to one file in blocks. Each block points to its lane's previous one, so that memory keeps just
+    one offset per lane.
     """
 
     def __init__(self, workspace: Workspace):
         self._workspace, self._file, self._held_bytes = workspace, None, 0
-        self._held: dict[int, deque[np.ndarray]] = defaultdict(deque)
-        self._spilled: dict[int, deque[tuple[int, int]]] = defaultdict(deque)
+        self._held: dict[int, list[np.ndarray]] = defaultdict(list)
+        self._last_spilled: dict[int, int] = {}
 
     def __enter__(self) -> SpillQueue:
         return self
@@ -89,42 +95,47 @@ class SpillQueue:
     def push(self, lane: int, entries: np.ndarray) -> None:
         """Add entries at the end of a lane."""
         self._held[lane].append(entries.copy())
-        self._held_bytes += entries.nbytes
+        self._held_bytes += entries.nbytes + _PIECE_OVERHEAD_BYTES
         if self._held_bytes > self._workspace.memory_bytes:
             self._spill()
 
     def drain(self, lane: int) -> Iterator[np.ndarray]:
         """Take a lane's entries in blocks from first to last, with those that are pushed meanwhile."""
-        spilled, held = self._spilled[lane], self._held[lane]
-        while spilled or held:
-            yield self._read(*spilled.popleft()) if spilled else self._take_block(held)
+        while lane in self._last_spilled or lane in self._held:
+            if lane in self._last_spilled:
+                yield from starmap(self._read, reversed(list(self._take_spilled(lane))))
+            else:
+                yield from self._take_held(lane)
 
     def drain_backwards(self, lane: int) -> Iterator[np.ndarray]:
         """Take a finished lane's entries in blocks from last to first."""
-        held = self._held[lane]
-        for block in reversed(list(self._take_blocks(held))):
-            yield block[::-1]
-        for place in reversed(self._spilled.pop(lane, ())):
-            yield self._read(*place)[::-1]
-
-    def _take_block(self, held: deque[np.ndarray]) -> np.ndarray:
-        pieces, size = [], 0
-        while held and size < self._workspace.block:
-            pieces.append(held.popleft())
-            size += len(pieces[-1])
-        self._held_bytes -= 8 * size
-        return np.concatenate(pieces)
-
-    def _take_blocks(self, held: deque[np.ndarray]) -> Iterable[np.ndarray]:
-        while held:
-            yield self._take_block(held)
+        held = reversed(list(self._take_held(lane)))
+        return (block[::-1] for block in chain(held, starmap(self._read, self._take_spilled(lane))))
+
+    def _take_held(self, lane: int) -> Iterator[np.ndarray]:
+        pieces, first, size = self._held.pop(lane, []), 0, 0
+        self._held_bytes -= sum(piece.nbytes + _PIECE_OVERHEAD_BYTES for piece in pieces)
+        for end, piece in enumerate(pieces, 1):
+            size += len(piece)
+            if size >= self._workspace.block or end == len(pieces):
+                yield np.concatenate(pieces[first:end])
+                first, size = end, 0
+
+    def _take_spilled(self, lane: int) -> Iterator[tuple[int, int]]:
+        """The offset and size of the lane's blocks in the file, from last to first."""
+        offset = self._last_spilled.pop(lane, _NO_BLOCK)
+        while offset != _NO_BLOCK:
+            previous, size = _BLOCK_HEADER.unpack(os.pread(self._file.fileno(), _BLOCK_HEADER.size, offset))
+            yield offset + _BLOCK_HEADER.size, size
+            offset = previous
 
     def _spill(self) -> None:
         self._file = self._file or self._workspace.file()
-        for lane, held in self._held.items():
-            for block in self._take_blocks(held):
-                self._spilled[lane].append((self._file.tell(), block.nbytes))
-                self._file.write(block)
+        for lane in list(self._held):
+            for block in self._take_held(lane):
+                header = _BLOCK_HEADER.pack(self._last_spilled.get(lane, _NO_BLOCK), block.nbytes)
+                self._last_spilled[lane] = self._file.tell()
+                self._file.writelines([header, block])
         self._file.flush()
 
     def _read(self, offset: int, size: int) -> np.ndarray:
