@@ -1,7 +1,7 @@
 """Packing documents into training sequences so that each sequence holds lexically related texts.
 
-BM25 statistics are counted over the whole corpus. Each document goes to the shard of its most telling
-shared term, so that relatives tend to meet, and each shard gets an inverted index of all its terms. A
+BM25 statistics are counted over the whole corpus. Documents are dealt to shards by a weighted MinHash of
+their terms, so that relatives tend to meet, and each shard gets an inverted index of all its terms. A
 *seed* opens a sequence and queries the index, and its best unused neighbours fill the window. The document
 that overflows is cut and seeds the next sequence, so only the last sequence of a shard needs padding.
 """
@@ -107,13 +107,15 @@ class CorpusStatistics:
 
 
 def _choose_shards(vectors: TermVectors, doc_ids: np.ndarray, statistics: CorpusStatistics, shards: int) -> np.ndarray:
-    """The shard of each text's heaviest term that another document has too; without one, any shard.
+    """The shard of one of each text's terms that another document has too; without such a term, any shard.
 
-    A term that enough documents have to fill an eighth of a shard is spread over several, so no group of
-    copies can overload one.
+    The terms race with waiting times that all texts agree on, each shortened by its weight, so two texts
+    pick the same term about as often as their weights overlap. A term that enough documents have to fill
+    an eighth of a shard is spread over several, so no group of copies can overload one.
     """
     weights, frequencies = statistics.weigh(vectors)
-    weights[frequencies < 2] = 0
+    waiting_times = np.log(np.float32(1 << 22) / ((vectors.terms >> 10).astype(np.float32) + 0.5))
+    weights *= (frequencies > 1) / waiting_times
     filled = np.flatnonzero(np.diff(vectors.offsets))
     # The bits of floats that are not negative sort like the floats.
     ranked = weights.view(np.uint32).astype(np.uint64) << 32 | vectors.terms
@@ -122,7 +124,7 @@ def _choose_shards(vectors: TermVectors, doc_ids: np.ndarray, statistics: Corpus
     terms = best & 0xFFFFFFFF
     holders = np.where(best > terms, statistics.frequencies[terms % FREQUENCY_SLOTS], statistics.documents)
     spread = np.ceil(holders * (8 * shards / statistics.documents)).astype(np.uint64)
-    return ((terms + mix(doc_ids.view(np.uint64)) % spread) % shards).astype(np.int64)
+    return ((mix(terms) + mix(doc_ids.view(np.uint64)) % spread) % shards).astype(np.int64)
 
 
 class InvertedIndex:
