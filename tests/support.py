@@ -91,10 +91,10 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def query(source_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
-    """Run DuckDB SQL over the source tables in a folder and over the given ones."""
+    """Run DuckDB SQL over the tables in a folder and over the given ones."""
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source_dir}/{name}.parquet'")
+        for file in Path(source_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         for name, table in tables.items():
             connection.register(name, table)
         return pa.table(connection.sql(sql))
@@ -117,9 +117,11 @@ def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "list" if pa.types.is_list(field.type) else str(field.type)) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source_dir: str, unique_only: str | None = None) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, source_dir: str, unique_only: str | None = None, **tables: pa.Table
+) -> None:
     """The result has the columns, types and rows of the SQL; ``unique_only`` names a further key column."""
-    actual, expected = result.toArrow(), query(source_dir, sql)
+    actual, expected = result.toArrow(), query(source_dir, sql, **tables)
     if unique_only:
         assert len(actual[unique_only].drop_null().unique()) == len(actual)
         actual = actual.drop_columns(unique_only)
