@@ -1,12 +1,13 @@
 """Forecasting each store's daily rentals, top down.
 
 A single store's days are mostly noise. So level, season and weekday pattern are estimated for the whole
-chain, and each store gets its recent share of the chain's forecast.
+chain, and each store gets its recent share of the chain's forecast. Every earlier day counts in each
+estimate, with a weight that halves as it recedes.
 """
 
 from datetime import date
-from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from starloom.functions.times import day_literal, day_of
@@ -17,34 +18,42 @@ from starloom.storage.scratch import materialize
 YEAR = 364
 """52 weeks, so that days a year apart share their weekday."""
 
-RECENT_DAYS = 28
-GROWTH_DAYS = 182
-SEASON_MARGIN_DAYS = 14
-SEASON_WEIGHT = 2 / 3
+LEVEL_HALF_LIFE_DAYS = 14
+SEASON_HALF_LIFE_DAYS = 10
+GROWTH_HALF_LIFE_DAYS = 63
+WEEKDAY_HALF_LIFE_DAYS = 364
 SHARE_HALF_LIFE_DAYS = 91
-HISTORY_DAYS = YEAR + GROWTH_DAYS
+
+SEASON_WEIGHT = 2 / 3
+"""How far the level leans on the year before, once all recent days can be compared with that year."""
 
 
 def chain_forecast(history: dict[int, int], horizon: int) -> list[float]:
     """The chain's rentals on the days 0 to ``horizon - 1``, given those of earlier days by negative number.
 
-    The level blends the latest weeks with the same weeks a year ago, grown as the last half year has
-    grown; with less history than that needs, the latest weeks stand alone.
+    The level blends the latest weeks with the same weeks a year ago, grown as business has grown since.
+    The year before counts as far as the chain was open then, so its weight rises gradually from nothing.
     """
-    first = min((day for day in history if day >= -HISTORY_DAYS), default=None)
-    if first is None:
+    if not history:
         return [0.0] * horizon
+    days = np.arange(min(history), 0)
+    rentals, year_before = (np.array([history.get(day - lag, 0) for day in days], float) for lag in (0, YEAR))
+    # A day without rentals was a slow one if its week had any; otherwise the chain was closed.
+    is_open, was_open = (np.convolve(counts, np.ones(7))[: len(days)] > 0 for counts in (rentals, year_before))
+
+    def fading(half_life: float, around: float = 0) -> np.ndarray:
+        return 0.5 ** (abs(days - around) / half_life)
 
-    def mean(start: int, end: int, step: int = 1) -> float:
-        return fmean([history.get(day, 0) for day in range(start, end, step) if day >= first] or [0])
+    def ratio(values: np.ndarray, bases: np.ndarray, weights: np.ndarray) -> float:
+        return values @ weights / (bases @ weights) if bases @ weights else 0.0
 
-    level = mean(-RECENT_DAYS, 0)
-    if first < 7 - HISTORY_DAYS:
-        growth = mean(-GROWTH_DAYS, 0) / mean(-HISTORY_DAYS, -YEAR)
-        year_ago = mean(-YEAR - SEASON_MARGIN_DAYS, min(horizon - YEAR + SEASON_MARGIN_DAYS, 0))
-        level += SEASON_WEIGHT * (growth * year_ago - level)
-    weekdays = [mean(weekday - HISTORY_DAYS, 0, 7) for weekday in range(7)]
-    return [level * weekdays[day % 7] / fmean(weekdays) for day in range(horizon)]
+    weekdays = [ratio(rentals, is_open, fading(WEEKDAY_HALF_LIFE_DAYS) * (days % 7 == day)) for day in range(7)]
+    usual, lately = np.take(weekdays, days % 7), fading(GROWTH_HALF_LIFE_DAYS)
+    level = ratio(rentals, usual, fading(LEVEL_HALF_LIFE_DAYS))
+    year_ago = ratio(rentals, usual * is_open, fading(SEASON_HALF_LIFE_DAYS, horizon / 2 - YEAR))
+    growth, comparable = ratio(rentals, year_before, lately * was_open), np.average(was_open, weights=lately)
+    level += SEASON_WEIGHT * comparable * (growth * year_ago - level)
+    return [float(level * weekdays[day % 7]) for day in range(horizon)]
 
 
 def forecast_demand(rental: DataFrame, inventory: DataFrame, store: DataFrame, start: date, horizon: int) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from starloom.functions.times import time_literal
 from starloom.learning import jobs
 from starloom.learning.anomalies import score_employee_days
-from starloom.learning.demand import HISTORY_DAYS, chain_forecast, forecast_demand
+from starloom.learning.demand import chain_forecast, forecast_demand
 from starloom.learning.late_returns import score_later_rentals
 from starloom.learning.recommendations import CHAIN_WEIGHT
 from starloom.learning.segments import with_segment
@@ -96,12 +96,24 @@ def test_the_forecast_beats_repeating_last_week_without_a_look_ahead(spark, samp
     assert [row[3] for row in blind] == pytest.approx(list(forecast))
 
 
-@pytest.mark.parametrize("history_days", [14, HISTORY_DAYS])
+@pytest.mark.parametrize("history_days", [14, 370, 546, 2000])
 def test_a_steady_weekly_pattern_is_forecast_as_it_is(history_days):
     week = [10, 0, 10, 10, 30, 50, 20]
     assert chain_forecast({day: week[day % 7] for day in range(-history_days, 0)}, 14) == pytest.approx(week * 2)
 
 
+def test_every_day_counts_and_no_length_of_history_makes_the_forecast_jump():
+    rentals = {day: round(300 + day / 10 + 80 * np.sin(day * 2 * np.pi / 364)) for day in range(-900, 0)}
+
+    def total(days, **changes):
+        return sum(chain_forecast({day: rentals[day] for day in range(-days, 0)} | changes.get("more", {}), 28))
+
+    totals = np.array([total(days) for days in range(300, 900)])
+    assert np.abs(np.diff(totals)).max() < 0.005 * totals.min()
+    assert total(900, more={-800: 5000}) != pytest.approx(total(900), rel=1e-6)
+    assert total(400, more={-9400: 50}) == pytest.approx(total(400), rel=1e-3), "a reset clock does no harm"
+
+
 def test_customer_measures_are_exact(spark, source_dir):
     measures = """
         SELECT customer_id, DATE '2026-01-01' - max(rental_date)::DATE, count(DISTINCT rental_id),
