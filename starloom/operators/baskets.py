@@ -1,11 +1,10 @@
 """Exact frequent pairs of items in baskets, however large a basket is.
 
-Three things keep a large basket from costing one task all its pairs:
+Small baskets are paired out. Large ones are numbered, and what two items share of them is counted by
+intersecting the items' bitmaps. That leaves the frequent pairs that meet in no small basket:
 
-- Items in too few baskets cannot be part of a frequent pair, and are pruned first.
-- A frequent pair shares ``min_support`` baskets. So an item can be withheld from its ``min_support - 1``
-  largest baskets, and the pair still meets in another (prefix filtering). The withheld baskets are then
-  only probed for the pairs that did meet.
+- Both items must lie in ``min_support`` large baskets, so no other item is ever paired in a large one.
+- They also meet outside each item's ``min_support - 1`` largest baskets (prefix filtering).
 - What remains of a large basket is cut into blocks, and pairs of blocks are spread over the cluster.
 """
 
@@ -13,7 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frames import aggregate, union_all
+from starloom.operators.frames import aggregate
+from starloom.operators.keys import with_serial_key
 from starloom.operators.skew import lookup_join
 from starloom.session import shuffle_partitions
 from starloom.storage.scratch import materialize, materialize_measuring
@@ -43,43 +43,40 @@ def _pairs_across_blocks(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_pairs(*pairs: DataFrame) -> DataFrame:
-    return aggregate(union_all(pairs), ["item_a", "item_b"], "count(*) AS baskets")
+def _add_up(pairs: DataFrame, baskets: str = "count(*)") -> DataFrame:
+    return aggregate(pairs, ["item_a", "item_b"], f"{baskets} AS baskets")
 
 
-def _worth_withholding(sized: DataFrame, basket: Sequence[str], min_support: int) -> DataFrame:
-    """Those of each item's largest baskets that outweigh all its others, so that probing is the cheaper way."""
-    rank = f"row_number() OVER (PARTITION BY item ORDER BY size DESC, {', '.join(basket)}) AS rank"
-    largest = sized.where("size IS NOT NULL").selectExpr("*", rank).where(f"rank < {min_support}")
-    return (
-        largest.join(aggregate(sized, ["item"], "sum(coalesce(size, 1)) AS all_sizes"), "item")
-        .selectExpr("*", "all_sizes - sum(size) OVER (PARTITION BY item) AS other_sizes")
-        .where("size > other_sizes")
-        .select(*basket, "item", "rank")
-    )
+def worth_pairing(in_large: DataFrame, min_support: int) -> DataFrame:
+    """The rows of each ``item`` from its ``min_support``-th large basket on, in the order of their ``number``."""
+    rank = "row_number() OVER (PARTITION BY item ORDER BY number) AS rank"
+    starts = in_large.selectExpr("item", "number AS start", rank).where(f"rank = {min_support}").drop("rank")
+    return lookup_join(in_large, starts, "item", "left_semi", condition="number >= start")
+
+
+def _shared_large_baskets(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
+    """For each pair, and each 64 large baskets that both items have a part in, the ``baskets`` that they share."""
+    bits = "bit_or(shiftleft(1L, CAST(number % 64 AS INT))) AS bits"
+    bitmaps = materialize(aggregate(in_large, ["item", "number DIV 64 AS word"], bits))
+    with_first = lookup_join(pairs, bitmaps.selectExpr("item AS item_a", "word", "bits AS bits_a"), "item_a")
+    with_both = lookup_join(with_first, bitmaps.withColumnRenamed("item", "item_b"), ["item_b", "word"])
+    return with_both.selectExpr("item_a", "item_b", "CAST(bit_count(bits_a & bits) AS BIGINT) AS baskets")
 
 
 def _support_with_large_baskets(
     members: DataFrame, large: DataFrame, basket: Sequence[str], min_support: int, block_items: int
 ) -> DataFrame:
-    sized = materialize(lookup_join(members, large, basket, "left"))
-    withheld, withheld_count = materialize_measuring(_worth_withholding(sized, basket, min_support), "count(*)")
-    in_large = sized.where("size IS NOT NULL").join(withheld, [*basket, "item"], "left")
+    numbered = with_serial_key(large.selectExpr("*", "-size AS lack"), "number", ["lack", *basket]).drop("lack")
+    placed = materialize(lookup_join(members, numbered, basket, "left"))
+    in_large = placed.where("number IS NOT NULL").select("item", "number", "size")
 
     block = f"CAST(pmod(xxhash64(item), ceil(size / {block_items})) AS INT) AS block"
-    blocks = _item_lists(in_large.where("rank IS NULL"), [*basket, block])
-    whole = _item_lists(sized.where("size IS NULL"), basket)
-    met = _count_pairs(_pairs_within(whole), _pairs_within(blocks), _pairs_across_blocks(blocks, basket))
-    if not withheld_count:
-        return met
-
-    met = materialize(met)
-    # A basket withheld from both items is found from both ends, and counts from the first only.
-    ends = met.selectExpr("item_a", "item_b", "stack(2, item_a, item_b, item_b, item_a) AS (item, other)")
-    probes = lookup_join(ends, withheld.drop("rank"), "item").selectExpr("item_a", "item_b", *basket, "other AS item")
-    shared = lookup_join(probes, in_large, [*basket, "item"]).where("item = item_b OR rank IS NULL")
-    found = met.union(shared.selectExpr("item_a", "item_b", "1L"))
-    return aggregate(found, ["item_a", "item_b"], "sum(baskets) AS baskets")
+    blocks = _item_lists(worth_pairing(in_large, min_support), ["number", block])
+    from_large = _pairs_within(blocks).union(_pairs_across_blocks(blocks, ["number"]))
+    from_small = _pairs_within(_item_lists(placed.where("number IS NULL"), basket))
+    candidates = from_small.selectExpr("*", "1L AS baskets").union(from_large.selectExpr("*", "0L"))
+    candidates = materialize(_add_up(candidates, "sum(baskets)"))
+    return _add_up(candidates.union(_shared_large_baskets(candidates, in_large)), "sum(baskets)")
 
 
 def frequent_pairs(
@@ -101,7 +98,7 @@ def frequent_pairs(
         large = sizes.where(f"size > {block_items}")
         pairs = _support_with_large_baskets(promising, large, basket, min_support, block_items)
     else:
-        pairs = _count_pairs(_pairs_within(_item_lists(promising, basket)))
+        pairs = _add_up(_pairs_within(_item_lists(promising, basket)))
 
     pairs = pairs.where(f"baskets >= {min_support}")
     for side in "ab":

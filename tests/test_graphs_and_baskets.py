@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from starloom.operators.baskets import frequent_pairs
+from starloom.operators.baskets import frequent_pairs, worth_pairing
 from starloom.operators.graphs import connected_components, page_rank
 from starloom.reports.jobs import film_next_rental_rank
 from tests.support import frame, query_rows, rows_of
@@ -64,12 +64,19 @@ def _pairs(spark, baskets, min_support, **options):
 @pytest.mark.parametrize(("min_support", "block_items"), [(1, 4), (2, 4), (3, 4), (3, 1000)])
 def test_frequent_pairs_are_exact_whatever_counts_as_a_large_basket(spark, min_support, block_items):
     pick = random.Random(min_support)
-    baskets = [pick.sample(range(60), size) for size in [1, 2, 3, 4] * 25 + [5, 7, 9, 12, 40, 45, 55]]
+    baskets = [pick.sample(range(60), size) for size in [1, 2, 3, 4] * 25 + [5, 7, 9, 12] * 20 + [40, 45, 55]]
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     expected = {pair: count for pair, count in counts.items() if count >= min_support}
     assert _pairs(spark, baskets, min_support, block_items=block_items) == expected
 
 
+def test_no_pairs_are_made_in_dozens_of_large_baskets_that_share_items_in_twos(spark):
+    large = [range(start, start + 6_000) for start in range(0, 120_000, 3_000)]
+    members = frame(spark, "number bigint, item int", [(no, item) for no, items in enumerate(large) for item in items])
+    assert worth_pairing(members, 3).isEmpty()
+    assert _pairs(spark, [*large, (3_000, 3_001), (5_999, 6_000), (0, 1)], 3) == {(3_000, 3_001): 3}
+
+
 def test_two_baskets_that_hold_everything_are_not_paired_out(spark):
     everything, neighbours = range(100_000), [(item, item + 1) for item in range(0, 100_000, 2)]
     assert _pairs(spark, [everything, everything, *neighbours], 3) == dict.fromkeys(neighbours, 3)
