@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
@@ -15,18 +17,28 @@ from starloom.session import shuffle_partitions
 
 SALT = "_salt"
 
-SKETCH_ITEMS = 10_000
-"""Counters per sketch. An estimate is then off by at most about 0.02% of all rows."""
+FEWEST_COUNTERS, MOST_COUNTERS = 10_000, 1_000_000
+COUNTERS_PER_SHARE = 10
+"""A sketch that seeks values of share ``s`` has this many counters over ``s``, and errs by about ``s / 5``."""
+
+SMALLEST_SHARE = COUNTERS_PER_SHARE / MOST_COUNTERS
 
 SKETCH_MERGERS = 256
 """Tasks that merge the sketches of the scan; only their short lists of values meet in one task."""
 
-SMALLEST_SHARE = 0.001
-"""Smallest share that the sketch finds for certain. Lesser skew is left to adaptive execution."""
-
 FEWEST_HOT_ROWS = 1_000
 
-_profiles: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys]] = WeakKeyDictionary()
+
+@dataclass
+class _Profile:
+    """What is known of one DataFrame's keys, and which further ones its next scan is to cover."""
+
+    found: dict[tuple[str, ...], HotKeys] = field(default_factory=dict)
+    expected: set[tuple[str, ...]] = field(default_factory=set)
+    lock: Lock = field(default_factory=Lock)
+
+
+_profiles: WeakKeyDictionary[DataFrame, _Profile] = WeakKeyDictionary()
 
 
 def frequent_values(rows: DataFrame, values: Mapping[str, str], min_share: float) -> DataFrame:
@@ -38,8 +50,12 @@ def frequent_values(rows: DataFrame, values: Mapping[str, str], min_share: float
     """
     if min_share < SMALLEST_SHARE:
         raise ValueError(f"shares below {SMALLEST_SHARE} are beyond the sketch")
-    listed = math.ceil(5 / min_share)
-    tops = ", ".join(f"struct('{name}', approx_top_k({v}, {listed}, {SKETCH_ITEMS}))" for name, v in values.items())
+    listed, counters = round(5 / min_share), max(round(COUNTERS_PER_SHARE / min_share), FEWEST_COUNTERS)
+    notable = f"top -> top.count * {listed} >= count(*)"
+    tops = ", ".join(
+        f"struct('{name}', filter(approx_top_k({value}, {listed}, {counters}), {notable}))"
+        for name, value in values.items()
+    )
     merged = aggregate(
         rows.selectExpr("*", f"spark_partition_id() % {SKETCH_MERGERS} AS _merger"),
         ["_merger"],
@@ -55,13 +71,18 @@ def frequent_values(rows: DataFrame, values: Mapping[str, str], min_share: float
     return summed.where(f"estimated_rows >= {min_share}D * total_rows")
 
 
+def hot_share(partitions: int) -> float:
+    """The share of rows that makes a key hot: half an even partition, or up to two where they are very many."""
+    return max(min(max(0.5 / partitions, COUNTERS_PER_SHARE / FEWEST_COUNTERS), 2 / partitions), SMALLEST_SHARE)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The key values that would overload a task, and how finely to split each.
 
     Attributes:
         key_hash: SQL hash of a row's key, taken in the types that the key was profiled in.
-        pieces: number of pieces by hash of the key value; at most ``2 / SMALLEST_SHARE`` entries.
+        pieces: number of pieces, a power of two, by hash of the key value; at most ``1 / hot_share`` entries.
         piece_rows: rows aimed at per piece, a quarter of an even shuffle partition.
     """
 
@@ -72,22 +93,32 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """The key values that fill half an even shuffle partition or more; a DataFrame is scanned once per key."""
-        known = _profiles.setdefault(rows, {})
-        if tuple(keys) not in known:
-            known[tuple(keys)] = cls._scan(rows, keys)
-        return known[tuple(keys)]
+        """The key values that hold ``hot_share`` of the rows or more. A DataFrame's answers are remembered."""
+        profile = _profiles.setdefault(rows, _Profile())
+        with profile.lock:
+            if tuple(keys) not in profile.found:
+                profile.found |= cls._scan(rows, sorted((profile.expected | {tuple(keys)}) - profile.found.keys()))
+            return profile.found[tuple(keys)]
+
+    @staticmethod
+    def expect(rows: DataFrame, *columns: str) -> None:
+        """Announce keys that ``find`` may be asked for, so that one scan answers for them all."""
+        _profiles.setdefault(rows, _Profile()).expected.update([(column,) for column in columns])
 
     @classmethod
-    def _scan(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        partitions = shuffle_partitions(rows.sparkSession)
-        types = dict(rows.dtypes)
-        key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-        frequent = frequent_values(rows, {"key": key_hash}, max(0.5 / partitions, SMALLEST_SHARE))
+    def _scan(cls, rows: DataFrame, key_sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], HotKeys]:
+        partitions, types = shuffle_partitions(rows.sparkSession), dict(rows.dtypes)
+        hashes = {
+            ",".join(keys): f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+            for keys in key_sets
+        }
+        frequent = frequent_values(rows, hashes, hot_share(partitions))
         hot = frequent.where(f"estimated_rows >= {FEWEST_HOT_ROWS}").collect()
         piece_rows = math.ceil(hot[0].total_rows / (4 * partitions)) if hot else 0
-        pieces = {row.value: math.ceil(row.estimated_rows / piece_rows) for row in hot}
-        return cls(keys, key_hash, pieces, piece_rows)
+        pieces = {name: {} for name in hashes}
+        for row in hot:
+            pieces[row.name][row.value] = 1 << (math.ceil(row.estimated_rows / piece_rows) - 1).bit_length()
+        return {keys: cls(keys, hashes[name], pieces[name], piece_rows) for keys, name in zip(key_sets, hashes)}
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -105,8 +136,12 @@ class HotKeys:
 
     @property
     def _piece_count(self) -> str:
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces.items())
-        return f"if({self.condition}, map({entries})[{self.key_hash}], 1)"
+        """Sets of keys are probed in constant time, unlike a map literal, and there are few distinct counts."""
+        keys_by_count = defaultdict(list)
+        for key, count in self.pieces.items():
+            keys_by_count[count].append(f"{key}L")
+        cases = (f"WHEN {self.key_hash} IN ({', '.join(keys)}) THEN {count}" for count, keys in keys_by_count.items())
+        return f"CASE WHEN NOT {self.condition} THEN 1 {' '.join(cases)} END"
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key to its pieces.

@@ -46,6 +46,14 @@ def test_frequent_values_are_found_among_more_values_than_the_sketch_holds(spark
     assert estimate == pytest.approx(300_000 / 90, abs=300)
 
 
+def test_a_key_of_a_few_even_partitions_is_split_among_twenty_thousand(spark):
+    rows = spark.range(0, 6_000_000, numPartitions=6).selectExpr("if(id % 4000 = 0, -1, id) AS key")
+    many = {"spark.sql.shuffle.partitions": "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, many):
+        (pieces,) = HotKeys.find(rows, ["key"]).pieces.values()
+        assert pieces >= 5 and clustered(rows, "key") is rows
+
+
 def test_there_are_no_hot_keys_in_even_or_empty_rows(spark):
     assert not HotKeys.find(spark.range(ROWS).selectExpr("id % 500 AS key"), ["key"])
     assert not HotKeys.find(spark.range(ROWS).where("id < 0"), ["id"])
