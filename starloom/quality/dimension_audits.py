@@ -32,10 +32,10 @@ def source_differences(history: SourceHistory) -> DataFrame:
 
 
 def lookback_needs(history: SourceHistory) -> DataFrame:
-    """How many missed ``changes`` it takes each number of ``lookback_days`` to catch; none finds a vanished row."""
-    missed = source_differences(history).where("missed AND change_type != 'removed'")
-    days = f"int({seconds_between('greatest(last_update, deleted)', 'watermark')} DIV 86400) + 1 AS lookback_days"
-    return aggregate(missed, [days], "count(*) AS changes")
+    """How many missed ``changes`` it takes each number of ``lookback_days`` to catch: null for vanished rows."""
+    days = f"int({seconds_between('greatest(last_update, deleted)', 'watermark')} DIV 86400) + 1"
+    needed = f"if(change_type = 'removed', NULL, {days}) AS lookback_days"
+    return aggregate(source_differences(history).where("missed"), [needed], "count(*) AS changes")
 
 
 def disc_drift(versions: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:

@@ -81,13 +81,14 @@ def inventory_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 def lookback_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Help to choose a lookback: how late the changes were that watermarks missed.
 
-    One row per source and number of days, with the share of missed changes that so long a lookback
-    catches.
+    One row per source and number of days, with the share of all missed changes that so long a lookback
+    catches. Rows that vanished from the source are never caught; they have neither days nor a share.
     """
     sources = Sources.in_folder(spark, source_dir)
     needs = _by_table({d.name: dimension_audits.lookback_needs(SourceHistory(sources, d.name)) for d in DIMENSIONS})
-    caught = "sum(changes) OVER (PARTITION BY table_name ORDER BY lookback_days)"
-    return needs.selectExpr("*", f"{caught} / sum(changes) OVER (PARTITION BY table_name) AS share_caught")
+    caught = "sum(changes) OVER (PARTITION BY table_name ORDER BY lookback_days NULLS LAST)"
+    share = f"nvl2(lookback_days, {caught} / sum(changes) OVER (PARTITION BY table_name), NULL)"
+    return needs.selectExpr("*", f"{share} AS share_caught")
 
 
 def scd2_delta_actions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,21 +70,26 @@ DISC_DIFFERENCES_SQL = f"""
       AND (change_type != 'changed' OR differing != '')"""
 
 
-def _late_rows(table: str) -> str:
+def _missed_rows(table: str) -> str:
     return f"""
         SELECT '{table}' AS table_name, watermark - greatest(last_update, deleted) AS lateness
         FROM (
             SELECT * EXCLUDE (snapshot_ts, is_current, watermark) FROM ({states_of(table)}) WHERE run_no > 1
             EXCEPT
             SELECT * EXCLUDE (snapshot_ts, is_current, watermark, run_no), run_no + 1 FROM ({states_of(table)}))
-        JOIN ({runs_of(table)}) USING (run_no) WHERE greatest(last_update, deleted) <= watermark"""
+        JOIN ({runs_of(table)}) USING (run_no) WHERE greatest(last_update, deleted) <= watermark
+        UNION ALL
+        SELECT '{table}', NULL FROM (
+            SELECT {table}_id, run_no + 1 FROM ({states_of(table)}) WHERE NOT is_current
+            EXCEPT SELECT {table}_id, run_no FROM ({states_of(table)}))"""
 
 
 LOOKBACK_COVERAGE_SQL = f"""
     SELECT DISTINCT table_name, (day(lateness) + 1)::INT AS lookback_days,
            count(*) OVER (PARTITION BY table_name, lookback_days) AS changes,
-           cume_dist() OVER (PARTITION BY table_name ORDER BY lookback_days) AS share_caught
-    FROM ({_late_rows("inventory")} UNION ALL {_late_rows("staff")})"""
+           if(lateness IS NULL, NULL, cume_dist() OVER (PARTITION BY table_name ORDER BY lookback_days NULLS LAST))
+               AS share_caught
+    FROM ({_missed_rows("inventory")} UNION ALL {_missed_rows("staff")})"""
 
 
 def _last_run(table: str, versions: str) -> str:

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and for comparing jobs with SQL."""
 
+import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -10,6 +11,7 @@ from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from starloom.session import build_session
 from starloom.sources.tables import SOURCE_SCHEMAS, Sources
+from starloom.storage.warehouse import Release
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -33,6 +36,7 @@ def local_session() -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.session.timeZone": "America/New_York",
         },
     )
@@ -85,6 +89,13 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_written(before: Release, after: Release) -> int:
+    """The rows in the files that a release added; it must have kept all files of the earlier one."""
+    old, new = ({file for name in one.table_names for file in one.read_named(name).inputFiles()} for one in (before, after))
+    assert old <= new
+    return sum(pq.read_metadata(local_path(file)).num_rows for file in new - old)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -106,10 +117,10 @@ def query_rows(source_dir: str, sql: str, **tables: pa.Table) -> list[tuple]:
 
 
 def _comparable(table: pa.Table) -> tuple[Counter, list[float]]:
-    """The exact values of each row, and all floating-point values in the order of the former."""
+    """The exact values of each row, and all floating-point values, null as minus infinity, in their order."""
     floating = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     exact = [repr(tuple(row.values())) for row in table.drop_columns(floating).to_pylist()]
-    ordered = sorted(zip(exact, *(table[name].to_pylist() for name in floating)))
+    ordered = sorted(zip(exact, *(table[name].fill_null(-math.inf).to_pylist() for name in floating)))
     return Counter(exact), [value for row in ordered for value in row[1:]]
 
 
