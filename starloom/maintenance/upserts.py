@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.money import TOTAL_TYPE
 from starloom.operators.constraints import require_unique
-from starloom.operators.frames import aggregate, union_all
+from starloom.operators.frames import union_all
 from starloom.schema.spec import Field, Table, by_id_range
 from starloom.schema.staging import STAFF
-from starloom.storage.incremental import partitions_of, upsert
+from starloom.storage.incremental import Accumulated
 from starloom.storage.warehouse import Draft, Release
 
 CURRENT_STAFF = Table(
@@ -19,9 +19,20 @@ CURRENT_STAFF = Table(
     ],
 )
 
-RENTAL_LEDGER = Table(
-    "core.rental_ledger",
-    [
+_SETTLED = """
+    SELECT rental_id, max(rental_date) AS rental_date, max(return_date) AS return_date, sum(payments) AS payments,
+        sum(amount) AS amount, min(inserted_batch) AS inserted_batch, max(updated_batch) AS updated_batch
+    FROM {rows} GROUP BY rental_id"""
+
+IDS_PER_FOLDER = 1 << 16
+
+
+def rental_ledger(ids_per_folder: int = IDS_PER_FOLDER) -> Accumulated:
+    """One row per rental id that any event named. Without a ``rental_date`` it holds events that still wait.
+
+    A fold rewrites the folders that hold a changed id, so a folder should span about a day's new ids.
+    """
+    fields = [
         Field("rental_id", "bigint"),
         Field("rental_date", "timestamp_ntz", nullable=True),
         Field("return_date", "timestamp_ntz", nullable=True),
@@ -29,10 +40,12 @@ RENTAL_LEDGER = Table(
         Field("amount", TOTAL_TYPE, nullable=True),
         Field("inserted_batch", "int", nullable="rental_date IS NULL"),
         Field("updated_batch", "int"),
-    ],
-    partitions=[by_id_range("rental_id")],
-)
-"""One row per rental id that any event named. Without a ``rental_date`` it holds events that still wait."""
+    ]
+    table = Table("core.rental_ledger", fields, partitions=[by_id_range("rental_id", ids_per_folder)])
+    return Accumulated(table, "rental_id", _SETTLED)
+
+
+RENTAL_LEDGER = rental_ledger()
 
 
 def apply_staff_changes(draft: Draft, changes: DataFrame, run_no: int) -> None:
@@ -51,35 +64,28 @@ def apply_staff_changes(draft: Draft, changes: DataFrame, run_no: int) -> None:
     draft.replace(CURRENT_STAFF, untouched.unionByName(applied.select(CURRENT_STAFF.columns)))
 
 
-def _settle(entries: DataFrame) -> DataFrame:
-    return aggregate(
-        entries,
-        ["rental_id"],
-        *(f"max({column}) AS {column}" for column in ("rental_date", "return_date", "updated_batch")),
-        *(f"sum({column}) AS {column}" for column in ("payments", "amount")),
-        "min(inserted_batch) AS inserted_batch",
-    )
-
-
 def apply_rental_events(
-    draft: Draft, batch_no: int, starts: DataFrame, returns: DataFrame, payments: DataFrame
+    draft: Draft,
+    batch_no: int,
+    starts: DataFrame,
+    returns: DataFrame,
+    payments: DataFrame,
+    ledger: Accumulated = RENTAL_LEDGER,
 ) -> None:
     """Merge one batch into the ledger; a batch applies once, and exact copies within it count once.
 
     ``starts`` and ``returns`` are rental rows, of which only that one event has arrived.
     """
-    if not draft.advance(RENTAL_LEDGER.name, batch_no):
+    if not draft.advance(ledger.table.name, batch_no):
         return
     events = [
         starts.selectExpr("rental_id", "rental_date", "0L AS payments", f"{batch_no} AS inserted_batch"),
         returns.selectExpr("rental_id", "return_date", "0L AS payments"),
         payments.distinct().selectExpr("rental_id", "1L AS payments", "amount"),
     ]
-    entries = union_all(events, fill_missing=True).selectExpr("*", f"{batch_no} AS updated_batch")
-    ids = union_all(rows.select("rental_id") for rows in (starts, returns, payments))
-    upsert(draft, RENTAL_LEDGER, entries, _settle, partitions_of(ids, RENTAL_LEDGER))
+    ledger.add(draft, union_all(events, fill_missing=True).selectExpr("*", f"{batch_no} AS updated_batch"))
 
 
-def rental_balances(release: Release) -> DataFrame:
+def rental_balances(release: Release, ledger: Accumulated = RENTAL_LEDGER) -> DataFrame:
     """The ledger's rentals whose start has arrived."""
-    return release.read(RENTAL_LEDGER).where("rental_date IS NOT NULL").select(RENTAL_LEDGER.columns)
+    return ledger.read(release).where("rental_date IS NOT NULL")

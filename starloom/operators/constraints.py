@@ -10,6 +10,7 @@ from starloom.operators.frames import aggregate, union_all
 from starloom.schema.spec import Field, Table
 
 EXAMPLE_KEYS = 10
+"""Keys that a message quotes. ``ConstraintViolation.offenders`` has them all."""
 
 
 class ConstraintViolation(Exception):
@@ -18,16 +19,30 @@ class ConstraintViolation(Exception):
     Attributes:
         counts: for each broken constraint, the number of rows or, for a key, of key values that do.
         examples: for each broken key constraint, its first few offending values.
+        offenders: if keys are at fault, all of them: ``table_name``, ``constraint``, the values of the ``key``
+            as text, and their ``row_count``.
     """
 
-    def __init__(self, table: str, counts: dict[str, int], examples: dict[str, list] | None = None):
-        self.table, self.counts, self.examples = table, counts, examples or {}
+    def __init__(
+        self,
+        table: str,
+        counts: dict[str, int],
+        examples: dict[str, list] | None = None,
+        offenders: DataFrame | None = None,
+    ):
+        self.table, self.counts, self.examples, self.offenders = table, counts, examples or {}, offenders
         details = (
             f"{name} has {count} violation(s)" + (f", such as {self.examples[name]}" if name in self.examples else "")
             for name, count in counts.items()
         )
         super().__init__(f"{table}: {'; '.join(details)}")
 
+    def write_report(self, path: str) -> None:
+        """Write the ``offenders`` as Parquet, so that they outlast the rows they were found in."""
+        self.offenders.write.parquet(path)
+        self.offenders = self.offenders.sparkSession.read.parquet(path)
+        self.args = (f"{self}; all keys are listed in {path}",)
+
 
 def unpadded_length(text: str) -> str:
     """Code points in ``text`` without its trailing spaces, which may be cut to fit a width."""
@@ -100,20 +115,22 @@ def missing_parents(child: DataFrame, column: str, parent: DataFrame, parent_key
     return values.join(parent.selectExpr(f"{parent_key} AS {column}"), column, "left_anti")
 
 
-def _ranges_with_repeats(rows: DataFrame, serial: str) -> DataFrame:
-    """Has rows exactly if the integer column repeats; a dense one shuffles a bit per row, not the row."""
-    distinct = f"bitmap_count(bitmap_construct_agg(bitmap_bit_position({serial})))"
-    ranges = aggregate(rows, [f"bitmap_bucket_number({serial})"], f"count({serial}) - {distinct} AS repeats")
-    return ranges.where("repeats > 0")
-
-
 def _raise_for(table: str, offenders: dict[str, DataFrame]) -> None:
     counts = {name: keys.count() for name, keys in offenders.items()}
     examples = {
         name: [row[0] for row in keys.orderBy(keys.columns[0]).take(EXAMPLE_KEYS)]
         for name, keys in offenders.items()
     }
-    raise ConstraintViolation(table, counts, examples)
+    listed = union_all(
+        keys.selectExpr(
+            f"'{table}' AS table_name",
+            f"'{name}' AS constraint",
+            f"array({', '.join(f'CAST({column} AS STRING)' for column in keys.columns[:-1])}) AS key",
+            "row_count",
+        )
+        for name, keys in offenders.items()
+    )
+    raise ConstraintViolation(table, counts, examples, listed)
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
@@ -123,17 +140,40 @@ def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
         _raise_for(table, {f"unique({', '.join(key)})": repeats})
 
 
+def _broken_integer_keys(rows: DataFrame, primary_key: str | None, parents: dict[str, DataFrame]) -> DataFrame:
+    """The ``name`` of each broken primary or foreign key, perhaps many times, from one scan and one shuffle.
+
+    ``parents`` has each foreign key's allowed values. The primary key is shuffled as a bit per row in words
+    of 64, so a dense one costs next to nothing; it repeats if a word has fewer bits than rows.
+    """
+    pointers = [f"{number}, CAST({column} AS BIGINT), 0L" for number, column in enumerate(parents)]
+    names = [f"'foreign_key({column})'" for column in parents]
+    if primary_key:
+        key = f"CAST({primary_key} AS BIGINT)"
+        pointers.append(f"{len(parents)}, shiftright({key}, 6), shiftleft(1L, CAST({key} & 63 AS INT))")
+        names.append(f"'primary_key({primary_key})'")
+    stacked = rows.selectExpr(f"stack({len(pointers)}, {', '.join(pointers)}) AS (number, value, bit)")
+    values = aggregate(stacked.where("value IS NOT NULL"), ["number", "value"], "count(*) AS n", "bit_or(bit) AS bits")
+    suspects = values.where("n > bit_count(bits)")
+    if parents:
+        allowed = (keys.selectExpr(f"{number} AS number", "value") for number, keys in enumerate(parents.values()))
+        suspects = suspects.join(union_all(allowed), ["number", "value"], "left_anti")
+    return suspects.selectExpr(f"array({', '.join(names)})[number] AS name")
+
+
 def enforce_keys(rows: DataFrame, table: Table, read_parent: Callable[[Table], DataFrame]) -> None:
     """Check the table's primary, unique and foreign keys in one action, and raise if any is broken."""
+    parents = {
+        column: read_parent(parent).selectExpr(f"CAST({parent.primary_key} AS BIGINT) AS value")
+        for column, parent in table.foreign_keys.items()
+    }
     offenders = {f"unique({column})": repeated_keys(rows, [column]) for column in table.unique}
-    for column, parent in table.foreign_keys.items():
-        offenders[f"foreign_key({column})"] = missing_parents(rows, column, read_parent(parent), parent.primary_key)
-    evidence = dict(offenders)
-    if table.primary_key:
-        name = f"primary_key({table.primary_key})"
-        offenders[name] = repeated_keys(rows, [table.primary_key])
-        evidence[name] = _ranges_with_repeats(rows, table.primary_key)
-
-    names = union_all(found.selectExpr(f"'{name}' AS name") for name, found in evidence.items())
-    if broken := names.distinct().collect():
+    evidence = [repeats.selectExpr(f"'{name}' AS name") for name, repeats in offenders.items()]
+    if table.primary_key or parents:
+        evidence.append(_broken_integer_keys(rows, table.primary_key, parents))
+    if broken := union_all(evidence).distinct().collect():
+        for column, keys in parents.items():
+            offenders[f"foreign_key({column})"] = missing_parents(rows, column, keys, "value")
+        if table.primary_key:
+            offenders[f"primary_key({table.primary_key})"] = repeated_keys(rows, [table.primary_key])
         _raise_for(table.name, {row.name: offenders[row.name] for row in sorted(broken)})

@@ -50,12 +50,12 @@ def by_day(time: str) -> Partition:
     return Partition("day", "date", day_of(time))
 
 
-def by_id_range(key: str, range_bits: int = 32, folders: int = 64) -> Partition:
-    """Ranges of ``2 ** range_bits`` ids, dealt in turn to a fixed number of folders.
+def by_id_range(key: str, width: int, folders: int = 1024) -> Partition:
+    """Ranges of ``width`` ids, dealt in turn to at most so many folders.
 
     Ids that grow with time keep a batch of recent changes within a few folders.
     """
-    return Partition("id_range", "int", f"CAST(pmod(shiftright({key}, {range_bits}), {folders}) AS INT)")
+    return Partition("id_range", "int", f"CAST(pmod({key} DIV {width}L, {folders}) AS INT)")
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,7 @@ class Table:
         unique: further columns that each hold no value twice.
         foreign_keys: the parent table of each column that points at one.
         partitions: folder levels, outermost first; readers get them as extra columns.
+        sorted_by: integer columns that order each file, so that a search for a few values skips most of it.
     """
 
     name: str
@@ -75,6 +76,7 @@ class Table:
     unique: Sequence[str] = ()
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
     partitions: Sequence[Partition] = ()
+    sorted_by: Sequence[str] = ()
 
     @property
     def bare_name(self) -> str:

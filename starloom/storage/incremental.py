@@ -1,41 +1,65 @@
-"""Changing a partitioned table at the cost of the partitions that a batch touches, not of the table."""
+"""Changing a large table at the cost of a batch: by appending, and by reading only where the batch's keys can be."""
 
-from collections.abc import Callable
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import aggregate
 from starloom.operators.skew import is_broadcast_sized
 from starloom.schema.spec import Table
 from starloom.storage.scratch import materialize
-from starloom.storage.warehouse import Draft
+from starloom.storage.warehouse import Draft, Release, view_name
 
 MOST_WRITES_PER_PARTITION = 100
 
+MOST_KEY_RANGES = 32
+"""The most ranges of keys that a scan is asked to keep to; closer ones are joined."""
+
 
 def partitions_of(rows: DataFrame, table: Table) -> list:
     """The values of the table's outermost partition level that the rows fall into."""
     return [row[0] for row in rows.selectExpr(table.partitions[0].expression).distinct().collect()]
 
 
-def upsert(
-    draft: Draft,
-    table: Table,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    touched: list | None = None,
-) -> None:
-    """Merge ``changes``, which have the table's columns, into the partitions that they touch.
+def _within_any(key: str, ranges: Iterable[tuple[int, int]]) -> str:
+    """A condition that holds within all the closed ranges, and not in the widest gaps between them."""
+    lows, highs = zip(*sorted(ranges))
+    gaps = [(high, low) for high, low in zip(accumulate(highs, max), lows[1:]) if low > high + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MOST_KEY_RANGES - 1]
+    edges = [lows[0], *sorted(edge for gap in widest for edge in gap), max(highs)]
+    return f"({' OR '.join(f'{key} BETWEEN {low} AND {high}' for low, high in zip(edges[::2], edges[1::2]))})"
 
-    ``combine`` gets those partitions' stored rows together with the changes, and reduces them to one
-    row per key. A key must always fall into the same partition. Pass ``touched`` if it can be had more
-    cheaply than from the changes.
-    """
-    if touched is None:
-        touched = partitions_of(changes, table)
-    if touched:
-        stored = draft.read(table, touched).select(table.columns)
-        draft.replace_partitions(table, combine(stored.unionByName(changes)), touched)
+
+@dataclass(frozen=True)
+class Vicinity:
+    """Where in a table the rows of a batch can have their like: some ``partitions``, and a condition on ``keys``."""
+
+    partitions: list
+    keys: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, table: Table) -> Vicinity:
+        """From rows that have what the table is partitioned by, and any of the columns that it is sorted by."""
+        keys = [key for key in table.sorted_by if key in rows.columns]
+        spans = (f"struct(coalesce(min({key}), 0), coalesce(max({key}), 0)) AS {key}" for key in keys)
+        found = aggregate(rows, [table.partitions[0].expression], "count(*)", *spans).collect()
+        conditions = [_within_any(key, (row[key] for row in found)) for key in keys if found]
+        return cls([row[0] for row in found], " AND ".join(conditions) or "true")
+
+    def read(self, release: Release, table: Table) -> DataFrame:
+        """The table's rows here. Other partitions are not opened, and row groups of other keys are skipped."""
+        return release.read(table, self.partitions).where(self.keys).select(table.columns)
+
+
+def read_near(release: Release, table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows in the ``Vicinity`` of the given ones that share the first sort column with one of them."""
+    table, key = release.declared(table), table.sorted_by[0]
+    return Vicinity.of(rows, table).read(release, table).join(rows.select(key).distinct(), key, "left_semi")
 
 
 def compact(draft: Draft, table: Table, most_writes: int = MOST_WRITES_PER_PARTITION) -> None:
@@ -48,10 +72,68 @@ def compact(draft: Draft, table: Table, most_writes: int = MOST_WRITES_PER_PARTI
 def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Append the distinct ``rows`` that the table does not hold yet, and return them as stored."""
     compact(draft, table)
-    touched = partitions_of(rows, table)
+    vicinity = Vicinity.of(rows, table)
     same = " AND ".join(f"new.{f.name} {'<=>' if f.nullable else '='} old.{f.name}" for f in table.fields)
-    new, old = rows.select(table.columns).distinct().alias("new"), draft.read(table, touched).alias("old")
+    new, old = rows.select(table.columns).distinct().alias("new"), vicinity.read(draft, table).alias("old")
     if is_broadcast_sized(new) and not is_broadcast_sized(old):
         # An anti join cannot broadcast its left side; this way the stored rows are scanned, not shuffled.
         old = materialize(old.join(new, F.expr(same), "left_semi")).alias("old")
-    return draft.append(table, new.join(old, F.expr(same), "left_anti"), touched)
+    return draft.append(table, new.join(old, F.expr(same), "left_anti"), vicinity.partitions)
+
+
+@dataclass(frozen=True)
+class Accumulated:
+    """A table that takes a batch of changes by appending it, and folds the batches in now and then.
+
+    Readers combine the folded rows of the changed keys with the waiting changes, through ``read`` or the
+    view that has the table's name. A batch therefore reads nothing and writes only its own rows.
+
+    Attributes:
+        table: the rows as readers see them, and the partitions of the folded ones.
+        keys: columns that rows have in common if they are to be combined; never null.
+        combine: SQL over ``{rows}`` that reduces them to the table's columns, alike in any order and grouping.
+        reach: SQL over ``{rows}`` for rows in all partitions that a fold of these changes can alter.
+        fold_after: how many batches wait before they are folded in.
+    """
+
+    table: Table
+    keys: str
+    combine: str
+    reach: str = "SELECT * FROM {rows}"
+    fold_after: int = 100
+
+    @property
+    def folded(self) -> Table:
+        """Where the combined rows are stored."""
+        return replace(self.table, name=f"{self.table.name}_folded")
+
+    @property
+    def changes(self) -> Table:
+        """Where the batches wait."""
+        return replace(self.table, name=f"{self.table.name}_changes", partitions=())
+
+    def _current(self, folded: str, changes: str) -> str:
+        select = f"SELECT {', '.join(self.table.columns)} FROM"
+        touched = f"({select} {folded} LEFT SEMI JOIN {changes} USING ({self.keys}) UNION ALL {select} {changes})"
+        untouched = f"{select} {folded} LEFT ANTI JOIN {changes} USING ({self.keys})"
+        typed = ", ".join(f"CAST({field.name} AS {field.type})" for field in self.table.fields)
+        return f"{untouched} UNION ALL SELECT {typed} FROM ({self.combine.format(rows=touched)})"
+
+    def read(self, release: Release, partitions: list | None = None) -> DataFrame:
+        """The current rows; of the folded ones optionally only the given partitions."""
+        folded, changes = release.read(self.folded, partitions), release.read(self.changes)
+        return release.spark.sql(self._current("{folded}", "{changes}"), folded=folded, changes=changes)
+
+    def add(self, draft: Draft, changes: DataFrame) -> None:
+        """Take rows with the table's columns into account."""
+        draft.create(self.folded)
+        draft.views[self.table.name] = self._current(view_name(self.folded.name), view_name(self.changes.name))
+        draft.append(self.changes, changes.sparkSession.sql(self.combine, rows=changes))
+        if len(draft.paths(self.changes.name)) >= self.fold_after:
+            self.fold(draft)
+
+    def fold(self, draft: Draft) -> None:
+        """Rewrite the partitions that the waiting changes bear on. The current rows stay the same."""
+        touched = partitions_of(draft.spark.sql(self.reach, rows=draft.read(self.changes)), self.folded)
+        draft.replace_partitions(self.folded, self.read(draft, touched), touched)
+        draft.truncate(self.changes)

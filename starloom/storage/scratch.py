@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -24,8 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="starloom-")).as_uri()
 
 
 def _application_folder(spark: SparkSession) -> str:

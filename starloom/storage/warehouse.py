@@ -6,7 +6,9 @@ number of tables at once::
 
     <location>/_releases/0000000007.json
     <location>/core.dim_staff/write_id=7-<random>/part-*.parquet
+    <location>/_violations/draft=8-<random>/part-*.parquet
 
+The unique columns and partitions that a table was once written with stay with it, and bind later writes.
 Published folders are never changed or removed. One writer at a time is assumed; a second one that
 started from the same release is refused when it publishes.
 """
@@ -17,6 +19,7 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Collection, Iterable
+from dataclasses import asdict, replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.constraints import ConstraintViolation, checked_rows, enforce_keys
-from starloom.schema.spec import Table
+from starloom.schema.spec import Partition, Table
 from starloom.storage.files import Folder
 from starloom.storage.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+VIOLATIONS = "_violations"
+"""The folder in which each refused draft leaves the keys that broke a constraint."""
+
 FEW_PARTITIONS = 3
 """Rows bound for this many partitions or fewer are written as they lie, without a shuffle."""
 
@@ -60,6 +66,11 @@ class _Journal:
         self._root.create_text(self._file(number), json.dumps(document, indent=1, sort_keys=True))
 
 
+def view_name(table_name: str) -> str:
+    """The name of a table in SQL over a release."""
+    return table_name.replace(".", "_")
+
+
 def _write_of(folder: str) -> str:
     """The folder ``<table>/write_id=…`` that holds ``folder``, or is it."""
     return "/".join(folder.split("/")[:2])
@@ -70,16 +81,37 @@ def _partition_of(folder: str) -> str:
     return folder.split("/")[2].partition("=")[2]
 
 
+def write_checked(rows: DataFrame, table: Table, path: str, gather: bool = True) -> None:
+    """Write the rows to a new folder in the table's types and layout, and raise if any broke a row constraint.
+
+    ``gather`` brings each partition together into few files, and splits those too large for a task.
+    """
+    levels = {level.name: F.expr(level.expression) for level in table.partitions}
+    if levels and gather:
+        rows = rows.withColumns(levels).hint("rebalance", *levels)
+    with checked_rows(rows, table) as typed:
+        placed = typed.withColumns(levels)
+        if table.sorted_by:
+            placed = placed.sortWithinPartitions(*levels, *table.sorted_by)
+        placed.write.partitionBy(*levels).parquet(path)
+
+
+def _entry(table: Table, folders: list[str]) -> dict:
+    partitions = [asdict(level) for level in table.partitions]
+    return {"schema": table.ddl, "unique": list(table.unique), "partitions": partitions, "folders": folders}
+
+
 class Release:
     """A consistent view of all tables.
 
     Attributes:
         number: counts the releases from 1; 0 is the warehouse before any.
         marks: how far each repeatable job has got, so that it can tell a replay from new work.
+        views: SQL over the tables, by the name under which ``create_views`` offers it.
     """
 
-    def __init__(self, spark: SparkSession, root: Folder, number: int, tables: dict, marks: dict):
-        self.spark, self.number, self.marks = spark, number, marks
+    def __init__(self, spark: SparkSession, root: Folder, number: int, tables: dict, marks: dict, views: dict):
+        self.spark, self.number, self.marks, self.views = spark, number, marks, views
         self._root, self._tables = root, tables
 
     @property
@@ -94,6 +126,19 @@ class Release:
         """The Parquet folders that make up a table, for readers other than this library."""
         return [f"{self._root.path}/{folder}" for folder in self._folders(name)]
 
+    def declared(self, table: Table) -> Table:
+        """The table with the unique columns that it was stored with, and those partitions unless it names others."""
+        stored = self._tables.get(table.name, {})
+        unique = sorted({*table.unique, *stored.get("unique", ())})
+        return replace(table, unique=unique, partitions=table.partitions or self._stored_partitions(table))
+
+    def _stored_partitions(self, table: Table) -> list[Partition]:
+        return [Partition(**level) for level in self._tables.get(table.name, {}).get("partitions", ())]
+
+    def _require_layout(self, table: Table) -> None:
+        if self._folders(table.name) and list(table.partitions) != self._stored_partitions(table):
+            raise ValueError(f"{table.name} is stored in other partitions; only replacing it whole changes them")
+
     def writes_per_partition(self, table: Table) -> Counter[str]:
         """How many separate writes make up each partition of a table."""
         writes = {(_write_of(folder), _partition_of(folder)) for folder in self._folders(table.name)}
@@ -103,6 +148,7 @@ class Release:
         """The rows of a table, none if it was never written; optionally only the given partitions."""
         folders = self._folders(table.name)
         if partitions is not None:
+            self._require_layout(table)
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         return self._scan(table.name, table.ddl, folders)
@@ -112,9 +158,11 @@ class Release:
         return self._scan(name, self._tables[name]["schema"], self._folders(name))
 
     def create_views(self) -> None:
-        """Make every table available to ``spark.sql``; ``core.dim_date`` becomes ``core_dim_date``."""
+        """Make every table and view available to ``spark.sql``; ``core.dim_date`` becomes ``core_dim_date``."""
         for name in self._tables:
-            self.read_named(name).createOrReplaceTempView(name.replace(".", "_"))
+            self.read_named(name).createOrReplaceTempView(view_name(name))
+        for name, statement in self.views.items():
+            self.spark.sql(statement).createOrReplaceTempView(view_name(name))
 
     def _scan(self, name: str, ddl: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromDDL(ddl)
@@ -136,7 +184,7 @@ class Draft(Release):
     def __init__(self, base: Release, releases: _Journal, progress: _Journal | None):
         self._changes = progress.read(progress.last_number()) if progress else {}
         tables = base._tables | self._changes
-        super().__init__(base.spark, base._root, base.number + 1, tables, dict(base.marks))
+        super().__init__(base.spark, base._root, base.number + 1, tables, dict(base.marks), dict(base.views))
         self.base = base
         self._releases, self._progress = releases, progress
         self._own_folders: list[str] = []
@@ -155,24 +203,34 @@ class Draft(Release):
 
     def create(self, table: Table) -> None:
         """Make the table exist, without rows, unless it does already."""
-        self._tables.setdefault(table.name, {"schema": table.ddl, "folders": []})
+        self._tables.setdefault(table.name, _entry(table, []))
 
     def truncate(self, table: Table) -> None:
         """Leave the table without rows. No data is read or written."""
-        self._record(table, [])
+        self._record(self.declared(table), [])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
+        table = self.declared(table)
         self._accept(table, self._write(table, rows))
 
+    def redeclare(self, table: Table) -> None:
+        """Give a table just these unique columns and partitions from now on; other partitions mean a rewrite."""
+        folders = self._folders(table.name)
+        if folders and list(table.partitions) != self._stored_partitions(table):
+            folders = self._write(table, self.read_named(table.name))
+        self._accept(table, folders)
+
     def append(self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None) -> DataFrame:
         """Add ``rows``, which fall into ``partitions`` if those are known, and return them as stored."""
+        self._require_layout(table := self.declared(table))
         written = self._write(table, rows, partitions)
         self._accept(table, self._folders(table.name) + written)
         return self._scan(table.name, table.ddl, written)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Make ``rows`` the content of the given partitions; the files of all others stay as they are."""
+        self._require_layout(table := self.declared(table))
         replaced = set(map(str, partitions))
         written = self._write(table, rows, replaced)
         if strays := set(map(_partition_of, written)) - replaced:
@@ -183,13 +241,8 @@ class Draft(Release):
     def _write(self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None) -> list[str]:
         folder = self._root.reserve(f"{table.name}/write_id={self.number}-")
         self._own_folders.append(folder)
-        levels = {level.name: F.expr(level.expression) for level in table.partitions}
-        if levels and (partitions is None or len(partitions) > FEW_PARTITIONS):
-            # Rebalancing gathers each partition into few files and splits those too large for a task.
-            rows = rows.withColumns(levels).hint("rebalance", *levels)
-        with checked_rows(rows, table) as typed:
-            typed.withColumns(levels).write.partitionBy(*levels).parquet(f"{self._root.path}/{folder}")
-        return self._root.find(folder + "/*=*" * len(levels))
+        write_checked(rows, table, f"{self._root.path}/{folder}", partitions is None or len(partitions) > FEW_PARTITIONS)
+        return self._root.find(folder + "/*=*" * len(table.partitions))
 
     def _accept(self, table: Table, folders: list[str]) -> None:
         if table.primary_key or table.unique or table.foreign_keys:
@@ -198,7 +251,7 @@ class Draft(Release):
 
     def _record(self, table: Table, folders: list[str]) -> None:
         with self._lock:
-            self._tables[table.name] = self._changes[table.name] = {"schema": table.ddl, "folders": folders}
+            self._tables[table.name] = self._changes[table.name] = _entry(table, folders)
             self._save_progress(self._changes)
 
     def _save_progress(self, changes: dict) -> None:
@@ -207,8 +260,8 @@ class Draft(Release):
 
     def publish(self) -> None:
         """Show all changes to readers at once. A draft without changes publishes nothing."""
-        if (self._tables, self.marks) != (self.base._tables, self.base.marks):
-            self._releases.write(self.number, {"tables": self._tables, "marks": self.marks})
+        if (self._tables, self.marks, self.views) != (self.base._tables, self.base.marks, self.base.views):
+            self._releases.write(self.number, {"tables": self._tables, "marks": self.marks, "views": self.views})
             log.info("published release %d: %s", self.number, ", ".join(sorted(self._changes)))
 
     def discard(self) -> None:
@@ -221,6 +274,8 @@ class Draft(Release):
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
+        if isinstance(error, ConstraintViolation) and error.offenders is not None:
+            error.write_report(f"{self._root.path}/{self._root.reserve(f'{VIOLATIONS}/draft={self.number}-')}")
         if error is None:
             self.publish()
         elif self._progress is None or isinstance(error, ConstraintViolation):
@@ -249,7 +304,13 @@ class Warehouse:
         """The newest release, or an earlier one by its number."""
         number = self._releases.last_number() if number is None else number
         document = self._releases.read(number)
-        return Release(self.spark, self._root, number, document.get("tables", {}), document.get("marks", {}))
+        parts = (document.get(part, {}) for part in ("tables", "marks", "views"))
+        return Release(self.spark, self._root, number, *parts)
+
+    def violations(self) -> DataFrame:
+        """The ``offenders`` of every refused ``draft``, whose name starts with the release that it was to become."""
+        columns = "table_name string, constraint string, key array<string>, row_count bigint, draft string"
+        return self.release(0)._scan(VIOLATIONS, columns, self._root.find(f"{VIOLATIONS}/draft=*"))
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table in the newest release."""

@@ -1,6 +1,7 @@
 """Warehouse tables kept current from streams.
 
 No row may be dropped for being late, so no watermark could ever clear a state store. The state is
-therefore the stored table itself: each micro-batch is merged into the partitions that it touches.
-Steps that take a ``table`` accept a copy of theirs with other partitions, such as ``by_day``.
+therefore stored tables. A micro-batch only appends to them, and reads them only where its own keys can
+be; see ``starloom.storage.incremental``. Each step takes its tables as arguments, so that a large site
+can give it copies with finer partitions, such as ``by_day``.
 """

@@ -1,34 +1,47 @@
 """Matching the rental stream with the payment stream, whichever side arrives first."""
 
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.money import TOTAL_TYPE, or_zero, total
-from starloom.operators.frames import aggregate, union_all
+from starloom.functions.money import TOTAL_TYPE
+from starloom.functions.times import day_key
+from starloom.operators.frames import union_all
 from starloom.operators.skew import lookup_join
 from starloom.schema.spec import Field, Table, by_month
 from starloom.schema.staging import PAYMENT
 from starloom.session import concurrently
-from starloom.sources.rentals import distinct_rentals
-from starloom.storage.incremental import append_unseen, partitions_of
+from starloom.storage.incremental import Accumulated, append_unseen, read_near
 from starloom.storage.warehouse import Draft
 
 _GRACE = "INTERVAL 1 HOUR"
+_RENTAL = (Field("rental_id", "bigint"), Field("rental_date", "timestamp_ntz"))
 
-SEEN_PAYMENTS = replace(PAYMENT, name="stream.checkout_payments", partitions=[by_month("payment_date")])
-
-CHECKOUTS = Table(
-    "stream.checkouts",
-    [
-        Field("rental_id", "bigint"),
-        Field("rental_date", "timestamp_ntz"),
-        Field("payments", "bigint"),
-        Field("amount", TOTAL_TYPE),
-        Field("unpaid", "boolean"),
-    ],
+SEEN_RENTALS = Table(
+    "stream.checkout_rentals",
+    [*_RENTAL, Field("rental_day", "int")],
     partitions=[by_month("rental_date")],
+    sorted_by=["rental_id", "rental_day"],
+)
+
+SEEN_PAYMENTS = replace(
+    PAYMENT,
+    name="stream.checkout_payments",
+    partitions=[by_month("payment_date")],
+    sorted_by=["rental_id", "payment_id"],
+)
+
+CHECKOUTS = Accumulated(
+    Table(
+        "stream.checkouts",
+        [*_RENTAL, Field("payments", "bigint"), Field("amount", TOTAL_TYPE), Field("unpaid", "boolean")],
+        partitions=[by_month("rental_date")],
+    ),
+    keys="rental_id",
+    combine="""
+        SELECT rental_id, min(rental_date) AS rental_date, sum(payments) AS payments, sum(amount) AS amount,
+            bool_and(unpaid) AS unpaid
+        FROM {rows} GROUP BY rental_id""",
 )
 
 
@@ -37,28 +50,40 @@ def checkout_events(rentals: DataFrame, payments: DataFrame) -> DataFrame:
     return payments.unionByName(rentals.select("rental_id", "rental_date"), allowMissingColumns=True)
 
 
-def match_checkouts(draft: Draft, batch: DataFrame) -> None:
-    """Store a batch of ``checkout_events``, and match the rentals of the months that it bears on again.
+def _with_day(rentals: DataFrame) -> DataFrame:
+    """Spark skips row groups by a number, though not by a wall-clock time."""
+    return rentals.selectExpr("*", f"{day_key('rental_date')} AS rental_day")
+
+
+def _matches(payments: DataFrame, rentals: DataFrame) -> DataFrame:
+    in_time = f"payment_date BETWEEN rental_date AND rental_date + {_GRACE}"
+    matched = lookup_join(payments, rentals.select("rental_id", "rental_date"), "rental_id", condition=in_time)
+    return matched.selectExpr("rental_id", "rental_date", "1L AS payments", "amount", "false AS unpaid")
+
+
+def match_checkouts(
+    draft: Draft,
+    batch: DataFrame,
+    checkouts: Accumulated = CHECKOUTS,
+    seen_rentals: Table = SEEN_RENTALS,
+    seen_payments: Table = SEEN_PAYMENTS,
+) -> None:
+    """Store a batch of ``checkout_events``, and add the rentals and the matches that are new with it.
 
-    A payment matches its rental if it lies from the rental's start to an hour later, both included.
+    A payment matches its rental if it lies from the rental's start to an hour later, both included. New
+    payments meet all rentals, and new rentals meet the earlier payments, so each match is made once.
     """
-    time = "coalesce(rental_date, payment_date)"
-    nearby = batch.selectExpr(f"stack(2, {time} - {_GRACE}, {time}) AS rental_date")
-    months, _ = concurrently(
+    rentals, payments = concurrently(
         draft.spark,
-        lambda: partitions_of(nearby, CHECKOUTS),
-        lambda: append_unseen(draft, SEEN_PAYMENTS, batch.where("rental_date IS NULL")),
+        lambda: append_unseen(draft, seen_rentals, _with_day(batch.where("rental_date IS NOT NULL"))),
+        lambda: append_unseen(draft, seen_payments, batch.where("rental_date IS NULL")),
     )
-    known = union_all(rows.select("rental_id", "rental_date") for rows in (draft.read(CHECKOUTS, months), batch))
-    rentals = distinct_rentals(known.where("rental_id IS NOT NULL AND rental_date IS NOT NULL"))
-
-    # A rental in a month's last hour can be paid in the next month.
-    following = [(month + timedelta(days=31)).replace(day=1) for month in months]
-    payments = draft.read(SEEN_PAYMENTS, months + following).select("rental_id", "payment_date", "amount")
-    in_time = f"payment_date BETWEEN rental_date AND rental_date + {_GRACE}"
-    matches = lookup_join(payments, rentals, "rental_id", condition=in_time)
-    paid = aggregate(matches, ["rental_id"], "count(*) AS matches", f"{total('amount')} AS paid")
-    checkouts = rentals.join(paid, "rental_id", "left").selectExpr(
-        "*", "coalesce(matches, 0) AS payments", f"{or_zero('paid')} AS amount", "matches IS NULL AS unpaid"
+    begun = payments.selectExpr("rental_id", f"stack(2, payment_date - {_GRACE}, payment_date) AS rental_date")
+    due = rentals.selectExpr("rental_id", f"stack(2, rental_date, rental_date + {_GRACE}) AS payment_date")
+    matches = concurrently(
+        draft.spark,
+        lambda: _matches(payments, read_near(draft, seen_rentals, _with_day(begun))),
+        lambda: _matches(read_near(draft.base, seen_payments, due), rentals),
     )
-    draft.replace_partitions(CHECKOUTS, checkouts, months)
+    unpaid = rentals.selectExpr("rental_id", "rental_date", "0L AS payments", "0.00 AS amount", "true AS unpaid")
+    checkouts.add(draft, union_all([unpaid, *matches]))

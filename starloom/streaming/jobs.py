@@ -1,7 +1,8 @@
-"""Backfills: each replays the tables in ``source_dir`` through one stream and returns the table it keeps.
+"""Jobs that stream the files of the tables in ``source_dir``, where they lie, and return the table they keep.
 
-The warehouse is a new one at ``location``, or in scratch space if there is none. To follow a live
-landing folder instead, pass the same batch step to ``starloom.streaming.runner.maintain``.
+Each works off the files that have landed, in batches of about ``batch_bytes``, and ends. Run again with the
+same ``location``, it takes only the files that are new; without one it works in scratch space. To keep
+running instead, pass the same batch step to ``starloom.streaming.runner.maintain``.
 """
 
 from functools import partial
@@ -10,92 +11,108 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.scd2 import VALIDITY_COLUMNS, bounds_as_text
 from starloom.schema.core import DIM_INVENTORY
-from starloom.schema.spec import Table
 from starloom.settings import CALENDAR
-from starloom.sources.snapshots import snapshot_times, with_run_no
 from starloom.sources.tables import Sources
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.warehouse import Release, Warehouse
 from starloom.streaming import checkouts, payments, rentals
-from starloom.streaming.replay import in_arrival_order, replay
-from starloom.streaming.runner import BatchStep
+from starloom.streaming.runner import BatchStep, follow_table, maintain
 from starloom.streaming.snapshots import merge_disc_snapshots
 
+BATCH_BYTES = 256 << 30
 
-def _replayed(spark: SparkSession, source_dir: str, location: str | None, source: str, step: BatchStep) -> Warehouse:
-    warehouse, rows = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)[source]
-    replay(warehouse, step, {source: in_arrival_order(rows, f"{source}_id")})
-    return warehouse
 
+def _catch_up(stream: DataFrame, location: str | None, name: str, step: BatchStep) -> Release:
+    warehouse = Warehouse(stream.sparkSession, location)
+    maintain(stream, warehouse, name, step).awaitTermination()
+    return warehouse.release()
 
-def _rows(warehouse: Warehouse, table: Table) -> DataFrame:
-    return warehouse.read(table).select(table.columns)
 
-
-def stream_stage_payment(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+def stream_stage_payment(
+    spark: SparkSession, source_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stage payments as they arrive instead of copying them all each night.
 
     Returns the staged table, which holds each distinct row once however often it was sent.
     """
-    warehouse = _replayed(spark, source_dir, location, "payment", payments.stage_new_payments)
-    return _rows(warehouse, payments.DISTINCT_PAYMENTS)
+    stream = follow_table(spark, source_dir, "payment", batch_bytes)
+    release = _catch_up(stream, location, "staged_payments", payments.stage_new_payments)
+    return release.read(payments.DISTINCT_PAYMENTS).select(payments.DISTINCT_PAYMENTS.columns)
 
 
-def stream_daily_staff_revenue(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+def stream_daily_staff_revenue(
+    spark: SparkSession, source_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Maintain the till totals between loads; a late payment corrects the day it belongs to.
 
     One row per day and employee.
     """
-    warehouse = _replayed(spark, source_dir, location, "payment", payments.add_daily_takings)
-    return _rows(warehouse, payments.DAILY_TAKINGS)
+    stream = follow_table(spark, source_dir, "payment", batch_bytes)
+    return payments.DAILY_TAKINGS.read(_catch_up(stream, location, "takings", payments.add_daily_takings))
 
 
-def stream_fact_payment(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+def stream_fact_payment(
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    lookup_dir: str | None = None,
+) -> DataFrame:
     """Make payments available with their film and store as soon as they arrive.
 
     One row per payment: ``ok`` if it became a fact, else the lookup whose failure sent it to quarantine.
+    Rentals, discs and employees are those in ``lookup_dir``, by default ``source_dir``, at the first batch.
     """
-    step = partial(payments.append_payment_facts, sources=Sources.in_folder(spark, source_dir), calendar=CALENDAR)
-    warehouse = _replayed(spark, source_dir, location, "payment", step)
-    facts = _rows(warehouse, payments.PAYMENT_FACTS).selectExpr("*", "'ok' AS status")
-    return facts.union(warehouse.read(payments.UNMATCHED_PAYMENTS).select(facts.columns))
+    lookups = Sources.in_folder(spark, lookup_dir or source_dir)
+    step = partial(payments.append_payment_facts, sources=lookups, calendar=CALENDAR)
+    release = _catch_up(follow_table(spark, source_dir, "payment", batch_bytes), location, "payment_facts", step)
+    facts = release.read(payments.PAYMENT_FACTS).selectExpr(*payments.PAYMENT_FACTS.columns, "'ok' AS status")
+    return facts.union(release.read(payments.UNMATCHED_PAYMENTS).select(facts.columns))
 
 
-def stream_disc_status(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+def stream_disc_status(
+    spark: SparkSession, source_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Maintain the answer to who had a disc last and whether it is back.
 
     One row per disc ever rented, from its latest rental whenever that arrived.
     """
-    warehouse = _replayed(spark, source_dir, location, "rental", rentals.update_disc_status)
-    return _rows(warehouse, rentals.DISC_STATUS)
+    stream = follow_table(spark, source_dir, "rental", batch_bytes)
+    return rentals.DISC_STATUS.read(_catch_up(stream, location, "disc_status", rentals.update_disc_status))
 
 
-def stream_customer_visits(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+def stream_customer_visits(
+    spark: SparkSession, source_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Maintain footfall: a customer's rentals are one visit until half an hour passes without another.
 
     One row per visit, with its first and last time and its rentals.
     """
-    return _rows(_replayed(spark, source_dir, location, "rental", rentals.update_visits), rentals.VISITS)
+    stream = follow_table(spark, source_dir, "rental", batch_bytes)
+    return rentals.VISITS.read(_catch_up(stream, location, "visits", rentals.update_visits))
 
 
-def stream_rental_payment_match(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+def stream_rental_payment_match(
+    spark: SparkSession, source_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Watch for discs that left unpaid, by matching the rental stream with the payment stream.
 
     One row per rental with what was paid in its first hour, and ``unpaid`` if no payment came.
     """
-    warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
-    tables = {source: in_arrival_order(sources[source], f"{source}_id") for source in ("rental", "payment")}
-    replay(warehouse, checkouts.match_checkouts, tables, checkouts.checkout_events)
-    return _rows(warehouse, checkouts.CHECKOUTS)
+    streams = (follow_table(spark, source_dir, name, batch_bytes) for name in ("rental", "payment"))
+    release = _catch_up(checkouts.checkout_events(*streams), location, "checkouts", checkouts.match_checkouts)
+    return checkouts.CHECKOUTS.read(release)
 
 
-def stream_dim_inventory(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+def stream_dim_inventory(
+    spark: SparkSession, source_dir: str, location: str | None = None, lookup_dir: str | None = None
+) -> DataFrame:
     """Let the history of discs follow their snapshots as they land, without a scheduled load.
 
     Returns the dimension, one row per version; the rules and keys are those of the batch merge.
+    All new files make one batch, as they need not lie in the order of their snapshots. The films are those
+    in ``lookup_dir``, by default ``source_dir``.
     """
-    warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
-    snapshots = sources["inventory_snapshots"]
-    delivered = with_run_no(snapshots, snapshot_times(snapshots)).withColumnRenamed("run_no", "delivery")
-    replay(warehouse, partial(merge_disc_snapshots, lookups=sources), {"inventory_snapshots": delivered})
-    versions = bounds_as_text(warehouse.read(DIM_INVENTORY))
+    step = partial(merge_disc_snapshots, lookups=Sources.in_folder(spark, lookup_dir or source_dir))
+    release = _catch_up(follow_table(spark, source_dir, "inventory_snapshots"), location, "disc_history", step)
+    versions = bounds_as_text(release.read(DIM_INVENTORY))
     return versions.select("inventory_pk", "inventory_id", "version_no", "film_id", "title", *VALIDITY_COLUMNS)

@@ -7,32 +7,51 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.money import TOTAL_TYPE
 from starloom.functions.times import DaySpan, day_key, day_of
-from starloom.operators.frames import aggregate
-from starloom.operators.skew import lookup_join
-from starloom.schema.spec import Field, Partition, Table, by_key_month, by_month
+from starloom.operators.skew import HotKeys, lookup_join
+from starloom.schema.spec import Field, Partition, Table, by_id_range, by_key_month, by_month
 from starloom.schema.staging import PAYMENT
-from starloom.session import concurrently
-from starloom.sources.rentals import distinct_rentals
+from starloom.session import concurrently, shuffle_partitions
+from starloom.sources.rentals import rentals_with_disc
 from starloom.sources.tables import Sources
-from starloom.storage.incremental import append_unseen, compact, upsert
+from starloom.storage.incremental import Accumulated, append_unseen, compact, read_near
 from starloom.storage.scratch import materialize
-from starloom.storage.warehouse import Draft
-
-DISTINCT_PAYMENTS = replace(PAYMENT, name="staging.payment_distinct", partitions=[by_month("payment_date")])
-
-DAILY_TAKINGS = Table(
-    "stream.daily_staff_revenue",
-    [
-        Field("payment_day", "date"),
-        Field("staff_id", "bigint"),
-        Field("payments", "bigint"),
-        Field("refunds", "bigint"),
-        Field("revenue", TOTAL_TYPE),
-        Field("last_payment", "timestamp_ntz"),
-    ],
-    partitions=[by_month("payment_day")],
+from starloom.storage.warehouse import Draft, Release
+
+DISTINCT_PAYMENTS = replace(
+    PAYMENT, name="staging.payment_distinct", partitions=[by_month("payment_date")], sorted_by=["payment_id"]
+)
+
+DAILY_TAKINGS = Accumulated(
+    Table(
+        "stream.daily_staff_revenue",
+        [
+            Field("payment_day", "date"),
+            Field("staff_id", "bigint"),
+            Field("payments", "bigint"),
+            Field("refunds", "bigint"),
+            Field("revenue", TOTAL_TYPE),
+            Field("last_payment", "timestamp_ntz"),
+        ],
+        partitions=[by_month("payment_day")],
+    ),
+    keys="payment_day, staff_id",
+    combine="""
+        SELECT payment_day, staff_id, sum(payments) AS payments, sum(refunds) AS refunds, sum(revenue) AS revenue,
+            max(last_payment) AS last_payment
+        FROM {rows} GROUP BY payment_day, staff_id""",
+)
+
+RENTED_FILMS = Table(
+    "stream.rented_films",
+    [Field("rental_id", "bigint"), Field("inventory_id", "bigint"), Field("film_id", "bigint", nullable=True)],
+    sorted_by=["rental_id"],
+)
+STAFF_STORES = Table(
+    "stream.staff_stores", [Field("staff_id", "bigint"), Field("store_id", "bigint")], sorted_by=["staff_id"]
 )
 
+MOST_LOOKUP_FOLDERS = 1024
+
 _PAID = (Field("payment_id", "bigint"), Field("amount", "decimal(5,2)"))
 _LOOKED_UP = (
     Field("payment_date_fk", "int"),
@@ -53,12 +72,7 @@ def stage_new_payments(draft: Draft, batch: DataFrame, table: Table = DISTINCT_P
     append_unseen(draft, table, batch)
 
 
-def _add_up_takings(takings: DataFrame) -> DataFrame:
-    sums = (f"sum({measure}) AS {measure}" for measure in ("payments", "refunds", "revenue"))
-    return aggregate(takings, ["payment_day", "staff_id"], *sums, "max(last_payment) AS last_payment")
-
-
-def add_daily_takings(draft: Draft, batch: DataFrame, table: Table = DAILY_TAKINGS) -> None:
+def add_daily_takings(draft: Draft, batch: DataFrame, table: Accumulated = DAILY_TAKINGS) -> None:
     """Add the batch's payments, repeats included, to their employees' days; a late one corrects a past day."""
     takings = batch.selectExpr(
         f"{day_of('payment_date')} AS payment_day",
@@ -68,21 +82,34 @@ def add_daily_takings(draft: Draft, batch: DataFrame, table: Table = DAILY_TAKIN
         "amount AS revenue",
         "payment_date AS last_payment",
     )
-    upsert(draft, table, takings, _add_up_takings)
+    table.add(draft, takings)
 
 
-def _narrowed(table: DataFrame, key: str, sought: DataFrame) -> DataFrame:
-    """The table's rows for the keys sought. Joining just those spares a large table the shuffle."""
-    return lookup_join(table, sought.select(key).distinct(), key, "left_semi")
+def store_lookups(draft: Draft, sources: Sources) -> None:
+    """Store each rental's disc and film and each employee's store, in ranges of ids that suit their spread."""
+    folders = min(shuffle_partitions(draft.spark), MOST_LOOKUP_FOLDERS)
 
+    def store(table: Table, rows: DataFrame, source: DataFrame) -> None:
+        (key,) = table.sorted_by
+        low, high = source.selectExpr(f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
+        ranges = by_id_range(key, high // folders - low // folders + 1, MOST_LOOKUP_FOLDERS)
+        draft.replace(replace(table, partitions=[ranges]), rows)
 
-def resolve_payments(payments: DataFrame, sources: Sources, calendar: DaySpan) -> DataFrame:
+    rental = sources["rental"].select("rental_id", "inventory_id")
+    discs, staff = sources["inventory"].select("inventory_id", "film_id"), sources["staff"]
+    concurrently(
+        draft.spark,
+        lambda: store(RENTED_FILMS, rentals_with_disc(rental, discs, "left"), rental),
+        lambda: store(STAFF_STORES, staff, staff),
+    )
+
+
+def resolve_payments(payments: DataFrame, lookups: Release, calendar: DaySpan) -> DataFrame:
     """Add each payment's day key, disc, film and store, null where not found, and the ``status`` of the search."""
-    rentals = _narrowed(sources["rental"].select("rental_id", "inventory_id"), "rental_id", payments)
-    rentals = materialize(distinct_rentals(rentals))
-    discs = _narrowed(sources["inventory"].select("inventory_id", "film_id"), "inventory_id", rentals)
-    staff = _narrowed(sources["staff"].select("staff_id", "store_id"), "staff_id", payments)
-    matched = lookup_join(payments, lookup_join(rentals, discs, "inventory_id", "left"), "rental_id", "left")
+    near = (partial(read_near, lookups, table, payments) for table in (RENTED_FILMS, STAFF_STORES))
+    rentals, staff = concurrently(lookups.spark, *near)
+    HotKeys.expect(payments, "rental_id", "staff_id")
+    matched = lookup_join(payments, rentals, "rental_id", "left")
     matched = lookup_join(matched, staff, "staff_id", "left", keys_from=payments)
     status = """CASE
         WHEN inventory_id IS NULL THEN 'no_rental'
@@ -96,8 +123,13 @@ def resolve_payments(payments: DataFrame, sources: Sources, calendar: DaySpan) -
 
 
 def append_payment_facts(draft: Draft, batch: DataFrame, sources: Sources, calendar: DaySpan) -> None:
-    """Append a fact row for each payment whose lookups all succeed, and quarantine the others whole."""
-    resolved = materialize(resolve_payments(batch, sources, calendar))
+    """Append a fact row for each payment whose lookups all succeed, and quarantine the others whole.
+
+    The sources are read once, for the first batch; ``store_lookups`` takes them in afresh.
+    """
+    if RENTED_FILMS.name not in draft.table_names:
+        store_lookups(draft, sources)
+    resolved = materialize(resolve_payments(batch, draft, calendar))
 
     def append(table: Table, condition: str) -> None:
         compact(draft, table)

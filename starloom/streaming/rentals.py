@@ -5,85 +5,84 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from starloom.functions.times import month_start, seconds_between, time_literal
-from starloom.operators.frames import aggregate
 from starloom.schema.spec import Field, Partition, Table, by_id_range, by_month
-from starloom.storage.incremental import append_unseen, partitions_of, upsert
+from starloom.storage.incremental import Accumulated, append_unseen
 from starloom.storage.warehouse import Draft
 
 VISIT_GAP_SECONDS = 30 * 60
 _GAP = f"INTERVAL {VISIT_GAP_SECONDS} SECONDS"
 
-DISC_STATUS = Table(
-    "stream.disc_status",
-    [
-        Field("inventory_id", "bigint"),
-        Field("rental_id", "bigint"),
-        Field("customer_id", "bigint"),
-        Field("rental_date", "timestamp_ntz"),
-        Field("return_date", "timestamp_ntz", nullable=True),
-        Field("on_loan", "boolean"),
-    ],
-    partitions=[by_id_range("inventory_id")],
+DISC_STATUS = Accumulated(
+    Table(
+        "stream.disc_status",
+        [
+            Field("inventory_id", "bigint"),
+            Field("rental_id", "bigint"),
+            Field("customer_id", "bigint"),
+            Field("rental_date", "timestamp_ntz"),
+            Field("return_date", "timestamp_ntz", nullable=True),
+            Field("on_loan", "boolean"),
+        ],
+        partitions=[by_id_range("inventory_id", 1 << 16)],
+    ),
+    keys="inventory_id",
+    combine="""
+        SELECT inventory_id, latest.* FROM (
+            SELECT inventory_id, max(struct(rental_date, rental_id, return_date, customer_id, on_loan)) AS latest
+            FROM {rows} GROUP BY inventory_id)""",
 )
 
 COUNTED_RENTALS = Table(
     "stream.visit_rentals",
     [Field("rental_id", "bigint"), Field("customer_id", "bigint"), Field("rental_date", "timestamp_ntz")],
     partitions=[by_month("rental_date")],
+    sorted_by=["rental_id"],
 )
 
-_SPANNING = "several"
 _VISIT_MONTH = (
-    f"if({month_start('visit_start')} = {month_start('visit_end')}, string({month_start('visit_end')}), '{_SPANNING}')"
+    f"if({month_start('visit_start')} = {month_start('visit_end')}, string({month_start('visit_end')}), 'several')"
 )
-
-VISITS = Table(
-    "stream.customer_visits",
-    [
-        Field("customer_id", "bigint"),
-        Field("visit_start", "timestamp_ntz"),
-        Field("visit_end", "timestamp_ntz"),
-        Field("rentals", "bigint"),
-    ],
-    partitions=[Partition("month", "string", _VISIT_MONTH)],
+_SLOT = f"{seconds_between(time_literal(datetime.min), 'visit_start')} DIV {VISIT_GAP_SECONDS}"
+_STRETCH = "customer_id, min(visit_start) AS visit_start, max(visit_end) AS visit_end, sum(rentals) AS rentals"
+_IN_ORDER = "PARTITION BY customer_id ORDER BY visit_start"
+_REACHED = f"max(visit_end) OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+VISITS = Accumulated(
+    Table(
+        "stream.customer_visits",
+        [
+            Field("customer_id", "bigint"),
+            Field("visit_start", "timestamp_ntz"),
+            Field("visit_end", "timestamp_ntz"),
+            Field("rentals", "bigint"),
+        ],
+        partitions=[Partition("month", "string", _VISIT_MONTH)],
+    ),
+    keys="customer_id",
+    # Stretches that start within one slot as long as the gap share a visit. Merging them first leaves a
+    # customer at most 48 rows a day for the windows, however many rentals they have.
+    combine=f"""
+        SELECT {_STRETCH} FROM (
+            SELECT *, sum(begins) OVER ({_IN_ORDER}) AS visit_no FROM (
+                SELECT *, if(visit_start <= {_REACHED} + {_GAP}, 0, 1) AS begins FROM (
+                    SELECT {_STRETCH} FROM {{rows}} GROUP BY customer_id, {_SLOT})))
+        GROUP BY customer_id, visit_no""",
+    reach=f"""
+        SELECT time AS visit_start, stack(2, time, time + INTERVAL 1 MONTH) AS visit_end FROM (
+            SELECT explode(sequence(visit_start - {_GAP}, visit_end + 2 * {_GAP}, {_GAP})) AS time FROM {{rows}})""",
 )
-"""Kept by month, with the few visits that cross into another month together in one further partition."""
-
+"""Folded by month, with the few visits that cross into another month together in one further partition."""
 
-def _latest_rentals(rentals: DataFrame) -> DataFrame:
-    latest = "max(struct(rental_date, rental_id, return_date, customer_id, on_loan)) AS latest"
-    return aggregate(rentals, ["inventory_id"], latest).select("inventory_id", "latest.*")
 
-
-def update_disc_status(draft: Draft, batch: DataFrame, table: Table = DISC_STATUS) -> None:
+def update_disc_status(draft: Draft, batch: DataFrame, table: Accumulated = DISC_STATUS) -> None:
     """Keep each disc's latest rental by start, then id; one sent again with its return replaces the open one."""
-    states = batch.selectExpr("* EXCEPT (staff_id)", "return_date IS NULL AS on_loan")
-    upsert(draft, table, states, _latest_rentals)
-
-
-def _join_up(stretches: DataFrame) -> DataFrame:
-    """Merge each customer's stretches of time that lie no more than the gap apart."""
-    in_order = "PARTITION BY customer_id ORDER BY visit_start"
-    reached = f"max(visit_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    numbered = stretches.selectExpr("*", f"if(visit_start <= {reached} + {_GAP}, 0, 1) AS begins").selectExpr(
-        "*", f"sum(begins) OVER ({in_order}) AS visit_no"
-    )
-    return _spanned(numbered, "visit_no")
-
-
-def _spanned(stretches: DataFrame, group: str) -> DataFrame:
-    bounds = ("min(visit_start) AS visit_start", "max(visit_end) AS visit_end")
-    return aggregate(stretches, ["customer_id", group], *bounds, "sum(rentals) AS rentals").select(VISITS.columns)
+    table.add(draft, batch.selectExpr("*", "return_date IS NULL AS on_loan"))
 
 
-def update_visits(draft: Draft, batch: DataFrame) -> None:
+def update_visits(
+    draft: Draft, batch: DataFrame, table: Accumulated = VISITS, counted: Table = COUNTED_RENTALS
+) -> None:
     """Add the batch's new rentals to their customers' visits; a late one can extend a visit or join two."""
-    new = append_unseen(draft, COUNTED_RENTALS, batch).selectExpr(
-        "customer_id", "rental_date AS visit_start", "rental_date AS visit_end", "1L AS rentals"
-    )
-    nearby = new.selectExpr(f"stack(2, visit_start - {_GAP}, visit_start + {_GAP}) AS visit_start")
-    months = [*partitions_of(nearby.selectExpr("*", "visit_start AS visit_end"), VISITS), _SPANNING]
-    # Rentals within one slot as long as the gap share a visit. Merging them first leaves a customer
-    # at most 48 rows a day for the window, however many rentals they have.
-    slots = _spanned(new, f"{seconds_between(time_literal(datetime.min), 'visit_start')} DIV {VISIT_GAP_SECONDS}")
-    draft.replace_partitions(VISITS, _join_up(slots.union(draft.read(VISITS, months).select(VISITS.columns))), months)
+    new = append_unseen(draft, counted, batch)
+    stretches = new.selectExpr("customer_id", "rental_date AS visit_start", "rental_date AS visit_end", "1L AS rentals")
+    table.add(draft, stretches)

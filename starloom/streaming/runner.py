@@ -12,11 +12,18 @@ from starloom.storage.warehouse import Draft, Warehouse
 BatchStep = Callable[[Draft, DataFrame], None]
 
 
-def read_stream(spark: SparkSession, name: str, path: str, **options: str) -> DataFrame:
-    """The Parquet files of a source table as they land under ``path``, read with its declared schema."""
+def read_stream(spark: SparkSession, name: str, path: str, **options: str | int) -> DataFrame:
+    """The Parquet files of a source table as they land under ``path``, read in place with its declared schema."""
     return spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**options).parquet(path)
 
 
+def follow_table(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """``read_stream`` of the file or folder ``<name>.parquet``, in batches of whole files up to ``batch_bytes``."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    # Spark streams a single file only if a pattern names it.
+    return read_stream(spark, name, f"{folder}/{{{name}}}.parquet", **limit)
+
+
 def apply_batch(warehouse: Warehouse, name: str, step: BatchStep, batch: DataFrame, batch_id: int) -> None:
     """Publish what ``step`` makes of a batch, together with the batch's id; a replayed id changes nothing."""
     with scratch_scope(warehouse.spark), warehouse.draft() as draft:

@@ -3,10 +3,14 @@
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from starloom.maintenance import history, jobs, payments, upserts
+from starloom.operators.constraints import ConstraintViolation
 from starloom.schema.core import DIM_INVENTORY
 from starloom.sources.tables import Sources
-from tests.support import at, local_path, rows_of, sources_of
+from starloom.storage.exports import export_table
+from tests.support import at, local_path, rows_of, rows_written, sources_of
 
 
 def test_placeholders_cover_every_rented_disc_and_are_added_once(spark, warehouse, awkward_dir):
@@ -48,6 +52,24 @@ def test_events_wait_for_their_rental_and_a_batch_applies_once(spark, warehouse)
     assert balances == [[], [], *[[(7, start, end, 1, 2, 2, 2)]] * 2]
 
 
+def test_one_new_rental_writes_one_row_and_a_fold_rewrites_only_its_range(spark, warehouse, sample):
+    ledger, sources = upserts.rental_ledger(ids_per_folder=1000), Sources.in_folder(spark, sample)
+    new = sources_of(spark, rental=[(17_001, at("2026-01-15"), 1, 1, None, 1)])
+    with warehouse.draft() as draft:
+        upserts.apply_rental_events(draft, 1, sources["rental"], sources["rental"], sources["payment"], ledger)
+        ledger.fold(draft)
+    with warehouse.draft() as draft:
+        upserts.apply_rental_events(draft, 2, new["rental"], new["rental"].limit(0), new["payment"], ledger)
+    with warehouse.draft() as draft:
+        ledger.fold(draft)
+
+    loaded, changed, folded = map(warehouse.release, (1, 2, 3))
+    assert rows_written(loaded, changed) == 1
+    assert len(set(folded.paths(ledger.folded.name)) - set(loaded.paths(ledger.folded.name))) == 1
+    assert len(folded.paths(ledger.folded.name)) == 18
+    assert rows_of(ledger.read(folded)) == rows_of(ledger.read(changed))
+
+
 def test_an_employee_who_left_and_returned_counts_as_inserted_anew(spark, warehouse):
     time = at("2025-01-01")
     for run_no, deleted in [(1, None), (2, time), (3, None), (4, None), (2, time)]:
@@ -69,8 +91,16 @@ def test_a_reload_touches_only_its_months_and_can_be_repeated(spark, warehouse,
     assert rows_of(warehouse.read(payments.MONTHLY_PAYMENTS)) == rows_of(after)
 
 
-def test_a_new_export_replaces_the_earlier_one_in_folders_by_year_and_month(spark, warehouse, awkward_dir, empty_dir):
-    jobs.payment_wide_export(spark, awkward_dir, warehouse.location)
-    folders = warehouse.release().paths(payments.WIDE_PAYMENTS.name)
-    assert ("year_actual=2025", "month_actual=3") in {local_path(folder).parts[-2:] for folder in folders}
-    assert jobs.payment_wide_export(spark, empty_dir, warehouse.location).isEmpty()
+def test_a_plain_reader_finds_just_the_latest_export_that_succeeded(spark, tmp_path, awkward_dir, empty_dir):
+    location, folder = str(tmp_path), tmp_path / payments.WIDE_PAYMENTS.name
+    first = jobs.payment_wide_export(spark, awkward_dir, location)
+    march = first.where("year_actual = 2025 AND month_actual = 3")
+    expected = rows_of(march)
+    assert 0 < len(expected) < first.count()
+
+    second = export_table(march, payments.WIDE_PAYMENTS, location)
+    with pytest.raises(ConstraintViolation):
+        export_table(second.selectExpr("* EXCEPT (amount)", "1e9 AS amount"), payments.WIDE_PAYMENTS, location)
+    assert rows_of(spark.read.parquet(str(folder)), *first.columns) == expected
+    assert [month.parts[-2:] for month in folder.glob("*/*")] == [("year_actual=2025", "month_actual=3")]
+    assert jobs.payment_wide_export(spark, empty_dir, location).isEmpty()

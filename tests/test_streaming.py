@@ -1,5 +1,6 @@
 """Streams under hostile arrival: any order, copies far apart, replays and crashes."""
 
+from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 
@@ -8,19 +9,20 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.operators.scd2 import VALIDITY_COLUMNS, bounds_as_text
 from starloom.schema.core import DIM_INVENTORY
+from starloom.settings import CALENDAR
 from starloom.sources.snapshots import with_run_no
 from starloom.sources.tables import Sources
-from starloom.streaming import checkouts, payments, rentals, runner, sql
-from starloom.streaming.replay import replay
+from starloom.storage.incremental import read_near
+from starloom.streaming import checkouts, jobs, payments, rentals, runner, sql
 from starloom.streaming.runner import apply_batch, maintain, read_stream
 from starloom.streaming.snapshots import merge_disc_snapshots
 from tests.awkward_sources import SNAPSHOT_TIMES
-from tests.support import assert_matches_sql, at, plan_of, rows_of, sources_of
+from tests.support import assert_matches_sql, at, plan_of, rows_of, rows_written, sources_of
 
 
 def _scattered(rows):
-    """Deal neighbouring rows, and so the copies of a row, to different deliveries."""
-    return rows.selectExpr("*", "monotonically_increasing_id() % 3 AS delivery")
+    """Deal neighbouring rows, and so the copies of a row, to three different batches."""
+    return [rows.where(f"monotonically_increasing_id() % 3 = {part}") for part in range(3)]
 
 
 def _apply(warehouse, step, *batches):
@@ -31,24 +33,74 @@ def _apply(warehouse, step, *batches):
 @pytest.mark.parametrize(
     ("source", "step", "table", "expected"),
     [
-        ("payment", payments.stage_new_payments, payments.DISTINCT_PAYMENTS, sql.DISTINCT_PAYMENTS_SQL),
         ("payment", payments.add_daily_takings, payments.DAILY_TAKINGS, sql.DAILY_TAKINGS_SQL),
         ("rental", rentals.update_disc_status, rentals.DISC_STATUS, sql.DISC_STATUS_SQL),
         ("rental", rentals.update_visits, rentals.VISITS, sql.CUSTOMER_VISITS_SQL),
     ],
-    ids=["staging", "takings", "status", "visits"],
+    ids=["takings", "status", "visits"],
 )
-def test_the_order_of_arrival_does_not_matter(spark, warehouse, awkward_dir, source, step, table, expected):
-    replay(warehouse, step, {source: _scattered(Sources.in_folder(spark, awkward_dir)[source])})
-    assert warehouse.release().number == 3
-    assert_matches_sql(warehouse.read(table).select(table.columns), expected, awkward_dir)
+def test_neither_the_order_of_arrival_nor_folding_matters(spark, warehouse, awkward_dir, source, step, table, expected):
+    batches = _scattered(Sources.in_folder(spark, awkward_dir)[source])
+    _apply(warehouse, partial(step, table=replace(table, fold_after=2)), *batches)
+    warehouse.release().create_views()
+    assert_matches_sql(spark.table(table.table.name.replace(".", "_")), expected, awkward_dir)
+    with warehouse.draft() as draft:
+        table.fold(draft)
+    assert_matches_sql(warehouse.read(table.folded).select(table.table.columns), expected, awkward_dir)
+
+
+def test_a_folder_streams_where_it_lies_and_a_second_run_takes_only_new_files(spark, warehouse, awkward_dir, tmp_path):
+    *first, last = _scattered(Sources.in_folder(spark, awkward_dir)["payment"])
+    releases = []
+    for delivery in (first, [last], []):
+        for rows in delivery:
+            rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "payment.parquet"))
+        staged = jobs.stream_stage_payment(spark, str(tmp_path), warehouse.location, batch_bytes=1)
+        releases.append(warehouse.release().number)
+    assert releases == [2, 3, 3]
+    assert_matches_sql(staged, sql.DISTINCT_PAYMENTS_SQL, awkward_dir)
+    streamed = (tmp_path / "warehouse/_streams/staged_payments/sources/0/0").read_text()
+    assert str(tmp_path / "payment.parquet") in streamed
 
 
 def test_either_side_of_a_checkout_may_arrive_first(spark, warehouse, awkward_dir):
     sources = Sources.in_folder(spark, awkward_dir)
-    tables = {name: _scattered(sources[name]) for name in ("rental", "payment")}
-    replay(warehouse, checkouts.match_checkouts, tables, checkouts.checkout_events)
-    assert_matches_sql(warehouse.read(checkouts.CHECKOUTS).drop("month_start"), sql.CHECKOUTS_SQL, awkward_dir)
+    batches = map(checkouts.checkout_events, _scattered(sources["rental"]), _scattered(sources["payment"]))
+    _apply(warehouse, partial(checkouts.match_checkouts, checkouts=replace(checkouts.CHECKOUTS, fold_after=2)), *batches)
+    assert_matches_sql(checkouts.CHECKOUTS.read(warehouse.release()), sql.CHECKOUTS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("step", "source", "written"),
+    [
+        (payments.stage_new_payments, "payment", 1),
+        (payments.add_daily_takings, "payment", 1),
+        (rentals.update_disc_status, "rental", 1),
+        (rentals.update_visits, "rental", 2),
+        (checkouts.match_checkouts, "both", 3),
+    ],
+    ids=["staging", "takings", "status", "visits", "checkouts"],
+)
+def test_a_late_row_writes_only_itself_and_leaves_all_files_in_place(spark, warehouse, sample, step, source, written):
+    def events(sources):
+        return checkouts.checkout_events(sources["rental"], sources["payment"]) if source == "both" else sources[source]
+
+    time = at("2025-03-01 12:00")
+    late = sources_of(spark, rental=[(10**6, time, 1, 1, None, 1)], payment=[(10**6, 1, 1, 10**6, Decimal(4), time)])
+    _apply(warehouse, step, events(Sources.in_folder(spark, sample)), events(late))
+    assert rows_written(warehouse.release(1), warehouse.release(2)) == written
+
+
+def test_a_batch_of_payments_reads_only_its_own_range_of_rentals(spark, warehouse, sample):
+    sources, unread = Sources.in_folder(spark, sample), Sources(lambda name: pytest.fail(f"{name} was read again"))
+    batch = sources["payment"].where("rental_id BETWEEN 10 AND 20")
+    for lookups in (sources, unread):
+        _apply(warehouse, partial(payments.append_payment_facts, sources=lookups, calendar=CALENDAR), batch)
+
+    found = read_near(warehouse.release(), payments.RENTED_FILMS, batch)
+    assert len(warehouse.read(payments.RENTED_FILMS).inputFiles()) >= 8
+    assert sum(payments.RENTED_FILMS.name in file for file in found.inputFiles()) == 1
+    assert "LessThanOrEqual(rental_id,20)" in plan_of(found)
 
 
 def test_a_checkout_is_matched_across_the_end_of_a_month(spark, warehouse):
@@ -65,15 +117,17 @@ def test_a_checkout_is_matched_across_the_end_of_a_month(spark, warehouse):
         events(rental=[(8, at("2025-01-10"), 1, 1, None, 1)]),
         events(),
     )
-    matched = rows_of(warehouse.read(checkouts.CHECKOUTS), "rental_id", "payments", "amount", "unpaid")
+    matched = rows_of(checkouts.CHECKOUTS.read(warehouse.release()), "rental_id", "payments", "amount", "unpaid")
     assert matched == [(7, 2, 5, False), (8, 0, 0, True)]
 
 
-def test_a_late_rental_joins_visits_in_two_months(spark, warehouse):
+@pytest.mark.parametrize("fold_after", [1, 100])
+def test_a_late_rental_joins_visits_in_two_months(spark, warehouse, fold_after):
     times = [at("2025-01-31 23:40"), at("2025-02-01 00:40"), at("2025-02-01 00:10"), at("2025-02-01 01:10:00.000001")]
     batches = [sources_of(spark, rental=[(no, time, 1, 5, None, 1)])["rental"] for no, time in enumerate(times)]
-    _apply(warehouse, rentals.update_visits, *batches, batches[2])
-    visits = rows_of(warehouse.read(rentals.VISITS), *rentals.VISITS.columns)
+    table = replace(rentals.VISITS, fold_after=fold_after)
+    _apply(warehouse, partial(rentals.update_visits, table=table), *batches, batches[2])
+    visits = rows_of(table.read(warehouse.release()))
     assert visits == [(5, times[0], times[1], 3), (5, times[3], times[3], 1)]
 
 
@@ -114,10 +168,10 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(spark, warehouse, tmp_path, m
     resumed = maintain(stream, warehouse, "takings", payments.add_daily_takings, every="100 milliseconds")
     resumed.processAllAvailable()
     resumed.stop()
-    assert rows_of(warehouse.read(payments.DAILY_TAKINGS), "payments", "revenue") == [(1, 4)]
+    assert rows_of(payments.DAILY_TAKINGS.read(warehouse.release()), "payments", "revenue") == [(1, 4)]
 
 
-def test_batch_steps_run_with_adaptive_execution(spark, warehouse):
-    plans, rows = [], sources_of(spark, payment=[(1, 1, 1, 1, Decimal(4), at("2025-01-01"))])["payment"]
-    replay(warehouse, lambda _, batch: plans.append(plan_of(batch.distinct())), {"payment": _scattered(rows)})
+def test_batch_steps_run_with_adaptive_execution(spark, warehouse, awkward_dir):
+    plans, stream = [], runner.follow_table(spark, awkward_dir, "payment")
+    maintain(stream, warehouse, "test", lambda _, batch: plans.append(plan_of(batch.distinct()))).awaitTermination()
     assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]

@@ -11,7 +11,7 @@ from starloom.operators.constraints import ConstraintViolation
 from starloom.schema.spec import Field, Table, by_day
 from starloom.session import concurrently
 from starloom.storage.files import Folder
-from starloom.storage.incremental import append_unseen, compact
+from starloom.storage.incremental import MOST_KEY_RANGES, Vicinity, append_unseen, compact
 from starloom.storage.scratch import materialize, scratch_scope, shared_folder
 from starloom.storage.warehouse import Warehouse
 from tests.support import frame, local_path, rows_of, settings
@@ -66,9 +66,9 @@ def test_rows_are_cast_cut_and_completed(spark, warehouse):
         ((2, "b", None, 8), "foreign_key(owner_fk)"),
     ],
 )
-def test_a_broken_constraint_is_named_and_leaves_no_trace(spark, warehouse, row, broken, ansi):
+def test_a_broken_constraint_is_named_and_leaves_no_trace_in_the_tables(spark, warehouse, row, broken, ansi):
     warehouse.replace(OWNERS, _owners(spark, 8))
-    files = set(local_path(warehouse.location).rglob("*.parquet"))
+    files = set(local_path(warehouse.location).glob("test.*/**/*.parquet"))
 
     with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(ConstraintViolation) as raised:
         with warehouse.draft() as draft:
@@ -77,7 +77,32 @@ def test_a_broken_constraint_is_named_and_leaves_no_trace(spark, warehouse, row,
 
     assert raised.value.counts == {broken: 1}
     assert rows_of(warehouse.read(OWNERS)) == [(8,)]
-    assert set(local_path(warehouse.location).rglob("*.parquet")) == files
+    assert set(local_path(warehouse.location).glob("test.*/**/*.parquet")) == files
+
+
+def test_unique_columns_and_partitions_bind_later_writes_until_they_are_lifted(spark, warehouse):
+    plain, repeats = replace(EVENTS, partitions=()), _events(spark, (MONDAY, 1), (FRIDAY, 1))
+    warehouse.replace(replace(EVENTS, unique=["n"]), _events(spark))
+    warehouse.replace(plain, _events(spark, (MONDAY, 1), (FRIDAY, 2)))
+    assert rows_of(warehouse.release().read(EVENTS, [FRIDAY]), "n") == [(2,)]
+    with pytest.raises(ConstraintViolation, match="all keys are listed in") as raised:
+        warehouse.replace(plain, repeats)
+    assert rows_of(raised.value.offenders) == [(EVENTS.name, "unique(n)", ["1"], 2)]
+
+    with warehouse.draft() as draft:
+        draft.redeclare(plain)
+        draft.append(plain, repeats)
+    assert warehouse.read(plain).count() == 4
+    with pytest.raises(ValueError, match="other partitions"):
+        warehouse.release().read(EVENTS, [FRIDAY])
+
+
+def test_a_vicinity_covers_all_keys_of_a_batch_in_few_ranges(spark):
+    batch = spark.range(90).selectExpr(f"date_add('{MONDAY}', int(id div 2)) AS happened", "int(id * id) AS n")
+    vicinity = Vicinity.of(batch, replace(EVENTS, sorted_by=["n"]))
+    assert (len(vicinity.partitions), vicinity.keys.count("BETWEEN")) == (45, MOST_KEY_RANGES)
+    assert batch.where(vicinity.keys).count() == 90
+    assert spark.range(90 * 90).toDF("n").where(vicinity.keys).count() < 0.6 * 90 * 90
 
 
 def test_extreme_primary_keys_are_told_apart(spark, warehouse):
