@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.parsing import is_text, value_of, written_as
 from starloom.ingest.lines import typed_columns, with_faults
+from starloom.operators.skew import lookup_join
 from starloom.schema.spec import Field, Table
 from starloom.session import concurrently
 from starloom.storage.warehouse import Draft, Release
@@ -19,6 +20,12 @@ _STATUS = """CASE
 END"""
 
 
+INGESTED_FILES = Table("ingest.files", [Field("table_name", "string"), Field("file", "string")])
+"""Each file that was ingested, by its path, size and time of modification."""
+
+_FILE = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_millis(_metadata.file_modification_time)) AS file"
+
+
 def delivered_fields(table: Table) -> list[Field]:
     """The table's columns as a delivery gives them, with lists as text."""
     return [replace(field, type="string") if is_text(field.type) else field for field in table.fields]
@@ -36,27 +43,29 @@ def set_aside(table: Table) -> Table:
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """The ``text`` of each line of UTF-8 files, split into its leading ``line_id`` and the ``raw_line``.
+    """The ``file`` and ``text`` of each line of UTF-8 files, split into its leading ``line_id`` and the ``raw_line``.
 
     A tab follows the id and a line feed ends the line. Uncompressed files of any size are read in parallel.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr("value AS text", r"split(value, '\t', 2) AS parts")
+    lines = spark.read.text(path, lineSep="\n").selectExpr(_FILE, "value AS text", r"split(value, '\t', 2) AS parts")
     line_id = f"if({written_as('parts[0]', 'bigint')}, {value_of('parts[0]', 'bigint')}, NULL)"
-    return lines.selectExpr("text", f"{line_id} AS line_id", "get(parts, 1) AS raw_line")
+    return lines.selectExpr("file", "text", f"{line_id} AS line_id", "get(parts, 1) AS raw_line")
 
 
 def ingest_files(draft: Draft, path: str, table: Table) -> None:
-    """Replace the typed rows and the quarantine of a table with those of the files at ``path``.
+    """Add the lines of the files at ``path`` to a table's typed rows or its quarantine, each file only once.
 
     A quarantined line's ``status`` is the first that applies of ``malformed``, ``missing`` and ``invalid``.
     """
-    lines = read_delivery(draft.spark, path).selectExpr("*", f"'{table.bare_name}' AS table_name")
+    listed = draft.spark.read.format("binaryFile").load(path).selectExpr(f"'{table.bare_name}' AS table_name", _FILE)
+    new_files = draft.append(INGESTED_FILES, listed.join(draft.read(INGESTED_FILES), listed.columns, "left_anti"))
+    lines = lookup_join(read_delivery(draft.spark, path), new_files, "file")
     checked = with_faults(lines, [table]).selectExpr("*", f"{_STATUS} AS status")
     usable = checked.where("status = 'ok'").selectExpr("line_id", *typed_columns(table))
     concurrently(
         draft.spark,
-        partial(draft.replace, ingested(table), usable),
-        partial(draft.replace, set_aside(table), checked.where("status != 'ok'")),
+        partial(draft.append, ingested(table), usable),
+        partial(draft.append, set_aside(table), checked.where("status != 'ok'")),
     )
 
 

@@ -78,8 +78,8 @@ def compact_discs(draft: Draft) -> None:
 def infer_discs(draft: Draft, rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Append a placeholder version for each rented disc that has none, so that its facts are kept.
 
-    A placeholder is open at both ends and has only the source's ``film_id``, if any. Returns the
-    placeholders with ``rentals`` and ``first_rental``.
+    A placeholder is open at both ends and has only the source's ``film_id``, if any, until a merge fills
+    it in. Returns the placeholders with ``rentals`` and ``first_rental``.
     """
     dimension = draft.read(DIM_INVENTORY)
     loans = rental.select("inventory_id", "rental_id", "rental_date")
@@ -92,12 +92,3 @@ def infer_discs(draft: Draft, rental: DataFrame, inventory: DataFrame) -> DataFr
     blanks = (f"NULL AS {attribute}" for attribute in FILM_ATTRIBUTES if attribute != "film_id")
     draft.append(DIM_INVENTORY, placeholders.selectExpr("*", "1 AS version_no", "true AS is_inferred", *blanks))
     return placeholders.select("inventory_pk", "inventory_id", "film_id", "rentals", "first_rental")
-
-
-def complete_placeholders(draft: Draft) -> None:
-    """Give each placeholder whose disc has since been merged the attributes of that first real version."""
-    dimension, filled = draft.read(DIM_INVENTORY), [*FILM_ATTRIBUTES, "is_inferred"]
-    successors = dimension.where("version_no = 2").select("inventory_id", *filled)
-    completed = dimension.where("is_inferred").drop(*filled).join(successors, "inventory_id")
-    if not completed.isEmpty():
-        draft.replace(DIM_INVENTORY, dimension.join(completed, "inventory_pk", "left_anti").unionByName(completed))

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.money import or_zero, total
-from starloom.maintenance.history import complete_placeholders, infer_discs
+from starloom.maintenance.history import infer_discs
 from starloom.operators.frames import aggregate, union_all
 from starloom.plans.calendar import event_days, extend_calendar
 from starloom.plans.facts import with_dimension_columns
 from starloom.schema.core import DIM_DATE, FACT_PAYMENT, FACT_RENTAL
-from starloom.schema.staging import INVENTORY, PAYMENT, RENTAL
+from starloom.schema.staging import PAYMENT, RENTAL
+from starloom.sources.tables import Sources
 from starloom.storage.warehouse import Draft, Release
 
 
-def add_missing_days(draft: Draft) -> None:
+def add_missing_days(draft: Draft, sources: Sources) -> None:
     """Extend the calendar over every staged rental, return and payment."""
     extend_calendar(draft, event_days(draft.read(RENTAL), draft.read(PAYMENT)))
 
 
-def add_missing_discs(draft: Draft) -> None:
-    """Fill in the placeholders of discs that have turned up, and add some for rented discs that have not."""
-    complete_placeholders(draft)
-    infer_discs(draft, draft.read(RENTAL), draft.read(INVENTORY))
+def add_missing_discs(draft: Draft, sources: Sources) -> None:
+    """Add placeholders for rented discs without a version. Staging has changed discs only, so the source is asked."""
+    infer_discs(draft, draft.read(RENTAL), sources["inventory"])
 
 
 def repair_summary(before: Release, after: Release) -> DataFrame:

@@ -21,6 +21,9 @@ ignore          none active   otherwise
 
 Attributes are never compared, and stamps are taken as they come, so a range can be empty or inverted.
 
+A *placeholder* stands in for a key that has not arrived, and counts as no version. The key's first real
+version takes its place and its surrogate key, so facts that point at it stay single and stay right.
+
 The changes of many runs can be merged at once, with the result of merging run by run, surrogate keys
 included. A key changes at most once per run, so the number of runs bounds every window here.
 """
@@ -57,11 +60,12 @@ _ACTION = """
 
 @dataclass(frozen=True)
 class History:
-    """The columns that are particular to one dimension."""
+    """The columns that are particular to one dimension, and the SQL condition that marks a placeholder."""
 
     surrogate_key: str
     natural_key: str
     attributes: Sequence[str]
+    placeholder: str = "false"
 
 
 def _as_given(changes: DataFrame) -> DataFrame:
@@ -85,11 +89,18 @@ def _follow_runs(changes: DataFrame, key: str, stored_versions: str, stored_acti
     )
 
 
-def classify_changes(dimension: DataFrame, changes: DataFrame, key: str, resolve: Resolver = _as_given) -> DataFrame:
-    """Add to each change its ``action`` and the state it meets: ``versions_before`` and ``was_active``."""
+def classify_changes(
+    dimension: DataFrame, changes: DataFrame, key: str, resolve: Resolver = _as_given, placeholder_key: str = "NULL"
+) -> DataFrame:
+    """Add to each change its ``action`` and the state it meets: ``versions_before`` and ``was_active``.
+
+    ``placeholder_key`` is SQL for a placeholder's surrogate key, null for a version. It comes back as ``reserved_key``.
+    """
     # Narrowing to the changed keys first spares a large dimension the shuffle when changes are few.
     touched = dimension.join(changes.select(key), key, "left_semi")
-    stored = aggregate(touched, [key], "max(version_no) AS _versions", "bool_or(is_active) AS _active")
+    real = f"FILTER (WHERE {placeholder_key} IS NULL)"
+    state = f"max(version_no) {real} AS _versions", f"bool_or(is_active) {real} AS _active"
+    stored = aggregate(touched, [key], *state, f"max(CAST({placeholder_key} AS BIGINT)) AS reserved_key")
     # Both sides are shuffled by key in any case, and a merge join leaves them so for the windows.
     met = resolve(changes).join(stored.hint("merge"), key, "left")
     followed = _follow_runs(met, key, "coalesce(_versions, 0)", "_active <=> true")
@@ -127,22 +138,33 @@ def merge_changes(
         lambda: require_unique(changes, [key, "run_no"], "change set"),
         lambda: greatest_key(dimension, history.surrogate_key),
     )
-    # Changes that add no version sort last, where the numbers they get go unused.
-    ranked = classify_changes(dimension, changes, key, resolve).selectExpr(
-        "* EXCEPT (action)", f"NOT {_ADDS_VERSION} AS _adds_none", "versions_before > 0 AS _known"
+    surrogate = history.surrogate_key
+    classified = classify_changes(dimension, changes, key, resolve, f"if({history.placeholder}, {surrogate}, NULL)")
+    # Changes that need no new key sort last, where the numbers they get go unused.
+    ranked = classified.selectExpr(
+        "* EXCEPT (action)",
+        "versions_before > 0 AS _known",
+        f"{_ADDS_VERSION} AND NOT _known AND reserved_key IS NOT NULL AS _fills",
+        f"_fills OR NOT {_ADDS_VERSION} AS _needs_no_key",
     )
-    numbered = with_serial_key(ranked, history.surrogate_key, ["_adds_none", "run_no", "_known", key], last_key)
+    numbered = with_serial_key(ranked, "_serial", ["_needs_no_key", "run_no", "_known", key], last_key)
+    added = _added_versions(numbered, history, f"if(_fills, reserved_key, _serial) AS {surrogate}")
 
-    closings = numbered.where("is_first_change AND was_active").selectExpr(key, f"{_CHANGE_TIME} AS _closed")
-    kept = dimension.join(closings, key, "left").withColumns(
+    endings = numbered.where("is_first_change AND was_active OR _fills")
+    met = dimension.join(endings.selectExpr(key, "_fills", f"{_CHANGE_TIME} AS _closed"), key, "left")
+    kept = met.where("_fills IS NOT TRUE").withColumns(
         {
             "effective_date_to": F.expr("coalesce(if(is_active, _closed, NULL), effective_date_to)"),
             "is_active": F.expr("is_active AND _closed IS NULL"),
         }
     )
-    return kept.select(dimension.columns).unionByName(_added_versions(numbered, history, history.surrogate_key))
+    return kept.select(dimension.columns).unionByName(added)
+
 
+def bounds_as_text(versions: DataFrame, exact: bool = False) -> DataFrame:
+    """Show the validity bounds as text, since many clients cannot hold a time in the year 9999.
 
-def bounds_as_text(versions: DataFrame) -> DataFrame:
-    """Show the validity bounds as text, since many clients cannot hold a time in the year 9999."""
-    return versions.withColumns({bound: F.expr(time_text(bound)) for bound in VALIDITY_COLUMNS[:2]})
+    Fractions of a second are cut, unless the bounds are to be ``exact``.
+    """
+    shown = {bound: f"CAST({bound} AS STRING)" if exact else time_text(bound) for bound in VALIDITY_COLUMNS[:2]}
+    return versions.withColumns({bound: F.expr(text) for bound, text in shown.items()})

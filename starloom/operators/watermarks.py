@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.times import BEGINNING_OF_TIME, nth_time, time_array, time_literal
+from starloom.functions.times import BEGINNING_OF_TIME, day_literal, nth_time, time_array, time_literal
 from starloom.operators.frames import aggregate
 
 
@@ -31,8 +31,14 @@ def changed_after(watermark: str) -> str:
     return f"(last_update > {watermark} OR (deleted IS NOT NULL AND deleted > {watermark}))"
 
 
-def changes_since(rows: DataFrame, watermark: datetime) -> DataFrame:
-    """The rows that a load with this watermark takes; those stamped in the future are taken every time."""
+def changes_since(rows: DataFrame, watermark: datetime, change_day: str | None = None) -> DataFrame:
+    """The rows that a load with this watermark takes; those stamped in the future are taken every time.
+
+    Spark skips no Parquet data by a wall-clock time. If the rows have a date column ``change_day``, the day
+    of the later of their stamps or null, it lets the scan pass over the folders and row groups of earlier days.
+    """
+    if change_day:
+        rows = rows.where(f"{change_day} >= {day_literal(watermark.date())} OR {change_day} IS NULL")
     return rows.where(changed_after(time_literal(watermark)))
 
 

@@ -80,7 +80,7 @@ class Dimension:
 DISCS = Dimension(
     DIM_INVENTORY,
     INVENTORY,
-    History("inventory_pk", "inventory_id", (*FILM_ATTRIBUTES, "is_inferred")),
+    History("inventory_pk", "inventory_id", (*FILM_ATTRIBUTES, "is_inferred"), placeholder="is_inferred"),
     _with_film,
 )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.money import total
 from starloom.operators.frames import aggregate, count_copies
 from starloom.operators.keys import with_row_key
-from starloom.operators.skew import clustered, lookup_join
+from starloom.operators.skew import HotKeys, clustered, lookup_join
 from starloom.plans.calendar import with_day_key
 from starloom.schema.core import DIM_DATE, DIM_INVENTORY, DIM_STAFF, FACT_PAYMENT, FACT_RENTAL, FACTS
 from starloom.schema.spec import Table
@@ -19,6 +19,14 @@ from starloom.sources.tables import Sources
 from starloom.storage.warehouse import Draft, Release
 
 
+def events_of(sources: Sources) -> tuple[DataFrame, DataFrame]:
+    """The payments and the rentals, each to be searched for hot values of all its join keys in one scan."""
+    payment, rental = sources["payment"], sources["rental"]
+    HotKeys.expect(payment, "rental_id", "staff_id")
+    HotKeys.expect(rental, "rental_id", "inventory_id", "staff_id")
+    return payment, rental
+
+
 def _with_every_version(rows: DataFrame, dimension: DataFrame, name: str, keys_from: DataFrame) -> DataFrame:
     """Swap ``<name>_id`` for ``<name>_fk``, once per version of that id."""
     keys = dimension.selectExpr(f"{name}_id", f"{name}_pk AS {name}_fk")
@@ -31,7 +39,7 @@ def payment_facts(sources: Sources, calendar: DataFrame, discs: DataFrame, staff
     Payments that lack a rental, a version or a calendar day drop out. ``amount`` counts every repeat
     of a payment or of its rental.
     """
-    payment, rental = sources["payment"], sources["rental"]
+    payment, rental = events_of(sources)
     rentals = _with_every_version(rental.select("rental_id", "inventory_id"), discs, "inventory", rental)
     # Copies of a rental become a factor, so that they multiply the amount but not the joined rows.
     rentals = count_copies(clustered(rentals, "rental_id", rental))
@@ -53,7 +61,7 @@ def rental_facts(sources: Sources, calendar: DataFrame, discs: DataFrame, staff:
     Every repeat of the rental pairs with every one of its payment rows. ``cnt`` counts the pairs and
     ``amount`` sums them; an unpaid rental counts its own rows and has no amount.
     """
-    payment, rental = sources["payment"], sources["rental"]
+    payment, rental = events_of(sources)
     dated = with_day_key(rental, "rental_date", calendar, "rental_date_fk")
     dated = with_day_key(dated, "return_date", calendar, "return_date_fk", "left")
     rentals = count_copies(clustered(dated.drop("rental_date", "return_date", "customer_id"), "rental_id", rental))

@@ -8,17 +8,18 @@ existing warehouse; the others set up a new one. The daily refresh of a standing
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.times import time_literal
+from starloom.functions.times import DaySpan, time_literal
 from starloom.operators.constraints import ConstraintViolation
 from starloom.operators.frames import aggregate, union_all
 from starloom.operators.scd2 import bounds_as_text
 from starloom.plans import point_in_time, summaries
-from starloom.plans.calendar import event_days, extend_calendar
-from starloom.plans.dimensions import DIMENSIONS, DISCS, EMPLOYEES, UNIQUE_EMPLOYEES, Dimension, store_locations
+from starloom.plans.calendar import days, event_days, extend_calendar
+from starloom.plans.change_feed import change_feed
+from starloom.plans.dimensions import DISCS, EMPLOYEES, UNIQUE_EMPLOYEES, Dimension, store_locations
 from starloom.plans.facts import rebuild_fact, reset_facts, with_dimension_columns
 from starloom.plans.load import (
     LoadOptions,
@@ -155,14 +156,26 @@ def watermark_advance(
     return summaries.watermark_moves(draft.base, warehouse.release())
 
 
-def dim_date(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Give the warehouse a calendar that runs from its first rental, return or payment to its last.
+def dim_date(
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
+    """Give the warehouse a calendar from ``first`` through ``last``, keeping any days that it has.
 
-    Returns the whole calendar, one row per day.
+    A bound that is not given is the day of the earliest or latest rental, return or payment. Returns the
+    whole calendar, one row per day.
     """
     warehouse, sources = Warehouse(spark, location), Sources.in_folder(spark, source_dir)
-    with warehouse.draft() as draft:
-        extend_calendar(draft, event_days(sources["rental"], sources["payment"]))
+    if not (first and last):
+        events = event_days(sources["rental"], sources["payment"])
+        earliest, latest = events.selectExpr("min(date_actual)", "max(date_actual)").first()
+        first, last = first or earliest, last or latest
+    if first and last:
+        with warehouse.draft() as draft:
+            extend_calendar(draft, days(spark, DaySpan(first, last)))
     return warehouse.read(core.DIM_DATE)
 
 
@@ -212,17 +225,14 @@ def dimension_change_feed(
 ) -> DataFrame:
     """List the versions that the current load inserts, opens and closes.
 
-    A mart that keeps its own copy of the dimensions can apply these rows instead of copying them again.
+    Each comes with all its attributes and exact bounds, so a mart that keeps its own copy of the dimensions
+    can apply these rows, as ``starloom.plans.change_feed.apply_feed`` does, instead of copying them again.
     """
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
     take_over(warehouse, sources)
     with warehouse.draft() as draft:
         refresh_dimensions(draft, sources, run_ts)
-    changes = (
-        summaries.version_changes(draft.base, draft, d).selectExpr(*summaries.version_identity(d), "change")
-        for d in DIMENSIONS
-    )
-    return bounds_as_text(union_all(changes).where("change IS NOT NULL"))
+    return bounds_as_text(change_feed(draft.base, draft), exact=True)
 
 
 def _with_history(
@@ -339,7 +349,8 @@ def full_load_rollback(
     """Run the loads of ``full_load_incremental`` at a site that allows each employee one row only.
 
     A load that would add a second publishes nothing, and the next takes all changes since the last
-    published one. One row per run says whether it got through and what readers saw afterwards.
+    published one. One row per run says whether it got through and what readers saw afterwards. All employees
+    at fault are listed in the warehouse's ``violations``.
     """
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
     outcomes = []

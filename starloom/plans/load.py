@@ -22,7 +22,7 @@ from starloom.sources.tables import Sources
 from starloom.storage.scratch import scratch_scope
 from starloom.storage.warehouse import Draft, Warehouse
 
-Repair = Callable[[Draft], None]
+Repair = Callable[[Draft, Sources], None]
 """A step between the merges and the facts that adds what the facts would lack. Repeating it must do no harm."""
 
 
@@ -35,12 +35,16 @@ class LoadOptions:
         dimensions: the dimensions with history, such as ``UNIQUE_EMPLOYEES`` in place of ``EMPLOYEES``.
         repairs: see ``starloom.maintenance.repairs``.
         facts: ``FACTS`` or ``MONTHLY_FACTS``.
+        change_day: a date column of the discs and employees by which unchanged ones are skipped unread.
+
+    The warehouse remembers unique employees and monthly facts, so later loads need not ask for them again.
     """
 
     calendar: DaySpan = CALENDAR
     dimensions: Sequence[Dimension] = DIMENSIONS
     repairs: Sequence[Repair] = ()
     facts: Sequence[Table] = FACTS
+    change_day: str | None = None
 
 
 STANDARD = LoadOptions()
@@ -66,25 +70,26 @@ def merge_dimensions(draft: Draft, dimensions: Sequence[Dimension] = DIMENSIONS)
     concurrently(draft.spark, *(partial(merge_staged, draft, dimension) for dimension in unmerged))
 
 
-def refresh_dimensions(
-    draft: Draft, sources: Sources, run_ts: datetime, dimensions: Sequence[Dimension] = DIMENSIONS
-) -> None:
+def refresh_dimensions(draft: Draft, sources: Sources, run_ts: datetime, options: LoadOptions = STANDARD) -> None:
     """Stage what the dimensions are made from, and merge it into them."""
-    stage(draft, sources, run_ts, DIMENSION_SOURCES)
-    merge_dimensions(draft, dimensions)
+    stage(draft, sources, run_ts, DIMENSION_SOURCES, options.change_day)
+    merge_dimensions(draft, options.dimensions)
+
 
+def rebuild_facts(draft: Draft, facts: Sequence[Table] = FACTS) -> None:
+    """Replace, from the staged rentals and payments, each fact that this draft has not written yet."""
+    staged, unbuilt = staged_sources(draft), [fact for fact in facts if not draft.has_written(fact)]
+    concurrently(draft.spark, *(partial(rebuild_fact, draft, fact, staged) for fact in unbuilt))
 
-def refresh_core(draft: Draft, options: LoadOptions = STANDARD) -> None:
-    """Merge both dimensions, make any repairs, then replace both facts, reading stored tables only.
+
+def refresh_core(draft: Draft, dimensions: Sequence[Dimension] = DIMENSIONS, facts: Sequence[Table] = FACTS) -> None:
+    """Merge the dimensions, then replace the facts, reading stored tables only.
 
     Each call on a new draft merges the staged changes again, so call it once per staging run.
     Tables that a resumed draft holds already are skipped.
     """
-    merge_dimensions(draft, options.dimensions)
-    for repair in options.repairs:
-        repair(draft)
-    unbuilt = [fact for fact in options.facts if not draft.has_written(fact)]
-    concurrently(draft.spark, *(partial(rebuild_fact, draft, fact, staged_sources(draft)) for fact in unbuilt))
+    merge_dimensions(draft, dimensions)
+    rebuild_facts(draft, facts)
 
 
 def begin_load(warehouse: Warehouse, run_ts: datetime) -> Draft:
@@ -108,9 +113,11 @@ def full_load(warehouse: Warehouse, sources: Sources, run_ts: datetime, options:
             draft.spark,
             partial(set_up, draft, options.calendar),
             partial(stage, draft, sources, run_ts, FACT_SOURCES),
-            partial(refresh_dimensions, draft, sources, run_ts, options.dimensions),
+            partial(refresh_dimensions, draft, sources, run_ts, options),
         )
-        refresh_core(draft, options)
+        for repair in options.repairs:
+            repair(draft, sources)
+        rebuild_facts(draft, options.facts)
     return True
 
 

@@ -13,6 +13,7 @@ from starloom.operators.frames import aggregate
 from starloom.operators.skew import clustered, lookup_join
 from starloom.operators.validity import with_version_at
 from starloom.plans.calendar import with_day_key
+from starloom.plans.facts import events_of
 from starloom.schema.core import (
     DIM_DATE,
     DIM_INVENTORY,
@@ -53,7 +54,7 @@ def payments_with_versions(
 
 def rebuild_payments(draft: Draft, sources: Sources) -> None:
     """Replace the fact that has one row per distinct payment within the calendar."""
-    payment, rental = sources["payment"], sources["rental"]
+    payment, rental = events_of(sources)
     discs, staff = draft.read(DIM_INVENTORY), draft.read(DIM_STAFF)
     payments = payments_with_versions(payment, rental, discs, _DISC_KEYS, staff, _STAFF_KEYS)
     dated = with_day_key(payments, "payment_date", draft.read(DIM_DATE), "payment_date_fk")
@@ -62,7 +63,7 @@ def rebuild_payments(draft: Draft, sources: Sources) -> None:
 
 def rebuild_rentals(draft: Draft, sources: Sources) -> None:
     """Replace the fact that has one row per rental begun within the calendar, with its payments' total."""
-    payment, rental = sources["payment"], sources["rental"]
+    payment, rental = events_of(sources)
     payments = clustered(payment, "rental_id").distinct()
     paid = aggregate(payments, ["rental_id"], "count(*) AS payments", f"{total('amount')} AS amount")
     rows = distinct_rentals(rental).join(paid, "rental_id", "left").fillna({"payments": 0})

@@ -183,8 +183,11 @@ BOTH_DIMENSIONS = """(
     SELECT 'staff' AS dimension, staff_id AS natural_id, staff_pk AS surrogate_key, * FROM staff_versions)"""
 
 VERSION_CHANGES_SQL = f"""{WITH_VERSIONS}
-    SELECT dimension, natural_id, version_no, surrogate_key, {BOUNDS_AS_TEXT}, is_active,
-           CASE WHEN NOT is_current THEN 'closed' WHEN is_first THEN 'inserted' ELSE 'opened' END AS change
+    SELECT dimension, natural_id, version_no, surrogate_key, effective_date_from::VARCHAR AS effective_date_from,
+           effective_date_to::VARCHAR AS effective_date_to, is_active,
+           CASE WHEN NOT is_current THEN 'closed' WHEN is_first THEN 'inserted' ELSE 'opened' END AS change,
+           film_id, title, rental_duration, rental_rate, length, rating,
+           if(dimension = 'inventory', false, NULL) AS is_inferred, first_name, last_name, address, district, city_name
     FROM {BOTH_DIMENSIONS} WHERE is_current OR (closed_by_current AND deleted IS NULL)"""
 
 

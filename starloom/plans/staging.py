@@ -32,17 +32,24 @@ def adopt_log(warehouse: Warehouse, load_log: DataFrame) -> None:
         warehouse.replace(WATERMARK_LOG, load_log)
 
 
-def stage(draft: Draft, sources: Sources, run_ts: datetime, tables: Sequence[Table] = SOURCE_TABLES) -> None:
+def stage(
+    draft: Draft,
+    sources: Sources,
+    run_ts: datetime,
+    tables: Sequence[Table] = SOURCE_TABLES,
+    change_day: str | None = None,
+) -> None:
     """Replace the given staging tables, side by side and without a shuffle.
 
     Discs and employees are staged as far as they changed since their published watermark, and the log
     gains ``run_ts`` for them even if nothing did. Tables that a resumed draft holds already are skipped.
+    For ``change_day`` see ``changes_since``.
     """
 
     def load(table: Table) -> None:
         rows = sources[table.bare_name]
         if table in CHANGE_EXTRACTS:
-            rows = changes_since(rows, watermark_of(draft.base, table))
+            rows = changes_since(rows, watermark_of(draft.base, table), change_day)
         draft.replace(table, rows)
 
     loads = [partial(load, table) for table in tables if not draft.has_written(table)]

@@ -85,12 +85,13 @@ def version_changes(before: Release, after: Release, dimension: Dimension) -> Da
     """The later release's versions with what happened to each since the earlier one.
 
     ``change`` is ``inserted`` for a key's first version, ``opened`` for a later one, ``closed`` for
-    a version that turned inactive, and null for the rest.
+    a version that turned inactive, ``completed`` for a placeholder that was filled in, and null for the rest.
     """
-    key = dimension.history.surrogate_key
-    earlier = before.read(dimension.table).selectExpr(key, "is_active AS was_active")
-    change = """CASE
+    key, placeholder = dimension.history.surrogate_key, dimension.history.placeholder
+    earlier = before.read(dimension.table).selectExpr(key, "is_active AS was_active", f"{placeholder} AS stood_in")
+    change = f"""CASE
         WHEN was_active IS NULL THEN if(version_no = 1, 'inserted', 'opened')
+        WHEN stood_in AND NOT {placeholder} THEN 'completed'
         WHEN was_active AND NOT is_active THEN 'closed'
     END"""
     compared = after.read(dimension.table).join(earlier, key, "left")
@@ -103,9 +104,8 @@ def core_summary(before: Release, after: Release) -> DataFrame:
         version_changes(before, after, d).selectExpr(f"'{d.table.name}' AS table_name", "change", "is_active")
         for d in DIMENSIONS
     )
-    changes = aggregate(
-        versions, ["table_name"], "count_if(change != 'closed') AS added", "count_if(change = 'closed') AS closed"
-    )
+    counts = "count_if(change IN ('inserted', 'opened')) AS added", "count_if(change = 'closed') AS closed"
+    changes = aggregate(versions, ["table_name"], *counts)
     totals = table_totals(after, [*(dimension.table for dimension in DIMENSIONS), *FACTS])
     is_fact = "active_rows IS NULL"
     return totals.join(changes, "table_name", "left").selectExpr(

@@ -36,17 +36,22 @@ class Sources:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open_table(name)
+            # Threads that open a table at once all get the first one's, and so share what is learnt about it.
+            self._opened.setdefault(name, self._open_table(name))
         return self._opened[name]
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet", **options: str) -> Sources:
-        """Files or folders named ``<table>.<file_format>``, read with their declared schemas."""
-        return cls(
-            lambda name: spark.read.load(
-                f"{folder}/{name}.{file_format}", format=file_format, schema=SOURCE_SCHEMAS[name], **options
-            )
-        )
+    def in_folder(
+        cls, spark: SparkSession, folder: str, file_format: str = "parquet", change_day: str | None = None, **options: str
+    ) -> Sources:
+        """Files or folders named ``<table>.<file_format>``, read with their declared schemas.
+
+        ``change_day`` names a further date column, or folder level, of the discs and employees.
+        """
+        schemas = dict(SOURCE_SCHEMAS)
+        if change_day:
+            schemas |= {table.bare_name: f"{table.ddl}, {change_day} date" for table in CHANGE_EXTRACTS}
+        return cls(lambda name: spark.read.load(f"{folder}/{name}.{file_format}", file_format, schemas[name], **options))
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, namespace: str) -> Sources:

@@ -9,10 +9,14 @@ from decimal import Decimal
 import pytest
 
 from starloom.functions.times import BEGINNING_OF_TIME, DaySpan
+from starloom.maintenance import jobs as maintenance
 from starloom.maintenance.repairs import add_missing_days, add_missing_discs
+from starloom.operators import skew
 from starloom.operators.constraints import ConstraintViolation
+from starloom.operators.watermarks import changes_since
 from starloom.plans import jobs, load
-from starloom.plans.dimensions import DISCS, UNIQUE_EMPLOYEES
+from starloom.plans.change_feed import apply_feed, change_feed
+from starloom.plans.dimensions import DIMENSIONS, DISCS, UNIQUE_EMPLOYEES
 from starloom.plans.facts import reset_facts
 from starloom.plans.load import LoadOptions, full_load
 from starloom.plans.staging import stage, watermark_of
@@ -23,7 +27,7 @@ from starloom.sources.tables import Sources
 from starloom.storage.warehouse import Warehouse
 from tests.awkward_sources import SNAPSHOT_TIMES, awkward_tables
 from tests.row_model import merge_run
-from tests.support import at, rows_of, sources_of
+from tests.support import at, plan_of, rows_of, sources_of
 
 JANUARY = LoadOptions(calendar=DaySpan(date(2020, 1, 1), date(2020, 1, 31)))
 OLD, FIRST_RUN, CHANGED, SECOND_RUN = map(at, ["2019-01-01", "2020-03-01", "2020-03-15", "2020-04-01"])
@@ -137,16 +141,54 @@ def test_an_interrupted_load_resumes_from_stored_state_alone(spark, loaded, monk
     _assert_second_load(reopened)
 
 
-def test_repairs_keep_every_event_and_a_placeholder_is_completed_when_its_disc_arrives(spark, warehouse):
+@pytest.mark.parametrize("deleted", [None, CHANGED], ids=["live", "deleted"])
+def test_repairs_keep_every_event_and_an_arriving_disc_fills_its_placeholder(spark, warehouse, deleted):
     repairing = replace(JANUARY, repairs=(add_missing_days, add_missing_discs))
     full_load(warehouse, sources_of(spark, **FIRST), FIRST_RUN, repairing)
     assert [warehouse.read(fact).count() for fact in FACTS] == [5, 5]
     assert rows_of(warehouse.read(DIM_INVENTORY).where("is_inferred"), "inventory_pk", "inventory_id") == [(3, 9)]
 
-    arrived = FIRST | {"inventory": [(9, 1, 1, CHANGED, None)]}
-    full_load(warehouse, sources_of(spark, **arrived), SECOND_RUN, repairing)
-    versions = warehouse.read(DIM_INVENTORY).where("inventory_id = 9")
-    assert rows_of(versions, "inventory_pk", "title", "is_inferred") == [(3, "A", False), (4, "A", False)]
+    arrived = FIRST | {"inventory": [(9, 1, 1, CHANGED, deleted), (20, 1, 1, CHANGED, None)]}
+    full_load(warehouse, sources_of(spark, **arrived), SECOND_RUN)
+    versions = warehouse.read(DIM_INVENTORY).where("inventory_id > 2")
+    assert rows_of(versions, "inventory_pk", "version_no", "title", "is_inferred", "is_active") == [
+        (3, 1, "A", False, deleted is None),
+        (4, 1, "A", False, True),
+    ]
+    assert rows_of(warehouse.read(FACT_PAYMENT).where("payment_id = 104"), "amount", "inventory_fk") == [(5, 3)]
+    feed = change_feed(warehouse.release(1), warehouse.release(2))
+    assert rows_of(feed, "natural_id", "change") == [(9, "completed"), (20, "inserted")]
+
+
+def test_a_repair_knows_the_film_of_a_disc_that_did_not_change(spark, warehouse, awkward_dir):
+    maintenance.full_load_with_repairs(spark, awkward_dir, warehouse.location)
+    expected = rows_of(maintenance.dim_inventory_inferred_members(spark, awkward_dir), "inventory_id", "film_id")
+    assert rows_of(warehouse.read(DIM_INVENTORY).where("is_inferred"), "inventory_id", "film_id") == expected
+    assert any(film is not None for _, film in expected)
+
+
+def test_applying_the_change_feed_to_the_earlier_dimensions_gives_the_later_ones(spark, warehouse, awkward_dir):
+    feed = jobs.dimension_change_feed(spark, awkward_dir, warehouse.location)
+    for dimension in DIMENSIONS:
+        earlier, later = (warehouse.release(number).read(dimension.table) for number in (1, 2))
+        assert rows_of(apply_feed(earlier, feed, dimension)) == rows_of(later) != rows_of(earlier)
+
+
+def test_rebuilding_both_facts_searches_each_table_for_hot_keys_once(loaded, without_broadcasts, monkeypatch):
+    searched, search = [], skew.frequent_values
+    monkeypatch.setattr(skew, "frequent_values", lambda rows, *more: searched.append(rows) or search(rows, *more))
+    with loaded.draft() as draft:
+        load.rebuild_facts(draft)
+    assert sorted(rows.columns[0] for rows in searched) == ["payment_id", "rental_id"]
+
+
+def test_a_change_day_lets_an_extract_skip_the_folders_of_earlier_days(spark, tmp_path):
+    discs = [(1, 1, 1, OLD, None), (2, 1, 1, OLD, CHANGED), (3, 1, 1, at("2020-03-01 00:01"), None)]
+    dated = sources_of(spark, inventory=discs)["inventory"].selectExpr("*", "date(greatest(last_update, deleted)) AS day")
+    dated.write.partitionBy("day").parquet(str(tmp_path / "inventory.parquet"))
+    changes = changes_since(Sources.in_folder(spark, str(tmp_path), change_day="day")["inventory"], FIRST_RUN, "day")
+    assert rows_of(changes.drop("day")) == discs[1:]
+    assert "2020-03-01" in plan_of(changes).partition("PartitionFilters")[2].partition("]")[0]
 
 
 def test_resetting_empties_the_facts_and_nothing_else(loaded):
@@ -208,8 +250,8 @@ def _fact_rows(tables, time, discs, staff):
     return [sum(discs[disc] * staff[employee] for *_, disc, employee in rows) for rows in (payments, rentals)]
 
 
-def test_rolled_back_runs_agree_with_the_row_model(spark, awkward_dir):
-    tables = awkward_tables()
+def test_rolled_back_runs_and_all_their_keys_agree_with_the_row_model(spark, warehouse, awkward_dir):
+    tables, at_fault = awkward_tables(), []
     addresses = {row[0] for row in tables["address"] if row[3] in dict(tables["city"])}
     lookups = {"inventory": {r[0] for r in tables["film"]}, "staff": {s for s, a in tables["store"] if a in addresses}}
     published, watermark, visible, expected = {"inventory": [], "staff": []}, BEGINNING_OF_TIME, (), []
@@ -219,10 +261,20 @@ def test_rolled_back_runs_agree_with_the_row_model(spark, awkward_dir):
             merge_run(versions, _taken(tables, name, time, watermark, lookups[name]))
         discs, staff = (Counter(version.key for version in versions) for versions in merged.values())
         conflicts = sum(count > 1 for count in staff.values())
+        at_fault += [([str(employee)], count) for employee, count in staff.items() if count > 1]
         if not conflicts:
             published, watermark = merged, time
             visible = (time, discs.total(), staff.total(), *_fact_rows(tables, time, discs, staff))
         expected.append((run_no, time, not conflicts, conflicts, *visible))
 
     assert [row[2] for row in expected] == [True, True, False, False]
-    assert rows_of(jobs.full_load_rollback(spark, awkward_dir)) == expected
+    assert rows_of(jobs.full_load_rollback(spark, awkward_dir, warehouse.location)) == expected
+    assert rows_of(warehouse.violations(), "key", "row_count") == sorted(at_fault)
+
+
+def test_every_key_of_a_refused_load_is_reported_and_nothing_is_published(spark, warehouse, sample):
+    runs = jobs.full_load_rollback(spark, sample, warehouse.location).collect()
+    reported = warehouse.violations().where("constraint = 'unique(staff_id)'").distinct().groupBy("draft").count()
+    conflicts = sorted((run.conflicting_staff,) for run in runs if not run.published)
+    assert rows_of(reported, "count") == conflicts and conflicts[-1] == (85,)
+    assert warehouse.release().number == 1 and warehouse.read(WATERMARK_LOG).count() == 2
