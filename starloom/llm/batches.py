@@ -18,6 +18,8 @@ from starloom.llm.arrays import offsets_of, stable_order
 BATCH_BYTES = 2 << 20
 """Text handled at once. Working arrays are some tens of times as large; a longer text is a batch of its own."""
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = dict[str, np.ndarray | pa.Array | list]
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,7 +40,11 @@ def _supply_package(context: SparkContext) -> None:
 
 
 def _batch_maker(rows: DataFrame, ddl: str) -> Callable[[Columns], pa.RecordBatch]:
-    _supply_package(rows.sparkSession.sparkContext)
+    spark = rows.sparkSession
+    _supply_package(spark.sparkContext)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        # Spark's default of 64 MiB is held several times over, off the heap, on its way to each worker.
+        spark.conf.set(ARROW_BATCH_SETTING, 4 * BATCH_BYTES)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
     return lambda columns: pa.RecordBatch.from_pydict(columns, schema)
 
@@ -73,10 +79,11 @@ def map_groups(
 
 
 def text_batches(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Batches:
-    """Cut batches between rows, so that each holds ``batch_bytes`` of ``text`` and at most one text more."""
+    """Cut batches between rows, so that each holds at most ``batch_bytes`` of ``text`` and one text more."""
     for batch in batches:
         _, offsets = binary_parts(batch["text"])
-        cuts = np.flatnonzero(np.diff(offsets[:-1] // batch_bytes)) + 1
+        even_size = offsets[-1] // (offsets[-1] // batch_bytes + 1) + 1
+        cuts = np.flatnonzero(np.diff(offsets[:-1] // even_size)) + 1
         for first, end in pairwise([0, *cuts, batch.num_rows]):
             yield batch.slice(first, end - first)
 

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import GOLDEN_RATIO, mix
+from starloom.llm.arrays import GOLDEN_RATIO, mix, offsets_of, stable_order
 
 BITS_PER_ENTRY = 16
 """With five bits set per entry, all in one 64-bit word, about one probe in 200 is a false positive."""
 
 _BITS_SET = 5
-SHARDS_PER_FETCH_BYTES = 32 << 20
+
+BROADCAST_PART_BYTES = 16 << 20
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -48,31 +49,21 @@ def build_shard(keys: np.ndarray, levels: np.ndarray, words: int) -> bytes:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The ``bits`` of all shards in a row, with the ``starts`` and ``sizes`` of the shards in words."""
+    """Consecutive shards of a filter: their ``bits`` in a row, and the ``offsets`` of the shards in words."""
 
     bits: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def of_shard(cls, bits: bytes) -> BloomFilter:
-        """One shard by itself, for keys that belong to it."""
-        return cls(np.frombuffer(bits, "<u8"), np.array([0]), np.array([len(bits) // 8]))
+    offsets: np.ndarray
 
     @classmethod
-    def gather(cls, rows: DataFrame, shards: int, total_bytes: int) -> BloomFilter:
-        """Fetch rows of ``shard`` and ``bits``, whose size the caller has checked; a missing shard is empty."""
-        bits, filled = np.zeros(total_bytes // 8 + 1, "<u8"), 1
-        starts, sizes = np.zeros(shards, np.int64), np.ones(shards, np.int64)
-        for shard, words in _fetch(rows, math.ceil(total_bytes / SHARDS_PER_FETCH_BYTES)):
-            starts[shard], sizes[shard], bits[filled : filled + len(words)] = filled, len(words), words
-            filled += len(words)
-        return cls(bits, starts, sizes)
-
-    def levels(self, keys: np.ndarray, most: int) -> np.ndarray:
-        """Probe each key level by level until one fails or ``most`` have held. The answer is never too low."""
-        shards = shard_of(keys, len(self.starts))
-        starts, sizes = self.starts[shards], self.sizes[shards]
+    def of_shards(cls, *shards: bytes | None) -> BloomFilter:
+        """From the results of ``build_shard``; a missing shard is empty."""
+        shards = [bits or bytes(8) for bits in shards]
+        return cls(np.frombuffer(b"".join(shards), "<u8"), offsets_of([len(bits) // 8 for bits in shards]))
+
+    def levels(self, keys: np.ndarray, most: int, shards: np.ndarray | int = 0) -> np.ndarray:
+        """Probe each key in its shard level by level, until one fails or ``most`` have held; never too few hold."""
+        shards = np.broadcast_to(shards, keys.shape)
+        starts, sizes = self.offsets[shards], np.diff(self.offsets)[shards]
         levels, active = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(most):
             words, masks = _places(keys, level, sizes)
@@ -82,9 +73,33 @@ class BloomFilter:
         return levels
 
 
-def _fetch(rows: DataFrame, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The shards, fetched in parts so that the filter is not held several times over on its way."""
-    for part in range(parts):
-        fetched = rows.where(f"shard % {parts} = {part}").select("shard", "bits").toArrow()
-        for shard, bits in zip(fetched["shard"].to_pylist(), fetched["bits"]):
-            yield shard, np.frombuffer(bits.as_buffer(), "<u8")
+@dataclass(frozen=True)
+class BroadcastFilter:
+    """A whole filter on every worker. It is broadcast in parts, so that only one part at a time is under way."""
+
+    parts: list[Broadcast]
+    shards: int
+    shards_per_part: int
+
+    @classmethod
+    def send(cls, rows: DataFrame, shards: int, total_bytes: int) -> BroadcastFilter:
+        """Broadcast a stored table of ``shard`` and ``bits``, whose size the caller has checked."""
+        per_part, parts = math.ceil(shards / (total_bytes // BROADCAST_PART_BYTES + 1)), []
+        for first in range(0, shards, per_part):
+            bits = dict(rows.where(f"shard >= {first} AND shard < {first + per_part}").select("shard", "bits").collect())
+            part = BloomFilter.of_shards(*map(bits.get, range(first, first + per_part)))
+            parts.append(rows.sparkSession.sparkContext.broadcast(part))
+        return cls(parts, shards, per_part)
+
+    def levels(self, keys: np.ndarray, most: int) -> np.ndarray:
+        """As ``BloomFilter.levels``, for keys of any shard."""
+        parts, shards = np.divmod(shard_of(keys, self.shards), self.shards_per_part)
+        levels, ends = np.empty(len(keys), np.uint8), np.cumsum(np.bincount(parts))
+        for part, places in zip(self.parts, np.split(stable_order(parts), ends[:-1])):
+            levels[places] = part.value.levels(keys[places], most, shards[places])
+        return levels
+
+    def release(self) -> None:
+        """Free the filter everywhere, once all that was computed with it is stored."""
+        for part in self.parts:
+            part.destroy()

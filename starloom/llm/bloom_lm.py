@@ -31,7 +31,7 @@ from starloom.llm.batches import (
     map_texts,
     unbundled,
 )
-from starloom.llm.bloom import BloomFilter, build_shard, shard_of, words_for
+from starloom.llm.bloom import BloomFilter, BroadcastFilter, build_shard, shard_of, words_for
 from starloom.llm.corpus import stored, texts_of
 from starloom.llm.gram_join import sum_gram_weights
 from starloom.llm.words import Grams
@@ -156,15 +156,17 @@ def train_bloom_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> Bl
 
 def _score_by_broadcast(texts: DataFrame, model: BloomModel) -> DataFrame:
     smoothing, totals = model.smoothing, model.totals
-    shared = texts.sparkSession.sparkContext.broadcast(BloomFilter.gather(model.table, model.shards, totals.filter_bytes))
+    bloom = BroadcastFilter.send(model.table, model.shards, totals.filter_bytes)
 
     def score(batch: pa.RecordBatch) -> Columns:
         grams = Grams.of(batch["text"], smoothing.order)
         numbered = map(pd.factorize, grams.keys)
-        levels = np.array([shared.value.levels(distinct, totals.top_level)[numbers] for numbers, distinct in numbered])
+        levels = np.array([bloom.levels(distinct, totals.top_level)[numbers] for numbers, distinct in numbered])
         return {"doc_id": batch["doc_id"], "score": smoothing.log_probabilities(levels, grams.offsets, totals)}
 
-    return map_texts(texts, score, _SCORE_COLUMNS)
+    scores = stored(map_texts(texts, score, _SCORE_COLUMNS))
+    bloom.release()
+    return scores
 
 
 def _score_by_join(texts: DataFrame, model: BloomModel) -> DataFrame:
@@ -175,7 +177,7 @@ def _score_by_join(texts: DataFrame, model: BloomModel) -> DataFrame:
         return {"doc_id": batch["doc_id"], "keys": list_column(grams.keys.T.ravel(), grams.offsets * smoothing.order)}
 
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        bloom = BloomFilter.of_shard(shard["bits"][0].as_py() if len(shard) else bytes(8))
+        bloom = BloomFilter.of_shards(shard["bits"][0].as_py() if len(shard) else None)
         levels = bloom.levels(asked["key"].to_numpy(), totals.top_level)
         return pa.table({"key": asked["key"], "level": levels.astype(np.int16)})
 

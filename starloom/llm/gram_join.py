@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from starloom.llm.arrays import offsets_of, stable_order
 from starloom.llm.batches import Batches, Columns, list_column, map_groups, map_texts
-from starloom.llm.bloom import BloomFilter, build_shard, words_for
+from starloom.llm.bloom import BroadcastFilter, build_shard, words_for
 from starloom.llm.corpus import stored
 from starloom.operators.frames import aggregate
 
@@ -44,7 +44,7 @@ def _split_by_heat(weights: DataFrame, max_hot: int) -> tuple[DataFrame, DataFra
     return weights.where(f"{_HEAT} >= {lowest_heat}"), weights.where(f"{_HEAT} < {lowest_heat}"), entries - hot
 
 
-def _key_filter(rows: DataFrame, count: int) -> BloomFilter:
+def _key_filter(rows: DataFrame, count: int) -> BroadcastFilter:
     """A Bloom filter of the keys, which lets more through once they are too many for its size."""
     shards = math.ceil(count / KEYS_PER_FILTER_SHARD) or 1
     words = max(min(words_for(count), MAX_FILTER_BYTES // 8) // shards, 1)
@@ -54,7 +54,7 @@ def _key_filter(rows: DataFrame, count: int) -> BloomFilter:
         yield {"shard": [shard], "bits": [build_shard(keys, np.ones(len(keys), np.uint8), words)]}
 
     built = map_groups(rows.selectExpr(f"pmod(key, {shards}) AS shard", "key"), "shard", build, "shard int, bits binary")
-    return BloomFilter.gather(stored(built), shards, 8 * words * shards)
+    return BroadcastFilter.send(stored(built), shards, 8 * words * shards)
 
 
 def sum_gram_weights(
@@ -67,12 +67,11 @@ def sum_gram_weights(
     """
     hot, cold, cold_count = _split_by_heat(weights, max_hot)
     hot = hot.select("key", "weight").toArrow()
-    lookups = texts.sparkSession.sparkContext.broadcast(
-        (pd.Index(hot["key"].to_numpy()), hot["weight"].to_numpy(), _key_filter(cold, cold_count))
-    )
+    lookup = texts.sparkSession.sparkContext.broadcast((pd.Index(hot["key"].to_numpy()), hot["weight"].to_numpy()))
+    cold_filter = _key_filter(cold, cold_count)
 
     def resolve_hot(batch: pa.RecordBatch) -> Columns:
-        (hot_keys, hot_weights, cold_filter), (keys, rows, n_tokens) = lookups.value, list_grams(batch)
+        (hot_keys, hot_weights), (keys, rows, n_tokens) = lookup.value, list_grams(batch)
         places = hot_keys.get_indexer(keys)
         found, missed = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
         asked = missed.compress(cold_filter.levels(keys[missed], 1))

@@ -46,7 +46,7 @@ def test_a_count_is_never_read_too_low_and_rarely_too_high():
     pick, smoothing = np.random.default_rng(1), Smoothing()
     keys, absent = pick.integers(-(2**63), 2**63, (2, 50_000))
     levels = smoothing.quantise(pick.zipf(1.6, len(keys)))
-    bloom = BloomFilter.of_shard(build_shard(keys, levels, words_for(levels.sum())))
+    bloom = BloomFilter.of_shards(build_shard(keys, levels, words_for(levels.sum())))
     read = bloom.levels(keys, levels.max())
     assert (read >= levels).all() and np.mean(read > levels) < 0.01
     assert np.mean(bloom.levels(absent, levels.max()) > 0) < 0.01
