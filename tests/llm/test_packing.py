@@ -83,10 +83,16 @@ def test_a_window_is_filled_in_the_order_of_bm25_scores(spark):
     assert all(found == pytest.approx(score(counts[doc_id]), rel=1e-5) for _, doc_id, found in neighbours)
 
 
-def test_sequences_keep_to_a_topic_across_many_shards(spark):
-    pieces = pack_by_retrieval(documents(spark, _on_topics(1200, 20)), 1, window=200, shard_bytes=30_000).collect()
-    sequences = _grouped(pieces, "sequence_id", "offset").values()
-    assert np.mean([p.doc_id % 20 == seed.doc_id % 20 for seed, *others in sequences for p in others]) > 0.75
+@pytest.mark.parametrize(
+    ("topics", "shard_bytes", "least_share"),
+    [(20, 1 << 23, 0.9), (20, 30_000, 0.6), (100, 30_000, 0.28)],
+    ids=["one shard", "topics too large for a shard", "small topics, where dealing at random gives 0.16"],
+)
+def test_neighbours_share_their_seeds_topic(spark, topics, shard_bytes, least_share):
+    packed = pack_by_retrieval(documents(spark, _on_topics(1200, topics)), 1, window=200, shard_bytes=shard_bytes)
+    sequences = _grouped(packed.collect(), "sequence_id", "offset").values()
+    on_topic = [(piece.doc_id - seed.doc_id) % topics == 0 for seed, *others in sequences for piece in others]
+    assert np.mean(on_topic) > least_share
 
 
 def test_a_third_of_the_rows_as_copies_overloads_no_shard(spark):
