@@ -7,6 +7,8 @@ A suffix is *falling* if it is greater than the next one and *rising* if it is s
 a falling one is a *valley*. With the valleys in order, an ascending sweep puts all falling suffixes in
 order, and a descending sweep all rising ones: each suffix that leaves the queue sends in the one before it.
 The valleys are ordered by naming the stretches between them and sorting the names' suffixes in the same way.
+Common-prefix lengths travel with the suffixes: from the names to the valleys, and from each sender to the
+suffix that it sends. Only where a suffix's neighbour came by another way are the two compared.
 
 No suffix array is ever held. Queue entries, each a position and a common-prefix length, stream through in
 blocks, and a large text and its names are mapped from files.
@@ -36,24 +38,29 @@ def descending_suffixes(text: np.ndarray, workspace: Workspace, prefix_cap: int)
     if not 0 < prefix_cap <= LONGEST_PREFIX:
         raise ValueError(f"prefix_cap must be from 1 to {LONGEST_PREFIX}")
     if len(text):
-        for entries in _Level(text, np.arange(257), workspace).sort(prefix_cap):
-            yield entries >> 8, entries.astype(np.uint8)
+        yield from _Level(text, np.arange(257), workspace).sort(prefix_cap)
 
 
 def common_prefixes(text: np.ndarray, these: np.ndarray, those: np.ndarray, cap: int) -> np.ndarray:
-    """How many bytes, up to ``cap``, the suffixes at each two positions share."""
-    limits = np.minimum(len(text) - np.maximum(these, those), cap)
-    text = np.pad(text, (0, 8)) if len(text) < 8 else text
-    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    """How many symbols, up to ``cap``, the suffixes at each two positions share."""
+    size = text.itemsize
+    shared_bytes = _common_bytes(text.view(np.uint8), these * size, those * size, cap * size)
+    return np.minimum(shared_bytes // size, np.minimum(len(text) - np.maximum(these, those), cap))
+
+
+def _common_bytes(data: np.ndarray, these: np.ndarray, those: np.ndarray, enough: int) -> np.ndarray:
+    """Compare eight bytes at a time, until they differ or ``enough`` agree; beyond the end all are 0."""
+    data = np.pad(data, (0, 8)) if len(data) < 8 else data
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
     def eight_bytes(positions: np.ndarray) -> np.ndarray:
-        if positions.max() < len(eights):
+        if positions.max(initial=0) < len(eights):
             return eights[positions]
         inside = np.minimum(positions, len(eights) - 1)
         return eights[inside] >> (8 * (positions - inside)).view(np.uint64)
 
-    lengths, active = np.full(len(these), cap), np.arange(len(these))
-    for done in range(0, cap, 8):
+    lengths, active = np.full(len(these), enough), np.arange(len(these))
+    for done in range(0, enough, 8):
         differing = eight_bytes(these + done) ^ eight_bytes(those + done)
         equal = differing == 0
         ended = differing.compress(~equal)
@@ -61,7 +68,7 @@ def common_prefixes(text: np.ndarray, these: np.ndarray, those: np.ndarray, cap:
         active, these, those = active.compress(equal), these.compress(equal), those.compress(equal)
         if not len(active):
             break
-    return np.minimum(lengths, limits)
+    return lengths
 
 
 class _Level:
@@ -92,22 +99,31 @@ class _Level:
             slopes[start + 1 : end + 1] += rising[1:] & ~rising[:-1]
         return slopes
 
-    def sort(self, prefix_cap: int = 0) -> Iterator[np.ndarray]:
-        """The entries of all suffixes in descending order; with a cap, they carry their common-prefix lengths."""
-        return self._induce(self._descending_valleys(), prefix_cap)
+    def sort(self, prefix_cap: int) -> Blocks:
+        """The positions of all suffixes in descending order, with their common-prefix lengths."""
+        for entries in self._induce(self._descending_valleys(prefix_cap), prefix_cap):
+            yield entries >> 8, entries.astype(np.uint8)
 
-    def _descending_valleys(self) -> Iterator[np.ndarray]:
+    def _descending_valleys(self, prefix_cap: int) -> Blocks:
         if len(self.valleys) < 2:
-            yield self.valleys.astype(np.int64)
+            yield from self._unmeasured(self.valleys)
             return
         by_stretch, names, bounds = self._name_stretches()
         if bounds[0] == 0:
-            for start, end in self.workspace.blocks(len(names)):
-                yield by_stretch[start:end].astype(np.int64)
-        else:
-            del by_stretch
-            for entries in _Level(names, bounds, self.workspace).sort():
-                yield self.valleys[entries >> 8].astype(np.int64)
+            yield from self._unmeasured(by_stretch)
+            return
+        del by_stretch
+        # A name stands for two symbols or more, so half as many shared names reach the cap.
+        for numbers, shared_names in _Level(names, bounds, self.workspace).sort((prefix_cap + 1) // 2):
+            positions = self.valleys[numbers].astype(np.int64)
+            prefixes = self.valleys[numbers + shared_names] - positions
+            short = np.flatnonzero(prefixes[1:] < prefix_cap) + 1
+            rests = positions[short] + prefixes[short], positions[short - 1] + prefixes[short]
+            prefixes[short] += common_prefixes(self.text, *rests, prefix_cap)
+            yield positions, np.minimum(prefixes, prefix_cap).astype(np.uint8)
+
+    def _unmeasured(self, positions: np.ndarray) -> Blocks:
+        return ((positions[start:end].astype(np.int64), None) for start, end in self.workspace.blocks(len(positions)))
 
     def _name_stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Order the valleys by their stretch up to the next valley, and give equal stretches one name.
@@ -116,11 +132,10 @@ class _Level:
         Names count down from the number of valleys, so the smallest is 0 only if all differ.
         """
         workspace, count, kind = self.workspace, len(self.valleys), self.valleys.dtype
-        unordered = (self.valleys[start:end].astype(np.int64) for start, end in workspace.blocks(count))
         # No two valleys are adjacent, so half a position tells them apart.
         ordered, name_at = Tape(workspace, kind), workspace.zeros(len(self.text) // 2 + 1, kind)
         name, previous, named, pivots = count, None, 0, []
-        for entries in self._induce(unordered):
+        for entries in self._induce(self._unmeasured(self.valleys)):
             positions = entries >> 8
             valleys = positions.compress(self.slopes[positions] == _VALLEY)
             if len(valleys):
@@ -147,12 +162,12 @@ class _Level:
             same[active.compress(alike & ~going)] = True
         return same
 
-    def _induce(self, descending_valleys: Iterator[np.ndarray], prefix_cap: int = 0) -> Iterator[np.ndarray]:
+    def _induce(self, descending_valleys: Blocks, prefix_cap: int = 0) -> Iterator[np.ndarray]:
         """Both sweeps. Each takes its seeds backwards from a queue that was filled in the opposite direction."""
         with SpillQueue(self.workspace) as falling:
             with SpillQueue(self.workspace) as valleys:
-                for positions in descending_valleys:
-                    self._send(valleys, positions)
+                for positions, prefixes in descending_valleys:
+                    self._send(valleys, positions, prefixes)
                 for lane, entries, induced in self._sweep(valleys, False, prefix_cap):
                     if len(entries := entries.compress(induced)):
                         falling.push(lane, entries)
@@ -173,21 +188,19 @@ class _Level:
                     if prefix_cap:
                         prefixes = self._measure(entries.astype(np.uint8), positions, last, prefix_cap)
                         entries, last = positions << 8 | prefixes, positions[-1]
-                        prefixes = np.minimum(prefixes, prefix_cap - 1)
+                        prefixes = np.minimum(prefixes + 1, prefix_cap)
                     senders = self._senders(positions, descending)
                     if mixed:
                         senders = senders.compress(~self._in_lane(positions[senders] - 1, lane))
-                    self._send(queue, positions[senders] - 1, senders, prefixes)
+                    self._send(queue, positions[senders] - 1, prefixes, senders)
                     yield lane, entries, induced
 
     def _serve_plain(self, lane: int, queue: SpillQueue, seeds: SpillQueue, descending: bool) -> Blocks:
         """A lane of one symbol is in order as it was filled, and its seeds come last."""
         for entries in queue.drain(lane):
             yield entries, np.ones(len(entries), bool)
-        for entries in seeds.drain_backwards(lane):
-            # Reversed, each length belongs to the next entry.
-            prefixes = np.append(_UNMEASURED, entries[:-1] & 255)
-            yield entries & ~255 | prefixes, np.zeros(len(entries), bool)
+        for entries in _turned_round(seeds, lane):
+            yield entries, np.zeros(len(entries), bool)
 
     def _serve_mixed(self, lane: int, queue: SpillQueue, seeds: SpillQueue, descending: bool) -> Blocks:
         """Order a lane of several symbols in memory, with the suffixes that its own entries induce into it.
@@ -195,12 +208,12 @@ class _Level:
         Within a symbol, entries from earlier lanes come first, then those induced here in the order of
         their senders, then the seeds.
         """
-        arrived, seeded = list(queue.drain(lane)), list(seeds.drain_backwards(lane))
+        arrived, seeded = list(queue.drain(lane)), list(_turned_round(seeds, lane))
         if not arrived and not seeded:
             return
-        waves = [np.concatenate(arrived + seeded) >> 8]
-        roots = size = len(waves[0])
-        parents = [np.arange(roots)]
+        entries = np.concatenate(arrived + seeded)
+        roots = size = len(entries)
+        waves, parents = [entries >> 8], [np.arange(roots)]
         while len(wave := waves[-1]):
             senders = self._senders(wave, descending)
             senders = senders.compress(self._in_lane(wave[senders] - 1, lane))
@@ -211,8 +224,10 @@ class _Level:
         origins = np.repeat([0, 2, 1], [arrivals, roots - arrivals, size - roots])
         symbols = self.text[positions].astype(np.int64)
         symbols = self.bounds[lane + 1] - symbols if descending else symbols - self.bounds[lane]
-        order = _order_chains(3 * symbols + origins, np.concatenate(parents), roots)
-        yield positions[order] << 8 | _UNMEASURED, origins[order] < 2
+        groups = 3 * symbols + origins
+        order = _order_chains(groups, np.concatenate(parents), roots)
+        entries = np.append(entries, positions[roots:] << 8 | _UNMEASURED)[order]
+        yield entries | changes(groups[order]) * _UNMEASURED, origins[order] < 2
 
     def _senders(self, positions: np.ndarray, descending: bool) -> np.ndarray:
         """Which of the suffixes follow one that this sweep has to place."""
@@ -223,7 +238,7 @@ class _Level:
         return (symbols >= self.bounds[lane]) & (symbols < self.bounds[lane + 1])
 
     def _measure(self, prefixes: np.ndarray, positions: np.ndarray, last: int, cap: int) -> np.ndarray:
-        """Fill in the lengths that induction could not know: those of valleys, and the first of each push."""
+        """Fill in the lengths that induction could not know, as the suffix before came by another way."""
         unmeasured = np.flatnonzero(prefixes == _UNMEASURED)
         if len(unmeasured):
             before = np.where(unmeasured > 0, positions[unmeasured - 1], last)
@@ -234,28 +249,32 @@ class _Level:
         self,
         queue: SpillQueue,
         positions: np.ndarray,
-        senders: np.ndarray | None = None,
         prefixes: np.ndarray | None = None,
+        senders: np.ndarray | None = None,
     ) -> None:
-        """Push suffixes to their lanes.
+        """Push suffixes to their lanes, each with what it shares with the one before that has its symbol.
 
-        Two that follow each other in a lane share their symbol and what their ``senders`` share, which is
-        the least of the block's ``prefixes`` between those.
+        That is its own entry of ``prefixes``, or with ``senders`` the least entry between the two's senders.
         """
         if not len(positions):
             return
         symbols = self.text[positions]
-        lanes = symbols if self.text.dtype == np.uint8 else np.searchsorted(self.bounds, symbols, "right") - 1
-        order = stable_order(lanes)
-        lanes, carried = lanes[order], np.full(len(order), _UNMEASURED, np.uint8)
-        firsts = np.flatnonzero(changes(lanes))
-        if prefixes is not None:
-            shared = np.minimum.reduceat(np.append(prefixes, np.uint8(0)), senders[order] + 1)
-            carried[1:] = shared[:-1] + 1
-            carried[firsts] = _UNMEASURED
-        entries, starts = positions[order] << 8 | carried, firsts.tolist()
-        for lane, start, end in zip(lanes[firsts].tolist(), starts, [*starts[1:], None]):
-            queue.push(lane, entries[start:end])
+        order = stable_order(symbols)
+        symbols, carried = symbols[order], np.full(len(order), _UNMEASURED, np.uint8)
+        if prefixes is not None and senders is None:
+            carried = prefixes[order]
+        elif prefixes is not None:
+            carried[1:] = np.minimum.reduceat(np.append(prefixes, np.uint8(0)), senders[order] + 1)[:-1]
+        entries = positions[order] << 8 | (carried | changes(symbols) * np.uint8(_UNMEASURED))
+        starts = np.searchsorted(symbols, self.bounds)
+        for lane in np.flatnonzero(np.diff(starts)).tolist():
+            queue.push(lane, entries[starts[lane] : starts[lane + 1]])
+
+
+def _turned_round(seeds: SpillQueue, lane: int) -> Iterator[np.ndarray]:
+    """A lane's entries from last to first; each then shares with the one before it what that one carried."""
+    for entries in seeds.drain_backwards(lane):
+        yield entries & ~255 | np.append(_UNMEASURED, entries[:-1] & 255)
 
 
 def _order_chains(keys: np.ndarray, parents: np.ndarray, roots: int) -> np.ndarray:

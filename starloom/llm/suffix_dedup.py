@@ -24,6 +24,7 @@ from starloom.storage.scratch import scratch_path
 
 SPILL_SETTING = "spark.starloom.spillDir"
 
+_NO_DOCUMENT = np.iinfo(np.int64).max
 _SPAN_COLUMNS = "doc_id bigint, start bigint, end bigint"
 _RESULT_COLUMNS = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 
@@ -49,18 +50,19 @@ def _mark_later_places(
     ``passage_at`` numbers the passage of each position that starts a whole window, and is -1 elsewhere.
     Of the run that is still open at the end of a block, only the places in its first document are held.
     """
-    marks, held = workspace.zeros(len(text), np.bool_), np.empty(0, np.int64)
+    marks, held, held_document = workspace.zeros(len(text), np.bool_), [], _NO_DOCUMENT
     for positions, prefixes in descending_suffixes(text, workspace, window):
-        runs = np.concatenate([np.zeros(len(held), np.int64), np.cumsum(prefixes < window)])
-        positions, open_run = np.concatenate([held, positions]), runs[-1]
-        passages = passage_at[positions]
-        whole = np.flatnonzero(passages >= 0)
+        runs, passages = np.cumsum(prefixes < window), passage_at[positions]
+        open_run, whole = runs[-1], np.flatnonzero(passages >= 0)
         positions, runs, documents = positions[whole], runs[whole], doc_ids[passages[whole]]
-        first_documents = np.full(open_run + 1, np.iinfo(np.int64).max)
+        first_documents = np.append(held_document, np.full(open_run, _NO_DOCUMENT))
         np.minimum.at(first_documents, runs, documents)
         later = documents > first_documents[runs]
         marks[positions.compress(later)] = True
-        held = positions.compress(~later & (runs == open_run))
+        while held and first_documents[0] < held_document:
+            marks[held.pop()] = True
+        held = [*([] if open_run else held), positions.compress(~later & (runs == open_run))]
+        held_document = first_documents[open_run]
     return marks
 
 

@@ -47,7 +47,7 @@ def test_a_fibonacci_word_which_recurses_deepest(folder):
 
 
 def test_a_shard_far_larger_than_memory_is_sorted_within_it_and_leaves_no_files(folder):
-    workspace, passage = Workspace(folder, 32 << 10, 1024), prose(random.Random(1), 150_000).encode()
+    workspace, passage = Workspace(folder, 64 << 10, 2048), prose(random.Random(1), 150_000).encode()
     tape = Tape(workspace, np.uint8)
     for _ in range(2):
         tape.append(np.frombuffer(passage, np.uint8))
