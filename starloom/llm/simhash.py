@@ -12,14 +12,14 @@ visits on average, where a code of all 64 bits with as many anchors would take t
 
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from starloom.llm.arrays import offsets_of, owners_of, ranges
+from starloom.llm.arrays import changes, offsets_of, owners_of, ranges
 from starloom.llm.batches import Batches, Columns, map_partitions, map_texts
 from starloom.llm.corpus import stored, stored_with_count, texts_of, without_documents
 from starloom.llm.words import AT_WHITESPACE, Words
@@ -33,6 +33,7 @@ CODE_LENGTH, COVERING_RADIUS = 31, 1
 TILE_SIZE = 256
 """Residents compared at once. A crowded anchor is cut into tiles of about this size, and visitors see each."""
 
+SHINGLES_PER_BATCH = 1 << 14
 VISITS_PER_BATCH = 1 << 19
 FINGERPRINTS_PER_TASK = 10_000
 
@@ -41,12 +42,15 @@ def _fingerprint_batch(batch: pa.RecordBatch, shingle_words: int) -> Columns:
     words = Words.split(batch["text"], AT_WHITESPACE)
     joined, places = words.joined()
     counts = np.maximum(words.counts - shingle_words + 1, np.minimum(words.counts, 1))
-    offsets, firsts = offsets_of(counts), ranges(words.offsets[:-1], counts)
-    ends = np.minimum(firsts + shingle_words, words.offsets[1:][owners_of(offsets)])
-    spans = zip(places[firsts].tolist(), (places[ends] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(joined[start:end], SHINGLE_SEED) for start, end in spans], "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    votes = np.array([bits[first:end].sum(axis=0, dtype=np.int32) for first, end in pairwise(offsets)])
+    rows, firsts = owners_of(offsets_of(counts)), ranges(words.offsets[:-1], counts)
+    starts, ends = places[firsts], places[np.minimum(firsts + shingle_words, words.offsets[rows + 1])] - 1
+    votes = np.zeros((batch.num_rows, 64), np.int64)
+    for done in range(0, len(rows), SHINGLES_PER_BATCH):
+        part = slice(done, done + SHINGLES_PER_BATCH)
+        spans, opening = zip(starts[part].tolist(), ends[part].tolist()), np.flatnonzero(changes(rows[part]))
+        hashes = np.array([xxh64_intdigest(joined[start:end], SHINGLE_SEED) for start, end in spans], "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+        votes[rows[part][opening]] += [own.sum(axis=0, dtype=np.uint16) for own in np.split(bits, opening[1:])]
     return {"doc_id": batch["doc_id"], "fingerprint": np.packbits(votes > counts[:, None] // 2).view("<i8")}
 
 
@@ -122,16 +126,20 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, tile_size: int
     """
     thresholds = [share for share in (max_distance // 2, (max_distance - 1) // 2) if share >= 0]
     residents = stored(_at_anchors(fingerprints, [0] * len(thresholds)))
-    crowded = aggregate(residents, ["anchor"], f"ceil(count(*) / {tile_size}) AS tiles").where("tiles > 1")
+    sizes = aggregate(residents, ["anchor"], f"ceil(count(*) / {tile_size}) AS tiles")
+    crowded = stored(sizes.where("tiles > 1"))
     tiles = aggregate(
-        lookup_join(residents, stored(crowded), "anchor", "left"),
+        lookup_join(residents, crowded, "anchor", "left"),
         ["anchor", "pmod(xxhash64(fingerprint), coalesce(tiles, 1)) AS tile"],
         "collect_list(fingerprint) AS residents",
     )
+    visitors = lookup_join(_at_anchors(fingerprints, thresholds), crowded, "anchor", "left")
+    visits = visitors.selectExpr("anchor", "fingerprint", "explode(sequence(0, coalesce(tiles, 1) - 1)) AS tile")
     near = f"resident -> resident < fingerprint AND bit_count(resident ^ fingerprint) <= {max_distance}"
-    met = _at_anchors(fingerprints, thresholds).join(tiles.hint("shuffle_hash"), "anchor")
+    met = visits.join(tiles.hint("shuffle_hash"), ["anchor", "tile"])
     matched = met.selectExpr("fingerprint", f"filter(residents, {near}) AS matches").where("size(matches) > 0")
-    return map_partitions(matched, partial(map, _spanning_links), "fingerprint bigint, neighbour bigint")
+    # A retried task may choose other links, so no shuffle may see parts of two attempts.
+    return stored(map_partitions(matched, partial(map, _spanning_links), "fingerprint bigint, neighbour bigint"))
 
 
 def fingerprint_components(prints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
