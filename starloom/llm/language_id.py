@@ -149,9 +149,10 @@ def identify_languages(
     that the text alone suggests, ``declared``, ``host`` and ``keep``. A text is kept if its language is
     ``wanted``, by default any of the model's, with ``min_confidence`` or more.
 
-    A text that is null, has no letters, or is unlike every known language is ``und`` and not kept. A null
-    or unreadable tag or host is no evidence. Ties go to the first language by name, and repeated rows each
-    vote and each get the same answer; for the rest see ``starloom.llm.corpus``.
+    A text that is null, has no letters, or is unlike every known language is ``und`` and not kept; only a
+    model without any language keeps all texts with letters. A null or unreadable tag or host is no evidence.
+    Ties go to the first language by name, and repeated rows each vote and each get the same answer; for the
+    rest see ``starloom.llm.corpus``.
     """
     rows, languages = stored(_read_texts(evidence, model)), np.array(model.languages, object)
     sums = f"array({', '.join(f'coalesce(sum(votes[{place}]), 0)' for place in range(len(languages)))})"
@@ -163,7 +164,7 @@ def identify_languages(
     verdicts = map_partitions(
         informed, lambda batches: (_fuse(batch, languages, corpus_votes) for batch in batches), _VERDICT_COLUMNS
     )
-    accepted = F.col("language").isin(list(model.languages[:-1] if wanted is None else wanted))
+    accepted = F.col("language").isin(list(wanted or model.languages[:-1] or model.languages))
     return verdicts.withColumn("keep", accepted & (F.col("confidence") >= min_confidence))
 
 

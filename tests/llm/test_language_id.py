@@ -79,6 +79,11 @@ def test_foreign_letterless_and_unwanted_texts_are_dropped(spark, model):
     assert rows_of(drop_other_languages(documents(spark, rows), model, wanted=["de"])) == rows[1:2]
 
 
+def test_a_corpus_without_labels_cannot_be_judged_and_keeps_its_texts(spark):
+    docs = documents(spark, rows := [(1, "any words", None, None, None), (2, None, None, None, None)])
+    assert rows_of(drop_other_languages(docs, train_text_model(docs))) == rows[:1]
+
+
 def test_markup_and_addresses_are_read_leniently(spark):
     pages = [
         (1, "HTTPS://user@WWW.Example.org.:80/a?b", "<HTML xml:lang='pt-BR'><script>x('</p>')</script><p>a&amp;b</p>"),
