@@ -23,7 +23,8 @@ END"""
 INGESTED_FILES = Table("ingest.files", [Field("table_name", "string"), Field("file", "string")])
 """Each file that was ingested, by its path, size and time of modification."""
 
-_FILE = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_millis(_metadata.file_modification_time)) AS file"
+_FILE = """concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_millis(_metadata.file_modification_time))
+    AS file"""
 
 
 def delivered_fields(table: Table) -> list[Field]:

@@ -21,7 +21,7 @@ def change_feed(before: Release, after: Release) -> DataFrame:
 
 
 def apply_feed(copy: DataFrame, feed: DataFrame, dimension: Dimension) -> DataFrame:
-    """A copy of the dimension brought up to date by a feed, whose bounds may be text. Applying it twice does no harm."""
+    """A copy of the dimension brought up to date by a feed, whose bounds may be text. Repeating it does no harm."""
     keys = {"surrogate_key": dimension.history.surrogate_key, "natural_id": dimension.history.natural_key}
     changed = conform(feed.where(f"dimension = '{dimension.name}'").withColumnsRenamed(keys), dimension.table)
     return copy.join(changed, dimension.history.surrogate_key, "left_anti").unionByName(changed)

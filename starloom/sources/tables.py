@@ -42,7 +42,12 @@ class Sources:
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, folder: str, file_format: str = "parquet", change_day: str | None = None, **options: str
+        cls,
+        spark: SparkSession,
+        folder: str,
+        file_format: str = "parquet",
+        change_day: str | None = None,
+        **options: str,
     ) -> Sources:
         """Files or folders named ``<table>.<file_format>``, read with their declared schemas.
 
@@ -51,7 +56,9 @@ class Sources:
         schemas = dict(SOURCE_SCHEMAS)
         if change_day:
             schemas |= {table.bare_name: f"{table.ddl}, {change_day} date" for table in CHANGE_EXTRACTS}
-        return cls(lambda name: spark.read.load(f"{folder}/{name}.{file_format}", file_format, schemas[name], **options))
+        return cls(
+            lambda name: spark.read.load(f"{folder}/{name}.{file_format}", file_format, schemas[name], **options)
+        )
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, namespace: str) -> Sources:

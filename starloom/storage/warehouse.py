@@ -241,7 +241,8 @@ class Draft(Release):
     def _write(self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None) -> list[str]:
         folder = self._root.reserve(f"{table.name}/write_id={self.number}-")
         self._own_folders.append(folder)
-        write_checked(rows, table, f"{self._root.path}/{folder}", partitions is None or len(partitions) > FEW_PARTITIONS)
+        scattered = partitions is None or len(partitions) > FEW_PARTITIONS
+        write_checked(rows, table, f"{self._root.path}/{folder}", gather=scattered)
         return self._root.find(folder + "/*=*" * len(table.partitions))
 
     def _accept(self, table: Table, folders: list[str]) -> None:

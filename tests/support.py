@@ -91,7 +91,10 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def rows_written(before: Release, after: Release) -> int:
     """The rows in the files that a release added; it must have kept all files of the earlier one."""
-    old, new = ({file for name in one.table_names for file in one.read_named(name).inputFiles()} for one in (before, after))
+    old, new = (
+        {file for name in release.table_names for file in release.read_named(name).inputFiles()}
+        for release in (before, after)
+    )
     assert old <= new
     return sum(pq.read_metadata(local_path(file)).num_rows for file in new - old)
 

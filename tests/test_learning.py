@@ -105,8 +105,8 @@ def test_a_steady_weekly_pattern_is_forecast_as_it_is(history_days):
 def test_every_day_counts_and_no_length_of_history_makes_the_forecast_jump():
     rentals = {day: round(300 + day / 10 + 80 * np.sin(day * 2 * np.pi / 364)) for day in range(-900, 0)}
 
-    def total(days, **changes):
-        return sum(chain_forecast({day: rentals[day] for day in range(-days, 0)} | changes.get("more", {}), 28))
+    def total(days, more=None):
+        return sum(chain_forecast({day: rentals[day] for day in range(-days, 0)} | (more or {}), 28))
 
     totals = np.array([total(days) for days in range(300, 900)])
     assert np.abs(np.diff(totals)).max() < 0.005 * totals.min()

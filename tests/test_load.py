@@ -184,7 +184,8 @@ def test_rebuilding_both_facts_searches_each_table_for_hot_keys_once(loaded, wit
 
 def test_a_change_day_lets_an_extract_skip_the_folders_of_earlier_days(spark, tmp_path):
     discs = [(1, 1, 1, OLD, None), (2, 1, 1, OLD, CHANGED), (3, 1, 1, at("2020-03-01 00:01"), None)]
-    dated = sources_of(spark, inventory=discs)["inventory"].selectExpr("*", "date(greatest(last_update, deleted)) AS day")
+    inventory = sources_of(spark, inventory=discs)["inventory"]
+    dated = inventory.selectExpr("*", "date(greatest(last_update, deleted)) AS day")
     dated.write.partitionBy("day").parquet(str(tmp_path / "inventory.parquet"))
     changes = changes_since(Sources.in_folder(spark, str(tmp_path), change_day="day")["inventory"], FIRST_RUN, "day")
     assert rows_of(changes.drop("day")) == discs[1:]

@@ -66,7 +66,8 @@ def test_a_folder_streams_where_it_lies_and_a_second_run_takes_only_new_files(sp
 def test_either_side_of_a_checkout_may_arrive_first(spark, warehouse, awkward_dir):
     sources = Sources.in_folder(spark, awkward_dir)
     batches = map(checkouts.checkout_events, _scattered(sources["rental"]), _scattered(sources["payment"]))
-    _apply(warehouse, partial(checkouts.match_checkouts, checkouts=replace(checkouts.CHECKOUTS, fold_after=2)), *batches)
+    table = replace(checkouts.CHECKOUTS, fold_after=2)
+    _apply(warehouse, partial(checkouts.match_checkouts, checkouts=table), *batches)
     assert_matches_sql(checkouts.CHECKOUTS.read(warehouse.release()), sql.CHECKOUTS_SQL, awkward_dir)
 
 
