@@ -8,13 +8,13 @@ A document table has an integer ``doc_id`` and a ``text``. Unless an operator sa
 * texts are processed whole, however long, and an empty table gives an empty result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.storage.scratch import materialize, materialize_measuring
+from starloom.storage.scratch import materialize, materialize_measuring, scratch_path, scratch_scope
 
 UNDETERMINED = "und"
 """The language tag of a text whose language is not known."""
@@ -59,6 +59,16 @@ def stored_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
         return materialize_measuring(rows, "count(*)")
 
 
+def stored_results(spark: SparkSession, compute: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+    """Store the frames that ``compute`` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_path(spark, "results")
+    with scratch_scope(spark), _freeing_shuffles(spark):
+        results = {f"{folder}/{number}": rows for number, rows in enumerate(compute())}
+        for path, rows in results.items():
+            rows.write.parquet(path)
+    return [spark.read.schema(rows.schema).parquet(path) for path, rows in results.items()]
+
+
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Few ids are broadcast so that the texts stay where they are; more are joined by a shuffle."""
     ids, count = stored_with_count(ids.select("doc_id"))

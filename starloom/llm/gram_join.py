@@ -25,6 +25,9 @@ MAX_HOT_GRAMS = 1 << 20
 MAX_FILTER_BYTES = 32 << 20
 KEYS_PER_FILTER_SHARD = 1 << 19
 
+_WEIGHT_UNITS = 1 << 32
+"""Weights are added up as integers with so many units to 1, which gives one sum in any order."""
+
 GramLister = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 """Gives the keys to look up for a batch of texts, the row of each key, and each row's number of tokens."""
 
@@ -91,11 +94,12 @@ def sum_gram_weights(
         .selectExpr("*", "posexplode(concat(array(xxhash64(doc_id)), keys)) AS (place, key)")
         .selectExpr("doc_id", "key", "if(place = 0, struct(n_tokens, n_found, weight), NULL) AS settled")
     )
+    answered = requests.join(cold.select("key", "weight").hint("shuffle_hash"), "key", "left")
     return aggregate(
-        requests.join(cold.select("key", "weight").hint("shuffle_hash"), "key", "left"),
+        answered.where("settled IS NOT NULL OR weight IS NOT NULL"),
         ["doc_id"],
         "sum(settled.n_tokens) div count(settled) AS n_tokens",
         "sum(coalesce(settled.n_found, nvl2(weight, 1, 0))) div count(settled) AS n_found",
-        # Decimals add up alike in any order.
-        "CAST(sum(CAST(coalesce(settled.weight, weight, 0) AS DECIMAL(28, 12))) AS DOUBLE) / count(settled) AS weight",
+        f"sum(CAST(rint(coalesce(settled.weight, weight) * {_WEIGHT_UNITS}D) AS BIGINT))"
+        f" / {_WEIGHT_UNITS}D / count(settled) AS weight",
     )
