@@ -3,6 +3,8 @@
 Each works off the files that have landed, in batches of about ``batch_bytes``, and ends. Run again with the
 same ``location``, it takes only the files that are new; without one it works in scratch space. To keep
 running instead, pass the same batch step to ``starloom.streaming.runner.maintain``.
+
+Where batches are appended as changes, ``fold`` ends the job by folding them in, which leaves a plain table.
 """
 
 from functools import partial
@@ -13,7 +15,8 @@ from starloom.operators.scd2 import VALIDITY_COLUMNS, bounds_as_text
 from starloom.schema.core import DIM_INVENTORY
 from starloom.settings import CALENDAR
 from starloom.sources.tables import Sources
-from starloom.storage.warehouse import Release, Warehouse
+from starloom.storage.incremental import Accumulated
+from starloom.storage.warehouse import Warehouse
 from starloom.streaming import checkouts, payments, rentals
 from starloom.streaming.runner import BatchStep, follow_table, maintain
 from starloom.streaming.snapshots import merge_disc_snapshots
@@ -21,10 +24,18 @@ from starloom.streaming.snapshots import merge_disc_snapshots
 BATCH_BYTES = 256 << 30
 
 
-def _catch_up(stream: DataFrame, location: str | None, name: str, step: BatchStep) -> Release:
+def _catch_up(stream: DataFrame, location: str | None, name: str, step: BatchStep) -> Warehouse:
     warehouse = Warehouse(stream.sparkSession, location)
     maintain(stream, warehouse, name, step).awaitTermination()
-    return warehouse.release()
+    return warehouse
+
+
+def _accumulate(stream: DataFrame, location: str | None, step: BatchStep, table: Accumulated, fold: bool) -> DataFrame:
+    warehouse = _catch_up(stream, location, table.table.bare_name, step)
+    if fold:
+        with warehouse.draft() as draft:
+            table.fold(draft)
+    return table.read(warehouse.release())
 
 
 def stream_stage_payment(
@@ -35,19 +46,23 @@ def stream_stage_payment(
     Returns the staged table, which holds each distinct row once however often it was sent.
     """
     stream = follow_table(spark, source_dir, "payment", batch_bytes)
-    release = _catch_up(stream, location, "staged_payments", payments.stage_new_payments)
-    return release.read(payments.DISTINCT_PAYMENTS).select(payments.DISTINCT_PAYMENTS.columns)
+    warehouse = _catch_up(stream, location, "staged_payments", payments.stage_new_payments)
+    return warehouse.read(payments.DISTINCT_PAYMENTS).select(payments.DISTINCT_PAYMENTS.columns)
 
 
 def stream_daily_staff_revenue(
-    spark: SparkSession, source_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    fold: bool = False,
 ) -> DataFrame:
     """Maintain the till totals between loads; a late payment corrects the day it belongs to.
 
     One row per day and employee.
     """
     stream = follow_table(spark, source_dir, "payment", batch_bytes)
-    return payments.DAILY_TAKINGS.read(_catch_up(stream, location, "takings", payments.add_daily_takings))
+    return _accumulate(stream, location, payments.add_daily_takings, payments.DAILY_TAKINGS, fold)
 
 
 def stream_fact_payment(
@@ -64,43 +79,55 @@ def stream_fact_payment(
     """
     lookups = Sources.in_folder(spark, lookup_dir or source_dir)
     step = partial(payments.append_payment_facts, sources=lookups, calendar=CALENDAR)
-    release = _catch_up(follow_table(spark, source_dir, "payment", batch_bytes), location, "payment_facts", step)
-    facts = release.read(payments.PAYMENT_FACTS).selectExpr(*payments.PAYMENT_FACTS.columns, "'ok' AS status")
-    return facts.union(release.read(payments.UNMATCHED_PAYMENTS).select(facts.columns))
+    warehouse = _catch_up(follow_table(spark, source_dir, "payment", batch_bytes), location, "payment_facts", step)
+    facts = warehouse.read(payments.PAYMENT_FACTS).selectExpr(*payments.PAYMENT_FACTS.columns, "'ok' AS status")
+    return facts.union(warehouse.read(payments.UNMATCHED_PAYMENTS).select(facts.columns))
 
 
 def stream_disc_status(
-    spark: SparkSession, source_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    fold: bool = False,
 ) -> DataFrame:
     """Maintain the answer to who had a disc last and whether it is back.
 
     One row per disc ever rented, from its latest rental whenever that arrived.
     """
     stream = follow_table(spark, source_dir, "rental", batch_bytes)
-    return rentals.DISC_STATUS.read(_catch_up(stream, location, "disc_status", rentals.update_disc_status))
+    return _accumulate(stream, location, rentals.update_disc_status, rentals.DISC_STATUS, fold)
 
 
 def stream_customer_visits(
-    spark: SparkSession, source_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    fold: bool = False,
 ) -> DataFrame:
     """Maintain footfall: a customer's rentals are one visit until half an hour passes without another.
 
     One row per visit, with its first and last time and its rentals.
     """
     stream = follow_table(spark, source_dir, "rental", batch_bytes)
-    return rentals.VISITS.read(_catch_up(stream, location, "visits", rentals.update_visits))
+    return _accumulate(stream, location, rentals.update_visits, rentals.VISITS, fold)
 
 
 def stream_rental_payment_match(
-    spark: SparkSession, source_dir: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    fold: bool = False,
 ) -> DataFrame:
     """Watch for discs that left unpaid, by matching the rental stream with the payment stream.
 
     One row per rental with what was paid in its first hour, and ``unpaid`` if no payment came.
     """
     streams = (follow_table(spark, source_dir, name, batch_bytes) for name in ("rental", "payment"))
-    release = _catch_up(checkouts.checkout_events(*streams), location, "checkouts", checkouts.match_checkouts)
-    return checkouts.CHECKOUTS.read(release)
+    events = checkouts.checkout_events(*streams)
+    return _accumulate(events, location, checkouts.match_checkouts, checkouts.CHECKOUTS, fold)
 
 
 def stream_dim_inventory(
@@ -113,6 +140,6 @@ def stream_dim_inventory(
     in ``lookup_dir``, by default ``source_dir``.
     """
     step = partial(merge_disc_snapshots, lookups=Sources.in_folder(spark, lookup_dir or source_dir))
-    release = _catch_up(follow_table(spark, source_dir, "inventory_snapshots"), location, "disc_history", step)
-    versions = bounds_as_text(release.read(DIM_INVENTORY))
+    warehouse = _catch_up(follow_table(spark, source_dir, "inventory_snapshots"), location, "disc_history", step)
+    versions = bounds_as_text(warehouse.read(DIM_INVENTORY))
     return versions.select("inventory_pk", "inventory_id", "version_no", "film_id", "title", *VALIDITY_COLUMNS)

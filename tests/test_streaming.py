@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.cli import main
 from starloom.operators.scd2 import VALIDITY_COLUMNS, bounds_as_text
 from starloom.schema.core import DIM_INVENTORY
 from starloom.settings import CALENDAR
@@ -63,6 +64,12 @@ def test_a_folder_streams_where_it_lies_and_a_second_run_takes_only_new_files(sp
     assert str(tmp_path / "payment.parquet") in streamed
 
 
+def test_a_job_can_end_by_folding_its_changes_into_a_plain_table(warehouse, awkward_dir):
+    main(["run", "stream_customer_visits", awkward_dir, "--location", warehouse.location, "--fold"])
+    assert warehouse.release().paths(rentals.VISITS.changes.name) == []
+    assert_matches_sql(warehouse.read(rentals.VISITS.folded).drop("month"), sql.CUSTOMER_VISITS_SQL, awkward_dir)
+
+
 def test_either_side_of_a_checkout_may_arrive_first(spark, warehouse, awkward_dir):
     sources = Sources.in_folder(spark, awkward_dir)
     batches = map(checkouts.checkout_events, _scattered(sources["rental"]), _scattered(sources["payment"]))
