@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import offsets_of, stable_order
+from starloom.session import shuffle_partitions
 
 BATCH_BYTES = 2 << 20
 """Text handled at once. Working arrays are some tens of times as large; a longer text is a batch of its own."""
@@ -69,13 +70,17 @@ def map_texts(
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[int, Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """The rows that ``function`` makes of each value of ``key`` and its rows, which arrive as a stream."""
+    """The rows that ``function`` makes of each shard number in ``key`` and its rows, which arrive as a stream.
+
+    Shards are dealt to the tasks in turn, as hashing would give some tasks several and others none.
+    """
     as_batch = _batch_maker(rows, schema)
 
     def per_group(values: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(as_batch, function(values[0].as_py(), batches))
 
-    return rows.groupBy(key).applyInArrow(per_group, schema)
+    numbered = rows.withColumn(key, rows[key].cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), key).groupBy(key).applyInArrow(per_group, schema)
 
 
 def text_batches(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Batches:
