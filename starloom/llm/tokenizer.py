@@ -7,6 +7,8 @@ memo. The ids are exactly those of encoding each text whole with ``add_special_t
 
 import os
 import re
+from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -18,14 +20,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from starloom.llm.arrays import offsets_of
 from starloom.llm.batches import binary_column, binary_parts
 from starloom.llm.corpus import texts_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MEMO_PIECES = 600_000
 LONGEST_MEMO_PIECE = 48
-PIECES_PER_CALL = 256
+
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+
+# A byte-level vocabulary spells each visible Latin-1 byte as itself, and the others in turn from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256)
+)
 
 _LETTER, _PUNCTUATION, _NO_SPACE = 1, 2, 4
 # Bytes by class. In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
@@ -50,13 +58,10 @@ class PieceEncoder:
             raise ValueError("the tokenizer must be byte-level, with no normaliser and no added prefix space")
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        vocabulary = tokenizer.get_vocab()
-        added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
-        self._added = list(added.values())
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, number in vocabulary.items():
-            self._token_bytes[number] = len(added.get(number, token))
-        self.id_type = np.dtype("<u2" if len(self._token_bytes) <= 1 << 16 else "<u4")
+        self._merge = tokenizer.model.tokenize
+        added = (re.escape(token.content.encode()) for token in tokenizer.get_added_tokens_decoder().values())
+        self._has_added = re.compile(b"|".join(added) or b"(?!)").search
+        self.id_type = np.dtype(np.uint16 if max(tokenizer.get_vocab().values()) < 1 << 16 else np.uint32)
         self._memo: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,10 +88,9 @@ class PieceEncoder:
         last_line_feed = (data[:-1] == ord("\n")) & ahead_of_text
         cut[:-2] |= (data[:-1] == ord(" ")) & ahead_of_text | last_line_feed
         cut[1:-1] |= (classes[:-1] & _LETTER > 0) & (classes[1:] & _PUNCTUATION > 0) | last_line_feed
-        for token in (token for token in self._added if token in raw):
-            for start, end in pairwise(bounds):
-                if raw.find(token, start, end) >= 0:
-                    cut[start + 1 : end] = False
+        for start, end in pairwise(bounds.tolist()):
+            if self._has_added(raw, start, end):
+                cut[start + 1 : end] = False
         return np.flatnonzero(cut)
 
     def _recall(self, pieces: list[bytes]) -> list[bytes]:
@@ -95,23 +99,19 @@ class PieceEncoder:
         while len(memo) > MEMO_PIECES:
             memo.popitem()
         encoded = list(map(memo.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), PIECES_PER_CALL):
-            places = missing[first : first + PIECES_PER_CALL]
-            for place, ids in zip(places, self._ask([pieces[place] for place in places])):
-                encoded[place] = ids
-                if len(pieces[place]) <= LONGEST_MEMO_PIECE:
-                    memo[pieces[place]] = ids
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            piece = pieces[place]
+            encoded[place] = ids = array(self.id_type.char, self._ask(piece)).tobytes()
+            if len(piece) <= LONGEST_MEMO_PIECE:
+                memo[piece] = ids
         return encoded
 
-    def _ask(self, pieces: list[bytes]) -> list[bytes]:
-        """Encode pieces in one call, and tell their ids apart by the bytes that each id stands for."""
-        words = [piece.decode() for piece in pieces]
-        (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.id_type)
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, pieces))))
-        raw = ids.tobytes()
-        return [raw[start:end] for start, end in pairwise((offsets * ids.itemsize).tolist())]
+    def _ask(self, piece: bytes) -> list[int]:
+        """A piece's ids. A plain word needs no splitting and goes straight to the merges, at half the cost."""
+        text = piece.decode()
+        if _PLAIN_WORD.fullmatch(text) and not self._has_added(piece):
+            return [token.id for token in self._merge(charmap_decode(piece, "strict", _BYTE_ALPHABET)[0])]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
