@@ -22,10 +22,12 @@ from starloom.llm.batches import (
     Columns,
     binary_column,
     binary_parts,
+    bundles,
     map_groups,
     map_partitions,
     map_texts,
     text_batches,
+    unbundled,
 )
 from starloom.llm.tokenizer import broadcast_definition, encodable_texts, encoder_for
 from starloom.llm.words import AT_PUNCTUATION, Words
@@ -45,6 +47,7 @@ PIECE_COLUMNS = (
 
 _ROUTED_COLUMNS = "shard bigint, doc_id bigint, n_words bigint, ids binary, terms binary, repeats binary"
 _DOCUMENTS, _WORDS, _BYTES = range(FREQUENCY_SLOTS, FREQUENCY_SLOTS + 3)
+_SLICE_SLOTS = 1 << 16
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -87,12 +90,19 @@ class CorpusStatistics:
                 np.add.at(counts, vectors.terms % FREQUENCY_SLOTS, 1)
                 counts[_DOCUMENTS:] += batch.num_rows, vectors.n_words.sum(), len(binary_parts(batch["text"])[0])
             slots = np.flatnonzero(counts != 0)
-            yield {"slot": slots, "count": counts[slots]}
-
-        partial_counts = map_partitions(texts, count_partition, "slot int, count bigint")
-        totals = aggregate(partial_counts, ["slot"], "sum(count) AS count").toArrow()
-        counts = np.zeros(FREQUENCY_SLOTS + 3, np.int64)
-        counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
+            yield bundles(slots // _SLICE_SLOTS, places=slots.astype(np.uint16), counts=counts[slots])
+
+        def add_up_slice(number: int, batches: Batches) -> Iterator[Columns]:
+            counts = np.zeros(_SLICE_SLOTS, np.int64)
+            for batch in batches:
+                np.add.at(counts, *unbundled([batch], places=np.uint16, counts=np.int64))
+            yield {"slice": [number], "counts": [counts.tobytes()]}
+
+        partial_counts = map_partitions(texts, count_partition, "shard int, places binary, counts binary")
+        slices = map_groups(partial_counts, "shard", add_up_slice, "slice int, counts binary")
+        counts = np.zeros(FREQUENCY_SLOTS + _SLICE_SLOTS, np.int64)
+        for number, sums in slices.collect():
+            counts.reshape(-1, _SLICE_SLOTS)[number] = np.frombuffer(sums, np.int64)
         return cls(counts[:FREQUENCY_SLOTS].astype(np.float32), *counts[[_DOCUMENTS, _WORDS, _BYTES]].tolist())
 
     def weigh(self, vectors: TermVectors) -> tuple[np.ndarray, np.ndarray]:
