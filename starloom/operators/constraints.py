@@ -171,7 +171,8 @@ def enforce_keys(rows: DataFrame, table: Table, read_parent: Callable[[Table], D
     evidence = [repeats.selectExpr(f"'{name}' AS name") for name, repeats in offenders.items()]
     if table.primary_key or parents:
         evidence.append(_broken_integer_keys(rows, table.primary_key, parents))
-    if broken := union_all(evidence).distinct().collect():
+    if not union_all(evidence).isEmpty():
+        broken = union_all(evidence).distinct().collect()
         for column, keys in parents.items():
             offenders[f"foreign_key({column})"] = missing_parents(rows, column, keys, "value")
         if table.primary_key:
