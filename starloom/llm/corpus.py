@@ -14,6 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import aggregate
+from starloom.operators.skew import lookup_join
 from starloom.storage.scratch import materialize, materialize_measuring, scratch_path, scratch_scope
 
 UNDETERMINED = "und"
@@ -88,5 +90,9 @@ def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def sample_per_language(labelled: DataFrame, size: int) -> DataFrame:
     """``doc_id`` of at most ``size`` documents of each ``language``, chosen by hash and so the same in every run."""
-    place = "row_number() OVER (PARTITION BY language ORDER BY xxhash64(doc_id), doc_id) AS place"
-    return labelled.selectExpr("doc_id", place).where(f"place <= {size}").select("doc_id")
+    drawn = labelled.selectExpr("doc_id", "language", "xxhash64(doc_id) / pow(2, 64) + 0.5 AS lot")
+    # Only the lots with any real chance are ranked, so that a large language does not meet in one task.
+    odds = stored(aggregate(drawn, ["language"], f"{2 * size + 100} / count(*) AS odds"))
+    place = "row_number() OVER (PARTITION BY language ORDER BY lot, doc_id) AS place"
+    ranked = lookup_join(drawn, odds, "language").where("lot <= odds").selectExpr("doc_id", place)
+    return ranked.where(f"place <= {size}").select("doc_id")
