@@ -14,7 +14,11 @@ from starloom.llm.arrays import GOLDEN_RATIO, mix, offsets_of, stable_order
 BITS_PER_ENTRY = 16
 """With five bits set per entry, all in one 64-bit word, about one probe in 200 is a false positive."""
 
-_BITS_SET = 5
+_BITS_SET, _MASK_COUNT = 5, 1 << 16
+_MASKS = np.bitwise_or.reduce(
+    np.uint64(1) << (mix(np.arange(_BITS_SET * _MASK_COUNT, dtype=np.uint64)) >> 58).reshape(_BITS_SET, -1)
+)
+_FEWEST_PROBES_AT_ONCE = 2048
 
 BROADCAST_PART_BYTES = 16 << 20
 
@@ -29,13 +33,10 @@ def words_for(entries: int) -> int:
     return max(math.ceil(entries * BITS_PER_ENTRY / 64), 1)
 
 
-def _places(keys: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The word, out of so many, and the bits in it that stand for each key at a level."""
-    hashes = mix(keys.view(np.uint64) + np.uint64((level + 1) * int(GOLDEN_RATIO) % (1 << 64)))
-    masks = np.zeros(len(keys), np.uint64)
-    for bit in range(_BITS_SET):
-        masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
-    return (hashes >> 32).view(np.int64) * words >> 32, masks
+def _places(keys: np.ndarray, levels: np.ndarray, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The word, out of so many, and the bits in it that stand for each key (columns) at each level (rows)."""
+    hashes = mix(keys.view(np.uint64) + (levels.view(np.uint64)[:, None] + 1) * GOLDEN_RATIO)
+    return (hashes >> 32).view(np.int64) * words >> 32, _MASKS[hashes.view(np.int64) & _MASK_COUNT - 1]
 
 
 def build_shard(keys: np.ndarray, levels: np.ndarray, words: int) -> bytes:
@@ -43,7 +44,7 @@ def build_shard(keys: np.ndarray, levels: np.ndarray, words: int) -> bytes:
     bits = np.zeros(words, "<u8")
     for level in range(levels.max(initial=0)):
         keys, levels = keys[levels > level], levels[levels > level]
-        np.bitwise_or.at(bits, *_places(keys, level, words))
+        np.bitwise_or.at(bits, *_places(keys, np.array([level]), words))
     return bits.tobytes()
 
 
@@ -64,12 +65,16 @@ class BloomFilter:
         """Probe each key in its shard level by level, until one fails or ``most`` have held; never too few hold."""
         shards = np.broadcast_to(shards, keys.shape)
         starts, sizes = self.offsets[shards], np.diff(self.offsets)[shards]
-        levels, active = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-        for level in range(most):
-            words, masks = _places(keys, level, sizes)
-            held = np.flatnonzero(self.bits[starts + words] & masks == masks)
-            keys, starts, sizes, active = keys[held], starts[held], sizes[held], active[held]
-            levels[active] = level + 1
+        levels, active, reached = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+        while len(active) and reached < most:
+            # The few keys that get far are probed at several levels at once.
+            probed = np.arange(reached, reached := min(reached + _FEWEST_PROBES_AT_ONCE // len(active) + 1, most))
+            words, masks = _places(keys, probed, sizes)
+            held = self.bits[starts + words] & masks == masks
+            held = np.logical_and.accumulate(held) if len(probed) > 1 else held
+            levels[active] += held.sum(axis=0, dtype=np.uint8)
+            going = np.flatnonzero(held[-1])
+            keys, starts, sizes, active = keys[going], starts[going], sizes[going], active[going]
         return levels
 
 
