@@ -79,8 +79,8 @@ def map_groups(
     def per_group(values: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(as_batch, function(values[0].as_py(), batches))
 
-    numbered = rows.withColumn(key, rows[key].cast("int"))
-    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), key).groupBy(key).applyInArrow(per_group, schema)
+    dealt = rows.withColumn(key, rows[key].cast("int")).repartitionById(shuffle_partitions(rows.sparkSession), key)
+    return dealt.groupBy(key).applyInArrow(per_group, schema)
 
 
 def text_batches(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Batches:
@@ -122,5 +122,5 @@ def bundles(shards: np.ndarray, **columns: np.ndarray) -> Columns:
 
 def unbundled(batches: Iterable[pa.RecordBatch], **types: type) -> list[np.ndarray]:
     """The entries of all ``bundles`` in the batches, for each named column in the given type."""
-    batches = list(batches)
-    return [np.concatenate([binary_parts(rows[name])[0] for rows in batches]).view(kind) for name, kind in types.items()]
+    columns = zip(*([binary_parts(batch[name])[0] for name in types] for batch in batches))
+    return [np.concatenate(parts).view(kind) for parts, kind in zip(columns, types.values())]

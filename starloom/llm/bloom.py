@@ -91,7 +91,8 @@ class BroadcastFilter:
         """Broadcast a stored table of ``shard`` and ``bits``, whose size the caller has checked."""
         per_part, parts = math.ceil(shards / (total_bytes // BROADCAST_PART_BYTES + 1)), []
         for first in range(0, shards, per_part):
-            bits = dict(rows.where(f"shard >= {first} AND shard < {first + per_part}").select("shard", "bits").collect())
+            wanted = rows.where(f"shard >= {first} AND shard < {first + per_part}")
+            bits = dict(wanted.select("shard", "bits").collect())
             part = BloomFilter.of_shards(*map(bits.get, range(first, first + per_part)))
             parts.append(rows.sparkSession.sparkContext.broadcast(part))
         return cls(parts, shards, per_part)

@@ -106,7 +106,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class BloomModel:
-    """A trained model. ``table`` has a row per ``shard``: its filter ``bits``, and its ``words`` with their ``counts``."""
+    """A trained model. ``table`` has each ``shard`` with its filter's ``bits``, its ``words`` and their ``counts``."""
 
     table: DataFrame
     shards: int
@@ -119,8 +119,8 @@ def _count_batch(batch: pa.RecordBatch, order: int, shards: int) -> Columns:
     grams = Grams.of(batch["text"], order)
     tokens, token_counts = np.unique(grams.keys[0, grams.token_slots], return_counts=True)
     others, other_counts = np.unique(np.append(grams.keys[0, grams.offsets[:-1]], grams.keys[1:]), return_counts=True)
-    keys = np.concatenate([tokens, others])
-    return bundles(shard_of(keys, shards), keys=keys, counts=np.concatenate([-token_counts, other_counts], dtype=np.int32))
+    keys, counts = np.concatenate([tokens, others]), np.concatenate([-token_counts, other_counts], dtype=np.int32)
+    return bundles(shard_of(keys, shards), keys=keys, counts=counts)
 
 
 def _build_shard(shard: int, batches: Batches, smoothing: Smoothing) -> Iterator[Columns]:
@@ -148,9 +148,8 @@ def train_bloom_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> Bl
     counted = map_texts(texts, count, "shard int, keys binary, counts binary", COUNTING_BATCH_BYTES)
     columns = "shard int, bits binary, top_level int, words array<bigint>, counts array<bigint>"
     table = stored(map_groups(counted, "shard", partial(_build_shard, smoothing=smoothing), columns))
-    totals = table.selectExpr(
-        "sum(aggregate(counts, 0L, (sum, count) -> sum + count))", "sum(size(counts))", "sum(length(bits))", "max(top_level)"
-    ).first()
+    tokens = "sum(aggregate(counts, 0L, (sum, count) -> sum + count))"
+    totals = table.selectExpr(tokens, "sum(size(counts))", "sum(length(bits))", "max(top_level)").first()
     return BloomModel(table, shards, smoothing, Totals(*(total or 0 for total in totals)))
 
 
@@ -186,7 +185,8 @@ def _score_by_join(texts: DataFrame, model: BloomModel) -> DataFrame:
         offsets = batch["levels"].offsets.to_numpy() // smoothing.order
         return {"doc_id": batch["doc_id"], "score": smoothing.log_probabilities(levels, offsets - offsets[0], totals)}
 
-    listed = map_texts(aggregate(texts, ["doc_id"], "max(text) AS text"), list_grams, "doc_id bigint, keys array<bigint>")
+    distinct_texts = aggregate(texts, ["doc_id"], "max(text) AS text")
+    listed = map_texts(distinct_texts, list_grams, "doc_id bigint, keys array<bigint>")
     slots = stored(listed.selectExpr("doc_id", "posexplode(keys) AS (slot, key)"))
     asked = slots.select("key").distinct().selectExpr(f"CAST(pmod(key, {model.shards}) AS INT) AS shard", "key")
     shards = asked.groupBy("shard").cogroup(model.table.select("shard", "bits").groupBy("shard"))
@@ -219,5 +219,5 @@ def unigram_scores(docs: DataFrame, model: BloomModel) -> DataFrame:
     """
     counts = model.table.selectExpr("inline(arrays_zip(words, counts)) AS (key, count)")
     sums = sum_gram_weights(texts_of(docs), _list_tokens, counts.selectExpr("*", "log10(2 * count + 1) AS weight"))
-    unknown = math.log10(0.5 / model.totals.smoothed_tokens)
-    return sums.selectExpr("doc_id", "n_tokens", "n_found AS n_known", f"weight + n_tokens * {unknown!r}D AS base_score")
+    base_score = f"weight + n_tokens * {math.log10(0.5 / model.totals.smoothed_tokens)!r}D"
+    return sums.selectExpr("doc_id", "n_tokens", "n_found AS n_known", f"{base_score} AS base_score")

@@ -23,7 +23,7 @@ class RankedBits:
 
 
 class WaveletTree:
-    """A sequence of symbols below ``alphabet``, as a wavelet tree in the pointerless layout of one bit row per level."""
+    """A sequence of symbols below ``alphabet``, as a wavelet tree laid out as one row of bits per level."""
 
     def __init__(self, symbols: np.ndarray, alphabet: int):
         self._levels = []

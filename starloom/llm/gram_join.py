@@ -56,7 +56,8 @@ def _key_filter(rows: DataFrame, count: int) -> BroadcastFilter:
         keys = np.concatenate([batch["key"].to_numpy() for batch in batches])
         yield {"shard": [shard], "bits": [build_shard(keys, np.ones(len(keys), np.uint8), words)]}
 
-    built = map_groups(rows.selectExpr(f"pmod(key, {shards}) AS shard", "key"), "shard", build, "shard int, bits binary")
+    sharded = rows.selectExpr(f"pmod(key, {shards}) AS shard", "key")
+    built = map_groups(sharded, "shard", build, "shard int, bits binary")
     return BroadcastFilter.send(stored(built), shards, 8 * words * shards)
 
 

@@ -25,7 +25,8 @@ LONGEST_PREFIX = 254
 """The highest cap on common-prefix lengths, which an entry carries in its low byte."""
 
 _UNMEASURED = 255
-_FALLING, _RISING, _VALLEY = 0, 1, 2
+# Slopes: a suffix counts one for rising, and one more for being a valley.
+_FALLING, _VALLEY = 0, 2
 
 Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -199,7 +200,7 @@ class _Level:
         """A lane of one symbol is in order as it was filled, and its seeds come last."""
         for entries in queue.drain(lane):
             yield entries, np.ones(len(entries), bool)
-        for entries in _turned_round(seeds, lane):
+        for entries in _reversed_seeds(seeds, lane):
             yield entries, np.zeros(len(entries), bool)
 
     def _serve_mixed(self, lane: int, queue: SpillQueue, seeds: SpillQueue, descending: bool) -> Blocks:
@@ -208,7 +209,7 @@ class _Level:
         Within a symbol, entries from earlier lanes come first, then those induced here in the order of
         their senders, then the seeds.
         """
-        arrived, seeded = list(queue.drain(lane)), list(_turned_round(seeds, lane))
+        arrived, seeded = list(queue.drain(lane)), list(_reversed_seeds(seeds, lane))
         if not arrived and not seeded:
             return
         entries = np.concatenate(arrived + seeded)
@@ -271,7 +272,7 @@ class _Level:
             queue.push(lane, entries[starts[lane] : starts[lane + 1]])
 
 
-def _turned_round(seeds: SpillQueue, lane: int) -> Iterator[np.ndarray]:
+def _reversed_seeds(seeds: SpillQueue, lane: int) -> Iterator[np.ndarray]:
     """A lane's entries from last to first; each then shares with the one before it what that one carried."""
     for entries in seeds.drain_backwards(lane):
         yield entries & ~255 | np.append(_UNMEASURED, entries[:-1] & 255)

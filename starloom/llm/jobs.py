@@ -114,8 +114,15 @@ def bloom_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = train_bloom_model(docs.where(f"NOT {HELD_OUT}"))
     scores = unigram_scores(docs, model).join(model_scores(docs, model), "doc_id")
-    train_tokens = f"{model.totals.tokens}L AS train_tokens"
-    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.totals.tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
 
 
 def _checksum_ids(batches: Batches) -> Iterator[Columns]:

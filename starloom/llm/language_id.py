@@ -50,6 +50,7 @@ COUNTRY_SUFFIXES = {
 
 ADDRESS_LEVELS = ("suffix", "domain", "host")
 
+_LONGEST_HOST_NAME = 253
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
 _DOMAIN = r"[^.]+(?:\.(?:ac|co|com|edu|gov|net|org)(?=\.[^.]{2}$))?\.[^.]+$|^[^.]+$"
 _SUFFIX = r"\.([^.]+)$"
@@ -59,7 +60,9 @@ _NO_PROSE = (
     r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^<>]*+>|&#?[a-z0-9]{1,10};"
 )
 _GROUPS = ("declared", *ADDRESS_LEVELS)
-_VERDICT_COLUMNS = "doc_id bigint, language string, confidence double, text_language string, declared string, host string"
+_VERDICT_COLUMNS = (
+    "doc_id bigint, language string, confidence double, text_language string, declared string, host string"
+)
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -98,14 +101,16 @@ def _read_texts(evidence: DataFrame, model: TextModel) -> DataFrame:
 
     def read(batch: pa.RecordBatch) -> Columns:
         likelihoods, letters = shared.value.log_likelihoods(batch["text"])
+        votes = _softmax(likelihoods) * (letters > 0)[:, None]
         kept = {name: batch[name] for name in ("doc_id", "declared", "host")}
-        return kept | {"likelihoods": _lists(likelihoods), "votes": _lists(_softmax(likelihoods) * (letters > 0)[:, None])}
+        return kept | {"likelihoods": _lists(likelihoods), "votes": _lists(votes)}
 
     host = "coalesce(lower(make_valid_utf8(CAST(host AS STRING))), '') AS host"
     columns = "doc_id bigint, declared string, host string, likelihoods array<double>, votes array<double>"
     rows = map_texts(texts_of(evidence, f"{language_tag('declared')} AS declared", host), read, columns)
-    name = F.right("host", F.lit(253))
-    return rows.withColumns({"domain": F.regexp_extract(name, _DOMAIN, 0), "suffix": F.regexp_extract(name, _SUFFIX, 1)})
+    name = F.right("host", F.lit(_LONGEST_HOST_NAME))
+    levels = {"domain": F.regexp_extract(name, _DOMAIN, 0), "suffix": F.regexp_extract(name, _SUFFIX, 1)}
+    return rows.withColumns(levels)
 
 
 def _smoothed(votes: np.ndarray, wider: np.ndarray) -> np.ndarray:

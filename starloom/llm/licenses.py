@@ -12,7 +12,6 @@ from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from starloom.llm.batches import Columns, map_texts
 from starloom.llm.corpus import texts_of
 from starloom.llm.words import AT_PUNCTUATION, Words
 
-MATCH_TYPE = "struct<label: string, phrase: string, word: bigint, start: bigint, end: bigint, edits: int, score: double>"
+MATCH_TYPE = "struct<label string, phrase string, word bigint, start bigint, end bigint, edits int, score double>"
 
 
 @dataclass(frozen=True)

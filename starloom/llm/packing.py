@@ -264,4 +264,5 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     width = f"4 * if(bit_count(n_tokens) = 1, n_tokens, {window})"
     joined = "aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more))"
     padded = f"rpad({joined}, {width}, X'{pad_id.to_bytes(4, 'little').hex()}') AS ids"
-    return sequences.selectExpr("sequence_id", "n_tokens", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets", padded)
+    contents = "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"
+    return sequences.selectExpr("sequence_id", "n_tokens", *contents, padded)

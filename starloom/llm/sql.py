@@ -19,21 +19,21 @@ EXACT_DUPLICATES_SQL = r"""
         FROM documents)
     WINDOW copies AS (PARTITION BY text_sha256)"""
 
+_PLACES = "range(1, len(words) - size + 2)"
+_PHRASES = f"[array_to_string(words[i:i + size - 1], ' ') FOR i IN {_PLACES}]"
+
 BENCHMARK_OVERLAP_SQL = f"""
     WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
     items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS words, least(len(words), 13) AS size FROM benchmark),
-    windows AS (
-        SELECT item, size, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS phrase
-        FROM items WHERE size > 0),
+    windows AS (SELECT item, size, unnest({_PHRASES}) AS phrase FROM items WHERE size > 0),
     stretches AS (
-        SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS place,
-            unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+        SELECT doc_id, unnest({_PLACES}) AS place, unnest({_PHRASES}) AS phrase
         FROM texts, (SELECT DISTINCT size FROM windows)),
+    covered AS (
+        SELECT doc_id, item, unnest(range(place, place + size)) AS word FROM stretches JOIN windows USING (phrase)),
     hits AS (
         SELECT doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item)) AS found
-        FROM (SELECT doc_id, item, unnest(range(place, place + size)) AS word FROM stretches JOIN windows USING (phrase))
-        GROUP BY doc_id)
+        FROM covered GROUP BY doc_id)
     SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
         sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256,
         n_hit > 0 AND 20 * n_hit >= n_words AS contaminated

@@ -92,7 +92,8 @@ def _repeats_in_shard(shard: int, batches: Batches, window: int, workspace: Work
     for first, end in workspace.blocks(len(text)):
         starts, ends = first + np.flatnonzero(np.diff(marks[first:end], prepend=False, append=False)).reshape(-1, 2).T
         passages = passage_at[starts]
-        yield {"doc_id": doc_ids[passages], "start": starts + shifts[passages], "end": ends + shifts[passages] + window - 1}
+        shift = shifts[passages]
+        yield {"doc_id": doc_ids[passages], "start": starts + shift, "end": ends + shift + window - 1}
 
 
 def _remove_spans(batch: pa.RecordBatch) -> Columns:

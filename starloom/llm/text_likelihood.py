@@ -78,8 +78,9 @@ def train_text_model(labelled: DataFrame, max_per_language: int = 1000) -> TextM
 
     sample = only_documents(tagged, sample_per_language(tagged, max_per_language))
     numbered = sample.withColumn("language", F.array_position(F.lit([*languages, UNDETERMINED]), F.col("language")) - 1)
-    cells = aggregate(map_partitions(numbered, count_partition, "cell int, count bigint"), ["cell"], "sum(count) AS count")
-    cells, counts = cells.toArrow(), np.zeros((len(languages), _FEATURES))
+    partial_counts = map_partitions(numbered, count_partition, "cell int, count bigint")
+    cells = aggregate(partial_counts, ["cell"], "sum(count) AS count").toArrow()
+    counts = np.zeros((len(languages), _FEATURES))
     counts.ravel()[cells["cell"].to_numpy()] = cells["count"].to_numpy()
 
     # As by Witten and Bell, a language keeps as much room for unseen trigrams as it has shown distinct ones.

@@ -26,9 +26,9 @@ ODD_TEXTS = [
     "two  WORDS\n",
     "!!! ... ???",
     "\x00 nul \x00\x1f",
-    "ÄÖÜ äöü İstanbul K ſ",
+    "ÄÖÜ äöü İstanbul \u212a ſ",
     "😀 😀😀 漢字漢字 \U0010ffff",
-    "no break em \u0085next 　  \n\n\nline  ",
+    "no\u00a0break\u2003em \u0085next \u3000 \u2028\n\n\nline  ",
     "it's 'tis they'll don't!'s  \n 12,345.6 <|endoftext|> x",
     "x" * 3000,
     "ab " * 1500,

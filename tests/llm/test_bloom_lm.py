@@ -39,7 +39,10 @@ def _exact_scores(training, texts, smoothing):
         prior = smoothing.prior_tokens
         return (counts[gram] + prior * probability(gram[1:])) / (counts[gram[:-1]] + prior)
 
-    return {i: sum(math.log10(probability(g)) for g in padded_grams(text, smoothing.order)) for i, text in texts.items()}
+    return {
+        doc_id: sum(math.log10(probability(gram)) for gram in padded_grams(text, smoothing.order))
+        for doc_id, text in texts.items()
+    }
 
 
 def test_a_count_is_never_read_too_low_and_rarely_too_high():
@@ -55,11 +58,13 @@ def test_a_count_is_never_read_too_low_and_rarely_too_high():
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_are_close_to_exact_counts_and_alike_by_broadcast_and_by_join(spark, monkeypatch, corpus, order):
     monkeypatch.setattr(bloom_lm, "TEXT_BYTES_PER_SHARD", 50_000)
+    monkeypatch.setattr("starloom.llm.bloom.BROADCAST_PART_BYTES", 9_000)
     (training, held_out), smoothing = corpus, Smoothing(order, prior_tokens=50)
     model = train_bloom_model(documents(spark, document_rows(training)), smoothing)
     docs = documents(spark, rows := document_rows([*held_out, *ODD_TEXTS]))
 
-    scores, sizes = dict(rows_of(model_scores(docs, model))), dict(rows_of(unigram_scores(docs, model), "doc_id", "n_tokens"))
+    scores = dict(rows_of(model_scores(docs, model)))
+    sizes = dict(rows_of(unigram_scores(docs, model), "doc_id", "n_tokens"))
     assert model.shards > 1
     assert dict(rows_of(model_scores(docs, model, max_broadcast_bytes=0))) == pytest.approx(scores)
     for doc_id, exact in _exact_scores(training, texts_by_id(rows[: len(held_out)]), smoothing).items():

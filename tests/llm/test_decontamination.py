@@ -33,7 +33,8 @@ def test_the_index_locates_every_occurrence(symbols, copies, sample_rate, data):
 def test_spans_and_items_of_quoted_overlapping_and_odd_items(spark, shard_bytes, block_bytes):
     pick = random.Random(1)
     passages = [prose(pick, size, "de") for size in (5, 12, 13, 14, 40, 60)]
-    items = [*enumerate(passages, 8), (9, "ONE"), (100, passages[4]), (None, "ab ab"), (1, None), (2, "?!"), (3, "漢字漢字")]
+    items = [*enumerate(passages, 8), (9, "ONE"), (100, passages[4])]
+    items += [(None, "ab ab"), (1, None), (2, "?!"), (3, "漢字漢字")]
     texts = list(ODD_TEXTS)
     for _ in range(80):
         quotes = [pick.choice(passages).split()[pick.choice([0, 0, 1, 9]) :][: pick.choice([12, 13, 30])] for _ in "ab"]

@@ -1,6 +1,7 @@
 """Exact deduplication and its Misra-Gries summary."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -31,11 +32,12 @@ def test_the_summary_is_small_and_underestimates_by_its_bound_at_most(spark, blo
 @pytest.mark.parametrize("counters", [1, 4, 5000])
 def test_the_result_does_not_depend_on_what_counts_as_heavy(spark, tmp_path, counters):
     rows = _skewed_rows()
-    assert_matches_sql(exact_duplicates(documents(spark, rows), counters), EXACT_DUPLICATES_SQL, write_corpus(tmp_path, rows))
+    result = exact_duplicates(documents(spark, rows), counters)
+    assert_matches_sql(result, EXACT_DUPLICATES_SQL, write_corpus(tmp_path, rows))
 
 
 def test_the_longest_text_stays_then_the_first_and_other_spaces_count(spark):
-    rows = [(n, text, None, None, None) for n, text in enumerate(["ab", "a b", "ab\n", "a b", "AB", None, "  "])]
+    rows = [(n, text, None, None, None) for n, text in enumerate(["ab", "a b", "ab\n", "a\u00a0b", "AB", None, "  "])]
     assert [row[0] for row in rows_of(drop_exact_duplicates(documents(spark, rows * 2)))] == [1, 3, 4, 6]
 
 
@@ -46,5 +48,5 @@ def test_a_heavy_group_is_settled_without_meeting_in_one_task_and_without_python
         result = exact_duplicates(docs)
         sizes = [row[1] for row in aggregate(result, ["spark_partition_id()"], "count(*)", "max(hash(*))").collect()]
         assert max(sizes) < 0.2 * sum(sizes)
-        assert not {"Python", "Arrow", "Pandas"} & set(plan_of(result).replace("MapIn", "").split())
+        assert not re.search("Python|Arrow|Pandas", plan_of(result))
         assert rows_of(drop_exact_duplicates(docs), "doc_id") == rows_of(result.where("kept"), "doc_id")

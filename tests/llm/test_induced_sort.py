@@ -34,7 +34,13 @@ def _expected(text, cap):
 
 
 @settings(max_examples=250, deadline=None)
-@given(_REPETITIVE, st.integers(1, 3), st.sampled_from([32, 1 << 20]), st.sampled_from([2, 16, 999]), st.integers(1, 60))
+@given(
+    text=_REPETITIVE,
+    copies=st.integers(1, 3),
+    memory=st.sampled_from([32, 1 << 20]),
+    block=st.sampled_from([2, 16, 999]),
+    cap=st.integers(1, 60),
+)
 def test_suffixes_and_prefixes_whatever_the_memory(folder, text, copies, memory, block, cap):
     assert _sorted(text * copies, Workspace(folder, memory, block), cap) == _expected(text * copies, cap)
 

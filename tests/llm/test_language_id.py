@@ -18,9 +18,11 @@ NEUTRAL = "pizza"
 @pytest.fixture(scope="module")
 def model(spark):
     pick = random.Random(1)
-    languages = ["en", "DE-at", "fr"] * 40
-    texts = [f"{prose(pick, 200, tag[:2].lower()).encode()[:600].decode(errors='ignore')} {NEUTRAL}" for tag in languages]
-    return train_text_model(documents(spark, [(n, *pair, None, None) for n, pair in enumerate(zip(texts, languages))]))
+    rows = []
+    for number, tag in enumerate(["en", "DE-at", "fr"] * 40):
+        equally_long = prose(pick, 200, tag[:2].lower()).encode()[:600].decode(errors="ignore")
+        rows.append((number, f"{equally_long} {NEUTRAL}", tag, None, None))
+    return train_text_model(documents(spark, rows))
 
 
 def _identify(spark, model, asked, background):
@@ -50,7 +52,10 @@ def test_sample_pages_get_the_language_of_their_articles(spark, sample):
 
 def test_a_doubtful_text_follows_its_host_domain_suffix_or_tag(spark, model, without_broadcasts):
     background = _background(
-        ("de", "de", "shop.example.com"), ("fr", "fr", "a.example.org"), ("en", "en", "news.example.com"), ("en", "en", None)
+        ("de", "de", "shop.example.com"),
+        ("en", "en", "news.example.com"),
+        ("fr", "fr", "a.example.org"),
+        ("en", "en", None),
     )
     asked = [
         (NEUTRAL, None, "shop.example.com"),

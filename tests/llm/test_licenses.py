@@ -41,7 +41,8 @@ def test_every_notice_within_its_edits_is_found_and_no_other(spark):
     pick, texts = random.Random(1), []
     for notice in NOTICES * 12:
         parts = [_misspelt(pick, notice.phrase, pick.randint(0, notice.max_edits + 1)) for _ in range(2)]
-        texts.append(f"{prose(pick, pick.randrange(3), 'fr')} {parts[0].title()};\n{parts[1]} {prose(pick, pick.randrange(2))}")
+        before, after = prose(pick, pick.randrange(3), "fr"), prose(pick, pick.randrange(2))
+        texts.append(f"{before} {parts[0].title()};\n{parts[1]} {after}")
     expected = [sorted(match for notice in NOTICES for match in _occurrences(text, notice)) for text in texts]
     assert [sorted(match[:-1] for match in matches) for matches in _scan(spark, texts)] == expected
     assert {match[-1] for matches in expected for match in matches} == {0, 1, 2, 3, 4}
@@ -60,7 +61,8 @@ def test_matches_keep_to_whole_words_and_to_their_document(spark):
 
 
 def test_exact_occurrences_may_overlap_and_phrases_need_not_be_ascii(spark):
-    found = _scan(spark, ["ha ha ha", "Tous droits reservés"], [Notice("a", "Ha, ha", 1), Notice("b", "droits réservés", 2)])
+    notices = [Notice("a", "Ha, ha", 1), Notice("b", "droits réservés", 2)]
+    found = _scan(spark, ["ha ha ha", "Tous droits reservés"], notices)
     assert [[(match.word, match.edits) for match in matches] for matches in found] == [[(0, 0), (1, 0)], [(1, 2)]]
 
 

@@ -34,7 +34,8 @@ def _grouped(pieces, key, place):
 def _on_topics(count, topics):
     pick = random.Random(1)
     themes = [[f"topic{topic}word{word}" for word in range(6)] for topic in range(topics)]
-    return [(n, f"{prose(pick, 15)} {' '.join(pick.choices(themes[n % topics], k=9))}", *[None] * 3) for n in range(count)]
+    texts = (f"{prose(pick, 15)} {' '.join(pick.choices(themes[n % topics], k=9))}" for n in range(count))
+    return [(number, text, None, None, None) for number, text in enumerate(texts)]
 
 
 def test_the_sample_documents_are_covered_exactly_with_little_padding(spark, sample):

@@ -19,7 +19,8 @@ from tests.llm.brute_force import token_ids, tokenizer
 from tests.llm.samples import ODD_TEXTS, document_rows, documents, prose, sample_rows
 from tests.support import plan_of, rows_of
 
-_FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0  　'.,!<|1é漢😀", "  ", "\n\n", "'s", "'ll", "a", "The", "<|endoftext|>"]
+_SPACES = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000", "  ", "\n\n"]
+_FRAGMENTS = [*_SPACES, *"'.,!<|1é×ſ漢😀", "'s", "'ll", "a", "The", "<|endoftext|>"]
 _TEXTS = st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join) | st.text(max_size=30)
 
 
@@ -69,7 +70,9 @@ def test_the_sample_documents(spark, sample):
     assert rows_of(token_parquet(spark, sample)) == expected
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_files_have_their_layout_and_order_and_any_reader_gets_the_ids_back(spark, tmp_path, encoding, stored_as):
     pick, path = random.Random(2), str(tmp_path / "corpus")
     rows = document_rows([prose(pick, 150) for _ in range(900)] + ODD_TEXTS)
