@@ -11,7 +11,7 @@ from starloom.llm.bloom_lm import model_scores, train_bloom_model, unigram_score
 from starloom.llm.decontamination import benchmark_overlap
 from starloom.llm.exact_dedup import exact_duplicates
 from starloom.llm.kneser_ney import classify_quality
-from starloom.llm.language_id import identify_languages, page_evidence
+from starloom.llm.language_id import document_evidence, identify_languages, page_evidence
 from starloom.llm.licenses import scan_licenses
 from starloom.llm.packing import pack_by_retrieval
 from starloom.llm.simhash import simhash_components
@@ -60,11 +60,16 @@ def kneser_ney_quality(spark: SparkSession, folder: str) -> DataFrame:
     return classify_quality(read_table(spark, folder, "documents"), trusted)
 
 
-def page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of each web page, from its text, markup and address; the documents teach the text model."""
-    model = train_text_model(read_table(spark, folder, "documents"))
-    verdicts = identify_languages(page_evidence(read_table(spark, folder, "pages")), model)
-    return verdicts.withColumnRenamed("doc_id", "page_id")
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document and each web page, from its text, what it declares and where it comes from.
+
+    A row has either a ``doc_id`` or a ``page_id``. The documents' labels teach the text model.
+    """
+    docs, pages = (read_table(spark, folder, name) for name in ("documents", "pages"))
+    model = train_text_model(docs)
+    of_docs, of_pages = (identify_languages(rows, model) for rows in (document_evidence(docs), page_evidence(pages)))
+    verdicts = of_docs.unionByName(of_pages.withColumnRenamed("doc_id", "page_id"), allowMissingColumns=True)
+    return verdicts.select("doc_id", "page_id", *of_docs.columns[1:])
 
 
 def retrieval_packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm import jobs, sql
+from starloom.llm.__main__ import main
 from tests.llm.samples import CLASHING_COLUMNS, ODD_TEXTS, document_rows, prose, texts_by_id, write_corpus
 from tests.support import assert_matches_sql, query_rows, rows_of, sample_dir
 
 ROWS_PER_COPY = [
     jobs.suffix_array_dedup,
-    jobs.page_languages,
+    jobs.language_id,
     jobs.simhash_near_dedup,
     jobs.benchmark_decontamination,
     jobs.license_scan,
@@ -76,8 +77,8 @@ def test_unigram_scores_match_sql(spark, corpus_dir):
 @every_job
 def test_every_document_of_a_cluttered_table_gets_its_result(spark, cluttered, job):
     folder, rows = cluttered
-    result = job(spark, folder)
-    found = rows_of(result.where("start = 0") if job is jobs.retrieval_packing else result)
+    one_per_row = {jobs.retrieval_packing: "start = 0", jobs.language_id: "page_id IS NULL"}
+    found = rows_of(job(spark, folder).where(one_per_row.get(job, "true")))
     ids = list(texts_by_id(rows)) if job in ROW_PER_ID else [row[0] for row in rows if row[0] is not None]
     assert Counter(row[0] for row in found) == Counter(ids)
     assert not any("clutter" in row for row in found)
@@ -88,3 +89,8 @@ def test_every_document_of_a_cluttered_table_gets_its_result(spark, cluttered, j
 @every_job
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path, [])).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    main(["license_scan", sample_dir("sf0.001"), "--output", str(tmp_path / "notices")])
+    assert spark.read.parquet(str(tmp_path / "notices")).count() == 200

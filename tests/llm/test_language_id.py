@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from starloom.llm.jobs import page_languages
+from starloom.llm.jobs import language_id
 from starloom.llm.language_id import drop_other_languages, identify_languages, page_evidence
 from starloom.llm.text_likelihood import train_text_model
 from tests.llm.samples import documents, prose, sample_rows
@@ -43,11 +43,12 @@ def test_held_out_sample_documents_are_identified_by_their_text_alone(spark):
     assert np.mean([verdict.keep and verdict.language == row[2] for verdict, row in zip(found, rows[1::2])]) > 0.99
 
 
-def test_sample_pages_get_the_language_of_their_articles(spark, sample):
-    expected = {page_id: url.split("/")[3] for page_id, url, _ in sample_rows("pages")}
-    found = page_languages(spark, sample).collect()
-    assert {row.page_id: row.language for row in found} == expected
-    assert np.mean([row.text_language == row.language for row in found]) > 0.97
+def test_sample_documents_and_pages_get_their_language_and_are_kept(spark, sample):
+    expected = {(None, page_id): url.split("/")[3] for page_id, url, _ in sample_rows("pages")}
+    expected |= {(doc_id, None): language for doc_id, _, language, *_ in sample_rows("documents")}
+    found = language_id(spark, sample).collect()
+    assert {(row.doc_id, row.page_id): row.language for row in found if row.keep} == expected
+    assert np.mean([row.text_language == row.language for row in found if row.doc_id is None]) > 0.97
 
 
 def test_a_doubtful_text_follows_its_host_domain_suffix_or_tag(spark, model, without_broadcasts):
