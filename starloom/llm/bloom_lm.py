@@ -32,7 +32,7 @@ from starloom.llm.batches import (
     unbundled,
 )
 from starloom.llm.bloom import BloomFilter, BroadcastFilter, build_shard, shard_of, words_for
-from starloom.llm.corpus import stored, texts_of
+from starloom.llm.corpus import stored, stored_with_count, texts_of
 from starloom.llm.gram_join import sum_gram_weights
 from starloom.llm.words import Grams
 from starloom.operators.frames import aggregate
@@ -43,6 +43,7 @@ MAX_BROADCAST_BYTES = 512 << 20
 
 TEXT_BYTES_PER_SHARD = 16 << 20
 COUNTING_BATCH_BYTES = 4 << 20
+KEYS_PER_REQUEST = 1 << 20
 
 _SCORE_COLUMNS = "doc_id bigint, score double"
 
@@ -175,10 +176,11 @@ def _score_by_join(texts: DataFrame, model: BloomModel) -> DataFrame:
         grams = Grams.of(batch["text"], smoothing.order)
         return {"doc_id": batch["doc_id"], "keys": list_column(grams.keys.T.ravel(), grams.offsets * smoothing.order)}
 
-    def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        bloom = BloomFilter.of_shards(shard["bits"][0].as_py() if len(shard) else None)
-        levels = bloom.levels(asked["key"].to_numpy(), totals.top_level)
-        return pa.table({"key": asked["key"], "level": levels.astype(np.int16)})
+    def probe(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for keys, bits in zip(batch["keys"], batch["bits"].to_pylist()):
+                levels = BloomFilter.of_shards(bits).levels(keys.values.to_numpy(), totals.top_level)
+                yield {"key": keys.values, "level": levels}
 
     def score(batch: pa.RecordBatch) -> Columns:
         levels = batch["levels"].flatten().to_numpy().reshape(-1, smoothing.order).T
@@ -187,10 +189,13 @@ def _score_by_join(texts: DataFrame, model: BloomModel) -> DataFrame:
 
     distinct_texts = aggregate(texts, ["doc_id"], "max(text) AS text")
     listed = map_texts(distinct_texts, list_grams, "doc_id bigint, keys array<bigint>")
-    slots = stored(listed.selectExpr("doc_id", "posexplode(keys) AS (slot, key)"))
-    asked = slots.select("key").distinct().selectExpr(f"CAST(pmod(key, {model.shards}) AS INT) AS shard", "key")
-    shards = asked.groupBy("shard").cogroup(model.table.select("shard", "bits").groupBy("shard"))
-    answered = lookup_join(slots, stored(shards.applyInArrow(probe, "key bigint, level smallint")), "key")
+    slots, count = stored_with_count(listed.selectExpr("doc_id", "posexplode(keys) AS (slot, key)"))
+    request = f"pmod(xxhash64(key), {count // (model.shards * KEYS_PER_REQUEST) + 1}) AS request"
+    requests = aggregate(
+        slots.select("key").distinct(), [f"pmod(key, {model.shards}) AS shard", request], "collect_list(key) AS keys"
+    )
+    at_shards = requests.join(model.table.select("shard", "bits"), "shard", "left")
+    answered = lookup_join(slots, stored(map_partitions(at_shards, probe, "key bigint, level smallint")), "key")
     in_order = aggregate(answered, ["doc_id"], "sort_array(collect_list(struct(slot, level))).level AS levels")
     return map_partitions(in_order, partial(map, score), _SCORE_COLUMNS)
 

@@ -95,7 +95,7 @@ def sum_gram_weights(
         .selectExpr("*", "posexplode(concat(array(xxhash64(doc_id)), keys)) AS (place, key)")
         .selectExpr("doc_id", "key", "if(place = 0, struct(n_tokens, n_found, weight), NULL) AS settled")
     )
-    answered = requests.join(cold.select("key", "weight").hint("shuffle_hash"), "key", "left")
+    answered = requests.join(cold.select("key", "weight"), "key", "left")
     return aggregate(
         answered.where("settled IS NOT NULL OR weight IS NOT NULL"),
         ["doc_id"],
