@@ -55,12 +55,14 @@ class Smoothing:
     Attributes:
         order: length of the longest n-grams.
         base: ratio between successive steps of the count scale, 1.2 or more.
-        prior_tokens: how many tokens' worth of evidence the next shorter history counts for (MacKay and Peto, 1995).
+        prior_tokens, follower_weight: the next shorter history counts for ``prior_tokens`` tokens' worth of
+            evidence, and as by Witten and Bell for ``follower_weight`` more per distinct follower of the history.
     """
 
     order: int = 2
     base: float = 1.5
-    prior_tokens: float = 500.0
+    prior_tokens: float = 30.0
+    follower_weight: float = 3.0
 
     def __post_init__(self) -> None:
         if self.order < 1 or self.base < 1.2 or self.prior_tokens <= 0:
@@ -79,13 +81,13 @@ class Smoothing:
         """The log10 probability of each text, given the levels of its ``Grams``."""
         typical_counts = np.r_[0, np.sqrt(self.steps[:-1] * (self.steps[1:] - 1))]
         probabilities = (typical_counts[levels[0]] + 0.5) / totals.smoothed_tokens
-        shorter = levels[0]
+        priors, shorter = self.prior_tokens + self.follower_weight * typical_counts**totals.growth, levels[0]
         for probed in levels[1:]:
             # No n-gram is more frequent than its parts, which undoes most false positives.
             histories = np.roll(shorter, 1)
             shorter = np.minimum(probed, np.minimum(shorter, histories))
-            seen = typical_counts[shorter] + self.prior_tokens * probabilities
-            probabilities = seen / (typical_counts[histories] + self.prior_tokens)
+            prior = priors[histories]
+            probabilities = (typical_counts[shorter] + prior * probabilities) / (typical_counts[histories] + prior)
         probabilities[offsets[:-1]] = 1
         return np.add.reduceat(np.log10(np.minimum(probabilities, 1)), offsets[:-1])
 
@@ -104,6 +106,11 @@ class Totals:
         """The tokens, and half a token for each known word and for the unknown one."""
         return self.tokens + 0.5 * (self.vocabulary + 1)
 
+    @property
+    def growth(self) -> float:
+        """The power of a number of tokens that about equals their distinct words (Heaps' law)."""
+        return math.log(self.vocabulary + 1, self.tokens + 2)
+
 
 @dataclass(frozen=True)
 class BloomModel:

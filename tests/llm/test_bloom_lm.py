@@ -30,13 +30,14 @@ def corpus():
 def _exact_scores(training, texts, smoothing):
     grams = [gram for text in training for gram in padded_grams(text, smoothing.order)]
     counts = Counter(gram[-n:] for gram in grams for n in range(1, smoothing.order + 1))
-    total = len(grams) + 0.5 * (len({gram[-1] for gram in grams}) + 1)
+    words = len({gram[-1] for gram in grams}) + 1
+    total, growth = len(grams) + 0.5 * words, math.log(words, len(grams) + 2)
     counts.update({(START,) * n: len(training) for n in range(1, smoothing.order)})
 
     def probability(gram):
         if len(gram) == 1:
             return (counts[gram] + 0.5) / total
-        prior = smoothing.prior_tokens
+        prior = smoothing.prior_tokens + smoothing.follower_weight * counts[gram[:-1]] ** growth
         return (counts[gram] + prior * probability(gram[1:])) / (counts[gram[:-1]] + prior)
 
     return {
@@ -59,7 +60,7 @@ def test_a_count_is_never_read_too_low_and_rarely_too_high():
 def test_scores_are_close_to_exact_counts_and_alike_by_broadcast_and_by_join(spark, monkeypatch, corpus, order):
     monkeypatch.setattr(bloom_lm, "TEXT_BYTES_PER_SHARD", 50_000)
     monkeypatch.setattr("starloom.llm.bloom.BROADCAST_PART_BYTES", 9_000)
-    (training, held_out), smoothing = corpus, Smoothing(order, prior_tokens=50)
+    (training, held_out), smoothing = corpus, Smoothing(order)
     model = train_bloom_model(documents(spark, document_rows(training)), smoothing)
     docs = documents(spark, rows := document_rows([*held_out, *ODD_TEXTS]))
 
