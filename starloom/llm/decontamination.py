@@ -170,5 +170,5 @@ def benchmark_overlap(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5) -> DataFrame:
-    """The rows of ``docs`` that ``benchmark_overlap`` does not find contaminated."""
+    """The rows of ``docs`` that ``benchmark_overlap`` does not find contaminated; repeated rows stay or go together."""
     return without_documents(docs, benchmark_overlap(docs, benchmark, window_words, min_percent).where("contaminated"))

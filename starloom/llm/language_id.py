@@ -176,6 +176,6 @@ def identify_languages(
 def drop_other_languages(
     docs: DataFrame, model: TextModel, min_confidence: float = 0.6, wanted: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows of ``docs`` that ``identify_languages`` keeps."""
+    """The rows of ``docs`` that ``identify_languages`` keeps; repeated rows stay or go together."""
     verdicts = identify_languages(document_evidence(docs), model, min_confidence, wanted)
     return without_documents(docs, verdicts.where("NOT keep"))

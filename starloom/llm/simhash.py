@@ -169,6 +169,6 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: in
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their component."""
+    """The rows of ``docs`` that have the smallest id of their component; repeated rows stay or go together."""
     components = simhash_components(docs, shingle_words, max_distance)
     return without_documents(docs, components.where("doc_id != component_id"))
