@@ -22,10 +22,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from starloom.llm.batches import binary_column, binary_parts
 from starloom.llm.corpus import texts_of
+from starloom.llm.memo import BytesMemo
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-MEMO_PIECES = 600_000
-LONGEST_MEMO_PIECE = 48
+MEMO_PIECES = 1 << 20
+"""Slots in each worker's memo, at 48 bytes each."""
 
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
 
@@ -62,15 +63,14 @@ class PieceEncoder:
         added = (re.escape(token.content.encode()) for token in tokenizer.get_added_tokens_decoder().values())
         self._has_added = re.compile(b"|".join(added) or b"(?!)").search
         self.id_type = np.dtype(np.uint16 if max(tokenizer.get_vocab().values()) < 1 << 16 else np.uint32)
-        self._memo: dict[bytes, bytes] = {}
+        self._recall = BytesMemo(self._ask, MEMO_PIECES)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and the offsets that delimit them."""
         data, bounds = binary_parts(texts)
         cuts = self._cuts(data, bounds)
         pieces = binary_column(data, cuts).dictionary_encode()
-        encoded = pa.array(self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        id_bytes, piece_offsets = binary_parts(encoded.take(pieces.indices))
+        id_bytes, piece_offsets = binary_parts(self._recall(pieces.dictionary).take(pieces.indices))
         offsets = piece_offsets[np.searchsorted(cuts, bounds)] // self.id_type.itemsize
         return np.insert(id_bytes.view(self.id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
@@ -93,25 +93,14 @@ class PieceEncoder:
                 cut[start + 1 : end] = False
         return np.flatnonzero(cut)
 
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each distinct piece. A full memo forgets its newest entries, as common pieces come early."""
-        memo = self._memo
-        while len(memo) > MEMO_PIECES:
-            memo.popitem()
-        encoded = list(map(memo.get, pieces))
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            piece = pieces[place]
-            encoded[place] = ids = array(self.id_type.char, self._ask(piece)).tobytes()
-            if len(piece) <= LONGEST_MEMO_PIECE:
-                memo[piece] = ids
-        return encoded
-
-    def _ask(self, piece: bytes) -> list[int]:
+    def _ask(self, piece: bytes) -> bytes:
         """A piece's ids. A plain word needs no splitting and goes straight to the merges, at half the cost."""
         text = piece.decode()
         if _PLAIN_WORD.fullmatch(text) and not self._has_added(piece):
-            return [token.id for token in self._merge(charmap_decode(piece, "strict", _BYTE_ALPHABET)[0])]
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            ids = [token.id for token in self._merge(charmap_decode(piece, "strict", _BYTE_ALPHABET)[0])]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return array(self.id_type.char, ids).tobytes()
 
 
 @lru_cache(maxsize=1)

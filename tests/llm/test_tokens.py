@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from starloom.llm import tokenizer as tokenizer_module
 from starloom.llm.jobs import token_parquet
+from starloom.llm.memo import BytesMemo
 from starloom.llm.token_files import TokenLayout, read_token_files, read_token_range, write_token_files
 from starloom.llm.tokenizer import PieceEncoder
 from tests.llm.brute_force import token_ids, tokenizer
@@ -22,6 +23,7 @@ from tests.support import plan_of, rows_of
 _SPACES = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000", "  ", "\n\n"]
 _FRAGMENTS = [*_SPACES, *"'.,!<|1é×ſ漢😀", "'s", "'ll", "a", "The", "<|endoftext|>"]
 _TEXTS = st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join) | st.text(max_size=30)
+_BYTES = st.binary(max_size=30) | st.sampled_from([b"", b"\0", b"\0" * 23, b"a" * 23, b"a" * 279])
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +59,16 @@ def test_a_memo_that_keeps_overflowing_changes_no_id(monkeypatch):
         assert _encode(encoder, [text]) == [token_ids(text, 7)]
 
 
+@given(st.lists(st.lists(_BYTES)), st.integers(1, 9))
+def test_a_memo_answers_as_its_function_does(calls, slots):
+    def function(value):
+        return value[::-1] * (len(value) % 3) + b"!"
+
+    memo = BytesMemo(function, slots)
+    for arguments in calls * 2:
+        assert memo(pa.array(arguments, pa.binary())).to_pylist() == list(map(function, arguments))
+
+
 def test_a_tokenizer_that_alters_texts_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         PieceEncoder(tokenizer().to_str().replace('"normalizer":null', '"normalizer":{"type":"Lowercase"}'))
