@@ -4,8 +4,8 @@ A window's *anchor* is the least hash of the shorter strings within it, so equal
 A window whose anchor no other document has cannot be repeated there, and stays behind. The others are
 routed by their anchor, and consecutive windows with one route travel as one *passage*:
 
-* as a rule, with the first document that has the anchor, so that a copied text moves in one piece;
-* if very many documents have it, by the anchor itself, and a task sends equal passages only once;
+* as a rule, by the place where the anchor first occurs, so that a copied text moves in long pieces;
+* if it occurs very often, by the anchor itself, and a task sends equal passages only once;
 * if its passages would fill a shard even so, window by window.
 """
 
@@ -42,10 +42,13 @@ ANCHORS_PER_TASK = 1 << 20
 ANCHOR_BATCH_BYTES = 1 << 20
 
 COMMON_DOCUMENTS = 1000
-"""An anchor that about this many documents have is routed by itself."""
+"""An anchor that occurs this often is routed by itself."""
+
+PAGE_BYTES = 4096
+"""Rarer anchors share a route if they first occur within one such page of a document."""
 
 MAX_COMMON_ANCHORS = 1 << 19
-"""Bounds the broadcast list of such anchors."""
+"""Bounds the broadcast list of the most common anchors, which are too frequent even to be counted in one task."""
 
 SAMPLE_HITS = 16
 LONGEST_PASSAGE = 1024
@@ -53,7 +56,8 @@ MEMO_PASSAGES = 100_000
 
 PASSAGE_COLUMNS = "shard bigint, doc_id bigint, start bigint, end bigint, passage binary"
 
-_WITH_FIRST_DOCUMENT, _BY_ANCHOR, _BY_WINDOW = range(3)
+# The two low bits of a route say which kind it is.
+_BY_FIRST_PLACE, _BY_ANCHOR, _BY_WINDOW = range(3)
 _RUN_TYPES = {"keys": np.int64, "doc_ids": np.int64, "starts": np.int32, "sizes": np.uint8}
 _RUN_COLUMNS = f"shard bigint, {', '.join(f'{name} binary' for name in _RUN_TYPES)}"
 
@@ -118,14 +122,24 @@ def _common_routes(texts: DataFrame, anchoring: Anchoring, common: float, crowde
     return pd.Series(np.where(top["documents"].to_numpy() < crowded, _BY_ANCHOR, _BY_WINDOW), top["anchor"].to_numpy())
 
 
-def _route_runs(shard: int, batches: Batches, tasks: int) -> Iterator[Columns]:
+def _least_by_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    least = np.full(groups.max() + 1, np.iinfo(values.dtype).max, values.dtype)
+    np.minimum.at(least, groups, values)
+    return least
+
+
+def _route_runs(shard: int, batches: Batches, tasks: int, common: int) -> Iterator[Columns]:
     """Keep the runs whose anchor several documents have, and send them back with a route in place of the anchor."""
     keys, doc_ids, starts, sizes = unbundled(batches, **_RUN_TYPES)
     anchors, distinct = pd.factorize(keys)
-    first_ids, shared = np.full(len(distinct), np.iinfo(np.int64).max), distinct & 3 != _WITH_FIRST_DOCUMENT
-    np.minimum.at(first_ids, anchors, doc_ids)
-    routes = np.where(shared, distinct, mix(first_ids.view(np.uint64)).view(np.int64) & ~3)
-    shared[anchors.compress(doc_ids != first_ids[anchors])] = True
+    first_ids = _least_by_group(anchors, doc_ids)
+    in_first = doc_ids == first_ids[anchors]
+    first_pages = _least_by_group(anchors[in_first], starts[in_first]) // PAGE_BYTES
+    routes = mix(first_ids.view(np.uint64)).view(np.int64) + first_pages << 2 | _BY_FIRST_PLACE
+    routes = np.where(np.bincount(anchors) < common, routes, distinct | _BY_ANCHOR)
+    shared = distinct & 3 != _BY_FIRST_PLACE
+    routes[shared] = distinct[shared]
+    shared[anchors[~in_first]] = True
     kept = np.flatnonzero(shared[anchors])
     doc_ids, homes = doc_ids[kept], mix(doc_ids[kept].view(np.uint64)).view(np.int64) % tasks
     yield bundles(homes, keys=routes[anchors[kept]], doc_ids=doc_ids, starts=starts[kept], sizes=sizes[kept])
@@ -158,7 +172,7 @@ def _cut_passages(batches: Batches, window: int, shards: int) -> Iterator[Column
                 step = 1 if way == _BY_WINDOW else LONGEST_PASSAGE
                 for start in range(first, min(limit, len(text) - window + 1), step):
                     passage = text[start : min(start + step, limit) + window - 1]
-                    if way != _WITH_FIRST_DOCUMENT and first_senders.setdefault(passage, doc_id) < doc_id:
+                    if way != _BY_FIRST_PLACE and first_senders.setdefault(passage, doc_id) < doc_id:
                         repeats.append((start, start + len(passage)))
                     else:
                         shard = (xxh64_intdigest(passage) if way == _BY_WINDOW else route >> 2) % shards
@@ -195,7 +209,7 @@ def shard_passages(texts: DataFrame, window: int, shard_bytes: int, common: int
         return bundles(meeting % tasks, keys=keys, doc_ids=doc_ids, starts=starts, sizes=sizes)
 
     listed = map_texts(texts, list_runs, _RUN_COLUMNS, ANCHOR_BATCH_BYTES)
-    routed = map_groups(listed, "shard", partial(_route_runs, tasks=tasks), _RUN_COLUMNS)
+    routed = map_groups(listed, "shard", partial(_route_runs, tasks=tasks, common=common), _RUN_COLUMNS)
     columns = "doc_id bigint, windows bigint, starts array<bigint>, ends array<bigint>, routes array<bigint>"
     ranges = stored(map_groups(routed, "shard", _join_runs, columns))
     passage_bytes = ranges.selectExpr(f"coalesce(sum(windows + {window - 1}L * size(starts)), 1)").first()[0]

@@ -28,6 +28,11 @@ def _patchwork():
     return document_rows([*texts, *ODD_TEXTS, *texts[:3], *ODD_TEXTS])
 
 
+def _largest_share(passages):
+    sizes = [size or 0 for _, size in aggregate(passages, ["shard"], "sum(length(passage))").collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_the_sample_documents(spark, sample):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
@@ -39,7 +44,7 @@ def test_the_sample_documents(spark, sample):
 @pytest.mark.parametrize(
     ("window", "shard_bytes", "common"),
     [(50, 1 << 22, 1000), (50, 4000, 5), (50, 1000, 2), (8, 20_000, 16), (131, 9000, 1000)],
-    ids=["by first document", "by anchor", "by window", "short window", "long window"],
+    ids=["by first place", "by anchor", "by window", "short window", "long window"],
 )
 def test_every_way_of_routing_removes_the_same_bytes(spark, tmp_path, window, shard_bytes, common):
     rows, workspace = _patchwork(), Workspace(str(tmp_path), 4096, 512)
@@ -59,8 +64,12 @@ def test_a_passage_in_a_third_of_the_documents_overloads_no_shard(spark):
     notice, others = prose(pick, 60), [prose(pick, 60) for _ in range(500)]
     texts = [*others, *others, *(f"{prose(pick, 8)} {notice} {prose(pick, 8)}" for _ in range(500))]
     passages = shard_passages(texts_of(documents(spark, document_rows(texts))), 50, shard_bytes=20_000, common=50)
-    sizes = [size or 0 for _, size in aggregate(passages, ["shard"], "sum(length(passage))").collect()]
-    assert max(sizes) < 0.06 * sum(sizes)
+    assert _largest_share(passages) < 0.06
+
+
+def test_copies_of_a_very_long_text_are_spread_over_shards(spark):
+    copies = documents(spark, document_rows([prose(random.Random(4), 100_000)] * 3))
+    assert _largest_share(shard_passages(texts_of(copies), 50, shard_bytes=100_000)) < 0.15
 
 
 def test_a_window_must_fit_the_anchors_and_the_prefix_lengths(spark):
