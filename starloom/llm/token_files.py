@@ -120,12 +120,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return placed.selectExpr("doc_id", "shard_start + shard_offset AS start", "n_tokens", "ids")
 
 
+def _ids_between(rows: DataFrame, low: str, high: str) -> str:
+    first, last = rows.selectExpr(f"min({low})", f"max({high})").first()
+    return "false" if first is None else f"doc_id BETWEEN {first} AND {last}"
+
+
 def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
     """The tokens from ``start`` up to ``end`` of the whole stream: ``doc_id``, ``start`` and ``ids`` per document."""
     shards = _shard_rows(spark, path).where(f"shard_start < {end} AND shard_start + shard_tokens > {start}")
-    first, last = shards.selectExpr("coalesce(min(shard), 0)", "coalesce(max(shard), -1)").first()
-    placed = _token_rows(spark, path).where(f"shard BETWEEN {first} AND {last}").join(shards, "shard")
-    clipped = placed.selectExpr(
-        "*", "shard_start + shard_offset AS origin", f"greatest(origin, {start}) AS start"
-    ).selectExpr("*", f"least(origin + n_tokens, {end}) - start AS length")
-    return clipped.where("length > 0").selectExpr("doc_id", "start", "slice(ids, start - origin + 1, length) AS ids")
+    docs = read_token_files(spark, path).where(f"start < {end} AND start + n_tokens > {start}")
+    # The shard table narrows the ids to some files, and their metadata columns narrow them to some pages.
+    docs = docs.where(_ids_between(shards, "first_doc_id", "last_doc_id"))
+    docs = docs.where(_ids_between(docs, "doc_id", "doc_id"))
+    first, limit = f"greatest(start, {start})", f"least(start + n_tokens, {end})"
+    return docs.selectExpr("doc_id", f"{first} AS start", f"slice(ids, {first} - start + 1, {limit} - {first}) AS ids")

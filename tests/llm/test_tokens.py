@@ -104,7 +104,7 @@ def test_files_have_their_layout_and_order_and_any_reader_gets_the_ids_back(spar
 def test_metadata_documents_and_token_ranges_are_read_selectively(spark, tmp_path):
     pick, path = random.Random(3), str(tmp_path / "corpus")
     rows = document_rows(prose(pick, 20) for _ in range(60))
-    write_token_files(documents(spark, rows), path, 2, shards=4)
+    write_token_files(documents(spark, rows), path, 2, layout=TokenLayout(page_rows=4), shards=4)
 
     stored = read_token_files(spark, path)
     assert "ids:" not in plan_of(stored.select("doc_id", "start", "n_tokens"))
