@@ -10,8 +10,8 @@ The valleys are ordered by naming the stretches between them and sorting the nam
 Common-prefix lengths travel with the suffixes: from the names to the valleys, and from each sender to the
 suffix that it sends. Only where a suffix's neighbour came by another way are the two compared.
 
-No suffix array is ever held. Queue entries, each a position and a common-prefix length, stream through in
-blocks, and a large text and its names are mapped from files.
+No suffix array is ever held. Queue entries stream through in blocks, and a large text and its names are
+mapped from files.
 """
 
 from collections.abc import Iterator
@@ -22,11 +22,13 @@ from starloom.llm.arrays import changes, stable_order
 from starloom.llm.spill import SpillQueue, Tape, Workspace
 
 LONGEST_PREFIX = 254
-"""The highest cap on common-prefix lengths, which an entry carries in its low byte."""
+"""The highest cap on common-prefix lengths."""
 
+# From the top, an entry has a suffix's position, two bits for the slope of the suffix before it in the text,
+# and a byte for how many symbols it shares with the entry before it in its queue.
+_POSITION_SHIFT = 10
+_AFTER_RISING, _AFTER_FALLING = 1 << 9, 1 << 8
 _UNMEASURED = 255
-# Slopes: a suffix counts one for rising, and one more for being a valley.
-_FALLING, _VALLEY = 0, 2
 
 Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -39,37 +41,57 @@ def descending_suffixes(text: np.ndarray, workspace: Workspace, prefix_cap: int)
     if not 0 < prefix_cap <= LONGEST_PREFIX:
         raise ValueError(f"prefix_cap must be from 1 to {LONGEST_PREFIX}")
     if len(text):
-        yield from _Level(text, np.arange(257), workspace).sort(prefix_cap)
-
-
-def common_prefixes(text: np.ndarray, these: np.ndarray, those: np.ndarray, cap: int) -> np.ndarray:
-    """How many symbols, up to ``cap``, the suffixes at each two positions share."""
-    size = text.itemsize
-    shared_bytes = _common_bytes(text.view(np.uint8), these * size, those * size, cap * size)
-    return np.minimum(shared_bytes // size, np.minimum(len(text) - np.maximum(these, those), cap))
-
-
-def _common_bytes(data: np.ndarray, these: np.ndarray, those: np.ndarray, enough: int) -> np.ndarray:
-    """Compare eight bytes at a time, until they differ or ``enough`` agree; beyond the end all are 0."""
-    data = np.pad(data, (0, 8)) if len(data) < 8 else data
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-
-    def eight_bytes(positions: np.ndarray) -> np.ndarray:
-        if positions.max(initial=0) < len(eights):
-            return eights[positions]
-        inside = np.minimum(positions, len(eights) - 1)
-        return eights[inside] >> (8 * (positions - inside)).view(np.uint64)
-
-    lengths, active = np.full(len(these), enough), np.arange(len(these))
-    for done in range(0, enough, 8):
-        differing = eight_bytes(these + done) ^ eight_bytes(those + done)
-        equal = differing == 0
-        ended = differing.compress(~equal)
-        lengths[active.compress(~equal)] = done + (np.bitwise_count(~ended & ended - np.uint64(1)) >> 3)
-        active, these, those = active.compress(equal), these.compress(equal), those.compress(equal)
-        if not len(active):
-            break
-    return lengths
+        padded = _Text(len(text), text.dtype, workspace)
+        padded.symbols[:] = text
+        yield from _Level(padded, np.arange(257), workspace).sort(prefix_cap)
+
+
+class _Text:
+    """Room for ``symbols``, padded so that they can also be read as 64-bit words."""
+
+    def __init__(self, length: int, kind: np.dtype, workspace: Workspace):
+        self._words = workspace.zeros(length * kind.itemsize // 8 + 2, np.dtype("<u8"))
+        self.symbols = self._words.view(kind)[:length]
+
+    def at(self, positions: np.ndarray) -> np.ndarray:
+        """The symbols at the positions; the first stands in for the one before it."""
+        return self.symbols.take(positions, mode="clip")
+
+    def common_prefixes(self, these: np.ndarray, those: np.ndarray, caps: np.ndarray | int) -> np.ndarray:
+        """How many symbols, up to their cap, the suffixes at each two positions share."""
+        size = self.symbols.itemsize
+        limits = np.minimum(len(self.symbols) - np.maximum(these, those), caps) * size
+        these, those, done = these * size, those * size, 8
+        shared = self._equal_bytes(these, those).astype(np.int64)
+        active = np.flatnonzero((shared == done) & (limits > done))
+        while len(active):
+            more = self._equal_bytes(these.take(active) + done, those.take(active) + done)
+            shared[active] = more + np.int64(done)
+            done += 8
+            active = active.compress((more == 8) & (limits.take(active) > done))
+        return np.minimum(shared, limits) // size
+
+    def _equal_bytes(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
+        differing = self._eight_bytes(these) ^ self._eight_bytes(those)
+        return np.bitwise_count(~differing & differing - np.uint64(1)) >> 3
+
+    def _eight_bytes(self, places: np.ndarray) -> np.ndarray:
+        words, shifts = places >> 3, (places << 3 & 63).view(np.uint64)
+        return self._words.take(words) >> shifts | self._words[1:].take(words) << 64 - shifts
+
+
+def _find_valleys(text: np.ndarray, workspace: Workspace) -> np.ndarray:
+    """The valleys' positions. The last suffix falls, and one that repeats its symbol goes as the next one does."""
+    valleys, next_rises = Tape(workspace, np.min_scalar_type(-len(text))), False
+    for start, end in reversed(workspace.blocks(len(text) - 1)):
+        symbols, following = text[start:end], text[start + 1 : end + 1]
+        rising = np.append(symbols < following, next_rises)
+        level = np.flatnonzero(symbols == following)
+        run_ends = np.flatnonzero(np.diff(level, append=-1) != 1)
+        rising[level] = np.repeat(rising[level[run_ends] + 1], np.diff(run_ends, prepend=-1))
+        valleys.append(start + 1 + np.flatnonzero(rising[1:] & ~rising[:-1])[::-1])
+        next_rises = rising[0]
+    return valleys.finish()[::-1]
 
 
 class _Level:
@@ -79,210 +101,190 @@ class _Level:
     symbol and any number of suffixes, or several symbols and at most a block of suffixes.
     """
 
-    def __init__(self, text: np.ndarray, bounds: np.ndarray, workspace: Workspace):
+    def __init__(self, text: _Text, bounds: np.ndarray, workspace: Workspace):
         self.text, self.bounds, self.workspace = text, bounds, workspace
-        self.slopes = self._classify()
-        valleys = Tape(workspace, np.min_scalar_type(-len(text)))
-        for start, end in workspace.blocks(len(text)):
-            valleys.append(start + np.flatnonzero(self.slopes[start:end] == _VALLEY))
-        self.valleys = valleys.finish()
-
-    def _classify(self) -> np.ndarray:
-        """Each suffix's slope. The last falls, and one that repeats its symbol goes as the next one does."""
-        slopes = self.workspace.zeros(len(self.text), np.uint8)
-        for start, end in reversed(self.workspace.blocks(len(self.text) - 1)):
-            symbols, following = self.text[start:end], self.text[start + 1 : end + 1]
-            rising = np.append(symbols < following, slopes[end] != _FALLING)
-            level = np.flatnonzero(symbols == following)
-            run_ends = np.flatnonzero(np.diff(level, append=-1) != 1)
-            rising[level] = np.repeat(rising[level[run_ends] + 1], np.diff(run_ends, prepend=-1))
-            slopes[start : end + 1] = rising
-            slopes[start + 1 : end + 1] += rising[1:] & ~rising[:-1]
-        return slopes
+        self.valleys = _find_valleys(text.symbols, workspace)
 
     def sort(self, prefix_cap: int) -> Blocks:
         """The positions of all suffixes in descending order, with their common-prefix lengths."""
-        for entries in self._induce(self._descending_valleys(prefix_cap), prefix_cap):
-            yield entries >> 8, entries.astype(np.uint8)
+        for entries, _ in self._induce(self._descending_valleys(prefix_cap), prefix_cap):
+            yield entries >> _POSITION_SHIFT, entries.astype(np.uint8)
 
-    def _descending_valleys(self, prefix_cap: int) -> Blocks:
-        if len(self.valleys) < 2:
-            yield from self._unmeasured(self.valleys)
+    def _descending_valleys(self, prefix_cap: int) -> Iterator[np.ndarray]:
+        if not len(self.valleys):
             return
         by_stretch, names, bounds = self._name_stretches()
         if bounds[0] == 0:
-            yield from self._unmeasured(by_stretch)
+            yield from self._unmeasured_valleys(by_stretch)
             return
         del by_stretch
         # A name stands for two symbols or more, so half as many shared names reach the cap.
         for numbers, shared_names in _Level(names, bounds, self.workspace).sort((prefix_cap + 1) // 2):
             positions = self.valleys[numbers].astype(np.int64)
-            prefixes = self.valleys[numbers + shared_names] - positions
+            prefixes = np.minimum(self.valleys[numbers + shared_names] - positions, prefix_cap)
             short = np.flatnonzero(prefixes[1:] < prefix_cap) + 1
-            rests = positions[short] + prefixes[short], positions[short - 1] + prefixes[short]
-            prefixes[short] += common_prefixes(self.text, *rests, prefix_cap)
-            yield positions, np.minimum(prefixes, prefix_cap).astype(np.uint8)
+            known = prefixes[short]
+            rests = positions[short] + known, positions[short - 1] + known
+            prefixes[short] = known + self.text.common_prefixes(*rests, prefix_cap - known)
+            yield positions << _POSITION_SHIFT | _AFTER_FALLING | prefixes
 
-    def _unmeasured(self, positions: np.ndarray) -> Blocks:
-        return ((positions[start:end].astype(np.int64), None) for start, end in self.workspace.blocks(len(positions)))
+    def _unmeasured_valleys(self, positions: np.ndarray) -> Iterator[np.ndarray]:
+        for start, end in self.workspace.blocks(len(positions)):
+            yield positions[start:end].astype(np.int64) << _POSITION_SHIFT | (_AFTER_FALLING | _UNMEASURED)
 
-    def _name_stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Order the valleys by their stretch up to the next valley, and give equal stretches one name.
+    def _name_stretches(self) -> tuple[np.ndarray, _Text, np.ndarray]:
+        """Order the valleys by their stretch through the next valley, and give equal stretches one name.
 
         Returns the valleys in that order, their names in the order of the text, and lanes for the names.
         Names count down from the number of valleys, so the smallest is 0 only if all differ.
         """
         workspace, count, kind = self.workspace, len(self.valleys), self.valleys.dtype
-        # No two valleys are adjacent, so half a position tells them apart.
-        ordered, name_at = Tape(workspace, kind), workspace.zeros(len(self.text) // 2 + 1, kind)
-        name, previous, named, pivots = count, None, 0, []
-        for entries in self._induce(self._unmeasured(self.valleys)):
-            positions = entries >> 8
-            valleys = positions.compress(self.slopes[positions] == _VALLEY)
+        # No two valleys are adjacent, so half a position tells them apart. A slot holds its stretch's length
+        # until it gets a name; the last stretch, which equals no other, has the length 0.
+        slots = workspace.zeros(len(self.text.symbols) // 2 + 1, kind)
+        for start, end in workspace.blocks(count - 1):
+            slots[self.valleys[start:end] >> 1] = np.diff(self.valleys[start : end + 1]) + 1
+
+        ordered, pivots = Tape(workspace, kind), []
+        name, named, last_valley, last_length = count, 0, 0, -1
+        for entries, rising in self._induce(self._unmeasured_valleys(self.valleys)):
+            valleys = entries.compress(rising & (entries & _AFTER_FALLING != 0)) >> _POSITION_SHIFT
             if len(valleys):
-                differs = ~self._same_stretch(valleys, np.append(previous or valleys[0], valleys[:-1]))
-                differs[0] |= previous is None
-                name_at[valleys >> 1] = names = name - np.cumsum(differs)
+                lengths = slots[valleys >> 1]
+                shared = self.text.common_prefixes(valleys, np.append(last_valley, valleys[:-1]), lengths)
+                differs = (shared < lengths) | (lengths != np.append(last_length, lengths[:-1]))
+                slots[valleys >> 1] = given = name - np.cumsum(differs)
                 ordered.append(valleys)
-                pivots += names[-named % workspace.block :: workspace.block].tolist()
-                name, previous, named = names[-1], valleys[-1], named + len(valleys)
-        names = workspace.zeros(count, kind)
+                pivots += given[-named % workspace.block :: workspace.block].tolist()
+                name, named, last_valley, last_length = given[-1], named + len(valleys), valleys[-1], lengths[-1]
+
+        names = _Text(count, kind, workspace)
         for start, end in workspace.blocks(count):
-            names[start:end] = name_at[self.valleys[start:end] >> 1]
+            names.symbols[start:end] = slots[self.valleys[start:end] >> 1]
         return ordered.finish(), names, np.unique([name, *pivots, *(pivot + 1 for pivot in pivots)])
 
-    def _same_stretch(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
-        same, active = np.zeros(len(these), bool), np.arange(len(these))
-        going = self.text[these] == self.text[those]
-        while going.any():
-            going &= np.maximum(these, those) + 1 < len(self.text)
-            active, these, those = active.compress(going), these.compress(going) + 1, those.compress(going) + 1
-            slopes = self.slopes[these]
-            alike = (self.text[these] == self.text[those]) & (slopes == self.slopes[those])
-            going = alike & (slopes != _VALLEY)
-            same[active.compress(alike & ~going)] = True
-        return same
-
-    def _induce(self, descending_valleys: Blocks, prefix_cap: int = 0) -> Iterator[np.ndarray]:
-        """Both sweeps. Each takes its seeds backwards from a queue that was filled in the opposite direction."""
+    def _induce(self, descending_valleys: Iterator[np.ndarray], prefix_cap: int = 0) -> Blocks:
+        """All entries in descending order, and which of them rise.
+
+        Each sweep takes its seeds backwards from a queue that was filled in the opposite direction.
+        """
         with SpillQueue(self.workspace) as falling:
             with SpillQueue(self.workspace) as valleys:
-                for positions, prefixes in descending_valleys:
-                    self._send(valleys, positions, prefixes)
+                for entries in descending_valleys:
+                    self._push(valleys, entries, self.text.at(entries >> _POSITION_SHIFT))
                 for lane, entries, induced in self._sweep(valleys, False, prefix_cap):
-                    if len(entries := entries.compress(induced)):
-                        falling.push(lane, entries)
-            for _, entries, _ in self._sweep(falling, True, prefix_cap):
-                yield entries
+                    if induced.any():
+                        falling.push(lane, entries if induced.all() else entries.compress(induced))
+            for _, entries, induced in self._sweep(falling, True, prefix_cap):
+                yield entries, induced
 
     def _sweep(self, seeds: SpillQueue, descending: bool, prefix_cap: int) -> Iterator[tuple]:
         """Serve the lanes in order: each lane, its entries in blocks, and which of them were induced, not seeds."""
-        lanes, last = range(len(self.bounds) - 1), len(self.text)
+        lanes, last = range(len(self.bounds) - 1), len(self.text.symbols) << _POSITION_SHIFT
         with SpillQueue(self.workspace) as queue:
             if not descending:
-                self._send(queue, np.array([len(self.text) - 1]))
+                self._push(queue, *self._sent_by(np.array([last]), descending))
             for lane in reversed(lanes) if descending else lanes:
-                mixed = self.bounds[lane + 1] - self.bounds[lane] > 1
-                serve = self._serve_mixed if mixed else self._serve_plain
+                serve = self._serve_mixed if self.bounds[lane + 1] - self.bounds[lane] > 1 else self._serve_plain
                 for entries, induced in serve(lane, queue, seeds, descending):
-                    positions, prefixes = entries >> 8, None
+                    senders, prefixes = _senders(entries, descending), None
                     if prefix_cap:
-                        prefixes = self._measure(entries.astype(np.uint8), positions, last, prefix_cap)
-                        entries, last = positions << 8 | prefixes, positions[-1]
-                        prefixes = np.minimum(prefixes + 1, prefix_cap)
-                    senders = self._senders(positions, descending)
-                    if mixed:
-                        senders = senders.compress(~self._in_lane(positions[senders] - 1, lane))
-                    self._send(queue, positions[senders] - 1, prefixes, senders)
+                        self._measure(entries, last, prefix_cap)
+                        prefixes, last = np.minimum(entries.astype(np.uint8) + 1, prefix_cap), entries[-1]
+                    if len(senders):
+                        self._push(queue, *self._sent_by(entries.take(senders), descending), senders, prefixes)
                     yield lane, entries, induced
 
     def _serve_plain(self, lane: int, queue: SpillQueue, seeds: SpillQueue, descending: bool) -> Blocks:
         """A lane of one symbol is in order as it was filled, and its seeds come last."""
         for entries in queue.drain(lane):
-            yield entries, np.ones(len(entries), bool)
+            yield entries, np.True_
         for entries in _reversed_seeds(seeds, lane):
-            yield entries, np.zeros(len(entries), bool)
+            yield entries, np.False_
 
     def _serve_mixed(self, lane: int, queue: SpillQueue, seeds: SpillQueue, descending: bool) -> Blocks:
-        """Order a lane of several symbols in memory, with the suffixes that its own entries induce into it.
+        """Order a lane of several symbols in memory, with the suffixes that its own entries send into it.
 
-        Within a symbol, entries from earlier lanes come first, then those induced here in the order of
+        Within a symbol, entries from earlier lanes come first, then those sent from here in the order of
         their senders, then the seeds.
         """
         arrived, seeded = list(queue.drain(lane)), list(_reversed_seeds(seeds, lane))
         if not arrived and not seeded:
             return
-        entries = np.concatenate(arrived + seeded)
-        roots = size = len(entries)
-        waves, parents = [entries >> 8], [np.arange(roots)]
+        (low, high), waves = self.bounds[lane : lane + 2], [np.concatenate(arrived + seeded)]
+        roots = size = len(waves[0])
+        symbols, parents = [self.text.at(waves[0] >> _POSITION_SHIFT)], [np.arange(roots)]
         while len(wave := waves[-1]):
-            senders = self._senders(wave, descending)
-            senders = senders.compress(self._in_lane(wave[senders] - 1, lane))
-            waves.append(wave[senders] - 1)
+            senders = _senders(wave, descending)
+            before = self.text.at((wave.take(senders) >> _POSITION_SHIFT) - 1)
+            senders = senders.compress(before >= low if descending else before < high)
+            sent, sent_symbols = self._sent_by(wave[senders], descending)
+            wave[senders] &= ~(_AFTER_RISING | _AFTER_FALLING)
+            waves.append(sent)
+            symbols.append(sent_symbols)
             parents.append(senders + size - len(wave))
             size += len(senders)
-        positions, arrivals = np.concatenate(waves), sum(map(len, arrived))
-        origins = np.repeat([0, 2, 1], [arrivals, roots - arrivals, size - roots])
-        symbols = self.text[positions].astype(np.int64)
-        symbols = self.bounds[lane + 1] - symbols if descending else symbols - self.bounds[lane]
-        groups = 3 * symbols + origins
+        symbols, arrivals = np.concatenate(symbols), sum(map(len, arrived))
+        origins = np.repeat(np.int8([0, 2, 1]), [arrivals, roots - arrivals, size - roots])
+        groups = 3 * (high - symbols if descending else symbols - low) + origins
         order = _order_chains(groups, np.concatenate(parents), roots)
-        entries = np.append(entries, positions[roots:] << 8 | _UNMEASURED)[order]
-        yield entries | changes(groups[order]) * _UNMEASURED, origins[order] < 2
-
-    def _senders(self, positions: np.ndarray, descending: bool) -> np.ndarray:
-        """Which of the suffixes follow one that this sweep has to place."""
-        return np.flatnonzero(((self.slopes[positions - 1] != _FALLING) == descending) & (positions > 0))
-
-    def _in_lane(self, positions: np.ndarray, lane: int) -> np.ndarray:
-        symbols = self.text[positions]
-        return (symbols >= self.bounds[lane]) & (symbols < self.bounds[lane + 1])
-
-    def _measure(self, prefixes: np.ndarray, positions: np.ndarray, last: int, cap: int) -> np.ndarray:
-        """Fill in the lengths that induction could not know, as the suffix before came by another way."""
-        unmeasured = np.flatnonzero(prefixes == _UNMEASURED)
-        if len(unmeasured):
-            before = np.where(unmeasured > 0, positions[unmeasured - 1], last)
-            prefixes[unmeasured] = common_prefixes(self.text, positions[unmeasured], before, cap)
-        return prefixes
-
-    def _send(
+        yield np.concatenate(waves)[order] | changes(groups[order]) * np.uint8(_UNMEASURED), origins[order] < 2
+
+    def _sent_by(self, senders: np.ndarray, rising: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The entries and the symbols of the suffixes that precede the senders in the text."""
+        positions = (senders >> _POSITION_SHIFT) - 1
+        symbols, before = self.text.at(positions), self.text.at(positions - 1)
+        after_rising = before <= symbols if rising else before < symbols
+        slopes = (after_rising + np.uint16(1)) * np.uint16(_AFTER_FALLING) * (positions > 0)
+        return positions << _POSITION_SHIFT | (slopes | _UNMEASURED), symbols
+
+    def _measure(self, entries: np.ndarray, last: int, cap: int) -> None:
+        """Fill in the lengths that induction could not know, as the entry before came by another way."""
+        unmeasured = np.flatnonzero(entries.astype(np.uint8) == _UNMEASURED)
+        these, those = entries[unmeasured], np.append(last, entries)[unmeasured]
+        shared = self.text.common_prefixes(these >> _POSITION_SHIFT, those >> _POSITION_SHIFT, cap)
+        entries[unmeasured] = these - _UNMEASURED + shared
+
+    def _push(
         self,
         queue: SpillQueue,
-        positions: np.ndarray,
-        prefixes: np.ndarray | None = None,
+        entries: np.ndarray,
+        symbols: np.ndarray,
         senders: np.ndarray | None = None,
+        prefixes: np.ndarray | None = None,
     ) -> None:
-        """Push suffixes to their lanes, each with what it shares with the one before that has its symbol.
+        """Push entries to their lanes, each with what it shares with the one before that has its symbol.
 
-        That is its own entry of ``prefixes``, or with ``senders`` the least entry between the two's senders.
+        If ``senders`` in a block sent them, that is the least of the block's ``prefixes`` between the two's senders.
         """
-        if not len(positions):
-            return
-        symbols = self.text[positions]
         order = stable_order(symbols)
-        symbols, carried = symbols[order], np.full(len(order), _UNMEASURED, np.uint8)
-        if prefixes is not None and senders is None:
-            carried = prefixes[order]
-        elif prefixes is not None:
-            carried[1:] = np.minimum.reduceat(np.append(prefixes, np.uint8(0)), senders[order] + 1)[:-1]
-        entries = positions[order] << 8 | (carried | changes(symbols) * np.uint8(_UNMEASURED))
+        entries, symbols = entries.take(order), symbols.take(order)
+        if prefixes is not None:
+            shared = np.minimum.reduceat(np.append(prefixes, np.uint8(0)), senders[order] + 1)
+            entries[1:] -= _UNMEASURED - shared[:-1]
+        entries[np.flatnonzero(changes(symbols))] |= _UNMEASURED
         starts = np.searchsorted(symbols, self.bounds)
         for lane in np.flatnonzero(np.diff(starts)).tolist():
             queue.push(lane, entries[starts[lane] : starts[lane + 1]])
 
 
+def _senders(entries: np.ndarray, descending: bool) -> np.ndarray:
+    """Which of the entries follow a suffix that this sweep has to place."""
+    return np.flatnonzero(entries & (_AFTER_RISING if descending else _AFTER_FALLING) != 0)
+
+
 def _reversed_seeds(seeds: SpillQueue, lane: int) -> Iterator[np.ndarray]:
     """A lane's entries from last to first; each then shares with the one before it what that one carried."""
     for entries in seeds.drain_backwards(lane):
-        yield entries & ~255 | np.append(_UNMEASURED, entries[:-1] & 255)
+        yield entries & ~_UNMEASURED | np.append(np.uint8(_UNMEASURED), entries[:-1].astype(np.uint8))
 
 
 def _order_chains(keys: np.ndarray, parents: np.ndarray, roots: int) -> np.ndarray:
     """Order elements by key. Ties go by index among the first ``roots`` elements, and else by their parents' order."""
     order = stable_order(keys)
-    ranks, tied = np.empty(len(keys), np.int64), np.arange(len(keys))
-    opens = changes(keys[order]) | (order < roots)
+    ranks, tied = np.empty(len(keys), np.int64), np.flatnonzero(order >= roots)
+    ranks[order] = np.arange(len(keys))
+    opens = changes(keys[order[tied]])
     while True:
         ranks[order[tied]] = np.maximum.accumulate(tied * opens)
         tied = tied.compress(~(opens & np.roll(opens, -1)))

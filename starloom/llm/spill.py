@@ -12,6 +12,7 @@ from tempfile import TemporaryFile
 from typing import BinaryIO
 
 import numpy as np
+from numpy.typing import DTypeLike
 
 _BLOCK_HEADER, _NO_BLOCK = Struct("<qq"), -1
 _PIECE_OVERHEAD_BYTES = 128
@@ -29,13 +30,13 @@ class Workspace:
 
     folder: str
     memory_bytes: int = 16 << 20
-    block: int = 1 << 16
+    block: int = 1 << 17
 
     def file(self) -> BinaryIO:
         """A new empty file."""
         return TemporaryFile(dir=self.folder, prefix="spill-")
 
-    def zeros(self, count: int, kind: type) -> np.ndarray:
+    def zeros(self, count: int, kind: DTypeLike) -> np.ndarray:
         """An array of zeros, mapped from a file if it is large."""
         if count * np.dtype(kind).itemsize <= self.memory_bytes:
             return np.zeros(count, kind)
@@ -50,7 +51,7 @@ class Workspace:
 class Tape:
     """An array that is written piece by piece before its length is known."""
 
-    def __init__(self, workspace: Workspace, kind: type):
+    def __init__(self, workspace: Workspace, kind: DTypeLike):
         self._workspace, self._kind = workspace, kind
         self._held, self._file = bytearray(), None
 
@@ -139,4 +140,4 @@ class SpillQueue:
         self._file.flush()
 
     def _read(self, offset: int, size: int) -> np.ndarray:
-        return np.frombuffer(os.pread(self._file.fileno(), size, offset), np.int64)
+        return np.frombuffer(os.pread(self._file.fileno(), size, offset), np.int64).copy()
