@@ -1,6 +1,7 @@
 """Running NumPy code over Arrow batches of bounded size inside Spark's tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -40,22 +41,29 @@ def _supply_package(context: SparkContext) -> None:
     _supplied.add(context)
 
 
-def _batch_maker(rows: DataFrame, ddl: str) -> Callable[[Columns], pa.RecordBatch]:
+def _batch_maker(rows: DataFrame, ddl: str) -> Callable[[Iterable[Columns]], Batches]:
     spark = rows.sparkSession
     _supply_package(spark.sparkContext)
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         # Spark's default of 64 MiB is held several times over, off the heap, on its way to each worker.
         spark.conf.set(ARROW_BATCH_SETTING, 4 * BATCH_BYTES)
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return lambda columns: pa.RecordBatch.from_pydict(columns, schema)
+    return partial(_as_batches, schema=to_arrow_schema(StructType.fromDDL(ddl)))
+
+
+def _as_batches(results: Iterable[Columns], schema: pa.Schema) -> Batches:
+    for columns in results:
+        yield pa.RecordBatch.from_pydict(columns, schema)
+    # A worker lives on for other tasks, whose peaks should not add to what this one has freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_partitions(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """The rows that ``function`` makes of each partition's batches."""
-    as_batch = _batch_maker(rows, schema)
+    as_batches = _batch_maker(rows, schema)
 
     def per_partition(batches: Batches) -> Batches:
-        return map(as_batch, function(batch for batch in batches if batch.num_rows))
+        return as_batches(function(batch for batch in batches if batch.num_rows))
 
     return rows.mapInArrow(per_partition, schema)
 
@@ -74,18 +82,27 @@ def map_groups(
 
     Shards are dealt to the tasks in turn, as hashing would give some tasks several and others none.
     """
-    as_batch = _batch_maker(rows, schema)
+    as_batches = _batch_maker(rows, schema)
 
     def per_group(values: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(as_batch, function(values[0].as_py(), batches))
+        yield from as_batches(function(values[0].as_py(), batches))
 
     dealt = rows.withColumn(key, rows[key].cast("int")).repartitionById(shuffle_partitions(rows.sparkSession), key)
     return dealt.groupBy(key).applyInArrow(per_group, schema)
 
 
-def text_batches(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Batches:
-    """Cut batches between rows, so that each holds at most ``batch_bytes`` of ``text`` and one text more."""
+def _gathered(batches: Batches, least_bytes: int) -> Batches:
     for batch in batches:
+        held, size = [batch], batch.nbytes
+        while size < least_bytes and (batch := next(batches, None)):
+            held.append(batch)
+            size += batch.nbytes
+        yield pa.concat_batches(held) if held[1:] else held[0]
+
+
+def text_batches(batches: Batches, batch_bytes: int = BATCH_BYTES) -> Batches:
+    """Regroup the rows into even batches, each of at most ``batch_bytes`` of ``text`` and one text more."""
+    for batch in _gathered(batches, batch_bytes):
         _, offsets = binary_parts(batch["text"])
         even_size = offsets[-1] // (offsets[-1] // batch_bytes + 1) + 1
         cuts = np.flatnonzero(np.diff(offsets[:-1] // even_size)) + 1

@@ -39,7 +39,7 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 FREQUENCY_SLOTS = 1 << 22
 """Terms are hashed to this many document frequencies, which bounds the broadcast at 16 MiB."""
 
-PIECES_PER_BATCH = 4096
+PIECES_PER_BATCH = 1024
 PIECE_COLUMNS = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "score double, ids binary"
