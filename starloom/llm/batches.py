@@ -53,7 +53,11 @@ def _batch_maker(rows: DataFrame, ddl: str) -> Callable[[Iterable[Columns]], Bat
 def _as_batches(results: Iterable[Columns], schema: pa.Schema) -> Batches:
     for columns in results:
         yield pa.RecordBatch.from_pydict(columns, schema)
-    # A worker lives on for other tasks, whose peaks should not add to what this one has freed.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what this process has freed. It lives on for other work, whose peaks should not add to that."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

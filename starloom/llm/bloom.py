@@ -10,6 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from starloom.llm.arrays import GOLDEN_RATIO, mix, offsets_of, stable_order
+from starloom.llm.batches import release_memory
 
 BITS_PER_ENTRY = 16
 """With five bits set per entry, all in one 64-bit word, about one probe in 200 is a false positive."""
@@ -89,12 +90,16 @@ class BroadcastFilter:
     @classmethod
     def send(cls, rows: DataFrame, shards: int, total_bytes: int) -> BroadcastFilter:
         """Broadcast a stored table of ``shard`` and ``bits``, whose size the caller has checked."""
-        per_part, parts = math.ceil(shards / (total_bytes // BROADCAST_PART_BYTES + 1)), []
-        for first in range(0, shards, per_part):
+        per_part = math.ceil(shards / (total_bytes // BROADCAST_PART_BYTES + 1))
+
+        def fetch(first: int) -> BloomFilter:
+            release_memory()
             wanted = rows.where(f"shard >= {first} AND shard < {first + per_part}")
             bits = dict(wanted.select("shard", "bits").collect())
-            part = BloomFilter.of_shards(*map(bits.get, range(first, first + per_part)))
-            parts.append(rows.sparkSession.sparkContext.broadcast(part))
+            return BloomFilter.of_shards(*map(bits.get, range(first, first + per_part)))
+
+        parts = [rows.sparkSession.sparkContext.broadcast(fetch(first)) for first in range(0, shards, per_part)]
+        release_memory()
         return cls(parts, shards, per_part)
 
     def levels(self, keys: np.ndarray, most: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from starloom.llm.arrays import offsets_of, stable_order
@@ -47,6 +48,12 @@ def _split_by_heat(weights: DataFrame, max_hot: int) -> tuple[DataFrame, DataFra
     return weights.where(f"{_HEAT} >= {lowest_heat}"), weights.where(f"{_HEAT} < {lowest_heat}"), entries - hot
 
 
+def _hot_lookup(rows: DataFrame) -> Broadcast:
+    """An index of the keys, and their weights."""
+    table = rows.select("key", "weight").toArrow()
+    return rows.sparkSession.sparkContext.broadcast((pd.Index(table["key"].to_numpy()), table["weight"].to_numpy()))
+
+
 def _key_filter(rows: DataFrame, count: int) -> BroadcastFilter:
     """A Bloom filter of the keys, which lets more through once they are too many for its size."""
     shards = math.ceil(count / KEYS_PER_FILTER_SHARD) or 1
@@ -70,9 +77,7 @@ def sum_gram_weights(
     how frequent it is. Rows that repeat an id give one row, with their means.
     """
     hot, cold, cold_count = _split_by_heat(weights, max_hot)
-    hot = hot.select("key", "weight").toArrow()
-    lookup = texts.sparkSession.sparkContext.broadcast((pd.Index(hot["key"].to_numpy()), hot["weight"].to_numpy()))
-    cold_filter = _key_filter(cold, cold_count)
+    lookup, cold_filter = _hot_lookup(hot), _key_filter(cold, cold_count)
 
     def resolve_hot(batch: pa.RecordBatch) -> Columns:
         (hot_keys, hot_weights), (keys, rows, n_tokens) = lookup.value, list_grams(batch)
