@@ -95,7 +95,8 @@ class BroadcastFilter:
         def fetch(first: int) -> BloomFilter:
             release_memory()
             wanted = rows.where(f"shard >= {first} AND shard < {first + per_part}")
-            bits = dict(wanted.select("shard", "bits").collect())
+            # Arrow spares the JVM the many copies that pickling large values takes.
+            bits = dict(zip(*wanted.select("shard", "bits").toArrow().to_pydict().values()))
             return BloomFilter.of_shards(*map(bits.get, range(first, first + per_part)))
 
         parts = [rows.sparkSession.sparkContext.broadcast(fetch(first)) for first in range(0, shards, per_part)]
