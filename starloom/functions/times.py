@@ -79,6 +79,11 @@ def time_text(time: str) -> str:
     return f"left(CAST({time} AS STRING), 19)"
 
 
+def exact_time_text(time: str) -> str:
+    """``time`` as ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
+    return f"concat({time_text(time)}, '.', rpad(substr(CAST({time} AS STRING), 21), 6, '0'))"
+
+
 @dataclass(frozen=True)
 class DaySpan:
     """The days from ``first`` through ``last``; none if ``last`` is the earlier one."""

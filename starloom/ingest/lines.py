@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.parsing import NULL_FIELD, is_number, is_text, surely_fitting, value_of, written_as
 from starloom.operators.constraints import unpadded_length
+from starloom.operators.frames import aggregate
 from starloom.schema.spec import Field, Table
 from starloom.schema.staging import ADDRESS, FILM, INVENTORY, PAYMENT, RENTAL, STAFF
 
@@ -105,3 +106,10 @@ def sound_rows(lines: DataFrame, table: Table) -> DataFrame:
     """The ``line_id`` and typed columns of the table's faultless lines."""
     checked = with_faults(lines.where(f"table_name = '{table.bare_name}'"), [table])
     return checked.where("size(faults) = 0").selectExpr("line_id", *typed_columns(table))
+
+
+def latest_rows(lines: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+    """The typed ``columns`` of the last faultless line of each id, which is the first of them."""
+    key, *others = columns
+    latest = aggregate(sound_rows(lines, table), [key], f"max_by(struct({', '.join(others)}), line_id) AS latest")
+    return latest.select(key, "latest.*")

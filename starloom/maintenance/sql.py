@@ -1,6 +1,8 @@
 """What the upkeep jobs return, stated in DuckDB SQL over the source tables; the tests compare the two."""
 
+from starloom.ingest.sql import WITH_FAULTS
 from starloom.plans.sql import (
+    BOTH_DIMENSIONS,
     BOUNDS_AS_TEXT,
     IN_CALENDAR,
     LOAD_TIME,
@@ -9,6 +11,8 @@ from starloom.plans.sql import (
     runs_of,
     states_of,
     taken_rows,
+    version_at,
+    versions_from,
 )
 
 HISTORY_FROM_STATES_SQL = f"""
@@ -106,3 +110,77 @@ WIDE_PAYMENTS_SQL = f"""{WITH_TIMELY_FACTS}
            month(payment_date)::INT AS month_actual, isodow(payment_date) > 5 AS weekend_indr,
            film_id, title, rating, first_name, last_name, district, city_name
     FROM described_payments"""
+
+DISJOINT_RANGES_SQL = f"""{WITH_VERSIONS},
+    versions AS (
+        SELECT dimension, natural_id, version_no, effective_date_from AS starts, effective_date_to AS ends
+        FROM {BOTH_DIMENSIONS}),
+    slices AS (
+        SELECT *, lead(t) OVER w AS next_t, row_number() OVER w AS slice_no
+        FROM (SELECT DISTINCT dimension, natural_id, unnest([starts, ends]) AS t FROM versions)
+        WINDOW w AS (PARTITION BY dimension, natural_id ORDER BY t)),
+    won AS (
+        SELECT * FROM slices JOIN versions USING (dimension, natural_id) WHERE starts <= t AND t < ends
+        QUALIFY version_no = max(version_no) OVER (PARTITION BY dimension, natural_id, t))
+    SELECT dimension, natural_id, (rank() OVER (PARTITION BY dimension, natural_id ORDER BY min(t)))::INT AS range_no,
+           version_no, strftime(min(t), '%Y-%m-%d %H:%M:%S.%f') AS valid_from,
+           strftime(max(next_t), '%Y-%m-%d %H:%M:%S.%f') AS valid_to, min(t) > starts OR max(next_t) < ends AS trimmed
+    FROM (SELECT *, slice_no - rank() OVER (PARTITION BY dimension, natural_id, version_no ORDER BY t) AS run FROM won)
+    GROUP BY dimension, natural_id, version_no, starts, ends, run"""
+
+REFRESHED_ATTRIBUTES_SQL = rf"""{WITH_VERSIONS},
+    delivered AS (
+        {WITH_FAULTS}
+        SELECT table_name, try_cast(f[1] AS BIGINT) AS id, arg_max(f, line_id) AS f
+        FROM shaped ANTI JOIN faults USING (line_id) GROUP BY 1, 2),
+    offers AS (
+        SELECT 'inventory' AS dimension, inventory_id AS natural_id, version_no, effective_date_from,
+               unnest(['title', 'rental_duration', 'rental_rate', 'length', 'rating']) AS column_name,
+               unnest([title, rental_duration::TEXT, rental_rate::TEXT, length::TEXT, rating]) AS old_value,
+               unnest([left(f[2], 255), try_cast(f[6] AS INT)::TEXT, try_cast(f[7] AS DECIMAL(4,2))::TEXT,
+                       try_cast(f[8] AS INT)::TEXT, left(nullif(f[10], '\N'), 10)]) AS new_value
+        FROM disc_versions JOIN delivered ON table_name = 'film' AND id = film_id WHERE is_active
+        UNION ALL
+        SELECT 'staff', v.staff_id, version_no, effective_date_from, unnest(['address', 'district', 'city_name']),
+               unnest([v.address, district, city_name]), unnest([left(f[2], 50), left(f[3], 20), left(c.city, 50)])
+        FROM staff_versions v JOIN staff e ON e.staff_id = v.staff_id JOIN store s ON s.store_id = e.store_id
+        JOIN delivered ON table_name = 'address' AND id = s.address_id
+        JOIN city c ON c.city_id = try_cast(f[4] AS BIGINT) WHERE is_active)
+    SELECT dimension, natural_id, version_no + 1 AS version_no, column_name, old_value, new_value,
+           greatest(effective_date_from, {LOAD_TIME} + INTERVAL 1 DAY) AS changed_at
+    FROM offers WHERE old_value IS DISTINCT FROM new_value"""
+
+
+def _earlier_versions(table: str) -> str:
+    return versions_from(table, f"{taken_rows(table)} AND NOT is_current")
+
+
+RESTATED_FACTS_SQL = f"""{WITH_TIMELY_FACTS},
+    earlier_discs AS ({_earlier_versions("inventory")}), earlier_staff AS ({_earlier_versions("staff")}),
+    events AS (
+        SELECT 'payment' AS fact, payment_id AS source_id, payment_date_fk AS date_fk, p.inventory_id, p.staff_id,
+               amount::DECIMAL(18,2) AS amount, inventory_version, staff_version, rental_date, payment_date AS served
+        FROM timely_payments p LEFT JOIN rentals USING (rental_id)
+        UNION ALL
+        SELECT 'rental', rental_id, rental_date_fk, r.inventory_id, r.staff_id, amount, inventory_version,
+               staff_version, rental_date, rental_date
+        FROM timely_rentals r JOIN rentals USING (rental_id))
+    SELECT * FROM (
+        SELECT fact, source_id, date_fk, inventory_id, staff_id, amount,
+               {version_at("earlier_discs", "inventory_id", "e", "rental_date")} AS old_inventory_version,
+               inventory_version AS new_inventory_version,
+               {version_at("earlier_staff", "staff_id", "e", "served")} AS old_staff_version,
+               staff_version AS new_staff_version
+        FROM events e)
+    WHERE old_inventory_version IS DISTINCT FROM new_inventory_version
+       OR old_staff_version IS DISTINCT FROM new_staff_version"""
+
+TOTALS_AFTER_ERASURE_SQL = """
+    WITH events AS (
+        SELECT 'rental' AS table_name, customer_id, rental_date AS t, NULL AS amount,
+               rental_date < '2025-01-15' AND coalesce(return_date < '2025-01-15', false) AS is_old
+        FROM rental
+        UNION ALL SELECT 'payment', customer_id, payment_date, amount, payment_date < '2025-01-15' FROM payment)
+    SELECT table_name, if(is_due, -1, customer_id) AS customer_id, count(*) AS row_count, max(t) AS last_event,
+           sum(amount)::DECIMAL(18,2) AS amount
+    FROM (SELECT *, bool_and(is_old) OVER (PARTITION BY customer_id) AS is_due FROM events) GROUP BY 1, 2"""

@@ -140,6 +140,14 @@ def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
         _raise_for(table, {f"unique({', '.join(key)})": repeats})
 
 
+def require_disjoint(rows: DataFrame, key: str, start: str, end: str, table: str) -> None:
+    """Raise ``ConstraintViolation`` in the name of ``table`` if two half-open ranges of one ``key`` overlap."""
+    overlaps = f"{start} < lag({end}) OVER (PARTITION BY {key} ORDER BY {start}, {end}) AS is_early"
+    offenders = aggregate(rows.selectExpr(key, overlaps).where("is_early"), [key], "count(*) AS row_count")
+    if not offenders.isEmpty():
+        _raise_for(table, {f"disjoint({key})": offenders})
+
+
 def _broken_integer_keys(rows: DataFrame, primary_key: str | None, parents: dict[str, DataFrame]) -> DataFrame:
     """The ``name`` of each broken primary or foreign key, perhaps many times, from one scan and one shuffle.
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from starloom.operators.frames import aggregate, count_copies
 from starloom.operators.skew import lookup_join
 
 
@@ -56,6 +57,13 @@ def with_version_at(
     return matched.drop("valid_from", "valid_to")
 
 
+def first_differences(before: DataFrame, after: DataFrame, key: str, surrogate_key: str) -> DataFrame:
+    """Each ``key`` whose ranges differ between two states; lookups at times before ``differs_from`` agree in both."""
+    ranges = _ranges(before.unionByName(after), key, surrogate_key).repartition(key)
+    bounds = ranges.selectExpr(key, surrogate_key, "posexplode(array(starts, ends)) AS (side, bound)")
+    return aggregate(count_copies(bounds).where("copies = 1"), [key], "min(bound) AS differs_from")
+
+
 def range_findings(versions: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, ``version_no`` and ``finding`` about that version's range.
 

@@ -6,19 +6,19 @@ existing warehouse; the others set up a new one. The daily refresh of a standing
 ``starloom.plans.load.full_load``.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.times import DaySpan, time_literal
-from starloom.operators.constraints import ConstraintViolation
 from starloom.operators.frames import aggregate, union_all
 from starloom.operators.scd2 import bounds_as_text
 from starloom.plans import point_in_time, summaries
 from starloom.plans.calendar import days, event_days, extend_calendar
 from starloom.plans.change_feed import change_feed
+from starloom.plans.declarations import declare, published_counts, staff_conflicts
 from starloom.plans.dimensions import DISCS, EMPLOYEES, UNIQUE_EMPLOYEES, Dimension, store_locations
 from starloom.plans.facts import rebuild_fact, reset_facts, with_dimension_columns
 from starloom.plans.load import (
@@ -41,8 +41,6 @@ from starloom.sources.snapshots import SourceHistory, snapshot_at, sources_by_ru
 from starloom.sources.tables import Sources
 from starloom.storage.warehouse import Draft, Release, Warehouse
 
-log = logging.getLogger(__name__)
-
 LOOKBACK = timedelta(days=7)
 
 _DISC_VERSION = ["inventory_id", "version_no AS inventory_version"]
@@ -274,7 +272,7 @@ def fact_payment_point_in_time(spark: SparkSession, source_dir: str, location: s
     One row per distinct payment within the calendar; a version is null if none was valid at the time.
     """
     release = _with_history(spark, source_dir, location, point_in_time.rebuild_payments)
-    return release.read(core.FACT_PAYMENT_POINT_IN_TIME).drop("inventory_fk", "staff_fk")
+    return release.read(core.FACT_PAYMENT_POINT_IN_TIME).drop("rental_date", "inventory_fk", "staff_fk")
 
 
 def fact_rental_point_in_time(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
@@ -283,7 +281,7 @@ def fact_rental_point_in_time(spark: SparkSession, source_dir: str, location: st
     One row per rental begun within the calendar; a version is null if none was valid at the time.
     """
     release = _with_history(spark, source_dir, location, point_in_time.rebuild_rentals)
-    return release.read(core.FACT_RENTAL_POINT_IN_TIME).drop("inventory_fk", "staff_fk")
+    return release.read(core.FACT_RENTAL_POINT_IN_TIME).drop("rental_date", "inventory_fk", "staff_fk")
 
 
 def update_core(
@@ -353,15 +351,9 @@ def full_load_rollback(
     at fault are listed in the warehouse's ``violations``.
     """
     warehouse, sources = Warehouse.new(spark, location), Sources.in_folder(spark, source_dir)
-    outcomes = []
+    outcomes, strict = [], LoadOptions(dimensions=(DISCS, UNIQUE_EMPLOYEES))
     for run_no, (time, found) in enumerate(sources_by_run(sources, run_ts), 1):
-        conflicts = 0
-        try:
-            full_load(warehouse, found, time, LoadOptions(dimensions=(DISCS, UNIQUE_EMPLOYEES)))
-        except ConstraintViolation as violation:
-            if not (conflicts := violation.counts.get("unique(staff_id)")):
-                raise
-            log.warning("the load at %s was rolled back: %s", time, violation)
+        conflicts = staff_conflicts(partial(full_load, warehouse, found, time, strict))
         outcomes.append(
             summaries.visible_state(warehouse.release()).selectExpr(
                 f"{run_no} AS run_no",
@@ -374,6 +366,39 @@ def full_load_rollback(
     return union_all(outcomes)
 
 
+def warehouse_declarations(
+    spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
+) -> DataFrame:
+    """Show what allowing each employee one row only would cost a site, by running a warehouse with and one without.
+
+    The folders ``strict`` and ``history`` under ``location`` are declared once, both with monthly facts. Each then
+    gets the earliest load, a staging of the current sources and a core refresh, all told nothing but the location.
+    One row per warehouse and step says whether it was published, and what readers saw afterwards.
+    """
+    first_time, first_found = sources_by_run(Sources.in_folder(spark, source_dir), run_ts)[0]
+
+    def load_earliest(place: str) -> None:
+        full_load(Warehouse(spark, place), first_found, first_time)
+
+    def stage_current(place: str) -> None:
+        _stage(spark, source_dir, place, staging.SOURCE_TABLES, run_ts)
+
+    def refresh(place: str) -> None:
+        with Warehouse(spark, place).draft() as draft:
+            refresh_core(draft)
+
+    def run(name: str, employees: Dimension) -> DataFrame:
+        warehouse, outcomes = Warehouse.new(spark, location and f"{location}/{name}"), []
+        declare(warehouse, LoadOptions(dimensions=(DISCS, employees), facts=core.MONTHLY_FACTS))
+        for step_no, step in enumerate((load_earliest, stage_current, refresh), 1):
+            conflicts = staff_conflicts(partial(step, warehouse.location))
+            verdict = f"{step_no} AS step_no", f"{conflicts == 0} AS published", f"{conflicts}L AS violations"
+            outcomes.append(published_counts(warehouse.release()).selectExpr(f"'{name}' AS warehouse", *verdict, "*"))
+        return union_all(outcomes)
+
+    return union_all(concurrently(spark, partial(run, "strict", UNIQUE_EMPLOYEES), partial(run, "history", EMPLOYEES)))
+
+
 def full_load_restart(
     spark: SparkSession, source_dir: str, location: str | None = None, run_ts: datetime = LOAD_TIME
 ) -> DataFrame:

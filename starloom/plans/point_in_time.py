@@ -32,11 +32,11 @@ _STAFF_KEYS = ("version_no AS staff_version", "staff_pk AS staff_fk")
 def payments_with_disc(
     payment: DataFrame, rental: DataFrame, discs: DataFrame, columns: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """The distinct payments with their rental's ``inventory_id`` and ``columns`` of that disc's version."""
+    """The distinct payments with their rental's start and ``inventory_id``, and ``columns`` of that disc's version."""
     rentals = distinct_rentals(rental.select("rental_id", "rental_date", "inventory_id"))
     rentals = with_version_at(rentals, "rental_date", discs, "inventory_id", columns, how, keys_from=rental)
     payments = clustered(payment, "rental_id").distinct()
-    return lookup_join(payments, rentals.drop("rental_date"), "rental_id", how, keys_from=payment)
+    return lookup_join(payments, rentals, "rental_id", how, keys_from=payment)
 
 
 def payments_with_versions(

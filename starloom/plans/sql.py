@@ -339,3 +339,29 @@ RUN_TOTALS_SQL = f"""{_with_versions(_SHARED_RUNS, _SHARED_RUNS)},
         UNION ALL SELECT 'core.fact_payment', count(*), NULL, {_TOTAL} FROM ({payment_matches(*_SEEN)})
         UNION ALL SELECT 'core.fact_rental', count(*), NULL, {_TOTAL} FROM ({rental_matches(*_SEEN)})
     ) totals"""
+
+_EARLIEST_THEN_CURRENT = f"""
+    SELECT * FROM ({_SHARED_RUNS}) WHERE run_no = 1
+    UNION ALL SELECT 2, NULL, true, coalesce(snapshot_ts, {LOAD_TIME}) FROM ({_SHARED_RUNS}) WHERE run_no = 1"""
+
+DECLARED_STEPS_SQL = f"""{_with_versions(_EARLIEST_THEN_CURRENT, _EARLIEST_THEN_CURRENT)},
+    taken_staff AS ({taken_rows("staff", _EARLIEST_THEN_CURRENT)}),
+    totals AS (
+        SELECT run.run_no, greatest(run.watermark, coalesce(run.snapshot_ts, {LOAD_TIME})) AS logged,
+               (SELECT count(*) FROM taken_staff t WHERE t.run_no = run.run_no) AS staged,
+               (SELECT count(*) FROM disc_versions v WHERE v.run_no <= run.run_no) AS discs,
+               (SELECT count(*) FROM staff_versions v WHERE v.run_no <= run.run_no) AS employees,
+               (SELECT count(*) FROM ({payment_matches(*_SEEN)})) AS payments,
+               (SELECT count(*) FROM ({rental_matches(*_SEEN)})) AS rentals,
+               (SELECT count(DISTINCT payment_date_fk // 100) FROM ({payment_matches(*_SEEN)})) AS paid_months
+        FROM ({_EARLIEST_THEN_CURRENT}) run),
+    steps AS (
+        SELECT warehouse, step_no,
+               if(warehouse = 'strict' AND step_no = 3, (SELECT count(*) FROM staff_versions WHERE version_no = 2), 0)
+                   AS violations
+        FROM (SELECT *, unnest([1, 2, 3]) AS step_no FROM (VALUES ('strict'), ('history')) names(warehouse)))
+    SELECT warehouse, step_no, violations = 0 AS published, violations, staging.staged AS staged_staff_rows,
+           core.discs AS dim_inventory_rows, core.employees AS dim_staff_rows, core.payments AS fact_payment_rows,
+           core.rentals AS fact_rental_rows, core.paid_months AS payment_months, staging.logged AS watermark
+    FROM steps JOIN totals staging ON staging.run_no = least(step_no, 2)
+    JOIN totals core ON core.run_no = if(step_no = 3 AND violations = 0, 2, 1)"""

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.dimensions import DISCS, EMPLOYEES, both_versions
-from starloom.reports import catalogue, customers, loans, revenue
+from starloom.reports import catalogue, customers, features, loans, revenue, stockouts
 from starloom.settings import CALENDAR
 from starloom.sources.tables import Sources
 from starloom.storage.warehouse import Warehouse
@@ -45,6 +45,17 @@ def top_films_by_month(spark: SparkSession, source_dir: str, count: int = 10) ->
     return revenue.top_films(sources["payment"], sources["rental"], DISCS.versions(sources), CALENDAR, count)
 
 
+def film_feature_bridge(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Show what films with each special feature earn, without counting money twice.
+
+    The bridge from all films to their features is stored at ``location``. One row per month and feature; only
+    ``allocated_revenue`` may be summed over features, since ``full_revenue`` has a payment whole under each.
+    """
+    sources = Sources.in_folder(spark, source_dir)
+    bridge = Warehouse(spark, location).replace(features.FEATURE_BRIDGE, features.feature_bridge(sources["film"]))
+    return features.feature_revenue(sources["payment"], sources["rental"], DISCS.versions(sources), bridge, CALENDAR)
+
+
 def staff_monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare employees with their peers in the same city, month by month.
 
@@ -71,6 +82,15 @@ def disc_utilization(spark: SparkSession, source_dir: str, year: int = 2025) ->
     return loans.utilization(sources["inventory"], sources["rental"], datetime(year, 1, 1), datetime(year + 1, 1, 1))
 
 
+def film_stockouts(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Show where more copies are needed: how often and how long a store had all its discs of a film out in one year.
+
+    One row per store and film that ran out at least once.
+    """
+    sources, period = Sources.in_folder(spark, source_dir), (datetime(year, 1, 1), datetime(year + 1, 1, 1))
+    return stockouts.stockouts(sources["inventory"], sources["rental"], *period)
+
+
 def discs_on_loan_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow how much stock is with customers, from one day's end to the next.
 

@@ -144,3 +144,36 @@ TRANSFER_NETWORKS_SQL = """
         UNION
         SELECT store_id, far FROM reached JOIN links ON near = other)
     SELECT store_id, min(other) AS network_id, count(*) AS network_size FROM reached GROUP BY store_id"""
+
+FEATURE_REVENUE_SQL = f"""{WITH_TIMELY_FACTS},
+    listed AS (SELECT DISTINCT film_id, unnest(special_features) AS feature FROM film),
+    bridge AS (
+        SELECT film_id, coalesce(feature, '(none)') AS feature, count(*) OVER (PARTITION BY film_id) AS features
+        FROM film LEFT JOIN (FROM listed WHERE feature IS NOT NULL) USING (film_id))
+    SELECT date_trunc('month', payment_date)::DATE AS month_start, feature, count(DISTINCT film_id) AS films,
+           count(*) AS payments, {_money("sum(amount)")} AS full_revenue,
+           fsum(amount::DOUBLE / features) AS allocated_revenue
+    FROM described_payments JOIN bridge USING (film_id) GROUP BY ALL"""
+
+STOCKOUTS_SQL = """
+    WITH stock AS (
+        SELECT *, count(*) OVER (PARTITION BY store_id, film_id) AS copies FROM inventory WHERE deleted IS NULL),
+    loans AS (
+        SELECT DISTINCT store_id, film_id, copies, inventory_id, greatest(rental_date, '2025-01-01') AS begins,
+               least(return_date, '2026-01-01') AS ends
+        FROM rental JOIN stock USING (inventory_id) WHERE begins < ends),
+    instants AS (SELECT DISTINCT store_id, film_id, copies, unnest([begins, ends]) AS t FROM loans),
+    states AS (
+        SELECT i.*, count(DISTINCT inventory_id) = i.copies AS ran_out
+        FROM instants i
+        LEFT JOIN loans l ON l.store_id = i.store_id AND l.film_id = i.film_id AND begins <= t AND t < ends
+        GROUP BY i.store_id, i.film_id, i.copies, t),
+    stretches AS (
+        SELECT store_id, film_id, copies, min(t) AS began, epoch_us(max(next_t)) - epoch_us(min(t)) AS micros
+        FROM (
+            SELECT *, lead(t) OVER w AS next_t, count(*) FILTER (NOT ran_out) OVER w AS breaks
+            FROM states WINDOW w AS (PARTITION BY store_id, film_id ORDER BY t))
+        WHERE ran_out GROUP BY store_id, film_id, copies, breaks)
+    SELECT store_id, film_id, copies, count(*) AS stockouts, (sum(micros) // 1000000)::BIGINT AS seconds_out,
+           max(micros) // 1000000 AS longest_seconds, min(began) AS first_stockout
+    FROM stretches GROUP BY ALL"""

@@ -138,6 +138,7 @@ FACT_PAYMENT_POINT_IN_TIME = Table(
         Field("inventory_id", "bigint", nullable=True),
         Field("inventory_version", "int", nullable=True),
         Field("staff_version", "int", nullable=True),
+        Field("rental_date", "timestamp_ntz", nullable=True),
         *_KEYS_AT_THE_TIME,
     ],
     foreign_keys=FACT_PAYMENT.foreign_keys,
@@ -155,7 +156,13 @@ FACT_RENTAL_POINT_IN_TIME = Table(
         Field("return_date_fk", "int", nullable=True),
         Field("payments", "bigint"),
         Field("amount", TOTAL_TYPE, nullable=True),
+        Field("rental_date", "timestamp_ntz"),
         *_KEYS_AT_THE_TIME,
     ],
     foreign_keys=FACT_RENTAL.foreign_keys,
 )
+
+MONTHLY_POINT_IN_TIME_FACTS = (
+    replace(FACT_PAYMENT_POINT_IN_TIME, partitions=[by_key_month("payment_date_fk")]),
+    replace(FACT_RENTAL_POINT_IN_TIME, partitions=[by_key_month("rental_date_fk")]),
+)

@@ -49,6 +49,10 @@ class SourceHistory:
         """The rows that each run takes, the previous run's time being its watermark."""
         return changes_by_run(self.states(), self.watermarks)
 
+    def current_changes(self) -> DataFrame:
+        """The last run's share of ``changes``, which needs no snapshot to be read."""
+        return changes_by_run(self.current.selectExpr("*", f"{self.last_run} AS run_no"), self.watermarks)
+
     def changes_run_by_run(self) -> list[DataFrame]:
         """The rows of ``changes`` as one frame per run; they are stored first, so no run rescans all snapshots."""
         stored = materialize(self.changes(), partition_by=["run_no"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -66,7 +67,14 @@ class Folder:
             self._fs.deleteOnExit(self._child(name))
         return name
 
+    def is_own(self, name: str) -> bool:
+        """Whether ``name`` came from this object's ``reserve``, or lies within such a name."""
+        path = PurePosixPath(name)
+        return ".." not in path.parts and not self._reserved.isdisjoint(map(str, (path, *path.parents)))
+
     def remove(self, name: str) -> None:
-        """Remove what was written under a name from ``reserve``; nothing else can be removed."""
-        self._reserved.remove(name)
+        """Remove all or part of what was written under a name from ``reserve``; nothing else can be removed."""
+        if not self.is_own(name):
+            raise KeyError(name)
+        self._reserved.discard(name)
         self._fs.delete(self._child(name), True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -69,6 +69,20 @@ def compact(draft: Draft, table: Table, most_writes: int = MOST_WRITES_PER_PARTI
         draft.replace_partitions(table, draft.read(table, crowded), crowded)
 
 
+def update_rows(draft: Draft, table: Table, rows: DataFrame, grain: Sequence[str]) -> None:
+    """Put ``rows`` in place of the stored ones with the same ``grain``, rewriting only the partitions that they are in.
+
+    The columns of ``grain`` are never null, and an update moves no row to another partition.
+    """
+    table, rows = draft.declared(table), rows.select(table.columns)
+    partitions = partitions_of(rows, table) if table.partitions else None
+    kept = draft.read(table, partitions).join(rows, list(grain), "left_anti").select(table.columns)
+    if partitions is None:
+        draft.replace(table, kept.union(rows))
+    else:
+        draft.replace_partitions(table, kept.union(rows), partitions)
+
+
 def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
     """Append the distinct ``rows`` that the table does not hold yet, and return them as stored."""
     compact(draft, table)

@@ -9,8 +9,8 @@ number of tables at once::
     <location>/_violations/draft=8-<random>/part-*.parquet
 
 The unique columns and partitions that a table was once written with stay with it, and bind later writes.
-Published folders are never changed or removed. One writer at a time is assumed; a second one that
-started from the same release is refused when it publishes.
+Published folders are never changed, and only ``Warehouse.purge`` removes any. One writer at a time is
+assumed; a second one that started from the same release is refused when it publishes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import asdict, replace
 from threading import Lock
 
@@ -333,15 +333,30 @@ class Warehouse:
         progress = _Journal(self._root, f"_drafts/{base.number + 1}-{resume_as}") if resume_as else None
         return Draft(base, self._releases, progress)
 
+    def _retired(self, tables: str, keep_releases: int) -> Iterator[str]:
+        """Of the tables that match a pattern: the writes out of use, and the replaced partitions of the others."""
+        newest = self._releases.last_number()
+        kept = [self.release(number) for number in range(max(newest - keep_releases, 0) + 1, newest + 1)]
+        used = {folder for one in kept for name in one.table_names for folder in one._folders(name)}
+        levels = {_write_of(folder): folder.count("/") - 1 for folder in used}
+        for write in self._root.find(f"{tables}/write_id=*"):
+            if write in levels:
+                yield from (part for part in self._root.find(write + "/*=*" * levels[write]) if part not in used)
+            elif int(write.partition("=")[2].partition("-")[0]) <= newest:
+                yield write
+
     def retired_paths(self, keep_releases: int = 1) -> list[str]:
         """Folders that neither the newest releases nor a running draft need, for a retention job to expire."""
         if keep_releases < 1:
             raise ValueError("the newest release has to be kept")
-        newest = self._releases.last_number()
-        kept = [self.release(number) for number in range(max(newest - keep_releases, 0) + 1, newest + 1)]
-        used = {_write_of(folder) for one in kept for name in one.table_names for folder in one._folders(name)}
-        return [
-            f"{self.location}/{folder}"
-            for folder in self._root.find("*/write_id=*")
-            if folder not in used and int(folder.partition("=")[2].partition("-")[0]) <= newest
-        ]
+        return [f"{self.location}/{folder}" for folder in self._retired("*", keep_releases)]
+
+    def purge(self, tables: Iterable[Table]) -> list[str]:
+        """Remove the tables' retired folders as far as this very object wrote them, and return those that remain.
+
+        Earlier releases of these tables can no longer be read afterwards.
+        """
+        retired = [folder for table in tables for folder in self._retired(table.name, keep_releases=1)]
+        for folder in filter(self._root.is_own, retired):
+            self._root.remove(folder)
+        return [f"{self.location}/{folder}" for folder in retired if self._root.exists(folder)]
