@@ -29,6 +29,11 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return keys % shards
 
 
+def shards_per_part(shards: int, total_bytes: int) -> int:
+    """How many consecutive shards of a filter make up about ``BROADCAST_PART_BYTES``."""
+    return math.ceil(shards / (total_bytes // BROADCAST_PART_BYTES + 1))
+
+
 def words_for(entries: int) -> int:
     """The 64-bit words of a filter for so many entries."""
     return max(math.ceil(entries * BITS_PER_ENTRY / 64), 1)
@@ -90,7 +95,7 @@ class BroadcastFilter:
     @classmethod
     def send(cls, rows: DataFrame, shards: int, total_bytes: int) -> BroadcastFilter:
         """Broadcast a stored table of ``shard`` and ``bits``, whose size the caller has checked."""
-        per_part = math.ceil(shards / (total_bytes // BROADCAST_PART_BYTES + 1))
+        per_part = shards_per_part(shards, total_bytes)
 
         def fetch(first: int) -> BloomFilter:
             release_memory()

@@ -21,29 +21,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.llm.arrays import owners_of
-from starloom.llm.batches import (
-    Batches,
-    Columns,
-    bundles,
-    list_column,
-    map_groups,
-    map_partitions,
-    map_texts,
-    unbundled,
-)
-from starloom.llm.bloom import BloomFilter, BroadcastFilter, build_shard, shard_of, words_for
-from starloom.llm.corpus import stored, stored_with_count, texts_of
+from starloom.llm.batches import Batches, Columns, bundles, map_groups, map_texts, unbundled
+from starloom.llm.bloom import BroadcastFilter, build_shard, shard_of, shards_per_part, words_for
+from starloom.llm.bloom_requests import REQUEST_COLUMNS, FilterParts
+from starloom.llm.corpus import stored, texts_of
 from starloom.llm.gram_join import sum_gram_weights
 from starloom.llm.words import Grams
 from starloom.operators.frames import aggregate
-from starloom.operators.skew import lookup_join
 
 MAX_BROADCAST_BYTES = 512 << 20
 """The largest filter that is broadcast. The probes for a larger one travel to its shards instead."""
 
 TEXT_BYTES_PER_SHARD = 16 << 20
 COUNTING_BATCH_BYTES = 4 << 20
-KEYS_PER_REQUEST = 1 << 20
+BLOCK_BYTES = 2 << 20
+"""Text whose n-grams travel together to a filter that is not broadcast."""
 
 _SCORE_COLUMNS = "doc_id bigint, score double"
 
@@ -176,35 +168,40 @@ def _score_by_broadcast(texts: DataFrame, model: BloomModel) -> DataFrame:
     return scores
 
 
-def _score_by_join(texts: DataFrame, model: BloomModel) -> DataFrame:
-    smoothing, totals = model.smoothing, model.totals
-
-    def list_grams(batch: pa.RecordBatch) -> Columns:
-        grams = Grams.of(batch["text"], smoothing.order)
-        return {"doc_id": batch["doc_id"], "keys": list_column(grams.keys.T.ravel(), grams.offsets * smoothing.order)}
+def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each document once, with a ``block`` that only its id decides; and the number of blocks."""
+    sizes = aggregate(texts, ["doc_id"], "max(length(text)) + 8 AS size", "count(*) AS copies")
+    text_bytes, repeats = sizes.selectExpr("coalesce(sum(size), 1)", "max(copies) > 1").first()
+    blocks = math.ceil(text_bytes / BLOCK_BYTES)
+    single = aggregate(texts, ["doc_id"], "max(text) AS text") if repeats else texts
+    return single.selectExpr("*", f"CAST(pmod(xxhash64(doc_id), {blocks}) AS INT) AS block"), blocks
 
-    def probe(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            for keys, bits in zip(batch["keys"], batch["bits"].to_pylist()):
-                levels = BloomFilter.of_shards(bits).levels(keys.values.to_numpy(), totals.top_level)
-                yield {"key": keys.values, "level": levels}
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        levels = batch["levels"].flatten().to_numpy().reshape(-1, smoothing.order).T
-        offsets = batch["levels"].offsets.to_numpy() // smoothing.order
-        return {"doc_id": batch["doc_id"], "score": smoothing.log_probabilities(levels, offsets - offsets[0], totals)}
-
-    distinct_texts = aggregate(texts, ["doc_id"], "max(text) AS text")
-    listed = map_texts(distinct_texts, list_grams, "doc_id bigint, keys array<bigint>")
-    slots, count = stored_with_count(listed.selectExpr("doc_id", "posexplode(keys) AS (slot, key)"))
-    request = f"pmod(xxhash64(key), {count // (model.shards * KEYS_PER_REQUEST) + 1}) AS request"
-    requests = aggregate(
-        slots.select("key").distinct(), [f"pmod(key, {model.shards}) AS shard", request], "collect_list(key) AS keys"
-    )
-    at_shards = requests.join(model.table.select("shard", "bits"), "shard", "left")
-    answered = lookup_join(slots, stored(map_partitions(at_shards, probe, "key bigint, level smallint")), "key")
-    in_order = aggregate(answered, ["doc_id"], "sort_array(collect_list(struct(slot, level))).level AS levels")
-    return map_partitions(in_order, partial(map, score), _SCORE_COLUMNS)
+def _score_by_join(texts: DataFrame, model: BloomModel) -> DataFrame:
+    """A block lists its n-grams once to ask for them and again to read the answers, so they are never stored."""
+    smoothing, totals = model.smoothing, model.totals
+    parts = FilterParts(model.shards, shards_per_part(model.shards, totals.filter_bytes))
+
+    def number_grams(docs: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        # Rows arrive in any order, and both listings have to number the n-grams alike.
+        docs = docs.sort_by("doc_id")
+        grams = Grams.of(docs["text"], smoothing.order)
+        return docs["doc_id"], grams.offsets, *pd.factorize(grams.keys.ravel())
+
+    def ask(block: int, batches: Batches) -> Iterator[Columns]:
+        *_, keys = number_grams(pa.concat_batches(list(batches)))
+        yield parts.requests(block, keys)
+
+    def score(block: int, batches: Batches) -> Iterator[Columns]:
+        rows = pa.concat_batches(list(batches))
+        doc_ids, offsets, numbers, keys = number_grams(rows.filter(rows["text"].is_valid()))
+        levels = parts.levels(keys, rows.filter(rows["text"].is_null()))[numbers].reshape(smoothing.order, -1)
+        yield {"doc_id": doc_ids, "score": smoothing.log_probabilities(levels, offsets, totals)}
+
+    blocked, blocks = _in_blocks(texts)
+    requests = map_groups(blocked, "block", ask, REQUEST_COLUMNS)
+    answers = stored(parts.answers(requests, blocks, model.table, totals.top_level))
+    return stored(map_groups(blocked.unionByName(answers, allowMissingColumns=True), "block", score, _SCORE_COLUMNS))
 
 
 def model_scores(docs: DataFrame, model: BloomModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -60,6 +60,8 @@ def test_a_count_is_never_read_too_low_and_rarely_too_high():
 def test_scores_are_close_to_exact_counts_and_alike_by_broadcast_and_by_join(spark, monkeypatch, corpus, order):
     monkeypatch.setattr(bloom_lm, "TEXT_BYTES_PER_SHARD", 50_000)
     monkeypatch.setattr("starloom.llm.bloom.BROADCAST_PART_BYTES", 9_000)
+    monkeypatch.setattr(bloom_lm, "BLOCK_BYTES", 4_000)
+    monkeypatch.setattr("starloom.llm.bloom_requests.BLOCKS_PER_LANE", 1)
     (training, held_out), smoothing = corpus, Smoothing(order)
     model = train_bloom_model(documents(spark, document_rows(training)), smoothing)
     docs = documents(spark, rows := document_rows([*held_out, *ODD_TEXTS]))
@@ -86,3 +88,13 @@ def test_a_model_of_no_texts_knows_nothing(spark):
     model, docs = train_bloom_model(documents(spark, [])), documents(spark, [(1, "a b", None, None, None)])
     assert rows_of(model_scores(docs, model)) == [(1, 0)]
     assert rows_of(unigram_scores(docs, model)) == [(1, 3, 0, 0)]
+
+
+def test_a_filter_beyond_the_broadcast_bound_copes_with_missing_shards_repeated_rows_and_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(bloom_lm, "TEXT_BYTES_PER_SHARD", 10)
+    model = train_bloom_model(documents(spark, document_rows(["a b " * 50])))
+    docs = documents(spark, document_rows(["a b c d e f", None]) * 3)
+    joined = rows_of(model_scores(docs, model, max_broadcast_bytes=0))
+    assert model.table.count() < model.shards
+    assert joined == rows_of(model_scores(docs, model)) and len(joined) == 2
+    assert model_scores(documents(spark, []), model, max_broadcast_bytes=0).isEmpty()
