@@ -55,8 +55,8 @@ def employee_days(payment: DataFrame) -> DataFrame:
     )
 
 
-def _excess(count: str) -> str:
-    """How far a count lies above its expectation: the root of its Poisson deviance, 0 if not above."""
+def excess(count: str) -> str:
+    """How far a count lies above ``expected_<count>``: the root of its Poisson deviance, 0 if not above."""
     expected = f"expected_{count}"
     deviance = f"2 * ({count} * ln({count} / {expected}) - {count} + {expected})"
     return f"if({count} > {expected}, sqrt(greatest({deviance}, 0)), 0)"
@@ -80,8 +80,8 @@ def score_employee_days(payment: DataFrame, staff: DataFrame, threshold: float)
 
     scored = days.selectExpr("*", *map(expected, measures[:3])).selectExpr(
         "* EXCEPT (size, size_squared, expected_size)",
-        f"{_excess('refunds')} AS refund_score",
-        f"{_excess('corrections')} AS correction_score",
+        f"{excess('refunds')} AS refund_score",
+        f"{excess('corrections')} AS correction_score",
         f"abs(size - expected_size) / sqrt(payments * {variance}D) AS takings_score",
     )
     worst = "greatest(refund_score, correction_score, takings_score)"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.times import time_literal
 from starloom.learning.anomalies import score_employee_days
 from starloom.learning.demand import forecast_demand
+from starloom.learning.journal import score_journal_days
 from starloom.learning.late_returns import score_later_rentals
 from starloom.learning.recommendations import recommend
 from starloom.learning.segments import customer_measures, with_segment
@@ -64,3 +65,12 @@ def staff_payment_anomalies(spark: SparkSession, source_dir: str, threshold: flo
     """
     sources = Sources.in_folder(spark, source_dir)
     return score_employee_days(sources["payment"], sources["staff"], threshold)
+
+
+def manual_entry_anomalies(spark: SparkSession, source_dir: str, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Point auditors at bursts in the journal ``manual_payment``, sparing those who key such entries as their job.
+
+    One row per employee, day and kind of entry, with the employee's usual number and a score.
+    """
+    sources = Sources.in_folder(spark, source_dir)
+    return score_journal_days(sources["manual_payment"], sources["payment"], threshold)

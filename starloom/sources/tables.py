@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.schema.spec import Field, Table
-from starloom.schema.staging import CHANGE_EXTRACTS, SOURCE_TABLES, WATERMARK_LOG
+from starloom.schema.staging import CHANGE_EXTRACTS, PAYMENT, SOURCE_TABLES, WATERMARK_LOG
 
 EXPORT_LINES = Table(
     "export_lines",
@@ -24,6 +24,7 @@ SOURCE_SCHEMAS = {
     **{f"{table.bare_name}_snapshots": f"{table.ddl}, snapshot_ts timestamp_ntz" for table in CHANGE_EXTRACTS},
     "load_log": WATERMARK_LOG.ddl,
     "export_lines": EXPORT_LINES.ddl,
+    "manual_payment": PAYMENT.ddl,
 }
 
 

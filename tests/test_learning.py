@@ -11,6 +11,7 @@ from starloom.functions.times import time_literal
 from starloom.learning import jobs
 from starloom.learning.anomalies import score_employee_days
 from starloom.learning.demand import chain_forecast, forecast_demand
+from starloom.learning.journal import score_journal_days
 from starloom.learning.late_returns import score_later_rentals
 from starloom.learning.recommendations import CHAIN_WEIGHT
 from starloom.learning.segments import with_segment
@@ -153,3 +154,23 @@ def test_planted_anomalies_are_flagged_and_few_other_days(spark, sample):
     assert list(found.reason) == ["refunds", "corrections", "takings"] and list(found.corrections) == [0, 5, 0]
     assert days.is_anomaly.mean() < 0.01
     assert days.payments.sum() == payment.distinct().count()
+
+
+def test_bursts_of_manual_entries_are_flagged_unless_they_are_the_employees_job(spark):
+    # Made up for the test: forty employees refund once and clerk 1 six times a day. Employee 2 has two such
+    # days, and the clerk one day of corrections.
+    days = [(staff, 1, 1) for staff in range(10, 50)] + [(1, day, 6) for day in range(1, 21)] + [(2, 3, 6), (2, 9, 6)]
+    refunds = [(staff, day) for staff, day, entries in days for _ in range(entries)]
+    journal = [(100 + n, 1, staff, 1, Decimal(-2), at(f"2025-05-{day:02}")) for n, (staff, day) in enumerate(refunds)]
+    corrected = [(n, 1, 1, 1, Decimal(1), at("2025-05-25")) for n in range(6)]
+    sources = sources_of(spark, manual_payment=journal * 2 + corrected, payment=corrected)
+
+    scored = score_journal_days(sources["manual_payment"], sources["payment"], jobs.ANOMALY_THRESHOLD)
+    flagged = rows_of(scored.where("is_anomaly").selectExpr("staff_id", "day(payment_day)", "kind", "entries"))
+    assert flagged == [(1, 25, "correction", 6), (2, 3, "refund", 6), (2, 9, "refund", 6)]
+
+
+def test_every_manual_entry_is_scored_and_few_days_are_flagged(spark, sample):
+    days = jobs.manual_entry_anomalies(spark, sample).toPandas()
+    assert [(days.entries.sum(),)] == query_rows(sample, "SELECT count(*) FROM (SELECT DISTINCT * FROM manual_payment)")
+    assert 0 < days.is_anomaly.mean() < 0.1
