@@ -34,8 +34,8 @@ MAX_BROADCAST_BYTES = 512 << 20
 
 TEXT_BYTES_PER_SHARD = 16 << 20
 COUNTING_BATCH_BYTES = 4 << 20
-BLOCK_BYTES = 2 << 20
-"""Text whose n-grams travel together to a filter that is not broadcast."""
+BLOCK_BYTES = 8 << 20
+"""Text whose n-grams travel together to a filter that is not broadcast; larger blocks repeat fewer keys."""
 
 _SCORE_COLUMNS = "doc_id bigint, score double"
 
