@@ -1,22 +1,27 @@
 """Packing documents into training sequences so that each sequence holds lexically related texts.
 
-BM25 statistics are counted over the whole corpus. Documents are dealt to shards by a weighted MinHash of
-their terms, so that relatives tend to meet, and each shard gets an inverted index of all its terms. A
-*seed* opens a sequence and queries the index, and its best unused neighbours fill the window. The document
-that overflows is cut and seeds the next sequence, so only the last sequence of a shard needs padding.
+A *seed* opens a sequence, and its best unused BM25 neighbours in the whole corpus fill the window. The
+document that overflows is cut, and its rest waits to seed a later sequence. When too little else is left to
+fill their windows, the rests can be retrieved too, so only the very last sequence needs padding.
+
+Seeds are searched for in blocks. Every shard of the unused documents scores the block, the shards' best are
+merged, and the seeds then claim their neighbours one after another. A seed whose list the earlier ones have
+used up asks again with the next block, so it never settles for a weaker match. The search is exact, and its
+work grows with the product of seeds and documents.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.arrays import changes, mix, owners_of, ranges, stable_order
+from starloom.llm.arrays import offsets_of, owners_of, ranges, stable_order
 from starloom.llm.batches import (
     Batches,
     Columns,
@@ -29,9 +34,11 @@ from starloom.llm.batches import (
     text_batches,
     unbundled,
 )
+from starloom.llm.corpus import stored
 from starloom.llm.tokenizer import broadcast_definition, encodable_texts, encoder_for
 from starloom.llm.words import AT_PUNCTUATION, Words
 from starloom.operators.frames import aggregate
+from starloom.storage.scratch import scratch_path, scratch_scope
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much a text's length discounts them.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -39,16 +46,32 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 FREQUENCY_SLOTS = 1 << 22
 """Terms are hashed to this many document frequencies, which bounds the broadcast at 16 MiB."""
 
+BLOCK_NEIGHBOURS, BLOCK_TOKENS = 1 << 19, 1 << 24
+"""Bounds on the neighbours that one block of seeds asks for, and on the seeds' tokens. Further seeds wait."""
+
 PIECES_PER_BATCH = 1024
 PIECE_COLUMNS = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "score double, ids binary"
 )
 
-_ROUTED_COLUMNS = "shard bigint, doc_id bigint, n_words bigint, ids binary, terms binary, repeats binary"
-_DOCUMENTS, _WORDS, _BYTES = range(FREQUENCY_SLOTS, FREQUENCY_SLOTS + 3)
+Neighbours = tuple[np.ndarray, np.ndarray]
+"""Document numbers and their scores, with a row per seed: best first, and among equals the smaller number."""
+
+_ENCODED_COLUMNS = (
+    "doc_id bigint, digest bigint, n_bytes bigint, n_words bigint, doc_tokens bigint, "
+    "ids binary, terms binary, repeats binary"
+)
+_INDEXED = ("row", "n_bytes", "n_words", "terms", "repeats")
+_PLACE = ("start", "length", "sequence_id", "offset", "score")
+_DOCUMENTS, _WORDS = range(FREQUENCY_SLOTS, FREQUENCY_SLOTS + 2)
 _SLICE_SLOTS = 1 << 16
 _ROW_OVERHEAD_BYTES = 64
+_SEEDS_PER_MERGE = 256
+_PIECES_PER_WRITE = 1 << 17
+_MATRIX_CELLS = 1 << 21
+# A term that more than this share of all pairs of seed and document have in common is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 64
 
 
 @dataclass(frozen=True)
@@ -77,18 +100,17 @@ class CorpusStatistics:
     frequencies: np.ndarray
     documents: int
     words: int
-    text_bytes: int
 
     @classmethod
     def count(cls, texts: DataFrame) -> CorpusStatistics:
         """Count in one pass; each task adds up its own documents first."""
 
         def count_partition(batches: Batches) -> Iterator[Columns]:
-            counts = np.zeros(FREQUENCY_SLOTS + 3, np.int64)
+            counts = np.zeros(FREQUENCY_SLOTS + 2, np.int64)
             for batch in text_batches(batches):
                 vectors = TermVectors.of(batch["text"])
                 np.add.at(counts, vectors.terms % FREQUENCY_SLOTS, 1)
-                counts[_DOCUMENTS:] += batch.num_rows, vectors.n_words.sum(), len(binary_parts(batch["text"])[0])
+                counts[_DOCUMENTS:] += batch.num_rows, vectors.n_words.sum()
             slots = np.flatnonzero(counts != 0)
             yield bundles(slots // _SLICE_SLOTS, places=slots.astype(np.uint16), counts=counts[slots])
 
@@ -103,83 +125,79 @@ class CorpusStatistics:
         counts = np.zeros(FREQUENCY_SLOTS + _SLICE_SLOTS, np.int64)
         for number, sums in slices.collect():
             counts.reshape(-1, _SLICE_SLOTS)[number] = np.frombuffer(sums, np.int64)
-        return cls(counts[:FREQUENCY_SLOTS].astype(np.float32), *counts[[_DOCUMENTS, _WORDS, _BYTES]].tolist())
+        return cls(counts[:FREQUENCY_SLOTS].astype(np.float32), *counts[[_DOCUMENTS, _WORDS]].tolist())
 
-    def weigh(self, vectors: TermVectors) -> tuple[np.ndarray, np.ndarray]:
-        """The BM25 weight of each term in its text, and the term's document frequency."""
+    def weigh(self, vectors: TermVectors) -> np.ndarray:
+        """The BM25 weight of each term in its text."""
         frequencies = self.frequencies[vectors.terms % FREQUENCY_SLOTS]
         rarity = np.log((self.documents + 1) / (frequencies + 0.5))
         lengths = vectors.n_words * (self.documents / max(self.words, 1))
         damping = (SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths)).astype(np.float32)
         repeats = vectors.repeats.astype(np.float32)
         saturated = repeats * (SATURATION + 1) / (repeats + np.repeat(damping, np.diff(vectors.offsets)))
-        return rarity * saturated, frequencies
+        return rarity * saturated
 
 
-def _choose_shards(vectors: TermVectors, doc_ids: np.ndarray, statistics: CorpusStatistics, shards: int) -> np.ndarray:
-    """The shard of one of each text's terms that another document has too; without such a term, any shard.
+@dataclass(frozen=True)
+class Queries:
+    """The ``terms`` of some seeds, as places in a sorted ``vocabulary``, and the ``shares`` of seeds with each."""
 
-    The terms race with waiting times that all texts agree on, each shortened by its weight, so two texts
-    pick the same term about as often as their weights overlap. A term that enough documents have to fill
-    an eighth of a shard is spread over several, so no group of copies can overload one.
-    """
-    weights, frequencies = statistics.weigh(vectors)
-    waiting_times = np.log(np.float32(1 << 22) / ((vectors.terms >> 10).astype(np.float32) + 0.5))
-    weights *= (frequencies > 1) / waiting_times
-    filled = np.flatnonzero(np.diff(vectors.offsets))
-    # The bits of floats that are not negative sort like the floats.
-    ranked = weights.view(np.uint32).astype(np.uint64) << 32 | vectors.terms
-    best = np.zeros(len(doc_ids), np.uint64)
-    best[filled] = np.maximum.reduceat(ranked, vectors.offsets[filled])
-    terms = best & 0xFFFFFFFF
-    holders = np.where(best > terms, statistics.frequencies[terms % FREQUENCY_SLOTS], statistics.documents)
-    spread = np.ceil(holders * (8 * shards / statistics.documents)).astype(np.uint64)
-    return ((mix(terms) + mix(doc_ids.view(np.uint64)) % spread) % shards).astype(np.int64)
+    vocabulary: np.ndarray
+    shares: np.ndarray
+    terms: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray, offsets: np.ndarray) -> Queries:
+        """From each seed's distinct terms."""
+        vocabulary, places, askers = np.unique(terms, return_inverse=True, return_counts=True)
+        return cls(vocabulary, (askers / (len(offsets) - 1)).astype(np.float32), places.astype(np.int32), offsets)
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
 
 
 class InvertedIndex:
-    """BM25 postings of one shard. Terms that only one of its documents has can match nothing and get none."""
+    """BM25 postings of one shard."""
 
     def __init__(self, vectors: TermVectors, weights: np.ndarray):
-        order = stable_order(vectors.terms)
-        firsts = np.flatnonzero(changes(vectors.terms[order]))
-        sizes = np.diff(firsts, append=len(order))
-        self._documents, self._weights = owners_of(vectors.offsets)[order], weights[order]
-        self._firsts, self._sizes = np.empty((2, len(order)), np.int32)
-        self._firsts[order], self._sizes[order] = np.repeat(firsts, sizes), np.repeat(sizes, sizes)
-        self._query_weights, self._offsets = np.where(self._sizes > 1, weights, 0), vectors.offsets
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The BM25 score of every document for the query made of the seed's heaviest shared terms."""
-        first, end = self._offsets[seed : seed + 2]
-        terms = np.arange(first, end)
-        if len(terms) > query_terms:
-            terms = first + np.argpartition(self._query_weights[first:end], -query_terms)[-query_terms:]
-        postings = ranges(self._firsts[terms], self._sizes[terms])
-        return np.bincount(self._documents[postings], self._weights[postings], len(self._offsets) - 1)
-
-
-def fill_windows(index: InvertedIndex, sizes: list[int], window: int, query_terms: int) -> Iterator[tuple]:
-    """Greedily pack documents of these sizes: ``(document, start, length, sequence, offset, score)`` per piece.
-
-    Among equal scores, zero included, the first unused document is taken.
-    """
-    used = np.zeros(len(sizes), bool)
-    document, score, sequence, offset, seed, scores = 0, 0.0, 0, 0, 0, None
-    for placed in range(len(sizes)):
-        if placed:
-            if scores is None:
-                scores = np.where(used, -1.0, index.scores(seed, query_terms))
-            document = int(scores.argmax())
-            score, scores[document] = scores[document], -1
-        used[document], start = True, 0
-        while start < sizes[document]:
-            if offset == 0:
-                seed, scores = document, None
-            length = min(sizes[document] - start, window - offset)
-            yield document, start, length, sequence, offset, score
-            start += length
-            sequence, offset = (sequence + 1, 0) if offset + length == window else (sequence, offset + length)
+        order, self._count = stable_order(vectors.terms), len(vectors.n_words)
+        self._terms, self._documents = vectors.terms[order], owners_of(vectors.offsets)[order]
+        # Multiples of one power of two add up exactly, so a score is the same in whichever shard it is summed.
+        self._weights = np.ceil(weights[order].astype(np.float64) * 2**24) / 2**24
+
+    def scores(self, queries: Queries) -> Iterator[np.ndarray]:
+        """For each query, the BM25 score of every document."""
+        firsts = np.searchsorted(self._terms, queries.vocabulary)
+        sizes = np.searchsorted(self._terms, queries.vocabulary, "right") - firsts
+        matches = sizes * queries.shares
+        common = np.flatnonzero(matches > _DENSE_SHARE * self._count)
+        common = common[np.argsort(-matches[common])[: _MATRIX_CELLS // self._count]]
+        matrix, postings = np.zeros((len(common), self._count)), ranges(firsts[common], sizes[common])
+        matrix[owners_of(offsets_of(sizes[common])), self._documents[postings]] = self._weights[postings]
+        columns = np.full(len(sizes), len(common))
+        columns[common], sizes[common] = np.arange(len(common)), 0
+
+        step = max(_MATRIX_CELLS // (4 * max(matrix.shape)), 1)
+        for first in range(0, len(queries), step):
+            offsets = queries.offsets[first : first + step + 1]
+            asked = np.zeros((len(offsets) - 1, len(common) + 1))
+            asked[owners_of(offsets), columns.take(queries.terms[offsets[0] : offsets[-1]])] = 1
+            for scores, start, end in zip(asked[:, :-1] @ matrix, offsets, offsets[1:]):
+                terms = queries.terms[start:end]
+                postings = ranges(firsts.take(terms), sizes.take(terms))
+                np.add.at(scores, self._documents.take(postings), self._weights.take(postings))
+                yield scores
+
+    def best(self, queries: Queries, depth: int) -> Neighbours:
+        """The ``depth`` best documents for each query, by their place in the shard."""
+        depth = min(depth, self._count)
+        documents, best = np.empty((len(queries), depth), np.int64), np.empty((len(queries), depth))
+        for query, scores in enumerate(self.scores(queries)):
+            (found,) = (scores >= np.partition(scores, -depth)[-depth]).nonzero()
+            found = found[(-scores[found]).argsort(kind="stable")[:depth]]
+            documents[query], best[query] = found, scores[found]
+        return documents, best
 
 
 def _ragged(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -187,12 +205,197 @@ def _ragged(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return data.view(kind), offsets // np.dtype(kind).itemsize
 
 
+def _vectors(rows: pa.RecordBatch) -> TermVectors:
+    terms, offsets = _ragged(rows["terms"], np.uint32)
+    return TermVectors(terms, binary_parts(rows["repeats"])[0], offsets, rows["n_words"].to_numpy())
+
+
+def _shards(batches: Batches, shard_bytes: int) -> Batches:
+    """Regroup the rows into shards of ``shard_bytes`` of text and at most one text more."""
+    held, room = [], shard_bytes
+    for batch in batches:
+        while batch.num_rows:
+            ends = np.cumsum(batch["n_bytes"].to_numpy())
+            count = min(np.searchsorted(ends, room) + 1, len(ends))
+            held.append(batch.slice(0, count))
+            batch, room = batch.slice(count), room - ends[count - 1]
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], shard_bytes
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _search_shard(shard: pa.RecordBatch, statistics: CorpusStatistics, queries: Queries, depth: int) -> Neighbours:
+    shard = shard.sort_by("number")
+    vectors = _vectors(shard)
+    documents, scores = InvertedIndex(vectors, statistics.weigh(vectors)).best(queries, depth)
+    return shard["number"].to_numpy()[documents], scores
+
+
+def _merged(parts: Iterable[Neighbours], depth: int) -> Neighbours | None:
+    """The ``depth`` best of the same seeds' neighbours in all parts, if there is any part."""
+
+    def merge(best: Neighbours, more: Neighbours) -> Neighbours:
+        numbers, scores = map(np.hstack, zip(best, more))
+        order = np.lexsort((numbers, -scores))[:, :depth]
+        return np.take_along_axis(numbers, order, 1), np.take_along_axis(scores, order, 1)
+
+    parts = iter(parts)
+    return reduce(merge, parts, next(parts, None))
+
+
+class Numbering:
+    """Numbers documents in the order of ``rows``, which are all the values of a ``monotonically_increasing_id``."""
+
+    def __init__(self, rows: np.ndarray):
+        self._firsts = offsets_of(np.bincount(rows >> 33))
+        self._numbers = np.argsort(rows).astype(np.min_scalar_type(len(rows)))
+
+    def added_to(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The batch with the ``number`` of each ``row``."""
+        partitions, places = np.divmod(batch["row"].to_numpy(), 1 << 33)
+        numbers = self._numbers[self._firsts[partitions] + places]
+        return batch.append_column("number", pa.array(numbers, pa.int64()))
+
+
+class Windows:
+    """A greedy packing in progress: how many tokens of each document are ``left``, and which are ``retrievable``."""
+
+    def __init__(self, sizes: np.ndarray, window: int, most_bytes: int):
+        self.sizes, self.left, self.retrievable = sizes, sizes.copy(), np.ones(len(sizes), bool)
+        self.window, self.unplaced = window, int(sizes.sum())
+        self._most_bytes, self._sequence, self._cut_scores = most_bytes, 0, {}
+
+    def next_seeds(self, most: int) -> np.ndarray:
+        """A block of seeds: the rests of cut documents, then the first unused ones."""
+        waiting = np.flatnonzero((self.left > 0) & ~self.retrievable)
+        seeds = np.concatenate([waiting, np.flatnonzero(self.retrievable)[:most]])
+        # Seeds for all remaining windows at once would mostly compete for the same neighbours.
+        count = int(np.minimum(self.left, self.window).sum()) // (4 * self.window) + 1
+        if len(waiting) * self.window >= self.left.sum(where=self.retrievable):
+            self.retrievable[waiting] = True
+        else:
+            count = max(count, len(waiting))
+        seeds = seeds[: min(count, most)]
+        return seeds[: np.searchsorted(np.cumsum(self.sizes[seeds]), BLOCK_TOKENS) + 1]
+
+    def fill(self, seed: int, neighbours: np.ndarray, scores: np.ndarray) -> list[tuple] | None:
+        """Place the seed and its best free neighbours, and return the pieces; if these run out, place nothing."""
+        rest, free = int(self.left[seed]), self.retrievable[neighbours] & (neighbours != seed)
+        claims, room = [(seed, rest, self._cut_scores.get(seed, 0.0))], -rest % self.window
+        size, claimed = 0, rest
+        for document, score in zip(neighbours[free].tolist(), scores[free].tolist()):
+            if not room or size >= self._most_bytes:
+                break
+            length = min(int(self.left[document]), room)
+            claims.append((document, length, score))
+            room, claimed, size = room - length, claimed + length, size + 4 * length + _ROW_OVERHEAD_BYTES
+        if room and size < self._most_bytes and claimed < self.unplaced:
+            return None
+
+        pieces, position = [], self._sequence * self.window
+        for document, tokens, score in claims:
+            start, end = int(self.sizes[document] - self.left[document]), position + tokens
+            while position < end:
+                sequence, offset = divmod(position, self.window)
+                length = min(end - position, self.window - offset)
+                pieces.append((document, start, length, sequence, offset, score))
+                start, position = start + length, position + length
+            self.left[document] -= tokens
+            self.retrievable[document] = False
+            if self.left[document]:
+                self._cut_scores[document] = score
+            else:
+                self._cut_scores.pop(document, None)
+        self._sequence, self.unplaced = -(-position // self.window), self.unplaced - claimed
+        return pieces
+
+
+class CorpusSearch:
+    """Exact BM25 search among the ``encoded`` documents, which are numbered in the order of their ``rows``."""
+
+    def __init__(self, encoded: DataFrame, rows: np.ndarray, statistics: CorpusStatistics, shard_bytes: int):
+        self._indexed, self._rows, self._shard_bytes = encoded.select(*_INDEXED), rows, shard_bytes
+        self._statistics, self._numbering, self._last_shard = statistics, Numbering(rows), None
+        self._shared = encoded.sparkSession.sparkContext.broadcast((statistics, self._numbering))
+
+    def neighbours(self, seeds: np.ndarray, windows: Windows, depth: int) -> Neighbours:
+        """The ``depth`` best retrievable documents for each seed."""
+        (unplaced,) = windows.left.nonzero()
+        size = 4 * windows.sizes[unplaced].sum() + _ROW_OVERHEAD_BYTES * len(unplaced)
+        if self._last_shard is None and size <= self._shard_bytes:
+            # All that is left fits one shard, and the many small blocks at the end are not worth a job each.
+            self._last_shard = self._fetch(unplaced)
+        held = self._fetch(seeds) if self._last_shard is None else self._last_shard
+        vectors = _vectors(held.take(np.searchsorted(held["number"].to_numpy(), seeds)))
+        queries = Queries.of(vectors.terms, vectors.offsets)
+        if self._last_shard is None:
+            return self._search_all_shards(queries, windows.retrievable, depth)
+        shard = held.filter(windows.retrievable[held["number"].to_numpy()])
+        return _search_shard(shard, self._statistics, queries, depth)
+
+    def _fetch(self, numbers: np.ndarray) -> pa.RecordBatch:
+        found = self._indexed.where(f"`row` IN ({', '.join(f'{row}L' for row in self._rows[numbers])})")
+        return self._numbering.added_to(pa.concat_batches(found.toArrow().to_batches())).sort_by("number")
+
+    def _search_all_shards(self, queries: Queries, retrievable: np.ndarray, depth: int) -> Neighbours:
+        spark, shared, shard_bytes = self._indexed.sparkSession, self._shared, self._shard_bytes
+        block = spark.sparkContext.broadcast((queries, np.packbits(retrievable)))
+
+        def as_row(part: int, numbers: np.ndarray, scores: np.ndarray) -> Columns:
+            lists = {"numbers": [numbers.tobytes()], "scores": [scores.tobytes()]}
+            return {"part": [part], "seeds": [len(numbers)]} | lists
+
+        def from_row(row: dict) -> Neighbours:
+            numbers, scores = np.frombuffer(row["numbers"], np.int64), np.frombuffer(row["scores"], np.float64)
+            return numbers.reshape(row["seeds"], -1), scores.reshape(row["seeds"], -1)
+
+        def search_partition(batches: Batches) -> Iterator[Columns]:
+            (statistics, numbering), (asked, bits) = shared.value, block.value
+            free = np.unpackbits(bits).view(bool)
+            unused = (batch.filter(free[batch["number"].to_numpy()]) for batch in map(numbering.added_to, batches))
+            found = (_search_shard(shard, statistics, asked, depth) for shard in _shards(unused, shard_bytes))
+            if best := _merged(found, depth):
+                for part, first in enumerate(range(0, len(asked), _SEEDS_PER_MERGE)):
+                    yield as_row(part, *(values[first : first + _SEEDS_PER_MERGE] for values in best))
+
+        def merge_part(part: int, batches: Batches) -> Iterator[Columns]:
+            yield as_row(part, *_merged((from_row(row) for batch in batches for row in batch.to_pylist()), depth))
+
+        columns = "part int, seeds int, numbers binary, scores binary"
+        merged = map_groups(map_partitions(self._indexed, search_partition, columns), "part", merge_part, columns)
+        with scratch_scope(spark):
+            parts = stored(merged).toArrow().sort_by("part").to_pylist()
+        block.destroy()
+        return tuple(map(np.vstack, zip(*map(from_row, parts))))
+
+
+def fill_windows(search: CorpusSearch, windows: Windows) -> Iterator[tuple]:
+    """Greedily pack all documents: ``(document, start, length, sequence, offset, score)`` per piece.
+
+    Among equal scores, zero included, the first unused document is taken. The lists of neighbours grow
+    while most seeds find theirs used up, as happens in a large group of copies.
+    """
+    documents = len(windows.sizes)
+    depth = usual_depth = min(32 + 4 * windows.window * documents // windows.unplaced, documents)
+    while windows.unplaced:
+        seeds, refused = windows.next_seeds(max(BLOCK_NEIGHBOURS // depth, 1)), 0
+        for seed, neighbours, scores in zip(seeds.tolist(), *search.neighbours(seeds, windows, depth)):
+            pieces = windows.fill(seed, neighbours, scores)
+            refused += pieces is None
+            yield from pieces or ()
+        if 2 * refused > len(seeds):
+            depth = min(4 * depth, documents)
+        elif 8 * refused < len(seeds):
+            depth = max(depth // 2, usual_depth)
+
+
 def pack_by_retrieval(
     docs: DataFrame,
     end_id: int,
     window: int = 2048,
     tokenizer_path: str | None = None,
-    query_terms: int = 32,
     shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Pack the token ids of all documents, each followed by ``end_id``, into sequences of at most ``window``.
@@ -203,51 +406,60 @@ def pack_by_retrieval(
     does not depend on the input's layout. A null or empty text is just the end id, ties go to the smaller
     id, and repeated rows are each packed; for the rest see ``starloom.llm.corpus``.
 
+    Claims are settled in the calling process, which holds a few numbers per document and one block of seeds.
+
     Args:
-        query_terms: how many of a seed's terms make its query.
-        shard_bytes: text per shard. Larger shards offer closer neighbours, and need about 20 times as much memory.
+        shard_bytes: text that a task indexes at once, in about 20 times as much memory. All shards are searched.
+            A sequence is assembled in one task, so even in a larger window it ends once it is of this size.
     """
-    if min(window, query_terms) < 1:
-        raise ValueError("window and query_terms must be positive")
+    if min(window, shard_bytes) < 1:
+        raise ValueError("window and shard_bytes must be positive")
     spark, texts = docs.sparkSession, encodable_texts(docs)
-    counted = CorpusStatistics.count(texts)
-    shards = math.ceil((counted.text_bytes + _ROW_OVERHEAD_BYTES * counted.documents) / shard_bytes)
-    statistics, definition = spark.sparkContext.broadcast(counted), broadcast_definition(spark, tokenizer_path)
+    statistics, definition = CorpusStatistics.count(texts), broadcast_definition(spark, tokenizer_path)
+    if not statistics.documents:
+        return spark.createDataFrame([], PIECE_COLUMNS)
 
-    def route(batch: pa.RecordBatch) -> Columns:
+    def encode(batch: pa.RecordBatch) -> Columns:
         vectors = TermVectors.of(batch["text"])
+        ids, id_offsets = encoder_for(definition.value).encode(batch["text"], end_id)
         return {
-            "shard": _choose_shards(vectors, batch["doc_id"].to_numpy(), statistics.value, shards),
             "doc_id": batch["doc_id"],
+            "digest": batch["digest"],
+            "n_bytes": np.diff(binary_parts(batch["text"])[1]) + _ROW_OVERHEAD_BYTES,
             "n_words": vectors.n_words,
-            "ids": binary_column(*encoder_for(definition.value).encode(batch["text"], end_id)),
+            "doc_tokens": np.diff(id_offsets),
+            "ids": binary_column(ids, id_offsets),
             "terms": binary_column(vectors.terms, vectors.offsets),
             "repeats": binary_column(vectors.repeats, vectors.offsets),
         }
 
-    def pack_shard(shard: int, batches: Batches) -> Iterator[Columns]:
-        rows = pa.concat_batches(list(batches)).sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        ids, id_offsets = _ragged(rows["ids"], encoder_for(definition.value).id_type)
-        terms, term_offsets = _ragged(rows["terms"], np.uint32)
-        vectors = TermVectors(terms, binary_parts(rows["repeats"])[0], term_offsets, rows["n_words"].to_numpy())
-        index, sizes = InvertedIndex(vectors, statistics.value.weigh(vectors)[0]), np.diff(id_offsets)
-        pieces = list(fill_windows(index, sizes.tolist(), window, query_terms))
-        for first in range(0, len(pieces), PIECES_PER_BATCH):
-            columns = map(np.array, zip(*pieces[first : first + PIECES_PER_BATCH]))
-            documents, starts, lengths, sequences, offsets, scores = columns
-            spans = zip((id_offsets[documents] + starts).tolist(), lengths.tolist())
-            yield {
-                "doc_id": rows["doc_id"].take(documents),
-                "start": starts,
-                "length": lengths,
-                "doc_tokens": sizes[documents],
-                "sequence_id": sequences * shards + shard,
-                "offset": offsets,
-                "score": scores,
-                "ids": [ids[start : start + length].astype("<u4").tobytes() for start, length in spans],
-            }
-
-    return map_groups(map_texts(texts, route, _ROUTED_COLUMNS), "shard", pack_shard, PIECE_COLUMNS)
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            ids, id_offsets = _ragged(batch["ids"], encoder_for(definition.value).id_type)
+            places, owners = batch["places"].flatten(), batch["places"].value_parent_indices().to_numpy()
+            for first in range(0, len(places), PIECES_PER_BATCH):
+                documents = owners[first : first + PIECES_PER_BATCH]
+                place = dict(zip(_PLACE, places.slice(first, PIECES_PER_BATCH).flatten()))
+                spans = zip((id_offsets[documents] + place["start"].to_numpy()).tolist(), place["length"].to_pylist())
+                yield place | {
+                    "doc_id": batch["doc_id"].take(documents),
+                    "doc_tokens": batch["doc_tokens"].take(documents),
+                    "ids": [ids[start : start + length].astype("<u4").tobytes() for start, length in spans],
+                }
+
+    encoded = map_texts(texts.selectExpr("*", "xxhash64(text) AS digest"), encode, _ENCODED_COLUMNS)
+    encoded = stored(encoded.selectExpr("*", "monotonically_increasing_id() AS `row`"))
+    ordered = encoded.orderBy("doc_id", "digest").select("row", "doc_tokens")
+    rows, sizes = (column.to_numpy() for column in ordered.toArrow().columns)
+
+    pieces = fill_windows(CorpusSearch(encoded, rows, statistics, shard_bytes), Windows(sizes, window, shard_bytes))
+    path = scratch_path(spark, "places")
+    while some := list(islice(pieces, _PIECES_PER_WRITE)):
+        numbers, *columns = map(np.array, zip(*some))
+        table = pa.table([rows[numbers], *columns], ["row", *_PLACE])
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+    placed = aggregate(spark.read.parquet(path), ["row"], f"collect_list(struct({', '.join(_PLACE)})) AS places")
+    return map_partitions(encoded.select("row", "doc_id", "doc_tokens", "ids").join(placed, "row"), cut, PIECE_COLUMNS)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

@@ -77,7 +77,7 @@ def test_a_window_is_filled_in_the_order_of_bm25_scores(spark):
         rarity = {term: math.log(1 + (len(rows) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in counts[0]}
         return sum(weight * terms[term] * 2.2 / (terms[term] + damping) for term, weight in rarity.items())
 
-    packed = pack_by_retrieval(documents(spark, rows), 1, window=10**6, query_terms=1000)
+    packed = pack_by_retrieval(documents(spark, rows), 1, window=10**6)
     seed, *neighbours = rows_of(packed, "offset", "doc_id", "score")
     assert seed == (0, 0, 0)
     assert [found for _, _, found in neighbours] == pytest.approx(sorted(map(score, counts[1:]))[::-1], rel=1e-5)
@@ -96,6 +96,39 @@ def test_neighbours_share_their_seeds_topic(spark, topics, shard_bytes, least_sh
     assert np.mean(on_topic) > least_share
 
 
+def test_no_unused_document_in_any_shard_scores_higher_than_a_chosen_neighbour(spark):
+    rows = _on_topics(150, 30)
+    counts = [Counter(row[1].split()) for row in rows]
+    holders, average = Counter(term for terms in counts for term in terms), np.mean([c.total() for c in counts])
+
+    def score(seed, doc_id):
+        terms = counts[doc_id]
+        damping = 1.2 * (0.25 + 0.75 * terms.total() / average)
+        rarity = {term: math.log((len(rows) + 1) / (holders[term] + 0.5)) for term in counts[seed]}
+        return sum(weight * terms[term] * 2.2 / (terms[term] + damping) for term, weight in rarity.items())
+
+    packed = pack_by_retrieval(documents(spark, rows), 1, window=300, shard_bytes=5000)
+    sequences, unused = _grouped(packed.collect(), "sequence_id", "offset"), set(range(len(rows)))
+    for _, (seed, *neighbours) in sorted(sequences.items()):
+        unused.discard(seed.doc_id)
+        for piece in neighbours:
+            assert piece.score == pytest.approx(score(seed.doc_id, piece.doc_id), rel=1e-5)
+            assert all(score(seed.doc_id, other) <= piece.score * (1 + 1e-5) for other in unused)
+            unused.discard(piece.doc_id)
+    assert not unused
+    assert rows_of(packed) == rows_of(pack_by_retrieval(documents(spark, rows), 1, window=300))
+
+
+def test_seeds_that_all_want_the_same_neighbours_get_each_once_and_fill_their_windows(spark):
+    text = "the same few words"
+    copies = documents(spark, document_rows([text] * 600))
+    pieces = pack_by_retrieval(copies, 1, window=23, shard_bytes=20_000).collect()
+    lengths = [sum(piece.length for piece in group) for group in _grouped(pieces, "doc_id", "start").values()]
+    assert lengths == [len(token_ids(text, 1))] * 600
+    sizes = [sum(piece.length for piece in group) for group in _grouped(pieces, "sequence_id", "offset").values()]
+    assert sum(size != 23 for size in sizes) <= 1
+
+
 def test_a_third_of_the_rows_as_copies_overloads_no_shard(spark):
     rows = [(n, text if n % 3 else "the same few words " * 8, *rest) for n, text, *rest in _on_topics(3000, 200)]
     whole_shards = pack_by_retrieval(documents(spark, rows), 1, window=10**9, shard_bytes=30_000)
