@@ -129,6 +129,14 @@ def test_seeds_that_all_want_the_same_neighbours_get_each_once_and_fill_their_wi
     assert sum(size != 23 for size in sizes) <= 1
 
 
+def test_a_neighbour_that_shares_only_the_seeds_lightest_term_is_found(spark):
+    heavy = " ".join(f"rare{number}" for number in range(100))
+    texts = [f"{heavy} {heavy} light", heavy, "nothing in common", "light", "light"]
+    rows = [(number, text, None, None, None) for number, text in enumerate(texts)]
+    found = rows_of(pack_by_retrieval(documents(spark, rows), 1), "offset", "doc_id", "score")
+    assert [(doc_id, score > 0) for _, doc_id, score in found[1:]] == [(1, True), (3, True), (4, True), (2, False)]
+
+
 def test_a_third_of_the_rows_as_copies_overloads_no_shard(spark):
     rows = [(n, text if n % 3 else "the same few words " * 8, *rest) for n, text, *rest in _on_topics(3000, 200)]
     whole_shards = pack_by_retrieval(documents(spark, rows), 1, window=10**9, shard_bytes=30_000)
