@@ -75,10 +75,10 @@ def stream_fact_payment(
     """Make payments available with their film and store as soon as they arrive.
 
     One row per payment: ``ok`` if it became a fact, else the lookup whose failure sent it to quarantine.
-    Rentals, discs and employees are those in ``lookup_dir``, by default ``source_dir``, at the first batch.
+    Rentals, discs and employees are those in ``lookup_dir``, by default ``source_dir``, at each run's first batch.
     """
     lookups = Sources.in_folder(spark, lookup_dir or source_dir)
-    step = partial(payments.append_payment_facts, sources=lookups, calendar=CALENDAR)
+    step = payments.payment_facts_step(lookups, CALENDAR)
     warehouse = _catch_up(follow_table(spark, source_dir, "payment", batch_bytes), location, "payment_facts", step)
     facts = warehouse.read(payments.PAYMENT_FACTS).selectExpr(*payments.PAYMENT_FACTS.columns, "'ok' AS status")
     return facts.union(warehouse.read(payments.UNMATCHED_PAYMENTS).select(facts.columns))

@@ -16,6 +16,7 @@ from starloom.sources.tables import Sources
 from starloom.storage.incremental import Accumulated, append_unseen, compact, read_near
 from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Draft, Release
+from starloom.streaming.runner import BatchStep
 
 DISTINCT_PAYMENTS = replace(
     PAYMENT, name="staging.payment_distinct", partitions=[by_month("payment_date")], sorted_by=["payment_id"]
@@ -125,7 +126,7 @@ def resolve_payments(payments: DataFrame, lookups: Release, calendar: DaySpan) -
 def append_payment_facts(draft: Draft, batch: DataFrame, sources: Sources, calendar: DaySpan) -> None:
     """Append a fact row for each payment whose lookups all succeed, and quarantine the others whole.
 
-    The sources are read once, for the first batch; ``store_lookups`` takes them in afresh.
+    The sources are read only if no lookups are stored yet; a stream that is resumed needs ``payment_facts_step``.
     """
     if RENTED_FILMS.name not in draft.table_names:
         store_lookups(draft, sources)
@@ -140,3 +141,17 @@ def append_payment_facts(draft: Draft, batch: DataFrame, sources: Sources, calen
         partial(append, PAYMENT_FACTS, "status = 'ok'"),
         partial(append, UNMATCHED_PAYMENTS, "status != 'ok'"),
     )
+
+
+def payment_facts_step(sources: Sources, calendar: DaySpan) -> BatchStep:
+    """``append_payment_facts`` for one start of a stream, whose first batch stores the lookups afresh."""
+    refreshed = False
+
+    def step(draft: Draft, batch: DataFrame) -> None:
+        nonlocal refreshed
+        if not refreshed:
+            store_lookups(draft, sources)
+        append_payment_facts(draft, batch, sources, calendar)
+        refreshed = True
+
+    return step

@@ -111,6 +111,23 @@ def test_a_batch_of_payments_reads_only_its_own_range_of_rentals(spark, warehous
     assert "LessThanOrEqual(rental_id,20)" in plan_of(found)
 
 
+def test_a_later_run_finds_the_rentals_discs_and_employees_added_since(spark, warehouse, tmp_path):
+    time = at("2025-03-01 12:00")
+    for key in (1, 5000):
+        added = {
+            "inventory": [(key, key + 1, 1, time, None)],
+            "staff": [(key, "first", "last", key + 2, None, time)],
+            "rental": [(key, time, key, 1, None, key)],
+            "payment": [(key, 1, key, key, Decimal(4), time), (key + 1, 1, key, 1, Decimal(4), time)],
+        }
+        sources = sources_of(spark, **added)
+        for name in added:
+            sources[name].write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+        facts = jobs.stream_fact_payment(spark, str(tmp_path), warehouse.location)
+    found = rows_of(facts, "payment_id", "film_id", "store_id", "status")
+    assert found == [(1, 2, 3, "ok"), (2, 2, 3, "ok"), (5000, 5001, 5002, "ok"), (5001, 2, 5002, "ok")]
+
+
 def test_a_checkout_is_matched_across_the_end_of_a_month(spark, warehouse):
     def events(**tables):
         sources = sources_of(spark, **tables)
