@@ -1,16 +1,18 @@
 """SimHash fingerprints and their components, against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from starloom.llm.corpus import stored
 from starloom.llm.jobs import simhash_near_dedup
 from starloom.llm.simhash import anchors_within, fingerprint_components, fingerprint_links, simhash_components
 from tests.llm.brute_force import components, simhash
 from tests.llm.samples import ODD_TEXTS, document_rows, documents, sample_rows, texts_by_id
-from tests.support import frame, rows_of, sample_dir
+from tests.support import frame, plan_of, rows_of, sample_dir
 
 
 def _expected(rows):
@@ -66,3 +68,10 @@ def test_a_dense_cluster_is_linked_without_its_pairs(spark):
     cluster = [(_flipped(12345, places),) for places in combinations(range(63), 2)]
     links = fingerprint_links(frame(spark, "fingerprint bigint", cluster), 4).count()
     assert len(cluster) - 1 <= links < 20 * len(cluster)
+
+
+def test_the_visits_are_not_broadcast_although_their_fingerprints_are_few(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr("starloom.llm.simhash.stored", lambda rows: plans.append(plan_of(rows)) or stored(rows))
+    fingerprint_links(stored(spark.range(500).selectExpr("xxhash64(id) AS fingerprint")), 4)
+    assert re.findall(r"(\w+Join) \[anchor#\w+, [^]]*tile#", plans[-1]) == ["SortMergeJoin"]
