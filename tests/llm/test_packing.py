@@ -3,6 +3,7 @@
 import math
 import random
 import struct
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 
 from starloom.llm.jobs import retrieval_packing
-from starloom.llm.packing import assemble_sequences, pack_by_retrieval
+from starloom.llm.packing import Queries, assemble_sequences, pack_by_retrieval
 from tests.llm.brute_force import token_ids
 from tests.llm.samples import ODD_TEXTS, document_rows, documents, prose, sample_rows, texts_by_id
 from tests.support import rows_of
@@ -142,3 +143,16 @@ def test_a_third_of_the_rows_as_copies_overloads_no_shard(spark):
     whole_shards = pack_by_retrieval(documents(spark, rows), 1, window=10**9, shard_bytes=30_000)
     sizes = Counter(rows_of(whole_shards, "sequence_id")).values()
     assert len(sizes) > 20 and max(sizes) < 2 * len(rows) / len(sizes)
+
+
+def test_a_block_of_seeds_is_prepared_in_little_more_memory_than_its_terms():
+    terms = np.random.default_rng(1).integers(0, 100_000, 2_000_000, np.uint32)
+    tracemalloc.start()
+    try:
+        queries = Queries.of(terms, np.arange(0, len(terms) + 1, 200))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * terms.nbytes
+    assert np.array_equal(queries.vocabulary[queries.terms], terms)
+    assert np.allclose(queries.shares, np.bincount(queries.terms) / len(queries))
