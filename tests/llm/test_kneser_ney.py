@@ -53,3 +53,12 @@ def test_held_out_good_documents_stay_and_junk_goes_more_often(spark, sample):
     assert np.mean(good) > 0.93 and np.mean(junk) < 0.6
     assert np.mean(list(kept.values())) == pytest.approx(0.9, abs=0.01)
     assert rows_of(verdicts.where("perplexity IS NULL"), "doc_id", "keep") == [(-1, True)]
+
+
+def test_the_model_learns_from_every_trusted_document_of_a_large_language(spark):
+    pick = random.Random(5)
+    texts = [f"{prose(pick, 6)} word{number}" for number in range(1600)]
+    trusted_ids, model = spark.range(1500).toDF("doc_id"), KneserNey(texts[:1500], 3)
+    verdicts = classify_quality(documents(spark, _rows({"en": texts})), trusted_ids)
+    expected = dict(enumerate(map(model.perplexity, texts)))
+    assert dict(rows_of(verdicts, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-9)
