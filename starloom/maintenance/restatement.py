@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.money import TOTAL_TYPE
-from starloom.operators.frames import union_all
-from starloom.operators.skew import HotKeys, lookup_join
+from starloom.operators.frames import aggregate, union_all
+from starloom.operators.skew import HotKeys, is_broadcast_sized, lookup_join
 from starloom.operators.validity import first_differences, with_version_at
 from starloom.plans.dimensions import DIMENSIONS, Dimension
 from starloom.schema.core import FACT_PAYMENT_POINT_IN_TIME, FACT_RENTAL_POINT_IN_TIME
@@ -41,6 +42,9 @@ RESTATEMENTS = Table(
 )
 """The trail of all corrections, a row for each time that a fact row was repointed."""
 
+CHANGE_SLOTS = 1 << 19
+"""Changed keys that are too many to broadcast are hashed to so many slots, each with its earliest change."""
+
 
 @dataclass(frozen=True)
 class _Fact:
@@ -51,6 +55,10 @@ class _Fact:
     grain: Sequence[str]
     times: Mapping[str, str]
 
+    @property
+    def since_a_change(self) -> str:
+        return " OR ".join(f"{time} >= {name}_changed" for name, time in self.times.items())
+
 
 _FACTS = (
     _Fact(
@@ -60,14 +68,26 @@ _FACTS = (
 )
 
 
+def _near_changes(stored: DataFrame, fact: _Fact, changed_keys: Sequence[DataFrame]) -> DataFrame:
+    """All rows at or after a change of their disc or employee, and some others, found without a shuffle."""
+    rows = stored
+    for dimension, keys in zip(DIMENSIONS, changed_keys, strict=True):
+        slot = f"pmod(xxhash64({dimension.history.natural_key}), {CHANGE_SLOTS})"
+        earliest = aggregate(keys, [f"{slot} AS _slot"], f"min(differs_from) AS {dimension.name}_changed")
+        rows = rows.join(F.broadcast(earliest), F.expr(f"{slot} = _slot"), "left").drop("_slot")
+    return rows.where(fact.since_a_change).select(stored.columns)
+
+
 def _misdirected_rows(release: Release, fact: _Fact, changed_keys: Sequence[DataFrame]) -> DataFrame:
     """The rows that point at another version than the one valid at their time, with the ``new_`` key and number."""
     rows = stored = release.read(fact.table)
     HotKeys.expect(stored, *(dimension.history.natural_key for dimension in DIMENSIONS))
+    if not all(map(is_broadcast_sized, changed_keys)):
+        rows = _near_changes(stored, fact, changed_keys)
     for dimension, keys in zip(DIMENSIONS, changed_keys, strict=True):
         since = keys.withColumnRenamed("differs_from", f"{dimension.name}_changed")
         rows = lookup_join(rows, since, dimension.history.natural_key, "left", keys_from=stored)
-    rows = rows.where(" OR ".join(f"{time} >= {name}_changed" for name, time in fact.times.items()))
+    rows = rows.where(fact.since_a_change)
 
     for dimension in DIMENSIONS:
         name, history, versions = dimension.name, dimension.history, release.read(dimension.table)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.money import total
 from starloom.operators.frames import aggregate
-from starloom.operators.skew import clustered, lookup_join
+from starloom.operators.skew import clustered, lookup_join, tasks_for
 from starloom.operators.validity import with_version_at
 from starloom.plans.calendar import with_day_key
 from starloom.plans.facts import events_of
@@ -33,10 +33,11 @@ def payments_with_disc(
     payment: DataFrame, rental: DataFrame, discs: DataFrame, columns: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """The distinct payments with their rental's start and ``inventory_id``, and ``columns`` of that disc's version."""
-    rentals = distinct_rentals(rental.select("rental_id", "rental_date", "inventory_id"))
+    tasks, loans = tasks_for(payment, rental), rental.select("rental_id", "rental_date", "inventory_id")
+    rentals = distinct_rentals(clustered(loans, "rental_id", rental, tasks))
     rentals = with_version_at(rentals, "rental_date", discs, "inventory_id", columns, how, keys_from=rental)
-    payments = clustered(payment, "rental_id").distinct()
-    return lookup_join(payments, rentals, "rental_id", how, keys_from=payment)
+    payments = clustered(payment, "rental_id", tasks=tasks).distinct()
+    return lookup_join(payments, rentals, "rental_id", how, keys_from=payment, tasks=tasks)
 
 
 def payments_with_versions(
@@ -64,9 +65,10 @@ def rebuild_payments(draft: Draft, sources: Sources) -> None:
 def rebuild_rentals(draft: Draft, sources: Sources) -> None:
     """Replace the fact that has one row per rental begun within the calendar, with its payments' total."""
     payment, rental = events_of(sources)
-    payments = clustered(payment, "rental_id").distinct()
-    paid = aggregate(payments, ["rental_id"], "count(*) AS payments", f"{total('amount')} AS amount")
-    rows = distinct_rentals(rental).join(paid, "rental_id", "left").fillna({"payments": 0})
+    tasks = tasks_for(payment, rental)
+    payments, rentals = (clustered(events, "rental_id", tasks=tasks) for events in (payment, rental))
+    paid = aggregate(payments.distinct(), ["rental_id"], "count(*) AS payments", f"{total('amount')} AS amount")
+    rows = distinct_rentals(rentals).join(paid, "rental_id", "left").fillna({"payments": 0})
     calendar = draft.read(DIM_DATE)
     rows = with_day_key(rows, "rental_date", calendar, "rental_date_fk")
     rows = with_day_key(rows, "return_date", calendar, "return_date_fk", "left").drop("customer_id", "return_date")

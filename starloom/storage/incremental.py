@@ -20,6 +20,9 @@ MOST_WRITES_PER_PARTITION = 100
 MOST_KEY_RANGES = 32
 """The most ranges of keys that a scan is asked to keep to; closer ones are joined."""
 
+FILTER_WORDS = 1 << 19
+"""The most 64-bit words in the broadcast Bloom filter of an update. More updated rows only make it less selective."""
+
 
 def partitions_of(rows: DataFrame, table: Table) -> list:
     """The values of the table's outermost partition level that the rows fall into."""
@@ -69,18 +72,38 @@ def compact(draft: Draft, table: Table, most_writes: int = MOST_WRITES_PER_PARTI
         draft.replace_partitions(table, draft.read(table, crowded), crowded)
 
 
+def _sifted(stored: DataFrame, rows: DataFrame, grain: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose ``grain`` may be that of one of ``rows``, and those whose grain surely is not."""
+    types = dict(stored.dtypes)
+    digest = f"xxhash64({', '.join(f'try_cast({column} AS {types[column]})' for column in grain)})"
+    word = f"pmod({digest}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({digest}, {shift}) & 63 AS INT))" for shift in (32, 40, 48))
+    words = aggregate(rows, [f"{word} AS _word"], f"bit_or({bits}) AS _bits")
+    probed = stored.join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
+    passes = f"(({bits}) & ~coalesce(_bits, 0L)) = 0"
+    return probed.where(passes).select(stored.columns), probed.where(f"NOT {passes}").select(stored.columns)
+
+
 def update_rows(draft: Draft, table: Table, rows: DataFrame, grain: Sequence[str]) -> None:
     """Put ``rows`` in place of the stored ones with the same ``grain``, rewriting only the partitions that they are in.
 
-    The columns of ``grain`` are never null, and an update moves no row to another partition.
+    The columns of ``grain`` are never null, and an update moves no row to another partition. Stored rows
+    that a Bloom filter clears are copied as they lie, so the shuffles grow with the update and not with the table.
     """
     table, rows = draft.declared(table), rows.select(table.columns)
     partitions = partitions_of(rows, table) if table.partitions else None
-    kept = draft.read(table, partitions).join(rows, list(grain), "left_anti").select(table.columns)
+    stored = draft.read(table, partitions).select(table.columns)
+    suspects, cleared = _sifted(stored, rows, grain)
+    moved = suspects.join(rows, list(grain), "left_anti").select(table.columns).union(rows)
     if partitions is None:
-        draft.replace(table, kept.union(rows))
+        draft.replace(table, cleared.union(moved))
+    elif len(stored.inputFiles()) > MOST_WRITES_PER_PARTITION * len(partitions):
+        # Each update adds a file to its partitions, so now and then they are gathered whole.
+        draft.replace_partitions(table, cleared.union(moved), partitions)
     else:
-        draft.replace_partitions(table, kept.union(rows), partitions)
+        levels = {level.name: F.expr(level.expression) for level in table.partitions}
+        gathered = moved.withColumns(levels).hint("rebalance", *levels).select(table.columns)
+        draft.replace_partitions(table, cleared.union(gathered), partitions, gather=False)
 
 
 def append_unseen(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:

@@ -228,21 +228,28 @@ class Draft(Release):
         self._accept(table, self._folders(table.name) + written)
         return self._scan(table.name, table.ddl, written)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[object]) -> None:
-        """Make ``rows`` the content of the given partitions; the files of all others stay as they are."""
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Iterable[object], gather: bool = True
+    ) -> None:
+        """Make ``rows`` the content of the given partitions; the files of all others stay as they are.
+
+        Rows that lie together by partition already need no shuffle to ``gather`` them.
+        """
         self._require_layout(table := self.declared(table))
         replaced = set(map(str, partitions))
-        written = self._write(table, rows, replaced)
+        written = self._write(table, rows, replaced, gather)
         if strays := set(map(_partition_of, written)) - replaced:
             raise ValueError(f"{table.name}: rows fall outside the replaced partitions: {sorted(strays)}")
         kept = [folder for folder in self._folders(table.name) if _partition_of(folder) not in replaced]
         self._accept(table, kept + written)
 
-    def _write(self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None) -> list[str]:
+    def _write(
+        self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None, gather: bool = True
+    ) -> list[str]:
         folder = self._root.reserve(f"{table.name}/write_id={self.number}-")
         self._own_folders.append(folder)
         scattered = partitions is None or len(partitions) > FEW_PARTITIONS
-        write_checked(rows, table, f"{self._root.path}/{folder}", gather=scattered)
+        write_checked(rows, table, f"{self._root.path}/{folder}", gather=gather and scattered)
         return self._root.find(folder + "/*=*" * len(table.partitions))
 
     def _accept(self, table: Table, folders: list[str]) -> None:
