@@ -148,25 +148,34 @@ def require_disjoint(rows: DataFrame, key: str, start: str, end: str, table: str
         _raise_for(table, {f"disjoint({key})": offenders})
 
 
+def _word_and_bit(column: str) -> tuple[str, str]:
+    """Where an integer lies in a bitmap of 64-bit words."""
+    key = f"CAST({column} AS BIGINT)"
+    return f"shiftright({key}, 6)", f"shiftleft(1L, CAST({key} & 63 AS INT))"
+
+
 def _broken_integer_keys(rows: DataFrame, primary_key: str | None, parents: dict[str, DataFrame]) -> DataFrame:
     """The ``name`` of each broken primary or foreign key, perhaps many times, from one scan and one shuffle.
 
-    ``parents`` has each foreign key's allowed values. The primary key is shuffled as a bit per row in words
-    of 64, so a dense one costs next to nothing; it repeats if a word has fewer bits than rows.
+    ``parents`` has each foreign key's allowed values. Keys are shuffled as a bit per value in words of 64, so
+    dense ones cost next to nothing. The primary key repeats if a word has fewer bits than rows, and a foreign
+    key dangles if a word has a bit that its parent's lacks.
     """
-    pointers = [f"{number}, CAST({column} AS BIGINT), 0L" for number, column in enumerate(parents)]
-    names = [f"'foreign_key({column})'" for column in parents]
+    columns, names = list(parents), [f"'foreign_key({column})'" for column in parents]
     if primary_key:
-        key = f"CAST({primary_key} AS BIGINT)"
-        pointers.append(f"{len(parents)}, shiftright({key}, 6), shiftleft(1L, CAST({key} & 63 AS INT))")
+        columns.append(primary_key)
         names.append(f"'primary_key({primary_key})'")
-    stacked = rows.selectExpr(f"stack({len(pointers)}, {', '.join(pointers)}) AS (number, value, bit)")
-    values = aggregate(stacked.where("value IS NOT NULL"), ["number", "value"], "count(*) AS n", "bit_or(bit) AS bits")
-    suspects = values.where("n > bit_count(bits)")
-    if parents:
-        allowed = (keys.selectExpr(f"{number} AS number", "value") for number, keys in enumerate(parents.values()))
-        suspects = suspects.join(union_all(allowed), ["number", "value"], "left_anti")
-    return suspects.selectExpr(f"array({', '.join(names)})[number] AS name")
+    pointers = ", ".join(f"{number}, {', '.join(_word_and_bit(column))}" for number, column in enumerate(columns))
+    used = rows.selectExpr(f"stack({len(columns)}, {pointers}) AS (number, word, bit)", "1 AS n", "0L AS allowed")
+    word, bit = _word_and_bit("value")
+    allowed = (
+        keys.selectExpr(f"{number} AS number", f"{word} AS word", "0L AS bit", "0 AS n", f"{bit} AS allowed")
+        for number, keys in enumerate(parents.values())
+    )
+    measures = "sum(n) AS n", "bit_or(bit) AS bits", "bit_or(allowed) AS allowed"
+    words = aggregate(union_all([used, *allowed]).where("word IS NOT NULL"), ["number", "word"], *measures)
+    broken = words.where(f"if(number = {len(parents)}, n > bit_count(bits), (bits & ~allowed) != 0)")
+    return broken.selectExpr(f"array({', '.join(names)})[number] AS name")
 
 
 def enforce_keys(rows: DataFrame, table: Table, read_parent: Callable[[Table], DataFrame]) -> None:

@@ -7,11 +7,12 @@ with the full amount. To add money up across versions use ``starloom.plans.point
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.money import total
 from starloom.operators.frames import aggregate, count_copies
 from starloom.operators.keys import with_row_key
-from starloom.operators.skew import HotKeys, clustered, lookup_join
+from starloom.operators.skew import HotKeys, clustered, is_broadcast_sized, lookup_join
 from starloom.plans.calendar import with_day_key
 from starloom.schema.core import DIM_DATE, DIM_INVENTORY, DIM_STAFF, FACT_PAYMENT, FACT_RENTAL, FACTS
 from starloom.schema.spec import Table
@@ -33,6 +34,14 @@ def _with_every_version(rows: DataFrame, dimension: DataFrame, name: str, keys_f
     return lookup_join(rows, keys, f"{name}_id", keys_from=keys_from).drop(f"{name}_id")
 
 
+def _discs_paid_for(payment: DataFrame, rental: DataFrame) -> DataFrame:
+    """Rows in which a disc is as hot as among the payments, be it for many rentals or for one with many payments."""
+    if is_broadcast_sized(payment) or not (hot := HotKeys.find(payment, ["rental_id"])):
+        return rental
+    much_paid = F.broadcast(rental.where(hot.condition).select("rental_id", "inventory_id").distinct())
+    return payment.join(much_paid, "rental_id").select("inventory_id").union(rental.select("inventory_id"))
+
+
 def payment_facts(sources: Sources, calendar: DataFrame, discs: DataFrame, staff: DataFrame) -> DataFrame:
     """One row per payment id, day, version of the rental's disc and version of the payment's employee.
 
@@ -40,18 +49,25 @@ def payment_facts(sources: Sources, calendar: DataFrame, discs: DataFrame, staff
     of a payment or of its rental.
     """
     payment, rental = events_of(sources)
-    rentals = _with_every_version(rental.select("rental_id", "inventory_id"), discs, "inventory", rental)
+    paid_discs = _discs_paid_for(payment, rental)
+    rentals, disc = rental.select("rental_id", "inventory_id"), "inventory_id"
+    if are_few := is_broadcast_sized(paid_discs):
+        # Few rentals get their versions without a shuffle, which spares a lookup per payment.
+        rentals, disc = _with_every_version(rentals, discs, "inventory", rental), "inventory_fk"
     # Copies of a rental become a factor, so that they multiply the amount but not the joined rows.
     rentals = count_copies(clustered(rentals, "rental_id", rental))
     payments = with_day_key(payment, "payment_date", calendar, "payment_date_fk").select(
         "payment_id", "rental_id", "staff_id", "amount", "payment_date_fk"
     )
+    matched = lookup_join(payments, rentals, "rental_id", keys_from=payment)
+    # With many rentals, the sum shares its shuffle with the lookup of versions, which only then multiply the rows.
     summed = aggregate(
-        lookup_join(payments, rentals, "rental_id", keys_from=payment),
-        ["payment_id", "payment_date_fk", "inventory_fk", "staff_id"],
+        clustered(matched, "inventory_id", paid_discs),
+        ["payment_id", "payment_date_fk", disc, "staff_id"],
         "sum(amount * copies) AS amount",
     )
-    return _with_every_version(summed, staff, "staff", payment)
+    versions = summed if are_few else _with_every_version(summed, discs, "inventory", paid_discs)
+    return _with_every_version(versions, staff, "staff", payment)
 
 
 def rental_facts(sources: Sources, calendar: DataFrame, discs: DataFrame, staff: DataFrame) -> DataFrame:

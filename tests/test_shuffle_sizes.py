@@ -5,8 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from starloom.operators.constraints import ConstraintViolation, enforce_keys
+from starloom.operators.skew import SALT
+from starloom.plans.calendar import days, with_attributes
+from starloom.plans.facts import payment_facts
 from starloom.plans.point_in_time import payments_with_disc
 from starloom.schema.spec import Field, Table, by_key_month
+from starloom.settings import CALENDAR
 from starloom.sources.tables import Sources
 from starloom.storage.incremental import update_rows
 from tests.support import plan_of, rows_of, sources_of
@@ -40,6 +45,10 @@ def _versions(spark, name, ids):
     )
 
 
+def _dimensions(spark):
+    return with_attributes(days(spark, CALENDAR)), _versions(spark, "inventory", 500), _versions(spark, "staff", 50)
+
+
 def _tasks(rows, key):
     """The number of tasks after each shuffle by ``key``."""
     return list(map(int, re.findall(rf"Exchange hashpartitioning\({key}#\w+, (\d+)\)", plan_of(rows))))
@@ -74,3 +83,20 @@ def test_an_update_shuffles_only_what_its_filter_lets_through(
     with warehouse.draft() as draft:
         assert _bytes_shuffled(spark, lambda: update_rows(draft, table, changes, ["id"])) < most_bytes
     assert rows_of(warehouse.read(table), "id", "value") == [(n, int(n < 60)) for n in range(50_000)]
+
+
+def test_foreign_keys_are_checked_exactly_without_shuffling_a_row_per_value(spark, without_broadcasts):
+    parent = Table("core.parent", [Field("id", "bigint")], primary_key="id")
+    child = Table("core.child", [Field("id", "bigint")], foreign_keys={"id": parent})
+    keys = spark.range(-100_000, 100_000)
+    assert _bytes_shuffled(spark, lambda: enforce_keys(keys, child, lambda _: keys)) < 200_000
+    with pytest.raises(ConstraintViolation) as refusal:
+        enforce_keys(keys, child, lambda _: keys.where("id NOT IN (-1, 63, 64)"))
+    assert refusal.value.examples == {"foreign_key(id)": [-1, 63, 64]}
+
+
+def test_the_disc_of_a_rental_with_most_payments_is_salted(spark, events):
+    payment = events["payment"].selectExpr("* EXCEPT (rental_id)", "if(payment_id < 3000, 7, rental_id) AS rental_id")
+    facts = payment_facts(events.replacing(payment=payment), *_dimensions(spark))
+    assert not _tasks(facts, "inventory_id") and re.search(rf"inventory_id#\w+, {SALT}", plan_of(facts))
+    assert rows_of(facts, "payment_id", "amount") == [(n // 4, 100.5) for n in range(16_000)]
