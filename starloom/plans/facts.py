@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import total
 from starloom.operators.frames import aggregate, count_copies
 from starloom.operators.keys import with_row_key
-from starloom.operators.skew import HotKeys, clustered, is_broadcast_sized, lookup_join
+from starloom.operators.skew import HotKeys, clustered, is_broadcast_sized, lookup_join, tasks_for
 from starloom.plans.calendar import with_day_key
 from starloom.schema.core import DIM_DATE, DIM_INVENTORY, DIM_STAFF, FACT_PAYMENT, FACT_RENTAL, FACTS
 from starloom.schema.spec import Table
@@ -28,10 +28,12 @@ def events_of(sources: Sources) -> tuple[DataFrame, DataFrame]:
     return payment, rental
 
 
-def _with_every_version(rows: DataFrame, dimension: DataFrame, name: str, keys_from: DataFrame) -> DataFrame:
+def _with_every_version(
+    rows: DataFrame, dimension: DataFrame, name: str, keys_from: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Swap ``<name>_id`` for ``<name>_fk``, once per version of that id."""
     keys = dimension.selectExpr(f"{name}_id", f"{name}_pk AS {name}_fk")
-    return lookup_join(rows, keys, f"{name}_id", keys_from=keys_from).drop(f"{name}_id")
+    return lookup_join(rows, keys, f"{name}_id", keys_from=keys_from, tasks=tasks).drop(f"{name}_id")
 
 
 def _discs_paid_for(payment: DataFrame, rental: DataFrame) -> DataFrame:
@@ -49,25 +51,25 @@ def payment_facts(sources: Sources, calendar: DataFrame, discs: DataFrame, staff
     of a payment or of its rental.
     """
     payment, rental = events_of(sources)
-    paid_discs = _discs_paid_for(payment, rental)
+    paid_discs, tasks = _discs_paid_for(payment, rental), tasks_for(payment, rental)
     rentals, disc = rental.select("rental_id", "inventory_id"), "inventory_id"
     if are_few := is_broadcast_sized(paid_discs):
         # Few rentals get their versions without a shuffle, which spares a lookup per payment.
-        rentals, disc = _with_every_version(rentals, discs, "inventory", rental), "inventory_fk"
+        rentals, disc = _with_every_version(rentals, discs, "inventory", rental, tasks), "inventory_fk"
     # Copies of a rental become a factor, so that they multiply the amount but not the joined rows.
-    rentals = count_copies(clustered(rentals, "rental_id", rental))
+    rentals = count_copies(clustered(rentals, "rental_id", rental, tasks))
     payments = with_day_key(payment, "payment_date", calendar, "payment_date_fk").select(
         "payment_id", "rental_id", "staff_id", "amount", "payment_date_fk"
     )
-    matched = lookup_join(payments, rentals, "rental_id", keys_from=payment)
+    matched = lookup_join(payments, rentals, "rental_id", keys_from=payment, tasks=tasks)
     # With many rentals, the sum shares its shuffle with the lookup of versions, which only then multiply the rows.
     summed = aggregate(
-        clustered(matched, "inventory_id", paid_discs),
+        clustered(matched, "inventory_id", paid_discs, tasks),
         ["payment_id", "payment_date_fk", disc, "staff_id"],
         "sum(amount * copies) AS amount",
     )
-    versions = summed if are_few else _with_every_version(summed, discs, "inventory", paid_discs)
-    return _with_every_version(versions, staff, "staff", payment)
+    versions = summed if are_few else _with_every_version(summed, discs, "inventory", paid_discs, tasks)
+    return _with_every_version(versions, staff, "staff", payment, tasks)
 
 
 def rental_facts(sources: Sources, calendar: DataFrame, discs: DataFrame, staff: DataFrame) -> DataFrame:

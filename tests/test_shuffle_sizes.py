@@ -100,3 +100,9 @@ def test_the_disc_of_a_rental_with_most_payments_is_salted(spark, events):
     facts = payment_facts(events.replacing(payment=payment), *_dimensions(spark))
     assert not _tasks(facts, "inventory_id") and re.search(rf"inventory_id#\w+, {SALT}", plan_of(facts))
     assert rows_of(facts, "payment_id", "amount") == [(n // 4, 100.5) for n in range(16_000)]
+
+
+def test_the_payment_fact_is_summed_in_tasks_of_bounded_size(spark, events):
+    facts = payment_facts(events, *_dimensions(spark))
+    assert [_tasks(facts, key) for key in ("rental_id", "inventory_id", "staff_id")] == [[20, 20]] * 3
+    assert rows_of(facts, "payment_id", "amount") == [(n // 4, 100.5) for n in range(16_000)]
