@@ -39,6 +39,9 @@ VIOLATIONS = "_violations"
 FEW_PARTITIONS = 3
 """Rows bound for this many partitions or fewer are written as they lie, without a shuffle."""
 
+CODEC = "zstd"
+"""The tables' compression, unless the session names one. Snappy, Spark's default, does little for integer keys."""
+
 
 class _Journal:
     """JSON documents numbered from 1 without gaps, each written once."""
@@ -93,7 +96,8 @@ def write_checked(rows: DataFrame, table: Table, path: str, gather: bool = True)
         placed = typed.withColumns(levels)
         if table.sorted_by:
             placed = placed.sortWithinPartitions(*levels, *table.sorted_by)
-        placed.write.partitionBy(*levels).parquet(path)
+        codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", CODEC)
+        placed.write.partitionBy(*levels).parquet(path, compression=codec)
 
 
 def _entry(table: Table, folders: list[str]) -> dict:

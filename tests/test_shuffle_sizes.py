@@ -14,7 +14,7 @@ from starloom.schema.spec import Field, Table, by_key_month
 from starloom.settings import CALENDAR
 from starloom.sources.tables import Sources
 from starloom.storage.incremental import update_rows
-from tests.support import plan_of, rows_of, sources_of
+from tests.support import local_path, plan_of, rows_of, sources_of
 
 _TIME = "timestamp_ntz '2020-01-01 12:00:00' + make_dt_interval(CAST(id % 300 AS INT))"
 
@@ -106,3 +106,9 @@ def test_the_payment_fact_is_summed_in_tasks_of_bounded_size(spark, events):
     facts = payment_facts(events, *_dimensions(spark))
     assert [_tasks(facts, key) for key in ("rental_id", "inventory_id", "staff_id")] == [[20, 20]] * 3
     assert rows_of(facts, "payment_id", "amount") == [(n // 4, 100.5) for n in range(16_000)]
+
+
+def test_stored_keys_take_little_more_room_than_their_significant_bytes(spark, warehouse):
+    keys = spark.range(200_000, numPartitions=1).selectExpr(f"pmod(xxhash64(id), {1 << 24}) AS id")
+    stored = warehouse.replace(Table("core.keys", [Field("id", "bigint")]), keys)
+    assert sum(local_path(file).stat().st_size for file in stored.inputFiles()) < 1.5 * 3 * 200_000
