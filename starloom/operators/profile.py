@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.operators.frames import aggregate, count_copies
-from starloom.operators.skew import clustered
+from starloom.operators.skew import clustered, tasks_for
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -36,4 +36,5 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
     """Each repeated ``key_value`` with its ``row_count`` and its ``distinct_rows``, 1 for copies only."""
     counts = ("sum(copies) AS row_count", "count(*) AS distinct_rows")
-    return aggregate(count_copies(clustered(rows, key)), [f"{key} AS key_value"], *counts).where("row_count > 1")
+    variants = count_copies(clustered(rows, key, tasks=tasks_for(rows)))
+    return aggregate(variants, [f"{key} AS key_value"], *counts).where("row_count > 1")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from starloom.operators.constraints import ConstraintViolation, enforce_keys
+from starloom.operators.profile import key_conflicts
 from starloom.operators.skew import SALT
 from starloom.plans.calendar import days, with_attributes
 from starloom.plans.facts import payment_facts
@@ -112,3 +113,10 @@ def test_stored_keys_take_little_more_room_than_their_significant_bytes(spark, w
     keys = spark.range(200_000, numPartitions=1).selectExpr(f"pmod(xxhash64(id), {1 << 24}) AS id")
     stored = warehouse.replace(Table("core.keys", [Field("id", "bigint")]), keys)
     assert sum(local_path(file).stat().st_size for file in stored.inputFiles()) < 1.5 * 3 * 200_000
+
+
+def test_repeated_keys_are_sought_in_more_tasks_as_the_rows_grow(spark, events):
+    for count in (6000, 12_000):
+        conflicts = key_conflicts(spark.range(count).selectExpr("greatest(id, 2) AS key", "id % 2 AS value"), "key")
+        assert _tasks(conflicts, "key") == [count // 300]
+        assert rows_of(conflicts) == [(2, 3, 2)]
