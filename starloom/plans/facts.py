@@ -29,7 +29,7 @@ def events_of(sources: Sources) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_every_version(
-    rows: DataFrame, dimension: DataFrame, name: str, keys_from: DataFrame, tasks: int | None = None
+    rows: DataFrame, dimension: DataFrame, name: str, keys_from: DataFrame, tasks: int | None
 ) -> DataFrame:
     """Swap ``<name>_id`` for ``<name>_fk``, once per version of that id."""
     keys = dimension.selectExpr(f"{name}_id", f"{name}_pk AS {name}_fk")
@@ -80,14 +80,18 @@ def rental_facts(sources: Sources, calendar: DataFrame, discs: DataFrame, staff:
     ``amount`` sums them; an unpaid rental counts its own rows and has no amount.
     """
     payment, rental = events_of(sources)
+    tasks = tasks_for(payment, rental)
     dated = with_day_key(rental, "rental_date", calendar, "rental_date_fk")
     dated = with_day_key(dated, "return_date", calendar, "return_date_fk", "left")
-    rentals = count_copies(clustered(dated.drop("rental_date", "return_date", "customer_id"), "rental_id", rental))
-    paid = aggregate(payment, ["rental_id"], "count(*) AS payments", f"{total('amount')} AS paid")
+    keyed = dated.drop("rental_date", "return_date", "customer_id")
+    rentals = count_copies(clustered(keyed, "rental_id", rental, tasks))
+    payments = clustered(payment, "rental_id", tasks=tasks)
+    paid = aggregate(payments, ["rental_id"], "count(*) AS payments", f"{total('amount')} AS paid")
     measured = rentals.join(paid, "rental_id", "left").selectExpr(
         "* EXCEPT (copies, payments, paid)", "copies * coalesce(payments, 1) AS cnt", "copies * paid AS amount"
     )
-    return _with_every_version(_with_every_version(measured, discs, "inventory", rental), staff, "staff", rental)
+    versions = _with_every_version(measured, discs, "inventory", rental, tasks)
+    return _with_every_version(versions, staff, "staff", rental, tasks)
 
 
 _BUILDERS = {FACT_PAYMENT.name: payment_facts, FACT_RENTAL.name: rental_facts}

@@ -9,7 +9,7 @@ from starloom.operators.constraints import ConstraintViolation, enforce_keys
 from starloom.operators.profile import key_conflicts
 from starloom.operators.skew import SALT
 from starloom.plans.calendar import days, with_attributes
-from starloom.plans.facts import payment_facts
+from starloom.plans.facts import payment_facts, rental_facts
 from starloom.plans.point_in_time import payments_with_disc
 from starloom.schema.spec import Field, Table, by_key_month
 from starloom.settings import CALENDAR
@@ -120,3 +120,9 @@ def test_repeated_keys_are_sought_in_more_tasks_as_the_rows_grow(spark, events):
         conflicts = key_conflicts(spark.range(count).selectExpr("greatest(id, 2) AS key", "id % 2 AS value"), "key")
         assert _tasks(conflicts, "key") == [count // 300]
         assert rows_of(conflicts) == [(2, 3, 2)]
+
+
+def test_the_rental_fact_is_summed_in_tasks_of_bounded_size(spark, events):
+    facts = rental_facts(events, *_dimensions(spark))
+    assert [_tasks(facts, key) for key in ("rental_id", "inventory_id", "staff_id")] == [[20, 20]] * 3
+    assert rows_of(facts, "rental_id", "cnt", "amount") == [(n // 4, 2, 201) for n in range(8000)]
