@@ -1,6 +1,7 @@
 """How much the large jobs shuffle, and among how many tasks they share it."""
 
 import re
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,15 @@ from starloom.operators.profile import key_conflicts
 from starloom.operators.skew import SALT
 from starloom.plans.calendar import days, with_attributes
 from starloom.plans.facts import payment_facts, rental_facts
+from starloom.plans.load import refresh_core, set_up
 from starloom.plans.point_in_time import payments_with_disc
+from starloom.plans.staging import stage
+from starloom.schema.core import FACTS
 from starloom.schema.spec import Field, Table, by_key_month
-from starloom.settings import CALENDAR
+from starloom.settings import CALENDAR, LOAD_TIME
 from starloom.sources.tables import Sources
 from starloom.storage.incremental import update_rows
-from tests.support import local_path, plan_of, rows_of, sources_of
+from tests.support import at, local_path, plan_of, rows_of, sources_of
 
 _TIME = "timestamp_ntz '2020-01-01 12:00:00' + make_dt_interval(CAST(id % 300 AS INT))"
 
@@ -126,3 +130,23 @@ def test_the_rental_fact_is_summed_in_tasks_of_bounded_size(spark, events):
     facts = rental_facts(events, *_dimensions(spark))
     assert [_tasks(facts, key) for key in ("rental_id", "inventory_id", "staff_id")] == [[20, 20]] * 3
     assert rows_of(facts, "rental_id", "cnt", "amount") == [(n // 4, 2, 201) for n in range(8000)]
+
+
+def test_a_core_refresh_sizes_its_tasks_by_the_staged_rows(spark, warehouse, events):
+    changed, price = at("2019-01-01"), Decimal("1.00")
+    sources = sources_of(
+        spark,
+        film=[(1, "A film", None, None, 1, 3, price, None, price, None, changed, None, "film")],
+        inventory=[(disc, 1, 1, changed, None) for disc in range(500)],
+        staff=[(employee, "First", "Last", 1, None, changed) for employee in range(50)],
+        store=[(1, 1)],
+        address=[(1, "A street", "A district", 1)],
+        city=[(1, "A city")],
+    )
+    with warehouse.draft() as draft:
+        set_up(draft)
+        stage(draft, sources.replacing(rental=events["rental"], payment=events["payment"]), LOAD_TIME)
+        refresh_core(draft)
+    facts = [warehouse.read(fact) for fact in FACTS]
+    assert [fact.count() for fact in facts] == [4000, 2000]
+    assert all(12 < len(fact.inputFiles()) <= 20 for fact in facts)
