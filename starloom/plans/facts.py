@@ -118,6 +118,6 @@ def with_dimension_columns(
         if columns:
             dimension = fact.foreign_keys[key]
             versions = release.read(dimension).selectExpr(f"{dimension.primary_key} AS {key}", *columns)
-            joined = lookup_join(rows, versions, key, "left", keys_from=stored)
+            joined = lookup_join(rows, versions, key, "left", keys_from=stored, tasks=tasks_for(stored))
             rows = joined.select(*rows.columns, *versions.columns[1:])
     return rows

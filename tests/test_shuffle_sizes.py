@@ -3,6 +3,7 @@
 import re
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,11 +11,11 @@ from starloom.operators.constraints import ConstraintViolation, enforce_keys
 from starloom.operators.profile import key_conflicts
 from starloom.operators.skew import SALT
 from starloom.plans.calendar import days, with_attributes
-from starloom.plans.facts import payment_facts, rental_facts
+from starloom.plans.facts import payment_facts, rental_facts, with_dimension_columns
 from starloom.plans.load import refresh_core, set_up
 from starloom.plans.point_in_time import payments_with_disc
 from starloom.plans.staging import stage
-from starloom.schema.core import FACTS
+from starloom.schema.core import DIM_INVENTORY, FACT_PAYMENT, FACTS
 from starloom.schema.spec import Field, Table, by_key_month
 from starloom.settings import CALENDAR, LOAD_TIME
 from starloom.sources.tables import Sources
@@ -150,3 +151,14 @@ def test_a_core_refresh_sizes_its_tasks_by_the_staged_rows(spark, warehouse, eve
     facts = [warehouse.read(fact) for fact in FACTS]
     assert [fact.count() for fact in facts] == [4000, 2000]
     assert all(12 < len(fact.inputFiles()) <= 20 for fact in facts)
+
+
+def test_a_stored_fact_meets_its_dimension_in_tasks_of_bounded_size(spark, events):
+    tables = {
+        FACT_PAYMENT.name: spark.range(6000).selectExpr("id", "id % 1000 AS inventory_fk"),
+        DIM_INVENTORY.name: _versions(spark, "inventory", 500),
+    }
+    release = SimpleNamespace(read=lambda table: tables[table.name])
+    described = with_dimension_columns(release, FACT_PAYMENT, ["inventory_id"])
+    assert _tasks(described, "inventory_fk") == [20, 20]
+    assert rows_of(described, "id", "inventory_id") == [(n, n % 1000 // 2) for n in range(6000)]
