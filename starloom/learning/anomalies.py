@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.money import or_zero, total
 from starloom.functions.times import day_of
 from starloom.operators.frames import aggregate, count_copies
+from starloom.operators.skew import clustered, tasks_for
 from starloom.storage.scratch import materialize_measuring
 
 CHAIN_WEIGHT = 200
@@ -40,9 +41,10 @@ def employee_days(payment: DataFrame) -> DataFrame:
 
     A correction is any row of a payment id but its earliest.
     """
-    rows = payment.distinct().selectExpr("payment_date", "staff_id", "amount", f"{_MAGNITUDE} AS magnitude")
+    by_id = clustered(payment, "payment_id", tasks=tasks_for(payment))
+    rows = by_id.distinct().selectExpr("payment_date", "staff_id", "amount", f"{_MAGNITUDE} AS magnitude")
     sized = rows.selectExpr("* EXCEPT (magnitude)", f"{_size_score(payment)} AS size")
-    originals = aggregate(payment, ["payment_id"], "min(struct(payment_date, staff_id)) AS first").select("first.*")
+    originals = aggregate(by_id, ["payment_id"], "min(struct(payment_date, staff_id)) AS first").select("first.*")
     return aggregate(
         sized.unionByName(originals, allowMissingColumns=True),
         ["staff_id", f"{day_of('payment_date')} AS payment_day"],

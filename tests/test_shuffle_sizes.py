@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from starloom.learning.anomalies import employee_days
 from starloom.operators.constraints import ConstraintViolation, enforce_keys
 from starloom.operators.profile import key_conflicts
 from starloom.operators.skew import SALT
@@ -162,3 +163,9 @@ def test_a_stored_fact_meets_its_dimension_in_tasks_of_bounded_size(spark, event
     described = with_dimension_columns(release, FACT_PAYMENT, ["inventory_id"])
     assert _tasks(described, "inventory_fk") == [20, 20]
     assert rows_of(described, "id", "inventory_id") == [(n, n % 1000 // 2) for n in range(6000)]
+
+
+def test_copies_and_corrections_of_payments_are_found_in_tasks_of_bounded_size(events):
+    worked = employee_days(events["payment"])
+    assert _tasks(worked, "payment_id") == [14, 14]
+    assert rows_of(worked.selectExpr("sum(payments)", "sum(corrections)")) == [(4000, 0)]
