@@ -11,11 +11,12 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
+from starloom.llm.batches import map_groups
 from starloom.llm.jobs import retrieval_packing
-from starloom.llm.packing import Queries, assemble_sequences, pack_by_retrieval
+from starloom.llm.packing import InvertedIndex, Queries, TermVectors, assemble_sequences, pack_by_retrieval
 from tests.llm.brute_force import token_ids
 from tests.llm.samples import ODD_TEXTS, document_rows, documents, prose, sample_rows, texts_by_id
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def _ids(data):
@@ -156,3 +157,28 @@ def test_a_block_of_seeds_is_prepared_in_little_more_memory_than_its_terms():
     assert peak < 2 * terms.nbytes
     assert np.array_equal(queries.vocabulary[queries.terms], terms)
     assert np.allclose(queries.shares, np.bincount(queries.terms) / len(queries))
+
+
+def test_the_lists_shuffled_for_a_seed_do_not_grow_with_the_files_of_the_corpus(spark, monkeypatch):
+    lists = []
+
+    def counting_lists(rows, key, *arguments):
+        if key == "part":
+            lists.append(rows.where("part = 0").count())
+        return map_groups(rows, key, *arguments)
+
+    docs = documents(spark, _on_topics(150, 30))
+    expected = rows_of(pack_by_retrieval(docs, 1, window=300))
+    monkeypatch.setattr("starloom.llm.packing.map_groups", counting_lists)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert rows_of(pack_by_retrieval(docs.repartition(16), 1, window=300, shard_bytes=30_000)) == expected
+    assert max(lists) == 4
+
+
+def test_a_shard_lists_only_the_best_documents_that_reach_a_seeds_floor():
+    vectors = TermVectors(np.full(5, 7, np.uint32), np.ones(5, np.uint8), np.arange(6), np.ones(5, np.int64))
+    index = InvertedIndex(vectors, np.array([1, 3, 2, 2, 0.5], np.float32))
+    queries = Queries.of(np.array([7, 7, 7, 7, 3], np.uint32), np.arange(6))
+    found, scores = index.best(queries, 2, np.array([0, 2, 3, 4, 0]))
+    assert [sorted(row[listed]) for row, listed in zip(found, scores >= 0)] == [[1, 2], [1, 2], [1], [], [0, 1]]
