@@ -5,10 +5,13 @@ import random
 import numpy as np
 import pytest
 
+from starloom.llm.arrays import sorted_hashes
+from starloom.llm.corpus import stored
 from starloom.llm.kneser_ney import classify_quality, perplexities, train_kneser_ney, with_quantiles
+from starloom.storage.scratch import scratch_path, scratch_scope
 from tests.llm.brute_force import START, KneserNey
 from tests.llm.samples import ODD_TEXTS, documents, prose, sample_rows
-from tests.support import frame, rows_of
+from tests.support import frame, local_path, rows_of
 
 
 def _rows(texts_by_language):
@@ -62,3 +65,55 @@ def test_the_model_learns_from_every_trusted_document_of_a_large_language(spark)
     verdicts = classify_quality(documents(spark, _rows({"en": texts})), trusted_ids)
     expected = dict(enumerate(map(model.perplexity, texts)))
     assert dict(rows_of(verdicts, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_model_takes_under_nine_bytes_of_disk_per_n_gram_and_leaves_no_table(spark):
+    pick = random.Random(6)
+    texts = [prose(pick, 500) for _ in range(100)]
+    grams, tables = sum(map(len, KneserNey(texts, 3).followers.values())), spark.catalog.listTables()
+    with scratch_scope(spark):
+        train_kneser_ney(documents(spark, _rows({"en": texts})))
+        files = local_path(scratch_path(spark, "any")).parent.rglob("*.parquet")
+        assert 0 < sum(file.stat().st_size for file in files) < 9 * grams
+    assert spark.catalog.listTables() == tables
+
+
+@pytest.mark.parametrize(("order", "keys_per_lookup"), [(1, 10**6), (2, 200), (3, 10**6), (4, 200)])
+def test_waves_and_shards_change_no_perplexity(spark, monkeypatch, order, keys_per_lookup):
+    monkeypatch.setattr("starloom.llm.kneser_ney.WAVE_BYTES", 1000)
+    monkeypatch.setattr("starloom.llm.kneser_ney.MAX_WAVES", 2)
+    monkeypatch.setattr("starloom.llm.kneser_ney.TASK_BYTES", 12_000 * order)
+    monkeypatch.setattr("starloom.llm.count_table.MAX_HOT_KEYS", 50 * (order - 1))
+    monkeypatch.setattr("starloom.llm.count_table.KEYS_PER_LOOKUP", keys_per_lookup)
+    pick = random.Random(order)
+    trusted = {language: [*ODD_TEXTS, *(prose(pick, 100, language) for _ in range(30))] for language in ("en", "de")}
+    scored = _rows({language: [*texts, prose(pick, 300), prose(pick, 50, "fr")] for language, texts in trusted.items()})
+    models = {language: KneserNey(texts, order) for language, texts in trusted.items()}
+
+    found = perplexities(documents(spark, scored), train_kneser_ney(documents(spark, _rows(trusted)), order))
+    expected = {doc_id: models[language].perplexity(text) for doc_id, text, language, *_ in scored}
+    assert dict(rows_of(found, "doc_id", "perplexity")) == pytest.approx(expected, rel=1e-9)
+
+
+def test_scoring_shuffles_the_texts_once_and_leaves_the_model_in_place(spark, monkeypatch):
+    plans = []
+
+    def explained(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0])
+        return stored(rows)
+
+    monkeypatch.setattr("starloom.llm.kneser_ney.TASK_BYTES", 10_000)
+    docs = stored(documents(spark, _rows({"en": ODD_TEXTS})))
+    models = train_kneser_ney(docs)
+    monkeypatch.setattr("starloom.llm.kneser_ney.stored", explained)
+    perplexities(docs, models)
+    (plan,) = plans
+    assert "Bucketed: true" in plan and plan.count("- Exchange") == 3, "texts, requests and answers"
+
+
+@pytest.mark.parametrize("hashes", [[], [2**64 - 1, 2**40, 2**63, 2**40], [2**63 + 1, 3, 2**63, 2, 3, 2**63 + 1]])
+def test_hashes_are_sorted_even_if_only_their_low_bits_differ(hashes):
+    ordered, order = sorted_hashes(np.array(hashes, np.uint64))
+    assert ordered.tolist() == [hashes[index] for index in order] == sorted(hashes)
+    assert sorted(order) == list(range(len(hashes)))
