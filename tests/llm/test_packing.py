@@ -1,5 +1,6 @@
 """Retrieval packing: an exact round trip, full windows, and neighbours that BM25 itself would choose."""
 
+import cProfile
 import math
 import random
 import struct
@@ -9,8 +10,11 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from starloom.llm import packing
+from starloom.llm.arrays import owners_of
 from starloom.llm.batches import map_groups
 from starloom.llm.jobs import retrieval_packing
 from starloom.llm.packing import InvertedIndex, Queries, TermVectors, assemble_sequences, pack_by_retrieval
@@ -182,3 +186,71 @@ def test_a_shard_lists_only_the_best_documents_that_reach_a_seeds_floor():
     queries = Queries.of(np.array([7, 7, 7, 7, 3], np.uint32), np.arange(6))
     found, scores = index.best(queries, 2, np.array([0, 2, 3, 4, 0]))
     assert [sorted(row[listed]) for row, listed in zip(found, scores >= 0)] == [[1, 2], [1, 2], [1], [], [0, 1]]
+
+
+def _in_languages(count, languages):
+    """Texts made up for the test, in languages that share only some numbers; a few are empty or copies."""
+    pick, texts = random.Random(2), []
+    for number in range(count):
+        words = [0] * 5 + pick.sample(range(1, 60), pick.randrange(30))
+        texts.append(" ".join([*(f"l{number % languages}w{word}" for word in words), str(pick.randrange(500))]))
+    texts[::17], texts[::7] = [""] * len(texts[::17]), texts[1:2] * len(texts[::7])
+    return TermVectors.of(pa.array(texts, pa.binary()))
+
+
+def test_a_shard_is_searched_in_fewer_calls_than_there_are_seeds():
+    vectors, seeds = _in_languages(300, 3), _in_languages(4000, 3)
+    index, profile = InvertedIndex(vectors, vectors.repeats.astype(np.float32)), cProfile.Profile()
+    profile.runcall(index.best, Queries.of(seeds.terms, seeds.offsets), 5, np.zeros(4000))
+    assert sum(function.callcount for function in profile.getstats()) < 4000
+
+
+def test_no_language_is_multiplied_with_the_words_of_another(monkeypatch):
+    products, sums = [], packing.SeedGroup.sums
+
+    def noting_products(group, common, count, postings):
+        products.append((len(common), count * len(group.seeds)))
+        return sums(group, common, count, postings)
+
+    monkeypatch.setattr(packing.SeedGroup, "sums", noting_products)
+    vectors = _in_languages(1200, 4)
+    queries = Queries.of(vectors.terms, vectors.offsets, vectors.kinds())
+    InvertedIndex(vectors, vectors.repeats.astype(np.float32)).best(queries, 5, np.zeros(1200))
+    languages = Counter(vectors.kinds()[vectors.n_words > 0].tolist())
+    assert len(languages) == 4 and max(terms for terms, _ in products) == 60
+    assert sum(pairs for terms, pairs in products if terms) == sum(texts**2 for texts in languages.values())
+
+
+@pytest.mark.parametrize("depth", [1, 9, 2000])
+def test_groups_of_texts_give_the_very_lists_of_comparing_all_pairs(depth):
+    vectors, seeds, pick = _in_languages(1500, 2), _in_languages(3000, 3), np.random.default_rng(3)
+    weights, floors = pick.integers(1, 4, len(vectors.terms)).astype(np.float32) / 2, pick.integers(0, 3, 3000) * 4.0
+    vocabulary = np.union1d(vectors.terms, seeds.terms)
+
+    def spread(texts, values):
+        matrix = np.zeros((len(texts.n_words), len(vocabulary)))
+        matrix[owners_of(texts.offsets), np.searchsorted(vocabulary, texts.terms)] = values
+        return matrix
+
+    all_scores = spread(seeds, 1) @ spread(vectors, weights).T
+    expected = np.argsort(-all_scores, kind="stable")[:, :depth]
+    expected_scores = np.take_along_axis(all_scores, expected, axis=1)
+    listed = expected_scores >= floors[:, None]
+    for kinds in (seeds.kinds(), None):
+        queries = Queries.of(seeds.terms, seeds.offsets, kinds)
+        found, scores = InvertedIndex(vectors, weights).best(queries, depth, floors)
+        assert np.array_equal(scores, np.where(listed, expected_scores, -1))
+        assert np.array_equal(found[listed], expected[listed])
+
+
+@pytest.mark.parametrize("vocabulary", [[], [0, 1, 2, 3, 9], [5, 1 << 31, 2**32 - 1]])
+def test_terms_are_found_however_they_crowd_in_the_vocabulary(vocabulary):
+    terms = [*range(11), 1 << 31, 2**32 - 2, 2**32 - 1]
+    places = packing.TermFinder(np.array(vocabulary, np.uint32)).places(np.array(terms, np.uint32))
+    assert places.tolist() == [vocabulary.index(term) if term in vocabulary else -1 for term in terms]
+
+
+def test_a_corpus_without_any_word_is_packed_in_the_order_of_its_ids(spark):
+    rows = [(number, text, None, None, None) for number, text in enumerate(["", None, "?!", " "])]
+    found = rows_of(pack_by_retrieval(documents(spark, rows), 1), "offset", "doc_id", "score")
+    assert [(doc_id, score) for _, doc_id, score in found] == [(number, 0) for number in range(4)]
